@@ -1,0 +1,22 @@
+"""What the optimizer knows of a DataFrame's size, for choosing a plan without running a job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all that the rows are made from is within `spark.sql.files.maxPartitionBytes`."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return size <= _settings(rows).filesMaxPartitionBytes()
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
