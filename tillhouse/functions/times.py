@@ -17,8 +17,10 @@ def parse_sale_time(text: Column) -> Column:
 
     A time without a zone is in UTC. Any other form, and a date or time that does not exist, gives null.
     """
-    zoned = F.when(text.rlike(_CLOCK_TIME + r"\z"), F.concat(text, F.lit("Z")))
-    return zoned.when(text.rlike(_CLOCK_TIME + _ZONE + r"\z"), text).try_cast("timestamp")
+    # Naming the zone doubles the cost of the cast, and a session in UTC does not need it.
+    as_utc = F.when(F.current_timezone().isin("UTC", "Etc/UTC"), text).otherwise(F.concat(text, F.lit("Z")))
+    readable = F.when(text.rlike(rf"{_CLOCK_TIME}\z"), as_utc).when(text.rlike(rf"{_CLOCK_TIME}{_ZONE}\z"), text)
+    return readable.try_cast("timestamp")
 
 
 def parse_date(text: Column) -> Column:

@@ -5,7 +5,7 @@ The lake is written to `output_dir`, or to scratch space if there is none.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,8 +59,8 @@ def silver_incremental_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Merge the delivered sales files into the stored clean sales and return the whole table."""
-    lake, history, batch = _history_and_batch(spark, data_dir, output_dir, run_time)
-    merge_batch(lake.silver, history, batch, run_time)
+    lake, merge = _before_merge(spark, data_dir, output_dir, run_time)
+    merge()
     return as_doubles(lake.silver.transactions.read())
 
 
@@ -68,10 +68,10 @@ def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Merge the delivered sales files and refresh the days of the store mart that they touch (`refreshed`)."""
-    lake, history, batch = _history_and_batch(spark, data_dir, output_dir, run_time)
+    lake, merge = _before_merge(spark, data_dir, output_dir, run_time)
     mart = "daily_store_sales"
     run_gold(lake.silver.read(), lake.gold, [mart])
-    days = distinct_values(merge_batch(lake.silver, history, batch, run_time), "transaction_date")
+    days = distinct_values(merge(), "transaction_date")
     refresh_days(lake.silver.read(), lake.gold, days, [mart])
     return as_doubles(lake.gold.marts[mart].read()).withColumn("refreshed", is_one_of("transaction_date", days))
 
@@ -80,11 +80,11 @@ def customer_summary_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Merge the delivered sales files, update the customers they affect and say what happened to each."""
-    lake, history, batch = _history_and_batch(spark, data_dir, output_dir, run_time)
+    lake, merge = _before_merge(spark, data_dir, output_dir, run_time)
     run_gold(lake.silver.read(), lake.gold, ["customer_summary"])
     mart = lake.gold.marts["customer_summary"]
     before = materialize(mart.read())
-    changes = merge_batch(lake.silver, history, batch, run_time)
+    changes = merge()
     refresh_customers(lake.silver.read(), lake.gold, changes)
     action = change_kind(only_new="inserted", only_old="deleted", different="updated", equal="unchanged")
     states = compare(before, mart.read(), ["customer_id"])
@@ -153,16 +153,17 @@ def orphan_replay(
     return as_doubles(replay_orphans(lake.silver, run_together(spark, steps)["store_list"]))
 
 
-def _history_and_batch(
+def _before_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime
-) -> tuple[Lake, DataFrame, DataFrame]:
-    """A lake whose silver layer holds the bronze history; that history; and the delivered files as a batch."""
-    lake, bronze = open_lake(spark, output_dir, incremental=True), read_bronze(spark, data_dir)
+) -> tuple[Lake, Callable[[], DataFrame]]:
+    """A lake with the silver tables of the bronze history, and the step that merges the delivered files in."""
+    lake, history = open_lake(spark, output_dir, incremental=True), read_bronze(spark, data_dir)
     steps = {
-        "silver": lambda: run_silver(bronze, lake.silver, AS_OF),
+        "silver": lambda: run_silver(history, lake.silver, AS_OF),
         "batch": lambda: bronze_transactions(spark, data_dir, lake.folder.path, run_time),
     }
-    return lake, bronze.transactions, run_together(spark, steps)["batch"]
+    batch, run_date = run_together(spark, steps)["batch"], in_utc(run_time).date()
+    return lake, lambda: merge_batch(lake.silver, history.transactions, batch, run_date, f"merge-{run_date}")
 
 
 def _loaded_before(rows: DataFrame, moment: datetime) -> DataFrame:

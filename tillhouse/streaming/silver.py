@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.times import parse_sale_time, utc_date
 from tillhouse.incremental.marts import refresh_days
 from tillhouse.incremental.sales import apply_versions
+from tillhouse.operators.ranking import precedence
 from tillhouse.plans import silver as rules
 from tillhouse.plans.gold import DATED_MARTS
 from tillhouse.schemas import RetailTables
@@ -34,17 +36,19 @@ def maintain_silver(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_space(spark) as scratch:
-            rows = scratch.keep(batch)
-            versions, run_id = rules.with_id(rows), f"stream-{batch_id}"
+            emitted = scratch.keep(batch)
+            days = [None, *distinct_values(emitted, F.explode("known_days"))]
+            rows = emitted.drop("known_days")
+            latest = RetailTables(rules.with_id(rows), products, bronze.stores)
             steps = {
-                "changes": lambda: apply_versions(silver, versions, products, bronze.stores, run_id),
-                "quarantine": lambda: _update_quarantine(silver, rows.drop("known_dates"), batch_id),
+                "changes": lambda: apply_versions(silver, latest, f"stream-{batch_id}", days),
+                "quarantine": lambda: _update_quarantine(silver, rows, batch_id),
             }
             changes = run_together(spark, steps)["changes"]
         if on_changes:
             on_changes(changes)
 
-    winners = rules.tracked_versions(bronze.transactions)
+    winners = _winning_versions(bronze.transactions)
     updates = winners.unionByName(rules.without_id(bronze.transactions), allowMissingColumns=True)
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
     return writer.option("checkpointLocation", silver.transactions.checkpoint)
@@ -61,6 +65,22 @@ def maintain_marts(bronze: RetailTables, lake: Lake, marts: Iterable[str] = DATE
     return maintain_silver(bronze, lake.silver, refresh)
 
 
+def _winning_versions(transactions: DataFrame) -> DataFrame:
+    """`latest_versions` as an aggregate, which a stream can maintain, with each sale's `known_days`.
+
+    These are the sale dates of all its versions, and so the only days on which a stored row of it can lie.
+    """
+    version = F.struct(*precedence(transactions, ["transaction_id"], "ingestion_ts"))
+    sale_date = utc_date(parse_sale_time(F.col("transaction_ts")))
+    return (
+        rules.with_id(transactions)
+        .groupBy("transaction_id")
+        .agg(F.max(version).alias("version"), F.collect_set(sale_date).alias("known_days"))
+        .select("transaction_id", "version.*", "known_days")
+        .select(*transactions.columns, "known_days")
+    )
+
+
 def _update_quarantine(silver: SilverLayer, rows: DataFrame, batch_id: int) -> None:
     """Rows without an id are keyed by their micro-batch, so that a repeated one replaces its own."""
     keyed = rows.withColumn("stream_batch", F.when(F.isnull("transaction_id"), F.lit(batch_id).cast("long")))
