@@ -7,22 +7,32 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from inspect import signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.catalog import QUERIES
 from tillhouse.incremental.marts import backfill
 from tillhouse.incremental.refresh import run_increment
-from tillhouse.jobs.bronze import run_bronze
+from tillhouse.jobs.bronze import load_products, load_stores, run_bronze
 from tillhouse.jobs.gold import run_gate, run_gold
+from tillhouse.jobs.nightly import run_nightly
 from tillhouse.jobs.refresh import run_refresh
-from tillhouse.jobs.serving import load_serving
+from tillhouse.jobs.serving import load_serving, upsert_serving
 from tillhouse.jobs.silver import run_silver
+from tillhouse.schemas import SERVING_TABLES
 from tillhouse.session import open_session
 from tillhouse.sources.export import land_export, read_bronze
 from tillhouse.sources.lake import BronzeLayer, GoldLayer, SilverLayer, open_lake
 from tillhouse.sources.location import Location
-from tillhouse.sources.targets import DatabaseTarget, FolderTarget
+from tillhouse.sources.targets import open_target
+from tillhouse.streaming.bronze import ingest_files
+from tillhouse.streaming.jobs import FOLLOWERS, follow_bronze
+from tillhouse.streaming.running import catch_up, keep_running
+
+# How the command line reads a query's parameter, by the type of its default.
+_READERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -37,12 +47,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _land(spark: SparkSession, options: Namespace) -> dict:
     """Copy the delivered files of an export into the raw folder."""
-    return dict(land_export(options.export, Location(spark, options.raw)).groupBy("feed").count().collect())
+    return _tally(land_export(options.export, Location(spark, options.raw)), "feed")
 
 
 def _bronze(spark: SparkSession, options: Namespace) -> dict:
     """Load the raw files into the bronze tables."""
-    return run_bronze(Location(spark, options.raw), BronzeLayer(Location(spark, options.bronze)), options.run_time)
+    bronze = BronzeLayer(Location(spark, options.bronze))
+    return run_bronze(Location(spark, options.raw), bronze, options.run_time, options.by_header)
 
 
 def _silver(spark: SparkSession, options: Namespace) -> dict:
@@ -56,11 +67,36 @@ def _gold(spark: SparkSession, options: Namespace) -> dict:
     return run_gold(SilverLayer(Location(spark, options.silver)).read(), GoldLayer(Location(spark, options.gold)))
 
 
+def _gate(spark: SparkSession, options: Namespace) -> dict:
+    """Check that the store mart has the day before the run date."""
+    check = run_gate(GoldLayer(Location(spark, options.gold)), [options.run_date]).first()
+    if not check.passed:
+        raise SystemExit(f"no store sales for {check.checked_date}")
+    return check.asDict()
+
+
+def _serve(spark: SparkSession, options: Namespace) -> dict:
+    """Load the marts into the serving tables of a target, which is a JDBC address or a folder."""
+    gold, target = GoldLayer(Location(spark, options.gold)), open_target(spark, options.target)
+    if options.changes_only:
+        return {name: _tally(upsert_serving(gold, target, name), "action") for name in SERVING_TABLES}
+    return {"held_back": load_serving(gold, target)}
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> dict:
     """Run the bronze, silver and gold stages in turn."""
     return run_refresh(Location(spark, options.raw), open_lake(spark, options.lake), options.run_time)
 
 
+def _nightly(spark: SparkSession, options: Namespace) -> dict:
+    """Refresh the lake, check it and, if it passes, load the serving tables."""
+    lake, target = open_lake(spark, options.lake), open_target(spark, options.target)
+    figures = run_nightly(Location(spark, options.raw), lake, options.run_time, target)
+    if "serving" not in figures:
+        raise SystemExit("no store sales for the day before the run; nothing was published")
+    return figures
+
+
 def _increment(spark: SparkSession, options: Namespace) -> dict:
     """Take only the newly landed sales files through all layers."""
     lake = open_lake(spark, options.lake, incremental=True)
@@ -73,59 +109,89 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
     backfill(silver, GoldLayer(Location(spark, options.gold), incremental=True), options.first, options.last)
 
 
-def _gate(spark: SparkSession, options: Namespace) -> dict:
-    """Check that the store mart has the day before the run date."""
-    check = run_gate(GoldLayer(Location(spark, options.gold)), [options.run_date]).first()
-    if not check.passed:
-        raise SystemExit(f"no store sales for {check.checked_date}")
-    return check.asDict()
+def _ingest(spark: SparkSession, options: Namespace) -> None:
+    """Load the dimensions, then stream the sales files into bronze."""
+    raw, bronze = Location(spark, options.raw), open_lake(spark, options.lake, incremental=True).bronze
+    for load in (load_products, load_stores):
+        load(raw, bronze, datetime.now(timezone.utc))
+    _start(ingest_files(raw, bronze), options.every)
 
 
-def _serve(spark: SparkSession, options: Namespace) -> dict:
-    """Load the marts into the serving tables of a target, which is a JDBC address or a folder."""
-    if options.target.startswith("jdbc:"):
-        target = DatabaseTarget(spark, options.target)
-    else:
-        target = FolderTarget(Location(spark, options.target))
-    return {"held_back": load_serving(GoldLayer(Location(spark, options.gold)), target)}
+def _stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep tables current from the bronze sales that `ingest` adds."""
+    _start(follow_bronze(open_lake(spark, options.lake, incremental=True), options.job), options.every)
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a query by name, and show its first rows or save them all as Parquet."""
-    rows = QUERIES[options.name](spark, options.data)
+    query = QUERIES[options.name]
+    chosen = {name: value for name, value in vars(options).items() if name in signature(query).parameters}
+    rows = query(spark, **chosen)
     if options.save:
         rows.write.parquet(options.save)
     else:
         rows.show()
 
 
+def _start(job: DataStreamWriter, every: str | None) -> None:
+    if every:
+        keep_running(job, every)
+    else:
+        catch_up(job)
+
+
+def _tally(rows: DataFrame, kind: str) -> dict[str, int]:
+    return dict(rows.groupBy(kind).count().collect())
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tillhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(command: Callable, *places: str) -> ArgumentParser:
+    now = datetime.now(timezone.utc)
+    details = {
+        "first": {"type": date.fromisoformat},
+        "last": {"type": date.fromisoformat},
+        "job": {"choices": FOLLOWERS},
+        "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "UTC unless it names a zone"},
+        "--run-date": {"type": date.fromisoformat, "default": now.date(), "help": "default: today in UTC"},
+        "--by-header": {"action": "store_true", "help": "bind the sales cells by name instead of position"},
+        "--changes-only": {"action": "store_true", "help": "send only the keys that differ from the loaded tables"},
+        "--every": {"help": "keep running at an interval such as '5 minutes'; default: catch up and stop"},
+    }
+
+    def add(command: Callable, *arguments: str) -> ArgumentParser:
         added = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
-        for place in places:
-            added.add_argument(place)
+        for argument in arguments:
+            added.add_argument(argument, **details.get(argument, {}))
         return added
 
-    now = datetime.now(timezone.utc)
-    run_time = {"type": datetime.fromisoformat, "default": now, "help": "UTC unless it names a zone; default: now"}
-    run_date = {"type": date.fromisoformat, "default": now.date(), "help": "default: today in UTC"}
     add(_land, "export", "raw")
-    add(_bronze, "raw", "bronze").add_argument("--run-time", **run_time)
-    add(_silver, "bronze", "silver").add_argument("--run-date", **run_date)
+    add(_bronze, "raw", "bronze", "--run-time", "--by-header")
+    add(_silver, "bronze", "silver", "--run-date")
     add(_gold, "silver", "gold")
-    add(_refresh, "raw", "lake").add_argument("--run-time", **run_time)
-    add(_increment, "raw", "lake").add_argument("--run-time", **run_time)
-    days = add(_backfill, "silver", "gold")
-    days.add_argument("first", type=date.fromisoformat)
-    days.add_argument("last", type=date.fromisoformat)
-    add(_gate, "gold").add_argument("--run-date", **run_date)
-    add(_serve, "gold", "target")
-    query = add(_query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
-    query.add_argument("data", help="an export or, for reports and models, a lake")
-    query.add_argument("--save", help="a folder that does not exist yet")
+    add(_gate, "gold", "--run-date")
+    add(_serve, "gold", "target", "--changes-only")
+    add(_refresh, "raw", "lake", "--run-time")
+    add(_nightly, "raw", "lake", "target", "--run-time")
+    add(_increment, "raw", "lake", "--run-time")
+    add(_backfill, "silver", "gold", "first", "last")
+    add(_ingest, "raw", "lake", "--every")
+    add(_stream, "job", "lake", "--every")
+    _add_queries(add(_query))
     return parser
+
+
+def _add_queries(parser: ArgumentParser) -> None:
+    """One subcommand per query, with an option for each of its dates, times and numbers."""
+    names = parser.add_subparsers(required=True, dest="name", metavar="name")
+    for name, query in QUERIES.items():
+        added = names.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__)
+        added.add_argument("data_dir", help="an export or, for reports and models, a lake")
+        added.add_argument("--save", help="a folder that does not exist yet")
+        for parameter in signature(query).parameters.values():
+            option, default = "--" + parameter.name.replace("_", "-"), parameter.default
+            if parameter.name == "output_dir":
+                added.add_argument(option, help="where to keep the tables that the query writes")
+            elif type(default) in _READERS:
+                added.add_argument(option, type=_READERS[type(default)], default=default, help=f"default: {default}")

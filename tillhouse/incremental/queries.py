@@ -5,7 +5,7 @@ The lake is written to `output_dir`, or to scratch space if there is none.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +16,18 @@ from tillhouse.functions.money import as_doubles
 from tillhouse.functions.times import in_utc
 from tillhouse.incremental.dimensions import replay_orphans, upsert_catalogue
 from tillhouse.incremental.marts import backfill, refresh_customers, refresh_days
+from tillhouse.incremental.refresh import run_increment
 from tillhouse.incremental.sales import merge_batch
 from tillhouse.jobs.gold import run_gold
 from tillhouse.jobs.queries import bronze_products, bronze_stores, bronze_transactions
 from tillhouse.jobs.serving import load_serving, upsert_serving
 from tillhouse.jobs.silver import read_silver, refresh_products, run_silver
 from tillhouse.operators.changes import change_kind, compare
+from tillhouse.plans.gold import MART_ROW, stack_marts
 from tillhouse.plans.silver import clean_tables, without_lineage
 from tillhouse.schemas import RetailTables
-from tillhouse.session import run_together
-from tillhouse.sources.export import read_bronze, read_bronze_feed, read_deliveries
+from tillhouse.session import run_together, tuned
+from tillhouse.sources.export import land_export, read_bronze, read_bronze_feed, read_deliveries
 from tillhouse.sources.lake import Lake, open_lake
 from tillhouse.sources.landing import land
 from tillhouse.sources.scratch import materialize
@@ -37,6 +39,7 @@ from tillhouse.streaming.running import catch_up
 _JANUARY_RUNS = (datetime(2026, 1, 11, 2), datetime(2026, 1, 21, 2), datetime(2026, 1, 21, 2), RUN_TIME)
 
 
+@tuned
 def bronze_incremental_load(
     spark: SparkSession,
     data_dir: str,
@@ -45,16 +48,31 @@ def bronze_incremental_load(
 ) -> DataFrame:
     """Load, in each of a series of runs, the sales files that have landed by then and are not loaded yet.
 
-    Each run lands all files up to its time again; the loader alone knows which of them are new.
+    All files stay in the raw folder, and the loader alone knows which of them are new. A run time that
+    comes twice adds nothing.
     """
     lake = open_lake(spark, output_dir, incremental=True)
-    deliveries = read_deliveries(spark, data_dir, ["transactions"])
-    for run_time in map(in_utc, run_times):
-        land(deliveries.where(F.col("landed_ts") <= F.lit(run_time)), lake.raw)
-        catch_up(spark, ingest_files(lake.raw, lake.bronze, run_time))
+    for run_time in _after_landing(data_dir, lake, run_times):
+        catch_up(ingest_files(lake.raw, lake.bronze, run_time))
     return lake.bronze.transactions.read()
 
 
+@tuned
+def incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_times: Sequence[datetime] = _JANUARY_RUNS[-2:],
+) -> DataFrame:
+    """Take the files that land between a series of runs through all layers, and return all four marts."""
+    lake = open_lake(spark, output_dir, incremental=True)
+    land_export(data_dir, lake.raw, ["products", "stores"])
+    for run_time in _after_landing(data_dir, lake, run_times):
+        run_increment(lake.raw, lake, run_time)
+    return as_doubles(stack_marts(lake.gold.read()).select(MART_ROW))
+
+
+@tuned
 def silver_incremental_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -64,6 +82,7 @@ def silver_incremental_merge(
     return as_doubles(lake.silver.transactions.read())
 
 
+@tuned
 def gold_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -76,6 +95,7 @@ def gold_incremental_refresh(
     return as_doubles(lake.gold.marts[mart].read()).withColumn("refreshed", is_one_of("transaction_date", days))
 
 
+@tuned
 def customer_summary_incremental(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -91,6 +111,7 @@ def customer_summary_incremental(
     return as_doubles(states.select("customer_id", "new.*", action.alias("action")))
 
 
+@tuned
 def serving_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -115,6 +136,7 @@ def serving_upsert(
     return upsert_serving(lake.gold, target, mart).select("transaction_date", "store_id", "action", *figures)
 
 
+@tuned
 def product_catalog_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -124,6 +146,7 @@ def product_catalog_upsert(
     return upsert_catalogue(lake.silver, bronze_products(spark, data_dir, lake.folder.path, run_time))
 
 
+@tuned
 def date_range_backfill(
     spark: SparkSession,
     data_dir: str,
@@ -141,6 +164,7 @@ def date_range_backfill(
     return as_doubles(layer.marts[mart].read())
 
 
+@tuned
 def orphan_replay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -153,6 +177,16 @@ def orphan_replay(
     return as_doubles(replay_orphans(lake.silver, run_together(spark, steps)["store_list"]))
 
 
+def _after_landing(data_dir: str, lake: Lake, run_times: Sequence[datetime]) -> Iterator[datetime]:
+    """Yield each run time once the sales files that were delivered by then lie in the raw folder."""
+    waiting = read_deliveries(lake.folder.spark, data_dir, ["transactions"])
+    for run_time in map(in_utc, run_times):
+        due = F.col("landed_ts") <= F.lit(run_time)
+        land(waiting.where(due), lake.raw)
+        waiting = waiting.where(~due)
+        yield run_time
+
+
 def _before_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime
 ) -> tuple[Lake, Callable[[], DataFrame]]:

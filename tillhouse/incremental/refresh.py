@@ -38,7 +38,7 @@ def run_increment(raw: Location, lake: Lake, run_time: datetime) -> dict[str, in
         raise ValueError(f"a run later than {run_time} has been merged already")
 
     loads = {
-        "sales": lambda: catch_up(spark, ingest_files(raw, lake.bronze, run_time)),
+        "sales": lambda: catch_up(ingest_files(raw, lake.bronze, run_time)),
         "products": lambda: load_products(raw, lake.bronze, run_time),
         "stores": lambda: load_stores(raw, lake.bronze, run_time),
     }

@@ -39,3 +39,12 @@ def run_gate(gold: GoldLayer, run_dates: Collection[date]) -> DataFrame:
     alerts = checks.where(~F.col("passed")).select("run_date", "checked_date", message.alias("message"))
     gold.alerts.replace_where("run_date", run_dates, alerts)
     return checks
+
+
+def raise_alert(gold: GoldLayer, run_date: date, message: str) -> None:
+    """Record that the run of a date went wrong. The next gate for that date replaces the record."""
+    alert = gold.folder.spark.range(1).select(
+        F.lit(None).cast("date").alias("checked_date"), F.lit(message).alias("message")
+    )
+    gold.alerts.recover()
+    gold.alerts.replace_partition(run_date, alert)

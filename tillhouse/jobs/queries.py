@@ -16,26 +16,28 @@ from tillhouse.defaults import AS_OF, RUN_TIME
 from tillhouse.functions.money import as_doubles
 from tillhouse.functions.times import days_between, utc_date
 from tillhouse.jobs import bronze, gold, silver
+from tillhouse.jobs.nightly import run_nightly
 from tillhouse.jobs.refresh import run_refresh
 from tillhouse.jobs.serving import load_serving
 from tillhouse.jobs.star import publish_star
 from tillhouse.plans import history, serving, star
-from tillhouse.plans.gold import DATED_MARTS, MART_INPUTS, MARTS, stack_marts
+from tillhouse.plans.gold import DATED_MARTS, MART_INPUTS, MART_ROW, MARTS, stack_marts
 from tillhouse.plans.silver import latest_versions, orphaned, quarantined
 from tillhouse.schemas import BRONZE_SALE, SALE, SERVING_TABLES, RetailTables
+from tillhouse.session import tuned
 from tillhouse.sources.export import land_export, read_bronze, read_bronze_feed
 from tillhouse.sources.lake import Lake, open_lake
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.targets import FolderTarget, ServingTarget
 
-_MART_ROW = ["mart", "transaction_date", "entity", "transaction_count", "units_sold", "net_revenue"]
-
 
+@tuned
 def raw_zone_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Copy the delivered files of all feeds into the raw folder and list them with their sizes."""
     return land_export(data_dir, open_lake(spark, output_dir).raw)
 
 
+@tuned
 def bronze_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -46,6 +48,7 @@ def bronze_transactions(
     return lake.bronze.transactions.read()
 
 
+@tuned
 def bronze_schema_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -58,6 +61,7 @@ def bronze_schema_drift(
     return sales.select(*SALE.names, till_id.alias("till_id"), "source_file")
 
 
+@tuned
 def bronze_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -68,6 +72,7 @@ def bronze_products(
     return lake.bronze.products.read()
 
 
+@tuned
 def bronze_stores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -78,6 +83,7 @@ def bronze_stores(
     return lake.bronze.stores.read()
 
 
+@tuned
 def bronze_stage_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -88,6 +94,7 @@ def bronze_stage_run(
     return bronze.id_counts(lake.bronze.read())
 
 
+@tuned
 def silver_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the product dimension: the latest delivery of each product."""
     lake = open_lake(spark, output_dir)
@@ -95,6 +102,7 @@ def silver_products(spark: SparkSession, data_dir: str, output_dir: str | None =
     return lake.silver.products.read()
 
 
+@tuned
 def silver_stores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the store dimension: the latest delivery of each store."""
     lake = open_lake(spark, output_dir)
@@ -102,6 +110,7 @@ def silver_stores(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return lake.silver.stores.read()
 
 
+@tuned
 def silver_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = AS_OF
 ) -> DataFrame:
@@ -111,6 +120,7 @@ def silver_transactions(
     return as_doubles(lake.silver.transactions.read())
 
 
+@tuned
 def silver_stage_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = AS_OF
 ) -> DataFrame:
@@ -119,6 +129,7 @@ def silver_stage_run(
     return _report(spark, [counts])
 
 
+@tuned
 def silver_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = AS_OF
 ) -> DataFrame:
@@ -128,6 +139,7 @@ def silver_quarantine(
     return layer.quarantine.read([run_date.isoformat()]).select(*BRONZE_SALE.names, "rejection_reason")
 
 
+@tuned
 def quarantine_append_runs(
     spark: SparkSession,
     data_dir: str,
@@ -146,6 +158,7 @@ def quarantine_append_runs(
     return layer.quarantine.read().drop("run_id")
 
 
+@tuned
 def orphan_store_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the valid sales that wait for their store to be listed."""
     transactions, _, stores = read_bronze(spark, data_dir)
@@ -154,6 +167,7 @@ def orphan_store_transactions(spark: SparkSession, data_dir: str, output_dir: st
     return orphans.read()
 
 
+@tuned
 def product_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return each product's categories and prices with their periods of validity."""
     table = open_lake(spark, output_dir).silver.product_history
@@ -161,26 +175,39 @@ def product_history(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.read()
 
 
+@tuned
+def store_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and return each store's names and regions with their periods of validity."""
+    table = open_lake(spark, output_dir).silver.store_history
+    table.overwrite(history.store_versions(read_bronze_feed(spark, data_dir, "stores")))
+    return table.read()
+
+
+@tuned
 def gold_daily_store_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the mart of sales per day and store."""
     return _built_mart(spark, data_dir, output_dir, "daily_store_sales")
 
 
+@tuned
 def gold_category_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the mart of revenue and units per day and category."""
     return _built_mart(spark, data_dir, output_dir, "category_performance")
 
 
+@tuned
 def gold_customer_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the mart of lifetime orders and value per customer."""
     return _built_mart(spark, data_dir, output_dir, "customer_summary")
 
 
+@tuned
 def gold_region_performance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the mart of revenue and sales per day and region."""
     return _built_mart(spark, data_dir, output_dir, "region_performance")
 
 
+@tuned
 def gold_stage_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = AS_OF
 ) -> DataFrame:
@@ -191,6 +218,7 @@ def gold_stage_run(
     return as_doubles(_report(spark, [{"mart": mart, **figures} for mart, figures in totals.items()]))
 
 
+@tuned
 def full_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
@@ -198,9 +226,21 @@ def full_refresh(
     lake = open_lake(spark, output_dir)
     land_export(data_dir, lake.raw)
     run_refresh(lake.raw, lake, run_time)
-    return as_doubles(stack_marts(lake.gold.read()).select(_MART_ROW))
+    return as_doubles(stack_marts(lake.gold.read()).select(MART_ROW))
+
+
+@tuned
+def nightly_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Take the delivered files through all layers and the gate to the serving tables, and return the run log."""
+    lake = open_lake(spark, output_dir)
+    land_export(data_dir, lake.raw)
+    run_nightly(lake.raw, lake, run_time, FolderTarget(lake.serving))
+    return lake.run_log.read()
 
 
+@tuned
 def daily_run_gate(
     spark: SparkSession,
     data_dir: str,
@@ -214,22 +254,25 @@ def daily_run_gate(
     return gold.run_gate(layer, days_between(first, last))
 
 
+@tuned
 def serving_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: ServingTarget | None = None
 ) -> DataFrame:
     """Build the marts, load them into the serving tables and return the rows as the target holds them."""
     served = _served(open_lake(spark, output_dir), _cleaned_once(spark, data_dir), MARTS, target)
     return stack_marts(served).select(
-        *_MART_ROW, "avg_order_value", "unique_customers", "first_purchase_date", "last_purchase_date"
+        *MART_ROW, "avg_order_value", "unique_customers", "first_purchase_date", "last_purchase_date"
     )
 
 
+@tuned
 def serving_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the mart values that the serving tables would refuse, without loading anything."""
     clean = silver.read_silver(spark, data_dir)
     return serving.list_violations({name: build(clean) for name, build in MARTS.items()})
 
 
+@tuned
 def serving_reconciliation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, target: ServingTarget | None = None
 ) -> DataFrame:
@@ -238,6 +281,7 @@ def serving_reconciliation(
     return serving.reconcile(clean.transactions, _served(open_lake(spark, output_dir), clean, DATED_MARTS, target))
 
 
+@tuned
 def sales_star_schema(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the star schema and return each sale as its dimensions describe it."""
     folder = open_lake(spark, output_dir).gold.folder / "star"

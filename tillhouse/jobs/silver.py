@@ -16,54 +16,53 @@ from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import scratch_space
 
 _OUTCOMES = ("clean_count", "quarantined_count", "duplicate_count", "orphan_count")
-COUNTS = ("raw_count", *_OUTCOMES, "null_net_count", "null_date_count", "product_count", "store_count")
 
 
 def run_silver(bronze: RetailTables, silver: SilverLayer, run_date: date) -> dict[str, int]:
-    """Replace the dimensions, the clean sales and the orphans, add to the quarantine, and return `COUNTS`.
+    """Replace the dimensions, the clean sales and the orphans, add to the quarantine, and count all of them.
 
-    The one large shuffle, which picks each sale's latest version, runs once for all outputs. Rejected
-    rows are stored before the clean table changes. The stage fails if the counts don't add up.
+    The shuffle that picks each sale's latest version runs once. Its result is kept by verdict, so each
+    output reads only its own rows. Rejected rows are stored before the clean table changes, and the stage
+    fails if the counts don't add up.
     """
-    spark = silver.folder.spark
+    spark, reason = silver.folder.spark, F.col("rejection_reason")
     with scratch_space(spark) as scratch:
+        verdicts = rules.judged(rules.surviving_rows(bronze.transactions), bronze.stores)
         inputs = run_together(
             spark,
             {
-                "versions": lambda: scratch.keep(rules.latest_versions(bronze.transactions)),
+                "sales": lambda: scratch.keep(verdicts, "rejection_reason"),
                 "products": lambda: refresh_products(bronze.products, silver),
                 "stores": lambda: refresh_stores(bronze.stores, silver),
-                "delivered": bronze.transactions.select(F.count("*"), F.count("transaction_id")).first,
+                "raw_count": bronze.transactions.count,
             },
         )
-        versions, products, stores = inputs["versions"], silver.products.read(), silver.stores.read()
-        rejected = rules.rejected(versions.unionByName(rules.without_id(bronze.transactions)))
+        sales = inputs["sales"]
         held = run_together(
             spark,
             {
-                "quarantine": lambda: add_to_quarantine(silver, rejected, run_date),
-                "orphans": lambda: silver.orphans.overwrite(rules.orphaned(versions, stores))["row_count"],
-                "version_count": versions.count,
+                "quarantine": lambda: add_to_quarantine(silver, sales.where(reason == rules.INVALID), run_date),
+                "orphans": lambda: silver.orphans.overwrite(sales.where(reason == rules.UNKNOWN_STORE)),
+                "surviving_count": sales.count,
             },
         )
         clean = silver.transactions.overwrite(
-            rules.clean_sales(versions, products, stores),
+            rules.completed(sales.where(reason.isNull()).drop(reason), silver.products.read()),
             null_net_count=F.count_if(F.isnull("net_amount")),
             null_date_count=F.count_if(F.isnull("transaction_date")),
         )
-    raw_count, identified_count = inputs["delivered"]
     counts = {
-        "raw_count": raw_count,
+        "raw_count": inputs["raw_count"],
         "clean_count": clean["row_count"],
         "quarantined_count": held["quarantine"],
-        "duplicate_count": identified_count - held["version_count"],
-        "orphan_count": held["orphans"],
+        "duplicate_count": inputs["raw_count"] - held["surviving_count"],
+        "orphan_count": held["orphans"]["row_count"],
         "null_net_count": clean["null_net_count"],
         "null_date_count": clean["null_date_count"],
         "product_count": inputs["products"],
         "store_count": inputs["stores"],
     }
-    if raw_count != sum(counts[outcome] for outcome in _OUTCOMES):
+    if counts["raw_count"] != sum(counts[outcome] for outcome in _OUTCOMES):
         raise RuntimeError(f"bronze rows are unaccounted for: {counts}")
     return counts
 
@@ -86,12 +85,10 @@ def add_to_quarantine(
     Each run owns a partition, named by its date unless it has a `run_id`, so a repeated run replaces its
     own rows and no others. `name_rules` adds the column `failed_rules`.
     """
-    run_id = run_id or run_date.isoformat()
-    rows = rejected.withColumns({"run_id": F.lit(run_id), "run_date": F.lit(run_date)})
+    rows = rejected.withColumn("run_date", F.lit(run_date))
     if name_rules:
         rows = rows.withColumn("failed_rules", rules.failed_rules())
-    silver.quarantine.replace_where("run_id", [run_id], rows)
-    return silver.quarantine.read([run_id]).count()
+    return silver.quarantine.replace_partition(run_id or run_date.isoformat(), rows.hint("rebalance"))
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> RetailTables:

@@ -19,7 +19,7 @@ from tillhouse.models.segments import fit_segments
 from tillhouse.models.store import report_quality, save_model
 from tillhouse.plans.gold import daily_store_sales
 from tillhouse.reports.customers import recency_frequency_value
-from tillhouse.session import run_together
+from tillhouse.session import run_together, tuned
 from tillhouse.sources.lake import open_lake
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
@@ -27,6 +27,7 @@ from tillhouse.sources.table import Table
 _LAST_QUARTER = date(2025, 10, 1)
 
 
+@tuned
 def customer_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -37,6 +38,7 @@ def customer_clusters(
     return as_doubles(segments.assign(customers))
 
 
+@tuned
 def churn_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = _LAST_QUARTER
 ) -> DataFrame:
@@ -50,6 +52,7 @@ def churn_prediction(
     return predictions
 
 
+@tuned
 def customer_value_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = _LAST_QUARTER
 ) -> DataFrame:
@@ -63,6 +66,7 @@ def customer_value_forecast(
     return as_doubles(predictions)
 
 
+@tuned
 def store_sales_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = date(2025, 12, 1)
 ) -> DataFrame:
@@ -77,6 +81,7 @@ def store_sales_forecast(
     return days
 
 
+@tuned
 def product_recommendations(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = _LAST_QUARTER
 ) -> DataFrame:

@@ -12,11 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizes import fits_broadcast
-
 _PERIOD_SECONDS = 32 * 86_400
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that `explain("cost")` shows is within `spark.sql.autoBroadcastJoinThreshold`."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def lookup(rows: DataFrame, other: DataFrame, on: str | list | Column, how: str = "left") -> DataFrame:
     """Join `other` to `rows` such that a hot key among `rows` is spread over many tasks.
 

@@ -32,3 +32,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFra
     """
     order = [F.desc_nulls_last(name) for name in precedence(rows, key, version)]
     return top_per_group(rows, key, order, 1).drop("position")
+
+
+def earliest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """One whole row per key: the one that `latest_per_key` chose while only the key's first version was known."""
+    _, *others = precedence(rows, key, version)
+    return top_per_group(rows, key, [version, *map(F.desc_nulls_last, others)], 1).drop("position")

@@ -95,6 +95,9 @@ DATED_MARTS = ("daily_store_sales", "category_performance", "region_performance"
 # The columns of the clean sales that the marts are built from.
 MART_INPUTS = ["transaction_date", "store_id", "product_id", "customer_id", "quantity", "net_amount"]
 
+# The main columns of `stack_marts`.
+MART_ROW = ["mart", "transaction_date", "entity", "transaction_count", "units_sold", "net_revenue"]
+
 _COMMON_NAMES = {
     "store_id": "entity",
     "category": "entity",

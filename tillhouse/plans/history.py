@@ -15,6 +15,11 @@ def product_versions(products: DataFrame) -> DataFrame:
     return _versions(products, "product_id", ["category", "unit_price"])
 
 
+def store_versions(stores: DataFrame) -> DataFrame:
+    """The periods in which each store kept one name and region, from all deliveries of the store list."""
+    return _versions(stores, "store_id", ["store_name", "region"])
+
+
 def store_regions(stores: DataFrame) -> DataFrame:
     """The periods in which each store belonged to one region. The first reaches back indefinitely."""
     versions = _versions(stores, "store_id", ["region"])

@@ -7,16 +7,13 @@ place: the quarantine if it breaks a rule, the orphans if its store is unknown,
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import finite, net_amount
 from tillhouse.functions.times import parse_sale_time, utc_date
 from tillhouse.operators.joins import fill_from, lookup
-from tillhouse.operators.ranking import latest_per_key
+from tillhouse.operators.ranking import earliest_per_key, latest_per_key
 from tillhouse.schemas import GUEST, RetailTables
 
 # The values of `rejection_reason` in the quarantine and among the orphans.
@@ -35,7 +32,7 @@ RULES = {
 
 def is_invalid() -> Column:
     """Whether a sales row breaks any of `RULES`; never null."""
-    return reduce(operator.or_, map(F.expr, RULES.values()))
+    return F.expr(" OR ".join(RULES.values()))
 
 
 def failed_rules() -> Column:
@@ -68,6 +65,19 @@ def latest_versions(transactions: DataFrame) -> DataFrame:
     return latest_per_key(with_id(transactions), ["transaction_id"], "ingestion_ts")
 
 
+def first_versions(transactions: DataFrame) -> DataFrame:
+    """The winning delivery of each sale's first load, before any correction or void."""
+    return earliest_per_key(with_id(transactions), ["transaction_id"], "ingestion_ts")
+
+
+def surviving_rows(transactions: DataFrame) -> DataFrame:
+    """All that is left to judge once superseded deliveries are gone: the latest versions and the rows without id.
+
+    The latter go round the window, where they would all be copies of one sale.
+    """
+    return latest_versions(transactions).unionByName(without_id(transactions))
+
+
 def rejected(rows: DataFrame) -> DataFrame:
     """The rows that break a rule, unchanged, with their `rejection_reason`."""
     return rows.where(is_invalid()).withColumn("rejection_reason", F.lit(INVALID))
@@ -75,7 +85,7 @@ def rejected(rows: DataFrame) -> DataFrame:
 
 def quarantined(transactions: DataFrame) -> DataFrame:
     """The invalid latest versions, and every row without an id."""
-    return rejected(latest_versions(transactions).unionByName(without_id(transactions)))
+    return rejected(surviving_rows(transactions))
 
 
 def orphaned(versions: DataFrame, stores: DataFrame) -> DataFrame:
@@ -84,27 +94,40 @@ def orphaned(versions: DataFrame, stores: DataFrame) -> DataFrame:
     return orphans.select(*versions.columns, F.lit(UNKNOWN_STORE).alias("rejection_reason"))
 
 
-def clean_sales(versions: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
-    """The valid versions at listed stores, priced and with their amounts, times and dates.
+def accepted(versions: DataFrame, stores: DataFrame) -> DataFrame:
+    """The valid versions whose store is listed, unchanged. A store that is listed twice doubles no sale."""
+    valid = versions.where(~is_invalid())
+    return lookup(valid, stores.select("store_id"), "store_id", "left_semi").select(versions.columns)
 
-    `products` has one row per product. Columns of `versions` beyond the delivered ones are passed on.
-    """
-    accepted = lookup(versions.where(~is_invalid()), stores.select("store_id"), "store_id", "left_semi")
+
+def judged(rows: DataFrame, stores: DataFrame) -> DataFrame:
+    """`rejected`, `orphaned` and `accepted` in one pass: all rows, with a null `rejection_reason` if accepted."""
+    listed = stores.select("store_id").distinct().withColumn("listed", F.lit(True))
+    reason = F.when(is_invalid(), INVALID).when(F.isnull("listed"), UNKNOWN_STORE)
+    return lookup(rows, listed, "store_id").select(*rows.columns, reason.alias("rejection_reason"))
+
+
+def with_prices(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Replace a missing or non-finite price by the catalogue's. `products` has one row per product."""
+    price = {"unit_price": finite(F.col("unit_price"))}
+    return fill_from(sales.withColumns(price), products.withColumns(price), key="product_id", column="unit_price")
+
+
+def completed(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Accepted sales, priced and with their amounts, their time and date, and a name for the guests."""
     quantity, price = F.col("quantity"), F.col("unit_price")
-    priced = fill_from(
-        accepted.select(versions.columns).withColumn("unit_price", finite(price)),
-        products.withColumn("unit_price", finite(price)),
-        key="product_id",
-        column="unit_price",
-    )
-    return priced.withColumns(
-        {
-            "transaction_ts": parse_sale_time(F.col("transaction_ts")),
-            "customer_id": F.coalesce("customer_id", F.lit(GUEST)),
-            "gross_amount": quantity * price,
-            "net_amount": net_amount(quantity, price, F.col("discount_pct")),
-        }
-    ).withColumn("transaction_date", utc_date("transaction_ts"))
+    derived = {
+        "transaction_ts": parse_sale_time(F.col("transaction_ts")),
+        "customer_id": F.coalesce("customer_id", F.lit(GUEST)),
+        "gross_amount": quantity * price,
+        "net_amount": net_amount(quantity, price, F.col("discount_pct")),
+    }
+    return with_prices(sales, products).withColumns(derived).withColumn("transaction_date", utc_date("transaction_ts"))
+
+
+def clean_sales(versions: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """The accepted versions, completed. Columns of `versions` beyond the delivered ones are passed on."""
+    return completed(accepted(versions, stores), products)
 
 
 def without_lineage(bronze: RetailTables) -> RetailTables:

@@ -13,13 +13,15 @@ from tillhouse.functions.money import as_doubles
 from tillhouse.jobs.silver import read_silver
 from tillhouse.plans.gold import daily_store_sales
 from tillhouse.plans.silver import without_lineage
-from tillhouse.quality import feed, files, sales, stores
+from tillhouse.quality import cleaning, feed, files, sales, stores
 from tillhouse.schemas import SALE
+from tillhouse.session import tuned
 from tillhouse.sources.export import land_export, read_bronze, read_bronze_feed
 from tillhouse.sources.lake import open_lake
 from tillhouse.sources.raw import read_headers, read_lines
 
 
+@tuned
 def file_header_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Find the sales files whose header differs from the declared one, before they are misread."""
     raw = open_lake(spark, output_dir).raw
@@ -27,6 +29,7 @@ def file_header_check(spark: SparkSession, data_dir: str, output_dir: str | None
     return files.check_headers(landed, read_headers(raw, "transactions"))
 
 
+@tuned
 def malformed_line_capture(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the raw text of the lines that loading would turn into nulls without a trace."""
     lake = open_lake(spark, output_dir)
@@ -35,52 +38,88 @@ def malformed_line_capture(spark: SparkSession, data_dir: str, output_dir: str |
     return lake.bronze.malformed_lines.read()
 
 
+@tuned
 def duplicate_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which sales were delivered more than once, and whether the copies agree."""
     return feed.repeated_deliveries(read_bronze_feed(spark, data_dir, "transactions"))
 
 
+@tuned
 def feed_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each kind of fault per load day and store, to show where bad data comes from."""
     return feed.fault_counts(read_bronze(spark, data_dir))
 
 
+@tuned
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the nine delivered sales columns."""
     return feed.profile_columns(read_bronze_feed(spark, data_dir, "transactions").select(SALE.names))
 
 
+@tuned
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the stores, products and customers that dominate the feed, such as best sellers and house cards."""
     keys = read_bronze_feed(spark, data_dir, "transactions").select("store_id", "product_id", "customer_id")
     return feed.heavy_values(keys)
 
 
+@tuned
+def source_file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every row of each source file: clean, quarantined, orphaned or superseded."""
+    return cleaning.file_outcomes(read_bronze(spark, data_dir))
+
+
+@tuned
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per month and store how far corrections and voids moved the revenue that was first delivered."""
+    return as_doubles(cleaning.restated_revenue(without_lineage(read_bronze(spark, data_dir))))
+
+
+@tuned
+def unknown_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the unknown store ids that hold sales back, and tell misspelt ids from stores yet to be listed."""
+    return cleaning.unknown_stores(without_lineage(read_bronze(spark, data_dir)))
+
+
+@tuned
+def dimension_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the products and stores that one load describes in several ways."""
+    _, products, store_list = read_bronze(spark, data_dir)
+    conflicts = cleaning.conflicting_entries(products, "product_id")
+    return conflicts.union(cleaning.conflicting_entries(store_list, "store_id"))
+
+
+@tuned
 def suspected_double_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sales that were probably rung up twice under different ids."""
     return as_doubles(sales.double_rings(read_silver(spark, data_dir).transactions))
 
 
+@tuned
 def price_backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much revenue rests on catalogue prices, and which sold products the catalogue lacks."""
     return as_doubles(sales.backfilled_prices(without_lineage(read_bronze(spark, data_dir))))
 
 
+@tuned
 def price_at_sale_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sales whose price is over a tenth off the catalogue price of their time."""
     return sales.price_deviations(without_lineage(read_bronze(spark, data_dir)))
 
 
+@tuned
 def store_audit_sample(spark: SparkSession, data_dir: str, per_store: int = 25, seed: int = 0) -> DataFrame:
     """Draw a repeatable sample of each store's sales, to be checked against receipts."""
     return as_doubles(sales.audit_sample(read_silver(spark, data_dir).transactions, per_store, seed))
 
 
+@tuned
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late each store's sales arrive, which tells how many past days a refresh must reopen."""
     return as_doubles(stores.arrival_delays(without_lineage(read_bronze(spark, data_dir))))
 
 
+@tuned
 def store_sales_gaps(
     spark: SparkSession, data_dir: str, first: date = date(2025, 1, 1), last: date = date(2025, 12, 31)
 ) -> DataFrame:
@@ -88,6 +127,7 @@ def store_sales_gaps(
     return stores.silent_periods(read_silver(spark, data_dir), first, last)
 
 
+@tuned
 def store_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the store-days whose revenue is far from the store's usual level for that weekday."""
     return as_doubles(stores.revenue_anomalies(daily_store_sales(read_silver(spark, data_dir))))

@@ -12,102 +12,122 @@ from tillhouse.jobs.silver import read_silver
 from tillhouse.plans.gold import category_performance, daily_store_sales
 from tillhouse.plans.history import store_regions
 from tillhouse.reports import assortment, baskets, customers, estimates, trade
+from tillhouse.session import tuned
 from tillhouse.sources.export import read_bronze_feed
 from tillhouse.sources.lake import open_lake
 
 
+@tuned
 def top_categories_30d(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Find the five categories with the most revenue in the last 30 days."""
     return as_doubles(assortment.top_categories(category_performance(read_silver(spark, data_dir)), as_of))
 
 
+@tuned
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each category's monthly revenue, its share and its growth."""
     return as_doubles(assortment.monthly_growth(category_performance(read_silver(spark, data_dir))))
 
 
+@tuned
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten products with the most revenue in each month and region."""
     return as_doubles(assortment.regional_best_sellers(read_silver(spark, data_dir)))
 
 
+@tuned
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the whole assortment by revenue and class it by cumulative share."""
     return as_doubles(assortment.abc_classes(read_silver(spark, data_dir)))
 
 
+@tuned
 def discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per category what discounts cost and how many more units they sell."""
     return assortment.discount_response(read_silver(spark, data_dir))
 
 
+@tuned
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute sales for every combination of month, region and category."""
     return as_doubles(trade.cube(read_silver(spark, data_dir)))
 
 
+@tuned
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each store's monthly sales split over payment methods."""
     return as_doubles(trade.payment_shares(read_silver(spark, data_dir).transactions))
 
 
+@tuned
 def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each store's trailing and month-to-date revenue, and its standing in its region."""
     silver = read_silver(spark, data_dir)
     return as_doubles(trade.rolling_revenue(daily_store_sales(silver), silver.stores))
 
 
+@tuned
 def region_sales_as_was(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report revenue by the region that each store belonged to at the time of sale."""
     regions = store_regions(read_bronze_feed(spark, data_dir, "stores"))
     return as_doubles(trade.regions_as_they_were(read_silver(spark, data_dir).transactions, regions))
 
 
+@tuned
 def checkout_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regroup sales into checkouts and report their size and value per month and store."""
     return as_doubles(baskets.basket_statistics(read_silver(spark, data_dir).transactions))
 
 
+@tuned
 def product_pair_affinity(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
     """Find the pairs of products that are bought together."""
     return baskets.pair_affinity(baskets.product_baskets(read_silver(spark, data_dir).transactions, min_baskets))
 
 
+@tuned
 def product_affinity_groups(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
     """Group the products that being bought together links, directly or through others."""
     return baskets.affinity_groups(baskets.product_baskets(read_silver(spark, data_dir).transactions, min_baskets))
 
 
+@tuned
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
     """Find all sets of three or more products that are often bought together, as candidates for bundles."""
     return baskets.bundles(baskets.product_baskets(read_silver(spark, data_dir).transactions, min_baskets))
 
 
+@tuned
 def customer_rfm_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Score every customer from 1 to 5 by recency, frequency and value."""
     return as_doubles(customers.rfm_scores(read_silver(spark, data_dir).transactions, as_of))
 
 
+@tuned
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's new customers: how many return and what they spend."""
     return as_doubles(customers.cohorts(read_silver(spark, data_dir).transactions))
 
 
+@tuned
 def customer_monthly_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the new, retained, returning and lapsed customers of each month."""
     return customers.monthly_flow(read_silver(spark, data_dir).transactions)
 
 
+@tuned
 def repurchase_intervals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Measure each repeat customer's buying rhythm and flag those who are overdue."""
     return customers.buying_rhythm(read_silver(spark, data_dir).transactions, as_of)
 
 
+@tuned
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count exactly the customers of the last day, week and 30 days, per day and region."""
     return customers.active_customers(read_silver(spark, data_dir))
 
 
+@tuned
 def approx_unique_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a customer sketch per day and store below `output_dir`, and estimate longer periods from those."""
     silver, sketches = read_silver(spark, data_dir), open_lake(spark, output_dir).gold.customer_sketches
@@ -115,6 +135,7 @@ def approx_unique_customers(spark: SparkSession, data_dir: str, output_dir: str
     return estimates.unique_customers(sketches.read(), silver.stores)
 
 
+@tuned
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the upper quantiles of sale value per category."""
     return estimates.value_quantiles(read_silver(spark, data_dir))

@@ -1,9 +1,10 @@
-"""Opening a Spark session, and running independent Spark actions side by side."""
+"""Opening and tuning a Spark session, and running independent Spark actions side by side."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,23 +12,59 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# Results do not depend on these settings; they only make the jobs faster or the tables easier to use.
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# No result depends on these settings. They decide how fast the jobs run and how far they scale.
+TUNING = {
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A mart is small but may have a folder per day; one task should not create all those files in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Sales compress tenfold, so even a file of a few megabytes is worth sharing between tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # By default, listing a table starts one task per partition folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # Without a watermark a stream's state grows with the data, so it has to live on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# Settings for a session that runs nothing but these jobs.
+_OWN_SESSION = {
+    "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this type has the statistics that let a scan skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Let stages and micro-batches reuse generated code, which the JVM has already compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with `SETTINGS`; without `master` it runs wherever `spark-submit` says."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a tuned session; without `master` it runs wherever `spark-submit` says."""
+    builder = SparkSession.builder.appName("tillhouse").config(map={**_OWN_SESSION, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Give a session those settings of `TUNING` that its owner has not chosen."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def tuned(query: Callable[..., Result]) -> Callable[..., Result]:
+    """Decorate an entry point, so that it can be called with any session as its first argument."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **options) -> Result:
+        return query(tune(spark), *arguments, **options)
+
+    return run
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
@@ -35,8 +72,6 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]
 
     All of them have ended by the time this returns or raises the first one's error.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
-        }
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in running.items()}

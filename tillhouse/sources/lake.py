@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import utc_date
@@ -31,6 +33,7 @@ class BronzeLayer(_FeedLayer):
         super().__init__(folder, Partitioning("ingestion_date") if incremental else None)
         self.unreadable_files = Table(folder / "unreadable_files")
         self.malformed_lines = Table(folder / "malformed_lines")
+        self.replayed = Table(folder / "replayed", Partitioning("batch"))
 
 
 class SilverLayer(_FeedLayer):
@@ -43,6 +46,7 @@ class SilverLayer(_FeedLayer):
         self.current_quarantine = Table(folder / "current_quarantine", by_load_month)
         self.orphans = Table(folder / "orphans", by_load_month)
         self.product_history = Table(folder / "product_history")
+        self.store_history = Table(folder / "store_history")
 
     def changes(self, run_id: str) -> Table:
         """The sales that one merge touched, with the date and the customer of each before and after it."""
@@ -73,18 +77,43 @@ class GoldLayer:
         return Table(self.folder / "held_back" / mart)
 
 
+class LiveLayer:
+    """The tables that streams keep from the sales feed as it is delivered."""
+
+    def __init__(self, folder: Location):
+        self.distinct_records = Table(folder / "distinct_records")
+        self.reject_rate_alerts = Table(folder / "reject_rate_alerts")
+        self.store_traffic = Table(folder / "store_traffic", Partitioning.monthly(utc_date("window_start")))
+        self.purchases = Table(folder / "purchases", Partitioning("stream_batch"))
+        self.visits = Table(folder / "visits", Partitioning.monthly(utc_date("visit_end")))
+
+
 class Lake:
     """All layers below one folder."""
 
     def __init__(self, folder: Location, incremental: bool = False):
         self.folder = folder
         self.raw = folder / "raw"
-        self.bronze = BronzeLayer(folder / "bronze", incremental)
-        self.silver = SilverLayer(folder / "silver")
-        self.gold = GoldLayer(folder / "gold", incremental)
         self.serving = folder / "serving"
-        self.live = folder / "live"
         self.models = folder / "models"
+        self.run_log = Table(folder / "run_log", Partitioning("run_date"))
+        self._incremental = incremental
+
+    @cached_property
+    def bronze(self) -> BronzeLayer:
+        return BronzeLayer(self.folder / "bronze", self._incremental)
+
+    @cached_property
+    def silver(self) -> SilverLayer:
+        return SilverLayer(self.folder / "silver")
+
+    @cached_property
+    def gold(self) -> GoldLayer:
+        return GoldLayer(self.folder / "gold", self._incremental)
+
+    @cached_property
+    def live(self) -> LiveLayer:
+        return LiveLayer(self.folder / "live")
 
 
 def open_lake(spark: SparkSession, path: str | None = None, incremental: bool = False) -> Lake:

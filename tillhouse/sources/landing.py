@@ -39,6 +39,7 @@ def land(deliveries: DataFrame, raw: Location) -> DataFrame:
 
 def _writer(raw_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that writes files. It is a closure, so executors need not have this package installed."""
+    arrow_uri = quote(raw_uri, safe="%/:@").replace("s3a://", "s3://", 1)
 
     def write_file(file_system: FileSystem, target: str, content: pa.Buffer) -> int:
         folder = posixpath.dirname(target)
@@ -51,7 +52,7 @@ def _writer(raw_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
         return file_system.get_file_info(target).size
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(quote(raw_uri, safe="%/:@"))
+        file_system, root = FileSystem.from_uri(arrow_uri)
         for batch in batches:
             sizes = [
                 write_file(file_system, f"{root}/{path.as_py()}", content.as_buffer())

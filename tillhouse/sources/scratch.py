@@ -19,10 +19,13 @@ class Scratch:
         self.folder = stem.beside(f"-{uuid4().hex}")
         self.folder.make_folder()
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and read them back, with their true size known to the optimizer."""
+    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute the rows once and read them back, with their true size known to the optimizer.
+
+        A later filter on a column of `partition_by` reads only the rows that it selects.
+        """
         path = (self.folder / uuid4().hex).path
-        rows.write.parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path)
         return self.folder.spark.read.schema(rows.schema).parquet(path)
 
     def remove(self) -> None:

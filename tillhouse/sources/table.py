@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import month_of
 from tillhouse.operators.joins import lookup_null_safe
-from tillhouse.operators.sizes import fits_one_task
 from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import Scratch
 
@@ -49,16 +48,6 @@ class Partitioning:
     def value(self) -> Column:
         return F.col(self.column) if self.expression is None else self.expression
 
-    def spread(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that files are large.
-
-        Rebalancing gives a hot partition many tasks. But it would leave a small table to a single one,
-        which then creates hundreds of files in turn.
-        """
-        if fits_one_task(rows):
-            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, self.column)
-        return rows.hint("rebalance", self.column)
-
 
 def distinct_values(rows: DataFrame, value: Column | str) -> list:
     """The partition values, such as days, that occur among the rows. The calendar bounds their number."""
@@ -89,6 +78,9 @@ class Table:
     def exists(self) -> bool:
         return bool(self._schema_file.read_text() or self._pending_file.read_text())
 
+    def has_partition(self, value: object) -> bool:
+        return (self.folder / self._partition_name(value)).exists()
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. Columns added after a row was written are null."""
         schema = self._complete_schema()
@@ -105,55 +97,79 @@ class Table:
     def overwrite(self, rows: DataFrame, **measures: Column) -> dict:
         """Replace rows and schema. Returns `row_count` and the given aggregates, taken while writing."""
         rows = self._with_partition(rows)
-        observation = Observation()
-        measures = {"row_count": F.count(F.lit(1)), **measures}
-        self._write(self._spread(rows).observe(observation, *(m.alias(n) for n, m in measures.items())))
+        if self._pending_file.read_text():
+            self._schema_file.write_text("")
+            self._pending_file.write_text("")
+        figures = self._write(self._gathered(rows), "static", **measures)
         self._record(rows.schema)
-        log.info("wrote %s rows to %s", observation.get["row_count"], self.folder.path)
-        return observation.get
+        return figures
+
+    def replace_partition(self, value: object, rows: DataFrame) -> int:
+        """Store the rows of one run or batch as the partition `value`, and return how many they are.
+
+        A repeat replaces these rows and no others. New columns widen the table without rewriting it.
+        """
+        rows = rows.withColumn(self.partitioning.column, F.lit(value))
+        row_count = self._write(rows, "dynamic")["row_count"]
+        if not row_count:
+            self._clear([self._partition_name(value)], rows)
+        self._record(self._widened(rows.schema))
+        return row_count
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds each streamed row exactly once; its progress is kept inside the table."""
         checkpoint = self.folder / "_checkpoint"
         if self.exists() and not checkpoint.exists():
             raise ValueError(f"{self.folder.path} was written by a batch job; a stream can't add to it")
-        checkpoint.make_folder()
         rows = self._with_partition(rows)
-        self._record(rows.schema)
+        if not self.exists():
+            checkpoint.make_folder()
+            self._record(rows.schema)
         writer = rows.writeStream.format("parquet").partitionBy(*self._partition_columns)
         return writer.options(path=self.folder.path, checkpointLocation=checkpoint.path)
 
     def replace_where(self, column: str, values: Collection, rows: DataFrame) -> None:
-        """Replace the stored rows whose `column` is one of `values` by those of `rows` for which it is."""
+        """Replace the stored rows whose `column` is one of `values` by those of `rows` for which it is.
+
+        If the table is partitioned by that column, only the folders of those values are rewritten.
+        """
         self.recover()
         chosen = is_one_of(column, values)
         if not self.exists():
             self.overwrite(rows.where(chosen))
-        elif self._partition_columns == [column]:
+        elif self._stored_partition_columns() == [column]:
             self._update(rows.where(chosen), values)
         else:
-            self.merge(rows.where(chosen), [column], removed=self.read().where(chosen))
+            self._update(self.read().where(~chosen).unionByName(rows.where(chosen)), None)
 
     def merge(self, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None) -> None:
         """Insert or replace `rows` and delete `removed` by key, rewriting only the partitions of both.
 
         The old state of a row that moves to another partition belongs in `removed`.
         """
+        touched = rows if removed is None else rows.unionByName(removed, allowMissingColumns=True)
+        needs_partitions = self.partitioning is not None and self.exists()
+        partitions = distinct_values(touched, self.partitioning.value) if needs_partitions else None
+        self.replace_keys(touched.select(*key), rows, partitions)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: Collection | None = None) -> None:
+        """Delete the stored rows that have one of `keys`, and add `rows`.
+
+        Only the `partitions` that hold an old or a new row are rewritten. A caller who does not know them
+        pays for a scan of the key columns.
+        """
         self.recover()
         if not self.exists():
             self.overwrite(rows)
             return
-        touched = rows if removed is None else rows.unionByName(removed, allowMissingColumns=True)
-        partitions = distinct_values(touched, self.partitioning.value) if self.partitioning else None
-        untouched = lookup_null_safe(self.read(partitions), touched.select(*key).distinct(), key, "left_anti")
+        if not self._stored_partition_columns():
+            partitions = None
+        elif partitions is None:
+            old = lookup_null_safe(self.read(), keys, keys.columns, "left_semi")
+            partitions = distinct_values(old.unionByName(rows, allowMissingColumns=True), self.partitioning.value)
+        untouched = lookup_null_safe(self.read(partitions), keys, keys.columns, "left_anti")
         self._update(untouched.unionByName(rows, allowMissingColumns=True), partitions)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """`merge` for a caller who does not know where the old rows lie; finds them in the key columns."""
-        self.recover()
-        removed = lookup_null_safe(self.read(), keys, keys.columns, "left_semi") if self.exists() else None
-        self.merge(rows, keys.columns, removed)
-
     def recover(self) -> None:
         """Finish an update that was cut off. A job calls this before it reads a table that it maintains."""
         pending = self._pending_file.read_text()
@@ -165,42 +181,40 @@ class Table:
         """Make `rows`, which may derive from the table, the contents of some partitions or of all of it."""
         if partitions is not None and not partitions:
             return
-        stored = json.loads(self._schema_file.read_text())
-        if stored["partitioned_by"] != self._partition_columns:
-            raise ValueError(f"{self.folder.path} is stored partitioned by {stored['partitioned_by']}")
         rows = self._with_partition(rows)
-        known = StructType.fromJson(stored["schema"])
-        schema = StructType([*known, *(field for field in rows.schema if field.name not in known.names)])
-
         staging = Scratch(self.folder.beside(".staged"))
         staged = (staging.folder / "rows").path
         rows.write.parquet(staged)
-        emptied = self._emptied(partitions, self._spark.read.schema(schema).parquet(staged))
-        self._pending_file.write_text(
-            json.dumps({"staged": staged, "schema": schema.jsonValue(), "emptied": emptied})
-        )
+        pending = {"staged": staged, "schema": self._widened(rows.schema).jsonValue(), "emptied": None}
+        if partitions is not None:
+            filled = distinct_values(self._spark.read.schema(rows.schema).parquet(staged), self.partitioning.column)
+            emptied = filter(self.has_partition, set(partitions) - set(filled))
+            pending["emptied"] = [self._partition_name(value) for value in emptied]
+        self._pending_file.write_text(json.dumps(pending))
         self.recover()
         staging.remove()
 
-    def _emptied(self, partitions: Collection | None, rows: DataFrame) -> list[str]:
-        """The folders of those partitions that are stored but get no rows; Spark would leave them as they are."""
-        if partitions is None:
-            return []
-        column = self.partitioning.column
-        unfilled = set(partitions) - set(distinct_values(rows, column))
-        names = [f"{column}={_NULL_PARTITION if value is None else value}" for value in unfilled]
-        return [name for name in names if (self.folder / name).exists()]
-
-    def _publish(self, staged: str, schema: dict, emptied: list[str]) -> None:
+    def _publish(self, staged: str, schema: dict, emptied: list[str] | None) -> None:
+        """Copy staged rows over their partitions and clear the `emptied` ones; without that list, over all."""
         rows = self._spark.read.schema(StructType.fromJson(schema)).parquet(staged)
-        self._write(self._spread(rows), "dynamic")
-        for name in emptied:
-            rows.drop(*self._partition_columns).limit(0).write.parquet((self.folder / name).path, "overwrite")
+        self._write(self._gathered(rows), "static" if emptied is None else "dynamic")
+        self._clear(emptied or [], rows)
         self._record(rows.schema)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str = "static") -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+    def _write(self, rows: DataFrame, overwrite_mode: str, **measures: Column) -> dict:
+        """The measures are taken in the tasks that write, where Spark counts a retried task only once."""
+        observation = Observation()
+        measures = {"row_count": F.count(F.lit(1)), **measures}
+        observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+        writer = observed.write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(self.folder.path, "overwrite", self._partition_columns)
+        log.info("wrote %s rows to %s", observation.get["row_count"], self.folder.path)
+        return observation.get
+
+    def _clear(self, partition_names: Sequence[str], like: DataFrame) -> None:
+        """Spark leaves a partition that gets no rows as it is, so it has to be overwritten with none."""
+        for name in partition_names:
+            like.drop(*self._partition_columns).limit(0).write.parquet((self.folder / name).path, "overwrite")
 
     def _record(self, schema: StructType) -> None:
         layout = {"schema": schema.toNullable().jsonValue(), "partitioned_by": self._partition_columns}
@@ -212,18 +226,33 @@ class Table:
             raise IncompleteTableError(f"{self.folder.path} is missing or half-written; run its job again")
         return StructType.fromJson(json.loads(layout)["schema"])
 
+    def _widened(self, schema: StructType) -> StructType:
+        known = self._complete_schema() if self.exists() else StructType()
+        return StructType([*known, *(field for field in schema if field.name not in known.names)])
+
+    def _stored_partition_columns(self) -> list[str]:
+        """A table that was stored without partitions gets them with its next update, which rewrites it whole."""
+        stored = json.loads(self._schema_file.read_text())["partitioned_by"]
+        if stored and stored != self._partition_columns:
+            raise ValueError(f"{self.folder.path} is stored partitioned by {stored}")
+        return stored
+
     @property
     def _partition_columns(self) -> list[str]:
         return [self.partitioning.column] if self.partitioning else []
 
+    def _partition_name(self, value: object) -> str:
+        return f"{self.partitioning.column}={_NULL_PARTITION if value is None else value}"
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if self.partitioning is None or self.partitioning.expression is None:
             return rows
         derived = self.partitioning.value.alias(self.partitioning.column, metadata={"hidden": True})
         return rows.select("*", derived)
 
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        return self.partitioning.spread(rows) if self.partitioning else rows
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together for large files. Rebalancing still gives a hot one many tasks."""
+        return rows.hint("rebalance", self.partitioning.column) if self.partitioning else rows
 
 
 def _visible(schema: StructType) -> StructType:

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from tillhouse.schemas import ServingTable
 from tillhouse.sources.location import Location
@@ -49,7 +50,8 @@ class DatabaseTarget:
 
     Executors write to a staging table over at most `connections` connections, and one transaction then
     moves its distinct rows over. So analysts never see half a load, and a retried task doubles nothing.
-    `options` are Spark's JDBC options, such as `user` and `password`.
+    `options` are Spark's JDBC options, such as `user` and `password`. The database's JDBC jar must be on
+    Spark's class path.
     """
 
     def __init__(
@@ -68,8 +70,12 @@ class DatabaseTarget:
             self._execute(f"CREATE SCHEMA {schema}")
 
     def read(self, table: ServingTable) -> DataFrame:
-        reader = self._spark.read.format("jdbc").options(**self._options)
-        return reader.option("dbtable", self._qualified(table)).load().to(table.spark_schema)
+        """The table's rows, with the range of its first date column shared between the connections."""
+        name = self._qualified(table)
+        day = next(column for column, kind in table.columns.items() if isinstance(kind, DateType))
+        first, last = self._load(query=f"SELECT MIN({day}) AS first_day, MAX({day}) AS last_day FROM {name}").first()
+        split = {"partitionColumn": day, "lowerBound": first, "upperBound": last, "numPartitions": self._connections}
+        return self._load(dbtable=name, **(split if first else {})).to(table.spark_schema)
 
     def replace(self, table: ServingTable, rows: DataFrame) -> None:
         name = self._qualified(table)
@@ -88,6 +94,9 @@ class DatabaseTarget:
             delete = f"DELETE FROM {name} WHERE EXISTS (SELECT 1 FROM {staging} staged WHERE {same_key})"
             self._execute(delete, self._insert(table, staging))
 
+    def _load(self, **options: object) -> DataFrame:
+        return self._spark.read.format("jdbc").options(**self._options, **options).load()
+
     def _qualified(self, table: ServingTable) -> str:
         return f"{self._schema}.{table.name}"
 
@@ -129,11 +138,16 @@ class DatabaseTarget:
             connection.commit()
 
     def _connection(self) -> closing:
-        """Connect the way Spark's JDBC source does, which also finds a JDBC jar given with `--jars`."""
-        sql, url = self._spark._jvm.org.apache.spark.sql, self._options["url"]
-        settings = self._spark._jvm.PythonUtils.toScalaMap(self._options)
-        options = sql.execution.datasources.jdbc.JDBCOptions(url, self._schema, settings)
-        return closing(sql.jdbc.JdbcDialects.get(url).createConnectionFactory(options).apply(-1))
+        java = self._spark._jvm.java
+        properties = java.util.Properties()
+        for key, value in self._options.items():
+            properties.setProperty(key, value)
+        return closing(java.sql.DriverManager.getConnection(self._options["url"], properties))
+
+
+def open_target(spark: SparkSession, address: str) -> ServingTarget:
+    """The target at a JDBC address or, for any other text, in that folder."""
+    return DatabaseTarget(spark, address) if address.startswith("jdbc:") else FolderTarget(Location(spark, address))
 
 
 def _column_list(table: ServingTable) -> str:

@@ -20,17 +20,25 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """The complete SQL, which needs only the six tables of an export as views."""
-    *used, (_, main) = _in_order(name).items()
-    if not used:
-        return main
-    tables = ",\n".join(f"{table} AS MATERIALIZED (\n{text})" for table, text in used)
-    return f"WITH {tables}\nSELECT * FROM (\n{main})"
+    return complete(_text(name))
 
 
-def _in_order(name: str) -> dict[str, str]:
-    text = _FILES[name].read_text(encoding="utf-8")
+def complete(text: str) -> str:
+    """Add to a statement's text all the others that it names."""
+    tables = ",\n".join(f"{name} AS MATERIALIZED (\n{_filled(_text(name))})" for name in _used_by(text))
+    return f"WITH {tables}\nSELECT * FROM (\n{_filled(text)})" if tables else _filled(text)
+
+
+def _text(name: str) -> str:
+    return _FILES[name].read_text(encoding="utf-8")
+
+
+def _used_by(text: str) -> list[str]:
+    """The statements that a text reads like tables, each after those that it reads itself."""
     uses = re.match(r"-- uses: (.*)", text)
-    parts: dict[str, str] = {}
-    for used in uses[1].split(", ") if uses else []:
-        parts.update(_in_order(used))
-    return {**parts, name: re.sub(r"\$\{(\w+)\}", lambda found: statement(found[1]), text)}
+    names = uses[1].split(", ") if uses else []
+    return list(dict.fromkeys(used for name in names for used in [*_used_by(_text(name)), name]))
+
+
+def _filled(text: str) -> str:
+    return re.sub(r"\$\{(\w+)\}", lambda found: statement(found[1]), text)

@@ -1,7 +1,7 @@
 """The streaming jobs as queries: each replays the input in `data_dir` through a job and returns its table.
 
-The input arrives in `batches` parts and out of order, and the job is stopped and restarted between them.
-Tables and checkpoints are written to `output_dir`, or to scratch space if there is none.
+The input arrives in `batches` periods, and the job is stopped and restarted between them. Tables and
+checkpoints are written to `output_dir`, or to scratch space if there is none.
 """
 
 from __future__ import annotations
@@ -9,94 +9,93 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import as_doubles
-from tillhouse.functions.times import utc_date
-from tillhouse.schemas import RetailTables
-from tillhouse.sources.export import read_bronze, read_deliveries
+from tillhouse.session import tuned
+from tillhouse.sources.export import read_bronze, read_bronze_feed, read_deliveries
 from tillhouse.sources.lake import Lake, open_lake
 from tillhouse.sources.landing import land
-from tillhouse.sources.table import Partitioning, Table
 from tillhouse.streaming.bronze import ingest_files
 from tillhouse.streaming.feed import count_traffic, filter_redeliveries, watch_reject_rates
-from tillhouse.streaming.running import catch_up, replay
+from tillhouse.streaming.running import catch_up, in_periods, replay
 from tillhouse.streaming.silver import maintain_marts, maintain_silver
 from tillhouse.streaming.visits import Visits
 
 
+@tuned
 def stream_bronze_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Load the sales files as they land, each exactly once."""
     lake = open_lake(spark, output_dir, incremental=True)
-    deliveries = read_deliveries(spark, data_dir, ["transactions"])
-    for batch in range(batches):
-        land(deliveries.where(F.pmod(F.xxhash64("file_path"), batches) == batch), lake.raw)
-        catch_up(spark, ingest_files(lake.raw, lake.bronze))
+    for deliveries in in_periods(read_deliveries(spark, data_dir, ["transactions"]), "landed_ts", batches):
+        land(deliveries, lake.raw)
+        catch_up(ingest_files(lake.raw, lake.bronze))
     return lake.bronze.transactions.read().drop("ingestion_date")
 
 
+@tuned
 def stream_silver_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Keep the clean sales current as sales, corrections and voids stream in."""
-    lake = open_lake(spark, output_dir, incremental=True)
-    _replay(data_dir, lake, lambda bronze: maintain_silver(bronze, lake.silver), batches)
+    lake, bronze = open_lake(spark, output_dir, incremental=True), read_bronze(spark, data_dir)
+    _replay(data_dir, lake, lambda sales: maintain_silver(bronze._replace(transactions=sales), lake.silver), batches)
     return as_doubles(lake.silver.transactions.read())
 
 
+@tuned
 def stream_daily_store_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Keep the store mart current, taking back the sales that are corrected or voided."""
-    lake, mart = open_lake(spark, output_dir, incremental=True), "daily_store_sales"
-    _replay(data_dir, lake, lambda bronze: maintain_marts(bronze, lake, [mart]), batches)
+    lake, bronze = open_lake(spark, output_dir, incremental=True), read_bronze(spark, data_dir)
+    mart = "daily_store_sales"
+    _replay(data_dir, lake, lambda sales: maintain_marts(bronze._replace(transactions=sales), lake, [mart]), batches)
     return as_doubles(lake.gold.marts[mart].read())
 
 
+@tuned
 def stream_redelivery_filter(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Pass each different sales record on once, however late it is resent."""
     lake = open_lake(spark, output_dir)
-    records = Table(lake.live / "distinct_records")
-    _replay(data_dir, lake, lambda bronze: filter_redeliveries(bronze.transactions, records), batches)
-    return records.read()
+    _replay(data_dir, lake, lambda sales: filter_redeliveries(sales, lake.live.distinct_records), batches)
+    return lake.live.distinct_records.read()
 
 
+@tuned
 def stream_reject_rate_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Flag the stores whose load of a day holds too many invalid rows."""
     lake = open_lake(spark, output_dir)
-    alerts = Table(lake.live / "reject_rate_alerts")
-    _replay(data_dir, lake, lambda bronze: watch_reject_rates(bronze.transactions, alerts), batches)
-    return alerts.read()
+    _replay(data_dir, lake, lambda sales: watch_reject_rates(sales, lake.live.reject_rate_alerts), batches)
+    return lake.live.reject_rate_alerts.read()
 
 
+@tuned
 def stream_store_traffic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Count each store's sales in hours that start every half hour."""
     lake = open_lake(spark, output_dir)
-    traffic = Table(lake.live / "store_traffic", Partitioning.monthly(utc_date("window_start")))
-    _replay(data_dir, lake, lambda bronze: count_traffic(bronze.transactions, traffic), batches)
-    return traffic.read()
+    _replay(data_dir, lake, lambda sales: count_traffic(sales, lake.live.store_traffic), batches)
+    return lake.live.store_traffic.read()
 
 
+@tuned
 def stream_customer_visits(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 2
 ) -> DataFrame:
     """Group each customer's purchases at a store into visits, joining visits that late rows connect."""
     lake = open_lake(spark, output_dir)
-    visits = Visits(lake.live)
-    _replay(data_dir, lake, lambda bronze: visits.maintain(bronze.transactions), batches)
-    return visits.read()
+    _replay(data_dir, lake, Visits(lake.live).maintain, batches)
+    return lake.live.visits.read()
 
 
-def _replay(data_dir: str, lake: Lake, job: Callable[[RetailTables], DataStreamWriter], batches: int) -> None:
-    bronze = read_bronze(lake.folder.spark, data_dir)
-    inbox = lake.bronze.folder / "replayed"
-    replay(bronze.transactions, inbox, lambda stream: job(bronze._replace(transactions=stream)), batches)
+def _replay(data_dir: str, lake: Lake, job: Callable[[DataFrame], DataStreamWriter], batches: int) -> None:
+    history = read_bronze_feed(lake.folder.spark, data_dir, "transactions")
+    replay(in_periods(history, "ingestion_ts", batches), lake.bronze.replayed, job)

@@ -3,54 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.sources.location import Location
+from tillhouse.sources.table import Table
 
-# Without a watermark the state grows with the data, so it has to live on disk and not on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
+def catch_up(job: DataStreamWriter) -> None:
+    """Resume a job from its checkpoint, let it process all that has arrived, and stop it."""
+    job.trigger(availableNow=True).start().awaitTermination()
 
-def start(spark: SparkSession, job: DataStreamWriter) -> StreamingQuery:
-    """Start a job under those `STATE_SETTINGS` that the session does not set itself."""
-    unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        return job.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
+def keep_running(job: DataStreamWriter, every: str) -> None:
+    """Resume a job from its checkpoint and look for new input at an interval such as '5 minutes'."""
+    job.trigger(processingTime=every).start().awaitTermination()
 
-def catch_up(spark: SparkSession, job: DataStreamWriter) -> None:
-    """Resume a job from its checkpoint, let it process all that has arrived, and stop it."""
-    start(spark, job.trigger(availableNow=True)).awaitTermination()
+
+def in_periods(rows: DataFrame, instant: str, count: int) -> list[DataFrame]:
+    """All rows, cut into `count` equal and successive periods of the column `instant`, which is never null."""
+    micros = F.unix_micros(instant)
+    first, last = rows.select(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros))).first()
+    cuts = [F.timestamp_micros(F.lit(first + (last + 1 - first) * step // count)) for step in range(count + 1)]
+    return [rows.where((F.col(instant) >= start) & (F.col(instant) < end)) for start, end in pairwise(cuts)]
 
 
-def replay(
-    transactions: DataFrame, inbox: Location, job: Callable[[DataFrame], DataStreamWriter], batches: int
-) -> None:
-    """Feed stored bronze rows through a streaming job, to build its tables and its state from history.
+def replay(batches: list[DataFrame], bronze: Table, job: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Feed stored rows through a streaming job, to build its tables and its state from history.
 
-    The rows reach the folder `inbox` in equal batches, with the versions of a sale in no particular
-    order. The job stops after each batch and resumes from its checkpoint for the next. A batch that is
-    in the folder already is not written again, so an interrupted replay can simply be repeated.
+    Each batch is added to the table `bronze`, which the job reads as a stream. The job stops after each
+    batch and resumes from its checkpoint for the next. A batch that is in the table already is not added
+    again, so an interrupted replay can simply be repeated.
     """
-    spark = inbox.spark
-    batch_of_row = F.pmod(F.xxhash64("transaction_id", "ingestion_ts"), batches)
-    for batch in range(batches):
-        folder = inbox / f"batch-{batch}"
-        if not (folder / "_SUCCESS").exists():
-            transactions.where(batch_of_row == batch).write.parquet(folder.path, "overwrite")
-        arrivals = spark.readStream.schema(transactions.schema).parquet(inbox.path, recursiveFileLookup=True)
-        catch_up(spark, job(arrivals))
+    for number, rows in enumerate(batches):
+        if not (bronze.exists() and bronze.has_partition(number)):
+            bronze.replace_partition(number, rows)
+        catch_up(job(bronze.read_stream().select(rows.columns)))

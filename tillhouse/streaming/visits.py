@@ -17,26 +17,21 @@ from tillhouse.functions.times import month_of, parse_sale_time, utc_date
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sessions import with_session
 from tillhouse.plans.gold import without_guests
-from tillhouse.sources.location import Location
+from tillhouse.sources.lake import LiveLayer
 from tillhouse.sources.scratch import scratch_space
-from tillhouse.sources.table import Partitioning, Table, distinct_values
+from tillhouse.sources.table import distinct_values
 
 _VISITOR = ["customer_id", "store_id"]
 
 
 class Visits:
-    """The stored visits below `folder`. A pause of more than `gap` between two purchases ends a visit."""
+    """The job that keeps the visits of a live layer. A pause of more than `gap` between purchases ends one."""
 
-    def __init__(self, folder: Location, gap: timedelta = timedelta(minutes=30)):
-        self._gap = gap
-        self._purchases = Table(folder / "purchases", Partitioning("stream_batch"))
-        self._visits = Table(folder / "visits", Partitioning.monthly(utc_date("visit_end")))
-
-    def read(self) -> DataFrame:
-        return self._visits.read()
+    def __init__(self, live: LiveLayer, gap: timedelta = timedelta(minutes=30)):
+        self._purchases, self._visits, self._gap = live.purchases, live.visits, gap
 
     def maintain(self, transactions: DataFrame) -> DataStreamWriter:
-        """The job that keeps the visits current from a stream of bronze rows, valid or not."""
+        """Keep the visits current from a stream of bronze rows, valid or not."""
         sale_time = parse_sale_time(F.col("transaction_ts"))
         purchases = without_guests(transactions).select(*_VISITOR, "transaction_id", sale_time.alias("sale_time"))
         writer = purchases.dropna().writeStream.foreachBatch(self.add_batch)
@@ -44,8 +39,8 @@ class Visits:
 
     def add_batch(self, purchases: DataFrame, batch_id: int) -> None:
         """Store a batch of purchases and rebuild the visits around them. Adding it again changes nothing."""
-        marks = {"sale_month": month_of(utc_date("sale_time")), "stream_batch": F.lit(batch_id).cast("long")}
-        self._purchases.replace_where("stream_batch", [batch_id], purchases.withColumns(marks))
+        sale_month = month_of(utc_date("sale_time"))
+        self._purchases.replace_partition(batch_id, purchases.withColumn("sale_month", sale_month))
         self._visits.recover()
         with scratch_space(self._visits.folder.spark) as scratch:
             instants = self._purchases.read([batch_id]).select(*_VISITOR, "sale_time")
