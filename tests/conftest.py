@@ -14,11 +14,22 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = open_session("local[*]", {**settings, "spark.driver.memory": "6g"})
-    session.sparkContext.setLogLevel("OFF")
-    return session
+def spark(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("spark")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(folder / "checkpoints"),
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.driver.memory": "6g",
+        # Tests run many different short jobs, which never repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            f"-Dderby.stream.error.file={folder / 'derby.log'}"
+        ),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "OFF",
+    }
+    return open_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")

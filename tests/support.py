@@ -5,10 +5,12 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from math import isclose
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +26,15 @@ EXPORT_SCHEMAS = {
     "store_files": DELIVERY,
 }
 SALES_HEADER = ",".join(SALE.names)
+DIMENSION_FILES = {
+    "products/products.json": '[{"product_id": "P1", "category": "Toys", "unit_price": 10}]',
+    "stores/stores.csv": "store_id,store_name,region,opened_date\nS1,One,North,2020-01-01\nS2,Two,South,2020-01-01",
+}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+class MadeUpCrash(Exception):
+    """Stands for whatever may cut a job off."""
 
 
 def utc(text):
@@ -62,6 +73,12 @@ def delivery(file_path, content, landed="2026-01-05"):
     return {"file_path": file_path, "landed_ts": utc(landed), "content": content}
 
 
+def sales_file(sales):
+    """The text of a till's CSV file with these sales."""
+    lines = [",".join("" if row[name] is None else str(row[name]) for name in SALE.names) for row in sales]
+    return "\n".join([SALES_HEADER, *lines])
+
+
 def arrow_table(records, schema):
     rows = [record if isinstance(record, dict) else dict(zip(schema.names, record)) for record in records]
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
@@ -164,6 +181,14 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def crashing(owner, step, surfaces_as=MadeUpCrash):
+    """Make a function or method fail for the length of a block, which must then end with that failure."""
+    with patch.object(owner, step, side_effect=MadeUpCrash) as broken, pytest.raises(surfaces_as) as failure:
+        yield failure
+    assert broken.called
+
+
 def final_plan(rows):
     """Run a DataFrame and return the physical plan that adaptive execution ended with."""
     rows.collect()
