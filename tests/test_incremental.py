@@ -23,14 +23,13 @@ from tests.support import (
 )
 from tillhouse.incremental import refresh
 from tillhouse.incremental.dimensions import replay_orphans, upsert_catalogue
-from tillhouse.incremental.marts import refresh_customers, refresh_days
+from tillhouse.incremental.marts import refresh_marts
 from tillhouse.incremental.sales import merge_batch
 from tillhouse.jobs.gold import run_gold
 from tillhouse.jobs.silver import refresh_products, run_silver
 from tillhouse.plans.gold import MARTS
 from tillhouse.plans.silver import clean_tables
 from tillhouse.schemas import BRONZE_PRODUCT, BRONZE_STORE
-from tillhouse.sources.table import distinct_values
 
 RUN_DATE, LATER = date(2025, 3, 20), "2025-03-21"
 
@@ -74,8 +73,7 @@ def test_a_merge_that_is_cut_off_and_repeated_ends_like_a_full_run(spark, lake):
         merge_batch(lake.silver, history.transactions, batch, RUN_DATE, "merge")
     for _ in range(2):
         changes = merge_batch(lake.silver, history.transactions, batch, RUN_DATE, "merge")
-        refresh_days(lake.silver.read(), lake.gold, distinct_values(changes, "transaction_date"))
-        refresh_customers(lake.silver.read(), lake.gold, changes)
+        refresh_marts(lake.silver.read(), lake.gold, changes)
 
     expected = silver_of(spark, HISTORY + BATCH)
     assert values(lake.silver.transactions.read()) == values(expected.transactions)
@@ -92,7 +90,7 @@ def test_the_next_increment_makes_up_for_one_that_failed(lake):
         return refresh.run_increment(lake.raw, lake, utc(f"2025-03-{day}T02:00"))
 
     increment(10, [sale("T1", **on(1)), sale("T2", **on(2)), sale("T3", store_id="S9")], DIMENSION_FILES)
-    with crashing(refresh, "refresh_days"):
+    with crashing(refresh, "refresh_marts"):
         increment(11, [sale("T2", quantity=0), sale(None)])
     opened = {"stores/new.csv": "store_id,store_name,region,opened_date\nS9,New,West,2025-03-01"}
     assert increment(12, [sale("T4", **on(4))], opened) == {"changed_sales": 3, "refreshed_days": 3}

@@ -16,7 +16,7 @@ from tillhouse.operators.itemsets import Baskets
 from tillhouse.operators.joins import fill_from, join_as_of, lookup, lookup_null_safe
 from tillhouse.operators.ordered import exact_median, running_totals, with_previous
 from tillhouse.operators.ranking import earliest_per_key, latest_per_key
-from tillhouse.operators.sessions import with_session
+from tillhouse.operators.sessions import sessions
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 START = utc("2025-01-01")
@@ -116,13 +116,17 @@ def test_medians_are_exact(spark):
     assert keyed(found, "key", "median") == expected
 
 
-def test_a_session_ends_only_after_more_than_the_gap(spark):
-    random, gap = Random(5), timedelta(minutes=30)
-    pauses = [timedelta(0), *random.choices([timedelta(0), gap / 7, gap, gap + timedelta(microseconds=1)], k=300)]
-    instants = list(accumulate(pauses, initial=utc("1969-12-30")))[1:]
-    events = frame(spark, [("hot", instant) for instant in instants], "key string, at timestamp")
-    expected = Counter(zip(instants, accumulate(int(pause > gap) for pause in pauses)))
-    assert values(with_session(events, ["key"], "at", gap), "at", "session") == expected
+def test_a_session_ends_only_after_more_than_the_gap_and_counts_each_member_once(spark):
+    random, gap, instant = Random(5), timedelta(minutes=30), utc("1969-12-30")
+    runs = [[(instant, 0)]]
+    for pause in random.choices([timedelta(0), gap / 7, gap, gap + timedelta(microseconds=1)], [3, 3, 2, 1], k=500):
+        instant += pause
+        if pause > gap:
+            runs.append([])
+        runs[-1].append((instant, random.randrange(12)))
+    events = frame(spark, [("hot", *event) for run in runs for event in run], "key string, at timestamp, member int")
+    expected = Counter(("hot", run[0][0], run[-1][0], len({member for _, member in run})) for run in runs)
+    assert values(sessions(events, ["key"], "at", "member", gap)) == expected
 
 
 def test_components_follow_long_chains_and_large_stars(spark):

@@ -49,6 +49,15 @@ def test_a_half_written_table_is_never_read(spark, table):
         table.read()
 
 
+def test_a_hot_day_is_written_by_several_tasks_and_another_by_one(spark, table):
+    day = F.when(F.col("id") < 50_000, MONDAY).otherwise(TUESDAY)
+    rows = spark.range(0, 50_100, numPartitions=8).select(F.xxhash64("id").alias("n"), day.alias("day"))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "150k"}):
+        table.overwrite(rows)
+    files = Counter(path.split("/")[0] for path in data_files(table))
+    assert files["day=2025-03-03"] > 2 and files["day=2025-03-04"] == 1
+
+
 def test_replacing_days_empties_those_without_rows_and_leaves_the_others(spark, table):
     before = data_files(table)
     table.replace_where("day", [MONDAY, TUESDAY, None], frame(spark, [("x", 9, MONDAY), ("y", 9, WEDNESDAY)], SCHEMA))

@@ -15,7 +15,7 @@ from tillhouse.defaults import AS_OF, RUN_TIME
 from tillhouse.functions.money import as_doubles
 from tillhouse.functions.times import in_utc
 from tillhouse.incremental.dimensions import replay_orphans, upsert_catalogue
-from tillhouse.incremental.marts import backfill, refresh_customers, refresh_days
+from tillhouse.incremental.marts import backfill, refresh_customers, refresh_marts
 from tillhouse.incremental.refresh import run_increment
 from tillhouse.incremental.sales import merge_batch
 from tillhouse.jobs.gold import run_gold
@@ -31,7 +31,7 @@ from tillhouse.sources.export import land_export, read_bronze, read_bronze_feed,
 from tillhouse.sources.lake import Lake, open_lake
 from tillhouse.sources.landing import land
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import distinct_values, is_one_of
+from tillhouse.sources.table import is_one_of
 from tillhouse.sources.targets import FolderTarget, ServingTarget
 from tillhouse.streaming.bronze import ingest_files
 from tillhouse.streaming.running import catch_up
@@ -90,8 +90,8 @@ def gold_incremental_refresh(
     lake, merge = _before_merge(spark, data_dir, output_dir, run_time)
     mart = "daily_store_sales"
     run_gold(lake.silver.read(), lake.gold, [mart])
-    days = distinct_values(merge(), "transaction_date")
-    refresh_days(lake.silver.read(), lake.gold, days, [mart])
+    changes = merge()
+    days = refresh_marts(lake.silver.read(), lake.gold, changes, [mart])
     return as_doubles(lake.gold.marts[mart].read()).withColumn("refreshed", is_one_of("transaction_date", days))
 
 

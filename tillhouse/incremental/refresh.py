@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import in_utc
-from tillhouse.incremental.marts import refresh_customers, refresh_days
+from tillhouse.incremental.marts import refresh_marts
 from tillhouse.incremental.sales import merge_batch
 from tillhouse.jobs.bronze import load_products, load_stores
 from tillhouse.jobs.silver import refresh_products, refresh_stores
@@ -16,7 +16,6 @@ from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import scratch_space
-from tillhouse.sources.table import distinct_values
 from tillhouse.streaming.bronze import ingest_files
 from tillhouse.streaming.running import catch_up
 
@@ -55,11 +54,6 @@ def run_increment(raw: Location, lake: Lake, run_time: datetime) -> dict[str, in
     with scratch_space(spark) as scratch:
         changes = merge_batch(silver, history, scratch.keep(batch), in_utc(run_time).date(), f"after-{merged_through}")
 
-    days, clean = distinct_values(changes, "transaction_date"), silver.read()
-    marts = {
-        "days": lambda: refresh_days(clean, lake.gold, days),
-        "customers": lambda: refresh_customers(clean, lake.gold, changes),
-    }
-    run_together(spark, marts)
+    days = refresh_marts(silver.read(), lake.gold, changes)
     progress.write_text(str(run_micros))
     return {"changed_sales": changes.select("transaction_id").distinct().count(), "refreshed_days": len(days)}

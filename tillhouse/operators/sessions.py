@@ -5,26 +5,38 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
 
+def sessions(events: DataFrame, key: Sequence[str], instant: str, member: str, gap: timedelta) -> DataFrame:
+    """One row per session with its `start`, its `end` and its exact number of different `members`.
 
-def with_session(events: DataFrame, key: Sequence[str], instant: str, gap: timedelta) -> DataFrame:
-    """Add `session`, a number that changes where more than `gap` passes between two events of a key.
-
-    Events within one slot of the length `gap` always share a session. So only the first and the last
-    instant of each slot go through a window, and the calendar bounds its size however busy the key is.
+    A session ends where more than `gap` passes between two events of a key. Events within one slot of
+    that length always share a session, so they are reduced to counts per slot before they meet in their
+    key's window, and the calendar bounds its size however busy the key is. Each count knows the slot in
+    which its members were last seen, and adds to a session only if that was before the session began.
     """
     gap_micros = gap // timedelta(microseconds=1)
+
+    def slot(micros: Column) -> Column:
+        return micros - F.pmod(micros, gap_micros)
+
     micros = F.unix_micros(instant)
-    slotted = events.withColumn("_slot", micros - F.pmod(micros, gap_micros))
-    in_time = Window.partitionBy(*key).orderBy("_slot")
-    sessions = (
-        slotted.groupBy(*key, "_slot")
+    counts = (
+        events.groupBy(*key, member, slot(micros).alias("slot"))
         .agg(F.min(micros).alias("first"), F.max(micros).alias("last"))
-        .withColumn("after_pause", F.col("first") - F.lag("last").over(in_time) > gap_micros)
-        .select(*key, "_slot", F.count_if("after_pause").over(in_time).alias("session"))
+        .withColumn("last_seen", F.lag("slot").over(Window.partitionBy(*key, member).orderBy("slot")))
+        .groupBy(*key, "slot", "last_seen")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("members"))
+    )
+    in_time = Window.partitionBy(*key).orderBy("first")
+    pause = F.col("first") - F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    unseen = F.isnull("last_seen") | (F.col("last_seen") < slot(F.col("start")))
+    return (
+        counts.withColumn("opens", F.when(pause.isNull() | (pause > gap_micros), F.col("first")))
+        .withColumn("start", F.max("opens").over(in_time))
+        .groupBy(*key, "start")
+        .agg(F.max("last").alias("end"), F.sum(F.when(unseen, F.col("members"))).alias("members"))
+        .withColumns({bound: F.timestamp_micros(bound) for bound in ("start", "end")})
     )
-    return lookup(slotted, sessions, [*key, "_slot"], "inner").drop("_slot")

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.times import parse_sale_time, utc_date
-from tillhouse.incremental.marts import refresh_days
+from tillhouse.incremental.marts import refresh_marts
 from tillhouse.incremental.sales import apply_versions
 from tillhouse.operators.ranking import precedence
 from tillhouse.plans import silver as rules
-from tillhouse.plans.gold import DATED_MARTS
+from tillhouse.plans.gold import MARTS
 from tillhouse.schemas import RetailTables
 from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake, SilverLayer
@@ -54,13 +54,12 @@ def maintain_silver(
     return writer.option("checkpointLocation", silver.transactions.checkpoint)
 
 
-def maintain_marts(bronze: RetailTables, lake: Lake, marts: Iterable[str] = DATED_MARTS) -> DataStreamWriter:
-    """`maintain_silver`, and after each micro-batch recompute the days of the dated marts that it touched."""
+def maintain_marts(bronze: RetailTables, lake: Lake, marts: Collection[str] = MARTS) -> DataStreamWriter:
+    """`maintain_silver`, and after each micro-batch recompute the marts' days and customers that it touched."""
     products, stores = rules.current_products(bronze.products), rules.current_stores(bronze.stores)
 
     def refresh(changes: DataFrame) -> None:
-        silver = RetailTables(lake.silver.transactions.read(), products, stores)
-        refresh_days(silver, lake.gold, distinct_values(changes, "transaction_date"), marts)
+        refresh_marts(RetailTables(lake.silver.transactions.read(), products, stores), lake.gold, changes, marts)
 
     return maintain_silver(bronze, lake.silver, refresh)
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.times import month_of, parse_sale_time, utc_date
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.sessions import with_session
+from tillhouse.operators.sessions import sessions
 from tillhouse.plans.gold import without_guests
 from tillhouse.sources.lake import LiveLayer
 from tillhouse.sources.scratch import scratch_space
@@ -62,16 +62,8 @@ class Visits:
         months = distinct_values(spans, F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
         stored = self._purchases.read().where(F.col("sale_month").isin(months))
         within = lookup(stored, spans, _VISITOR, "inner").where(F.expr("sale_time BETWEEN since AND until"))
-        return (
-            with_session(within, _VISITOR, "sale_time", self._gap)
-            .groupBy(*_VISITOR, "session")
-            .agg(
-                F.min("sale_time").alias("visit_start"),
-                F.max("sale_time").alias("visit_end"),
-                F.count_distinct("transaction_id").alias("transaction_count"),
-            )
-            .drop("session")
-        )
+        visits = sessions(within, _VISITOR, "sale_time", "transaction_id", self._gap)
+        return visits.toDF(*_VISITOR, "visit_start", "visit_end", "transaction_count")
 
 
 def _spans(instants: DataFrame) -> DataFrame:
