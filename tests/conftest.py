@@ -29,7 +29,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    return open_session("local[*]", settings)
+    return open_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

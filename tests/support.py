@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -189,6 +190,17 @@ def crashing(owner, step, surfaces_as=MadeUpCrash):
     assert broken.called
 
 
+def failing_once(rows):
+    """The same rows, from tasks whose first attempt dies after delivering them, as on a lost executor."""
+
+    def deliver(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of a task")
+
+    return rows.mapInArrow(deliver, rows.schema)
+
+
 def final_plan(rows):
     """Run a DataFrame and return the physical plan that adaptive execution ended with."""
     rows.collect()

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import crashing, data_files, frame, keyed, settings, values
+from tests.support import crashing, data_files, failing_once, frame, keyed, settings, values
 from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import scratch_space
 from tillhouse.sources.table import IncompleteTableError, Partitioning, Table
@@ -41,12 +41,20 @@ def test_a_job_that_fails_before_it_writes_leaves_the_old_rows(spark, table):
     assert values(table.read()) == Counter(ROWS)
 
 
-def test_a_half_written_table_is_never_read(spark, table):
+def test_a_half_written_table_is_neither_read_nor_taken_for_a_new_one(spark, table):
     with crashing(table, "_record"):
         table.overwrite(frame(spark, ROWS, SCHEMA))
     assert data_files(table)
     with pytest.raises(IncompleteTableError):
         table.read()
+    with pytest.raises(IncompleteTableError):
+        table.merge(frame(spark, ROWS[:1], SCHEMA), ["id"])
+
+
+def test_a_retried_task_neither_doubles_rows_nor_counts_them_twice(spark, tmp_path):
+    table = Table(Location(spark, tmp_path / "table"))
+    assert table.overwrite(failing_once(spark.range(0, 100, numPartitions=2))) == {"row_count": 100}
+    assert values(table.read()) == Counter(range(100))
 
 
 def test_a_hot_day_is_written_by_several_tasks_and_another_by_one(spark, table):

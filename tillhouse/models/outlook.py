@@ -51,7 +51,8 @@ class ChurnModel:
 class ValueModel:
     """Spend within `horizon` days: the days on which a customer will buy, times their spend on such a day.
 
-    The share of days is a logistic regression on the buying rhythm, so it stays below one for any customer.
+    The share of days is a logistic regression on the buying rhythm. It is learned from occasional buyers
+    and would underrate a house card that is used daily, so a customer's own `habit` takes over as it nears 1.
     """
 
     horizon: int
@@ -62,7 +63,8 @@ class ValueModel:
     def predict(self, days: DataFrame, cutoff: date) -> DataFrame:
         """Each customer's `predicted_value`, between their spend in the horizons before and after the cutoff."""
         day_spend = (F.col("spend") + _PRIOR_DAYS * self.usual_day_spend) / (F.col("purchase_days") + _PRIOR_DAYS)
-        predicted = self.horizon * _probability(self.weights) * day_spend
+        habit = F.least(F.col("days_last_month") / 30, F.col("days_last_quarter") / 90)
+        predicted = self.horizon * (habit * habit + (1 - habit) * _probability(self.weights)) * day_spend
         return _customers_at(days, cutoff, self.horizon, self.sale_limit).select(
             "customer_id", "previous_value", predicted.alias("predicted_value"), "actual_value"
         )

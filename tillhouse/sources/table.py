@@ -2,7 +2,8 @@
 
 Two small files make those writes safe to repeat after a crash. `_schema.json` is written after the
 data, so a folder without it is never read as a table. `<table>.pending` names the staged rows of an
-update while they are being copied in, so the next update can finish a copy that was cut off.
+update while they are being copied in, so the next update can finish a copy that was cut off. At other
+times it is empty, and tells a table that a failed rewrite has damaged from one that is yet to be written.
 One job at a time may write a table.
 """
 
@@ -76,14 +77,15 @@ class Table:
         return self.folder.beside(".checkpoint").path
 
     def exists(self) -> bool:
-        return bool(self._schema_file.read_text() or self._pending_file.read_text())
+        """Whether the table has ever been complete, even if it is not now."""
+        return bool(self._schema_file.read_text()) or (self._pending_file.exists() and self.folder.exists())
 
     def has_partition(self, value: object) -> bool:
         return (self.folder / self._partition_name(value)).exists()
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The table's rows, or those of some partitions. Columns added after a row was written are null."""
-        schema = self._complete_schema()
+        schema = self._stored_schema()
         rows = self._spark.read.schema(schema).parquet(self.folder.path)
         if partitions is not None:
             rows = rows.where(is_one_of(self.partitioning.column, partitions))
@@ -91,7 +93,7 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """The rows of a table that only grows, as a stream."""
-        schema = self._complete_schema()
+        schema = self._stored_schema()
         return self._spark.readStream.schema(schema).parquet(self.folder.path).to(_visible(schema))
 
     def overwrite(self, rows: DataFrame, **measures: Column) -> dict:
@@ -109,6 +111,7 @@ class Table:
 
         A repeat replaces these rows and no others. New columns widen the table without rewriting it.
         """
+        self.recover()
         rows = rows.withColumn(self.partitioning.column, F.lit(value))
         row_count = self._write(rows, "dynamic")["row_count"]
         if not row_count:
@@ -175,7 +178,6 @@ class Table:
         pending = self._pending_file.read_text()
         if pending:
             self._publish(**json.loads(pending))
-            self._pending_file.write_text("")
 
     def _update(self, rows: DataFrame, partitions: Collection | None) -> None:
         """Make `rows`, which may derive from the table, the contents of some partitions or of all of it."""
@@ -217,22 +219,27 @@ class Table:
             like.drop(*self._partition_columns).limit(0).write.parquet((self.folder / name).path, "overwrite")
 
     def _record(self, schema: StructType) -> None:
+        """Mark the table as complete."""
         layout = {"schema": schema.toNullable().jsonValue(), "partitioned_by": self._partition_columns}
         self._schema_file.write_text(json.dumps(layout))
+        self._pending_file.write_text("")
 
-    def _complete_schema(self) -> StructType:
+    def _layout(self) -> dict:
         layout = self._schema_file.read_text()
         if not layout or self._pending_file.read_text():
             raise IncompleteTableError(f"{self.folder.path} is missing or half-written; run its job again")
-        return StructType.fromJson(json.loads(layout)["schema"])
+        return json.loads(layout)
+
+    def _stored_schema(self) -> StructType:
+        return StructType.fromJson(self._layout()["schema"])
 
     def _widened(self, schema: StructType) -> StructType:
-        known = self._complete_schema() if self.exists() else StructType()
+        known = self._stored_schema() if self._schema_file.read_text() else StructType()
         return StructType([*known, *(field for field in schema if field.name not in known.names)])
 
     def _stored_partition_columns(self) -> list[str]:
         """A table that was stored without partitions gets them with its next update, which rewrites it whole."""
-        stored = json.loads(self._schema_file.read_text())["partitioned_by"]
+        stored = self._layout()["partitioned_by"]
         if stored and stored != self._partition_columns:
             raise ValueError(f"{self.folder.path} is stored partitioned by {stored}")
         return stored
