@@ -141,13 +141,14 @@ def _sales_files(random, sales):
         "T-NEWER-THAN-THE-FILES,S1,P1,0,1.0,0,2026-01-04T09:00:00,CASH,C1",
     ]
     swapped = ["transaction_id", "product_id", "store_id", *SALE.names[3:]]
+    wide_header = f"{SALES_HEADER},Till_ID,quantity,shift.no,source_file"
     texts = {
         "plain": "\n".join([SALES_HEADER, *lines(60), *junk, *junk]) + "\n",
-        "crlf 100%+é": "\r\n".join(["﻿" + SALES_HEADER, *lines(20), *junk]),
+        "crlf 100%+é": "\r\n".join(["\ufeff" + SALES_HEADER, *lines(20), *junk]),
         "late-header": "\n".join(["", "", SALES_HEADER.upper().replace(",", ", "), *lines(10, quote_all=True)]),
         "swapped": "\n".join([",".join(swapped), *lines(10, swapped)]),
         "narrow": "\n".join([",".join(SALE.names[:-1]), *lines(10)]),
-        "wide": "\n".join([f"{SALES_HEADER},Till_ID,quantity,shift.no,source_file", *lines(10, [*SALE.names, "till_id"])]),
+        "wide": "\n".join([wide_header, *lines(10, [*SALE.names, "till_id"])]),
         "header-only": SALES_HEADER,
         "blank": "\n\r\n",
         "empty": "",

@@ -16,16 +16,23 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    java_options = [
+        # Tests run many different short jobs, which never repay the JVM's optimizing compiler.
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseParallelGC",
+        f"-Dderby.stream.error.file={folder / 'derby.log'}",
+    ]
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        # Without checksum files, small tables are written in half the time.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
         "spark.driver.memory": "6g",
-        # Tests run many different short jobs, which never repay the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-            f"-Dderby.stream.error.file={folder / 'derby.log'}"
-        ),
+        "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

@@ -18,7 +18,7 @@ SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "1500"}
 
 
 def test_landing_keeps_every_byte_and_can_be_repeated(spark, tmp_path):
-    texts = {"transactions/date=2026-01-01/a b.csv": "﻿é,1\r\n", "transactions/empty.csv": ""}
+    texts = {"transactions/date=2026-01-01/a b.csv": "\ufeffé,1\r\n", "transactions/empty.csv": ""}
     export = write_export(tmp_path / "export", pos_files=[delivery(*file) for file in texts.items()])
     raw = open_lake(spark, str(tmp_path / "a lake")).raw
     for _ in range(2):
@@ -48,7 +48,7 @@ def test_a_bad_cell_spoils_no_other_and_each_row_has_its_lineage(lake):
 def test_loading_by_header_follows_moved_columns_and_widens_the_table(lake):
     files = {
         "transactions/plain.csv": f"{SALES_HEADER}\nT1,S1,P1,1",
-        "transactions/drifted.csv": "﻿ Quantity,till_id,transaction_id,quantity\n2,K7,T2,99,surplus",
+        "transactions/drifted.csv": "\ufeff Quantity,till_id,transaction_id,quantity\n2,K7,T2,99,surplus",
     }
     write_raw(lake, files)
     load_transactions_by_header(lake.raw, lake.bronze, RUN_TIME)
@@ -71,7 +71,8 @@ def test_unreadable_catalogues_are_listed_and_do_not_stop_the_load(lake):
     text = '[\n {"product_id": "P1", "unit_price": "2.50"},\n {"category": "D\\u00e9cor"}\n]'
     write_raw(lake, {"products/whole.json": text, "products/cut.json": text[:-2], "products/none.json": "[]"})
     assert load_products(lake.raw, lake.bronze, RUN_TIME) == 2
-    assert values(lake.bronze.products.read()) == Counter([("P1", None, 2.5, RUN_TIME), (None, "Décor", None, RUN_TIME)])
+    entries = values(lake.bronze.products.read())
+    assert entries == Counter([("P1", None, 2.5, RUN_TIME), (None, "Décor", None, RUN_TIME)])
     assert values(lake.bronze.unreadable_files.read()) == Counter(["products/cut.json"])
 
 

@@ -54,7 +54,10 @@ def test_only_sales_at_listed_stores_stay_and_none_is_doubled(spark):
 
 
 def test_guests_are_named_and_unreadable_times_keep_their_row(spark):
-    sales = [sale("T1", customer_id=None, transaction_ts="soon"), sale("T2", transaction_ts="2025-03-01T20:00:00-08:00")]
+    sales = [
+        sale("T1", customer_id=None, transaction_ts="soon"),
+        sale("T2", transaction_ts="2025-03-01T20:00:00-08:00"),
+    ]
     found = keyed(silver_of(spark, sales).transactions, "customer_id", "transaction_ts", "transaction_date")
     assert found == {"GUEST": (None, None), "C1": (utc("2025-03-02T04:00"), date(2025, 3, 2))}
 

@@ -5,5 +5,8 @@ WITH loads AS (
     WHERE landed_ts <= (run_day || ' 02:00:00+00')::TIMESTAMPTZ
     GROUP BY file_path
 )
-SELECT bronze_transactions.* REPLACE ((run_day || ' 02:00:00+00')::TIMESTAMPTZ AS ingestion_ts, run_day AS ingestion_date)
+SELECT bronze_transactions.* REPLACE (
+    (run_day || ' 02:00:00+00')::TIMESTAMPTZ AS ingestion_ts,
+    run_day AS ingestion_date
+)
 FROM bronze_transactions JOIN loads USING (source_file)

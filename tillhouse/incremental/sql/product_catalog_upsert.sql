@@ -8,7 +8,8 @@ SELECT
     CASE
         WHEN stored.product_id IS NULL THEN 'inserted'
         WHEN delivered.product_id IS NULL THEN 'not_delivered'
-        WHEN (stored.category, stored.unit_price) IS DISTINCT FROM (delivered.category, delivered.unit_price) THEN 'updated'
+        WHEN (stored.category, stored.unit_price) IS DISTINCT FROM (delivered.category, delivered.unit_price)
+            THEN 'updated'
         ELSE 'unchanged'
     END AS action
 FROM silver_products AS stored FULL JOIN (${silver_products}) AS delivered USING (product_id)

@@ -7,8 +7,10 @@ SELECT
     count(*) AS transaction_count,
     sum(quantity)::BIGINT AS units_sold,
     sum(net_amount) AS net_revenue,
-    (sign(net_revenue) * (((abs(net_revenue) * 200)::HUGEINT + count(net_amount)) // (2 * nullif(count(net_amount), 0))))
-        ::DECIMAL(30, 0) * 0.01 AS avg_order_value,
+    (
+        sign(net_revenue)
+        * (((abs(net_revenue) * 200)::HUGEINT + count(net_amount)) // (2 * nullif(count(net_amount), 0)))
+    )::DECIMAL(30, 0) * 0.01 AS avg_order_value,
     count(DISTINCT customer_id) AS unique_customers
 FROM described_sales
 GROUP BY transaction_date, store_id

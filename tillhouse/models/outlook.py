@@ -115,7 +115,9 @@ def churn_quality(predictions: DataFrame) -> dict:
 
 def value_quality(predictions: DataFrame) -> dict:
     """The summed error of the predictions and of repeating the previous spend, and the totals."""
-    predicted, previous, actual = (F.col(f"{name}_value").cast("double") for name in ("predicted", "previous", "actual"))
+    predicted, previous, actual = (
+        F.col(name).cast("double") for name in ("predicted_value", "previous_value", "actual_value")
+    )
     figures = predictions.agg(
         F.sum(F.abs(predicted - actual)).alias("absolute_error"),
         F.sum(F.abs(previous - actual)).alias("previous_value_absolute_error"),

@@ -71,9 +71,9 @@ def first_versions(transactions: DataFrame) -> DataFrame:
 
 
 def surviving_rows(transactions: DataFrame) -> DataFrame:
-    """All that is left to judge once superseded deliveries are gone: the latest versions and the rows without id.
+    """What is left once superseded deliveries are gone: the latest versions and the rows without an id.
 
-    The latter go round the window, where they would all be copies of one sale.
+    The latter bypass the window, where they would all be copies of one sale.
     """
     return latest_versions(transactions).unionByName(without_id(transactions))
 

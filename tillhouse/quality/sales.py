@@ -14,16 +14,24 @@ from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.history import product_versions
 from tillhouse.plans.silver import clean_sales, current_products, latest_versions
 from tillhouse.schemas import RetailTables
+from tillhouse.sources.scratch import materialize
 
 _ALIKE = ["customer_id", "store_id", "product_id", "quantity", "unit_price", "discount_pct"]
 
 
 def double_rings(sales: DataFrame, within: timedelta = timedelta(seconds=60)) -> DataFrame:
-    """The sales that closely follow one that is alike in everything but id, time and payment."""
-    timed = sales.dropna(subset="transaction_ts").select(*_ALIKE, "transaction_ts", "transaction_id", "net_amount")
+    """The sales that closely follow one that is alike in everything but id, time and payment.
+
+    Most sales are like no other. Counting a hash rules those out, so that only the rest has to be sorted.
+    """
+    timed = sales.dropna(subset="transaction_ts").select(
+        F.xxhash64(*_ALIKE).alias("likeness"), *_ALIKE, "transaction_ts", "transaction_id", "net_amount"
+    )
+    shared = materialize(timed.groupBy("likeness").count().where(F.col("count") > 1).select("likeness"))
+    candidates = materialize(lookup(timed, shared, "likeness", "left_semi"))
     gap = (F.unix_micros("transaction_ts") - F.unix_micros("previous.transaction_ts")) / 1e6
     return (
-        with_previous(timed, _ALIKE, ["transaction_ts", "transaction_id"])
+        with_previous(candidates, _ALIKE, ["transaction_ts", "transaction_id"])
         .where(gap <= within.total_seconds())
         .select(
             "transaction_id",

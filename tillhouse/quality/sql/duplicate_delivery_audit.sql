@@ -2,7 +2,8 @@ WITH copies AS (
     SELECT
         transaction_id,
         ingestion_ts,
-        (store_id, product_id, quantity, unit_price, discount_pct, transaction_ts, payment_method, customer_id) AS payload,
+        (store_id, product_id, quantity, unit_price, discount_pct, transaction_ts, payment_method, customer_id)
+            AS payload,
         ingestion_ts = max(ingestion_ts) OVER (PARTITION BY transaction_id) AS in_last_load
     FROM pos_transactions
     WHERE transaction_id IS NOT NULL

@@ -9,7 +9,8 @@ delays AS (
         store_id,
         net_amount,
         (first_load - transaction_date)::INTEGER AS delay,
-        100 * row_number() OVER (PARTITION BY store_id ORDER BY delay) >= 99 * count(*) OVER (PARTITION BY store_id) AS high
+        100 * row_number() OVER (PARTITION BY store_id ORDER BY delay)
+            >= 99 * count(*) OVER (PARTITION BY store_id) AS high
     FROM clean_sales JOIN first_loads USING (transaction_id)
     WHERE transaction_date IS NOT NULL
 )

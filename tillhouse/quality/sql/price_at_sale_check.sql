@@ -11,5 +11,6 @@ FROM sales_with_price_origin AS sale JOIN product_history AS listed USING (produ
 WHERE valid_from <= transaction_ts
     AND (valid_to IS NULL OR transaction_ts < valid_to)
     AND list_price > 0
-    AND 10 * abs(try_cast(sale.unit_price::VARCHAR AS DECIMAL(34, 16)) - try_cast(list_price::VARCHAR AS DECIMAL(34, 16)))
-        > try_cast(list_price::VARCHAR AS DECIMAL(34, 16))
+    AND 10 * abs(
+        try_cast(sale.unit_price::VARCHAR AS DECIMAL(34, 16)) - try_cast(list_price::VARCHAR AS DECIMAL(34, 16))
+    ) > try_cast(list_price::VARCHAR AS DECIMAL(34, 16))

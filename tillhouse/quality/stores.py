@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import ratio, total
+from tillhouse.functions.money import total
 from tillhouse.functions.times import parse_date, utc_date
 from tillhouse.plans.gold import dated
 from tillhouse.plans.silver import clean_sales, current_products, latest_versions, with_id
@@ -73,28 +73,40 @@ def revenue_anomalies(store_days: DataFrame, weeks: int = 13, min_days: int = 8,
     """The store-days more than `limit` median absolute deviations off the store's median for that weekday.
 
     The baseline is the same weekday in the `weeks` weeks before, of which `min_days` must have revenue.
+    Medians are taken over whole cents, whose halves and quarters a double holds exactly.
     """
     weekday = Window.partitionBy("store_id", F.weekday("transaction_date")).orderBy(F.unix_date("transaction_date"))
-    offset = F.col("net_revenue") - F.col("baseline_median")
-    distances = F.transform("baseline", lambda revenue: F.abs(revenue - F.col("baseline_median")))
+    usual, spread = F.col("usual"), F.col("spread")
+    offset = F.col("cents") - usual
     return (
-        store_days.select("transaction_date", "store_id", "net_revenue")
-        .dropna()
-        .withColumn("baseline", F.collect_list("net_revenue").over(weekday.rangeBetween(-7 * weeks, -7)))
-        .withColumn("baseline_days", F.size("baseline"))
-        .where(F.col("baseline_days") >= min_days)
-        .withColumn("baseline_median", _median(F.col("baseline")))
-        .withColumn("baseline_mad", _median(distances))
-        .where((F.col("baseline_mad") > 0) & (F.abs(offset) > limit * F.col("baseline_mad")))
-        .withColumn("score", ratio(offset, F.col("baseline_mad")))
-        .drop("baseline")
+        store_days.dropna(subset=["transaction_date", "net_revenue"])
+        .withColumn("cents", (F.col("net_revenue") * 100).cast("double"))
+        .withColumn("baseline", F.collect_list("cents").over(weekday.rangeBetween(-7 * weeks, -7)))
+        .where(F.size("baseline") >= min_days)
+        .withColumn("usual", _median(F.col("baseline")))
+        .withColumn("spread", _median(F.transform("baseline", lambda cents: F.abs(cents - usual))))
+        .where((spread > 0) & (F.abs(offset) > limit * spread))
+        .select(
+            "transaction_date",
+            "store_id",
+            "net_revenue",
+            F.size("baseline").alias("baseline_days"),
+            (usual / 100).alias("baseline_median"),
+            (spread / 100).alias("baseline_mad"),
+            (offset / spread).alias("score"),
+        )
     )
 
 
 def _median(values: Column) -> Column:
+    """The median of an array, for `withColumn`.
+
+    It comes as a generator of one row, since the optimizer would copy a plain expression into every later
+    filter and lambda that mentions it, and sort the array again each time.
+    """
+
     def middle(ordered: Column) -> Column:
         lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - step, 1)) for step in (1, 0))
         return (lower + upper) / 2
 
-    # Passing the sorted array to a lambda has it computed once rather than at each mention.
-    return F.transform(F.array(F.sort_array(values)), middle)[0]
+    return F.explode_outer(F.transform(F.array(F.sort_array(values)), middle))

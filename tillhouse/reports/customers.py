@@ -35,7 +35,8 @@ def rfm_scores(sales: DataFrame, as_of: date, grades: int = 5) -> DataFrame:
     """
     customers = materialize(recency_frequency_value(sales, as_of))
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
-    counted = customers.withColumns(merits).unpivot([], list(merits), "score", "merit").groupBy("score", "merit").count()
+    entries = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
+    counted = entries.groupBy("score", "merit").count()
     grade = F.expr(f"{grades} * (through - count) div {max(customers.count(), 1)} + 1").cast("int")
     entry_marks = (
         running_totals(counted, ["score"], ["merit"], through=F.col("count"))

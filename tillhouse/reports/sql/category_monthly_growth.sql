@@ -1,6 +1,10 @@
 -- uses: described_sales
 WITH months AS (
-    SELECT sales_month, category, coalesce(sum(net_amount), 0) AS amount, sum(amount) OVER (PARTITION BY sales_month) AS whole
+    SELECT
+        sales_month,
+        category,
+        coalesce(sum(net_amount), 0) AS amount,
+        sum(amount) OVER (PARTITION BY sales_month) AS whole
     FROM described_sales
     WHERE sales_month IS NOT NULL
     GROUP BY sales_month, category

@@ -6,7 +6,11 @@ WITH revenues AS (
     GROUP BY product_id
 ),
 ranked AS (
-    SELECT *, row_number() OVER best AS position, sum(amount) OVER best AS through, sum(greatest(amount, 0)) OVER () AS earned
+    SELECT
+        *,
+        row_number() OVER best AS position,
+        sum(amount) OVER best AS through,
+        sum(greatest(amount, 0)) OVER () AS earned
     FROM revenues
     WINDOW best AS (ORDER BY amount DESC, product_id)
 )

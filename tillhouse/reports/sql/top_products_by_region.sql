@@ -2,8 +2,9 @@
 SELECT
     sales_month,
     region,
-    (row_number() OVER (PARTITION BY sales_month, region ORDER BY coalesce(sum(net_amount), 0) DESC, product_id))::INTEGER
-        AS position,
+    (row_number() OVER (
+        PARTITION BY sales_month, region ORDER BY coalesce(sum(net_amount), 0) DESC, product_id
+    ))::INTEGER AS position,
     product_id,
     coalesce(sum(net_amount), 0)::DOUBLE AS revenue,
     sum(quantity)::BIGINT AS units_sold

@@ -91,10 +91,11 @@ class Table:
             rows = rows.where(is_one_of(self.partitioning.column, partitions))
         return rows.to(_visible(schema))
 
-    def read_stream(self) -> DataFrame:
-        """The rows of a table that only grows, as a stream."""
+    def read_stream(self, bytes_per_batch: int = 2**38) -> DataFrame:
+        """The rows of a table that only grows, as a stream that works through a backlog in bounded steps."""
         schema = self._stored_schema()
-        return self._spark.readStream.schema(schema).parquet(self.folder.path).to(_visible(schema))
+        reader = self._spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+        return reader.parquet(self.folder.path).to(_visible(schema))
 
     def overwrite(self, rows: DataFrame, **measures: Column) -> dict:
         """Replace rows and schema. Returns `row_count` and the given aggregates, taken while writing."""
