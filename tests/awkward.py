@@ -42,6 +42,9 @@ ODD_VALUES = {
         "2025-06-07T16:45:00.5-08:00",
         "1969-12-31T23:59:30",
         "2037-06-01T10:00:00",
+        "0001-01-02T00:00:00",
+        "1582-10-10T10:00:00",
+        "9999-10-30T10:00:00",
     ],
 }
 

@@ -28,9 +28,6 @@ def spark(tmp_path_factory):
         "spark.sql.leafNodeDefaultParallelism": "3",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        # Without checksum files, small tables are written in half the time.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-        "spark.hadoop.fs.AbstractFileSystem.file.impl": "org.apache.hadoop.fs.local.RawLocalFs",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.ui.showConsoleProgress": "false",
@@ -51,4 +48,8 @@ def data_dir(data_root, request):
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return open_lake(spark, str(tmp_path / "lake"), incremental=True)
+    """An empty lake for a handful of rows, which need no more than two state stores or files."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield open_lake(spark, str(tmp_path / "lake"), incremental=True)
+    spark.conf.set("spark.sql.shuffle.partitions", usual)

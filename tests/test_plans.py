@@ -10,6 +10,7 @@ from tillhouse.jobs.silver import read_silver, run_silver
 from tillhouse.plans.gold import MARTS, category_performance
 from tillhouse.reports.queries import top_categories_30d
 from tillhouse.sources.lake import open_lake
+from tillhouse.sources.table import is_one_of
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +26,12 @@ def test_a_report_on_recent_days_reads_only_their_folders_and_the_columns_it_nee
     assert "ReadSchema: struct<product_id:string,net_amount:decimal(28,2)>" in plan
 
 
+def test_a_refresh_of_some_days_reads_only_their_folders(spark, stored):
+    days = ["2025-12-24"]
+    plan = final_plan(category_performance(read_silver(spark, stored)).where(is_one_of("transaction_date", days)))
+    assert re.search(r"PartitionFilters: \[[^]]*transaction_date#\d+ = 2025-12-24", plan)
+
+
 def test_a_mart_straight_from_bronze_shuffles_the_sales_once(spark, data_dir):
     plan = final_plan(category_performance(read_silver(spark, data_dir)))
     assert len(re.findall(r"Exchange hashpartitioning\(transaction_id", plan)) == 1

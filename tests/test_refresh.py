@@ -80,6 +80,9 @@ def test_the_stages_run_one_by_one_from_the_command_line(spark, landed, command)
     command("backfill", silver, gold, "2025-03-01", "2025-03-02")
     assert not any(command("serve", gold, landed.serving, "--changes-only").values())
 
+    assert command("catalogue", landed.raw, landed.folder) == {"unchanged": 1}
+    assert command("stores", landed.raw, landed.folder) == {}
+
     report = landed.folder / "report"
     command("query", "top_categories_30d", landed.folder, "--as-of", "2025-03-31", "--save", report)
     assert values(spark.read.parquet(report.path)) == Counter([("Toys", 40.0, 1)])

@@ -1,7 +1,9 @@
 """Streams end the same whatever the order of their rows, and a micro-batch that runs twice counts once."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,13 +21,14 @@ from tests.support import (
     values,
     write_raw,
 )
+from tillhouse.operators.sessions import sessions
 from tillhouse.plans.gold import daily_store_sales
 from tillhouse.plans.silver import quarantined
 from tillhouse.streaming.bronze import ingest_files
 from tillhouse.streaming.feed import count_traffic, filter_redeliveries, watch_reject_rates
 from tillhouse.streaming.running import catch_up, in_periods, replay
 from tillhouse.streaming.silver import maintain_marts
-from tillhouse.streaming.visits import Visits
+from tillhouse.streaming.visits import add_purchases, maintain_visits
 
 ORIGINALS = [sale("kept"), sale("moved", store_id="S2"), sale("voided"), sale("mended", quantity=0), sale(None)]
 CORRECTIONS = [
@@ -117,7 +120,7 @@ def test_a_late_purchase_joins_two_visits_across_the_end_of_a_month(lake, feed):
     times = ["2025-03-31T23:10:00", "2025-03-31T23:40:00", "2025-04-01T00:40:00", "2025-04-01T01:10:01"]
     early = [sale(f"T{number}", transaction_ts=time) for number, time in enumerate(times)]
     late = [sale("link", transaction_ts="2025-04-01T00:10:00"), sale("guest", customer_id="GUEST")]
-    job = Visits(lake.live).maintain
+    job = partial(maintain_visits, live=lake.live)
     feed(job, early)
     assert lake.live.visits.read().count() == 3
     with crashing(lake.live.visits, "_clear", StreamingQueryException):
@@ -125,3 +128,16 @@ def test_a_late_purchase_joins_two_visits_across_the_end_of_a_month(lake, feed):
     feed(job, early, late)
     visits = values(lake.live.visits.read(), "visit_start", "visit_end", "transaction_count")
     assert visits == Counter([(utc(times[0]), utc(times[2]), 4), (utc(times[3]), utc(times[3]), 1)])
+
+
+def test_visits_that_last_for_days_end_the_same_as_if_all_purchases_came_at_once(spark, lake):
+    random, gap, start = Random(9), timedelta(hours=9), utc("2025-03-20")
+    purchases = [
+        (f"C{random.randrange(6)}", "S1", f"T{random.randrange(40)}", start + timedelta(hours=random.randrange(600)))
+        for _ in range(500)
+    ]
+    schema = "customer_id string, store_id string, transaction_id string, sale_time timestamp"
+    for batch in (purchases[:440], purchases[430:480], purchases[480:]):
+        add_purchases(frame(spark, batch, schema), lake.live, gap)
+    at_once = sessions(frame(spark, purchases, schema), ["customer_id", "store_id"], "sale_time", "transaction_id", gap)
+    assert values(lake.live.visits.read()) == values(at_once)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.catalog import QUERIES
+from tillhouse.incremental.dimensions import run_catalogue_update, run_store_update
 from tillhouse.incremental.marts import backfill
 from tillhouse.incremental.refresh import run_increment
 from tillhouse.jobs.bronze import load_products, load_stores, run_bronze
@@ -103,6 +104,18 @@ def _increment(spark: SparkSession, options: Namespace) -> dict:
     return run_increment(Location(spark, options.raw), lake, options.run_time)
 
 
+def _catalogue(spark: SparkSession, options: Namespace) -> dict:
+    """Merge the catalogue files into the product dimension."""
+    raw, lake = Location(spark, options.raw), open_lake(spark, options.lake)
+    return _tally(run_catalogue_update(raw, lake, options.run_time), "action")
+
+
+def _stores(spark: SparkSession, options: Namespace) -> dict:
+    """Add the new stores of the store list and move the sales that wait for them into silver."""
+    raw, lake = Location(spark, options.raw), open_lake(spark, options.lake)
+    return _tally(run_store_update(raw, lake, options.run_time), "status")
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild a range of days in the dated marts."""
     silver = SilverLayer(Location(spark, options.silver)).read()
@@ -175,6 +188,8 @@ def _parser() -> ArgumentParser:
     add(_refresh, "raw", "lake", "--run-time")
     add(_nightly, "raw", "lake", "target", "--run-time")
     add(_increment, "raw", "lake", "--run-time")
+    add(_catalogue, "raw", "lake", "--run-time")
+    add(_stores, "raw", "lake", "--run-time")
     add(_backfill, "silver", "gold", "first", "last")
     add(_ingest, "raw", "lake", "--every")
     add(_stream, "job", "lake", "--every")

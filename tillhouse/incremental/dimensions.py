@@ -2,15 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.jobs.bronze import load_products, load_stores
 from tillhouse.operators.changes import change_kind, compare
 from tillhouse.plans import silver as rules
-from tillhouse.sources.lake import SilverLayer
+from tillhouse.sources.lake import Lake, SilverLayer
+from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import materialize
 
 
+def run_catalogue_update(raw: Location, lake: Lake, run_time: datetime) -> DataFrame:
+    """Load the catalogue files and merge them into the product dimension; see `upsert_catalogue`."""
+    load_products(raw, lake.bronze, run_time)
+    return upsert_catalogue(lake.silver, lake.bronze.products.read())
+
+
+def run_store_update(raw: Location, lake: Lake, run_time: datetime) -> DataFrame:
+    """Load the store list and release the sales of its new stores; see `replay_orphans`."""
+    load_stores(raw, lake.bronze, run_time)
+    return replay_orphans(lake.silver, lake.bronze.stores.read())
+
+
 def upsert_catalogue(silver: SilverLayer, delivery: DataFrame) -> DataFrame:
     """Insert new products and update changed ones; products that the delivery lacks stay as they are.
 

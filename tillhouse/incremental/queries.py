@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import AS_OF, RUN_TIME
 from tillhouse.functions.money import as_doubles
 from tillhouse.functions.times import in_utc
-from tillhouse.incremental.dimensions import replay_orphans, upsert_catalogue
+from tillhouse.incremental.dimensions import run_catalogue_update, run_store_update
 from tillhouse.incremental.marts import backfill, refresh_customers, refresh_marts
 from tillhouse.incremental.refresh import run_increment
 from tillhouse.incremental.sales import merge_batch
 from tillhouse.jobs.gold import run_gold
-from tillhouse.jobs.queries import bronze_products, bronze_stores, bronze_transactions
+from tillhouse.jobs.queries import bronze_transactions
 from tillhouse.jobs.serving import load_serving, upsert_serving
 from tillhouse.jobs.silver import read_silver, refresh_products, run_silver
 from tillhouse.operators.changes import change_kind, compare
@@ -143,7 +143,8 @@ def product_catalog_upsert(
     """Merge the delivered catalogue files into the stored product dimension."""
     lake = open_lake(spark, output_dir)
     refresh_products(read_bronze_feed(spark, data_dir, "products"), lake.silver)
-    return upsert_catalogue(lake.silver, bronze_products(spark, data_dir, lake.folder.path, run_time))
+    land_export(data_dir, lake.raw, ["products"])
+    return run_catalogue_update(lake.raw, lake, run_time)
 
 
 @tuned
@@ -170,11 +171,9 @@ def orphan_replay(
 ) -> DataFrame:
     """Release the stored orphans whose store is in the delivered store list, and say which still wait."""
     lake = open_lake(spark, output_dir)
-    steps = {
-        "silver": lambda: run_silver(read_bronze(spark, data_dir), lake.silver, AS_OF),
-        "store_list": lambda: bronze_stores(spark, data_dir, lake.folder.path, run_time),
-    }
-    return as_doubles(replay_orphans(lake.silver, run_together(spark, steps)["store_list"]))
+    run_silver(read_bronze(spark, data_dir), lake.silver, AS_OF)
+    land_export(data_dir, lake.raw, ["stores"])
+    return as_doubles(run_store_update(lake.raw, lake, run_time))
 
 
 def _after_landing(data_dir: str, lake: Lake, run_times: Sequence[datetime]) -> Iterator[datetime]:

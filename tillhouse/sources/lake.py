@@ -5,8 +5,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.functions.times import utc_date
+from tillhouse.functions.times import month_of, utc_date
 from tillhouse.schemas import RetailTables
 from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import scratch_space
@@ -84,8 +85,10 @@ class LiveLayer:
         self.distinct_records = Table(folder / "distinct_records")
         self.reject_rate_alerts = Table(folder / "reject_rate_alerts")
         self.store_traffic = Table(folder / "store_traffic", Partitioning.monthly(utc_date("window_start")))
-        self.purchases = Table(folder / "purchases", Partitioning("stream_batch"))
-        self.visits = Table(folder / "visits", Partitioning.monthly(utc_date("visit_end")))
+        self.purchases = Table(folder / "purchases", Partitioning.monthly(utc_date("sale_time")))
+        # The few visits that cross the end of a month share the null partition, where any month finds them.
+        first_month, last_month = month_of(utc_date("visit_start")), month_of(utc_date("visit_end"))
+        self.visits = Table(folder / "visits", Partitioning("month", F.when(first_month == last_month, last_month)))
 
 
 class Lake:

@@ -50,15 +50,20 @@ class Partitioning:
         return F.col(self.column) if self.expression is None else self.expression
 
 
-def distinct_values(rows: DataFrame, value: Column | str) -> list:
-    """The partition values, such as days, that occur among the rows. The calendar bounds their number."""
-    return [row[0] for row in rows.select(value).distinct().collect()]
+def distinct_values(rows: DataFrame, value: Column | str) -> list[str | None]:
+    """The partition values, such as days, that occur among the rows. The calendar bounds their number.
+
+    They come as text, which also holds the years of a wrong clock that Python's dates don't.
+    """
+    found = rows.select(value).distinct()
+    return [row[0] for row in found.select(found[0].cast("string")).collect()]
 
 
 def is_one_of(column: str, values: Collection) -> Column:
-    """`isin` for a list in which None stands for null; never null itself."""
-    known = F.col(column).isNotNull() & F.col(column).isin([value for value in values if value is not None])
-    return known | F.col(column).isNull() if None in values else known
+    """Whether a column holds one of some partition values, among which None stands for null. Never null itself."""
+    listed = ", ".join(repr(str(value)) for value in values if value is not None)
+    is_listed = F.expr(f"`{column}` IS NOT NULL AND `{column}` IN ({listed})") if listed else F.lit(False)
+    return is_listed | F.isnull(column) if None in values else is_listed
 
 
 class Table:
@@ -120,6 +125,12 @@ class Table:
         self._record(self._widened(rows.schema))
         return row_count
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. A repeat adds them again, so this is for tables whose readers don't mind copies."""
+        rows = self._with_partition(rows)
+        self._gathered(rows).write.parquet(self.folder.path, "append", self._partition_columns)
+        self._record(self._widened(rows.schema))
+
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds each streamed row exactly once; its progress is kept inside the table."""
         checkpoint = self.folder / "_checkpoint"
@@ -191,8 +202,8 @@ class Table:
         pending = {"staged": staged, "schema": self._widened(rows.schema).jsonValue(), "emptied": None}
         if partitions is not None:
             filled = distinct_values(self._spark.read.schema(rows.schema).parquet(staged), self.partitioning.column)
-            emptied = filter(self.has_partition, set(partitions) - set(filled))
-            pending["emptied"] = [self._partition_name(value) for value in emptied]
+            unfilled = {*map(self._partition_name, partitions)} - {*map(self._partition_name, filled)}
+            pending["emptied"] = [name for name in unfilled if (self.folder / name).exists()]
         self._pending_file.write_text(json.dumps(pending))
         self.recover()
         staging.remove()

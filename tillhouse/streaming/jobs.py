@@ -11,14 +11,14 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.feed import count_traffic, filter_redeliveries, watch_reject_rates
 from tillhouse.streaming.silver import maintain_marts
-from tillhouse.streaming.visits import Visits
+from tillhouse.streaming.visits import maintain_visits
 
 FOLLOWERS: dict[str, Callable[[RetailTables, Lake], DataStreamWriter]] = {
     "marts": maintain_marts,
     "records": lambda bronze, lake: filter_redeliveries(bronze.transactions, lake.live.distinct_records),
     "alerts": lambda bronze, lake: watch_reject_rates(bronze.transactions, lake.live.reject_rate_alerts),
     "traffic": lambda bronze, lake: count_traffic(bronze.transactions, lake.live.store_traffic),
-    "visits": lambda bronze, lake: Visits(lake.live).maintain(bronze.transactions),
+    "visits": lambda bronze, lake: maintain_visits(bronze.transactions, lake.live),
 }
 
 

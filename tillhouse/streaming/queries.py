@@ -20,7 +20,7 @@ from tillhouse.streaming.bronze import ingest_files
 from tillhouse.streaming.feed import count_traffic, filter_redeliveries, watch_reject_rates
 from tillhouse.streaming.running import catch_up, in_periods, replay
 from tillhouse.streaming.silver import maintain_marts, maintain_silver
-from tillhouse.streaming.visits import Visits
+from tillhouse.streaming.visits import maintain_visits
 
 
 @tuned
@@ -92,7 +92,7 @@ def stream_customer_visits(
 ) -> DataFrame:
     """Group each customer's purchases at a store into visits, joining visits that late rows connect."""
     lake = open_lake(spark, output_dir)
-    _replay(data_dir, lake, Visits(lake.live).maintain, batches)
+    _replay(data_dir, lake, lambda sales: maintain_visits(sales, lake.live), batches)
     return lake.live.visits.read()
 
 

@@ -2,14 +2,14 @@
 
 Spark's session windows close by watermark and can't count distinct values, while here a purchase that
 is months late may still join two visits into one. So the purchases are stored as they arrive, and each
-micro-batch rebuilds from them just the visits that it reaches.
+micro-batch rebuilds from them just the visits that it reaches, reading only the months in which those lie.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,50 +22,57 @@ from tillhouse.sources.scratch import scratch_space
 from tillhouse.sources.table import distinct_values
 
 _VISITOR = ["customer_id", "store_id"]
+_VISITOR_DAY = [*_VISITOR, "day"]
 
 
-class Visits:
-    """The job that keeps the visits of a live layer. A pause of more than `gap` between purchases ends one."""
-
-    def __init__(self, live: LiveLayer, gap: timedelta = timedelta(minutes=30)):
-        self._purchases, self._visits, self._gap = live.purchases, live.visits, gap
-
-    def maintain(self, transactions: DataFrame) -> DataStreamWriter:
-        """Keep the visits current from a stream of bronze rows, valid or not."""
-        sale_time = parse_sale_time(F.col("transaction_ts"))
-        purchases = without_guests(transactions).select(*_VISITOR, "transaction_id", sale_time.alias("sale_time"))
-        writer = purchases.dropna().writeStream.foreachBatch(self.add_batch)
-        return writer.option("checkpointLocation", self._visits.checkpoint)
-
-    def add_batch(self, purchases: DataFrame, batch_id: int) -> None:
-        """Store a batch of purchases and rebuild the visits around them. Adding it again changes nothing."""
-        sale_month = month_of(utc_date("sale_time"))
-        self._purchases.replace_partition(batch_id, purchases.withColumn("sale_month", sale_month))
-        self._visits.recover()
-        with scratch_space(self._visits.folder.spark) as scratch:
-            instants = self._purchases.read([batch_id]).select(*_VISITOR, "sale_time")
-            reopened = None
-            if self._visits.exists():
-                reopened = scratch.keep(self._visits_near(_spans(instants)))
-                ends = F.explode(F.array("visit_start", "visit_end"))
-                instants = instants.union(reopened.select(*_VISITOR, ends))
-            rebuilt = scratch.keep(self._visits_within(scratch.keep(_spans(instants))))
-            self._visits.merge(rebuilt, [*_VISITOR, "visit_start"], removed=reopened)
-
-    def _visits_near(self, spans: DataFrame) -> DataFrame:
-        gap = F.make_dt_interval(secs=F.lit(self._gap.total_seconds()))
-        near = (F.col("visit_end") >= F.col("since") - gap) & (F.col("visit_start") <= F.col("until") + gap)
-        return lookup(self._visits.read(), spans, _VISITOR, "inner").where(near).drop("since", "until")
-
-    def _visits_within(self, spans: DataFrame) -> DataFrame:
-        first, last = month_of(utc_date("since")), month_of(utc_date("until"))
-        months = distinct_values(spans, F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
-        stored = self._purchases.read().where(F.col("sale_month").isin(months))
-        within = lookup(stored, spans, _VISITOR, "inner").where(F.expr("sale_time BETWEEN since AND until"))
-        visits = sessions(within, _VISITOR, "sale_time", "transaction_id", self._gap)
-        return visits.toDF(*_VISITOR, "visit_start", "visit_end", "transaction_count")
-
-
-def _spans(instants: DataFrame) -> DataFrame:
-    """One span of time per visitor, so that joining by visitor multiplies no rows."""
-    return instants.groupBy(*_VISITOR).agg(F.min("sale_time").alias("since"), F.max("sale_time").alias("until"))
+def maintain_visits(
+    transactions: DataFrame, live: LiveLayer, gap: timedelta = timedelta(minutes=30)
+) -> DataStreamWriter:
+    """Keep the visits current from a stream of bronze rows, valid or not. A pause over `gap` ends a visit."""
+    sale_time = parse_sale_time(F.col("transaction_ts")).alias("sale_time")
+    purchases = without_guests(transactions).select(*_VISITOR, "transaction_id", sale_time).dropna()
+    writer = purchases.writeStream.foreachBatch(lambda batch, _: add_purchases(batch, live, gap))
+    return writer.option("checkpointLocation", live.visits.checkpoint)
+
+
+def add_purchases(purchases: DataFrame, live: LiveLayer, gap: timedelta) -> None:
+    """Store purchases and rebuild the visits around them. A purchase that is stored twice still counts once."""
+    live.purchases.append(purchases)
+    live.visits.recover()
+    with scratch_space(live.visits.folder.spark) as scratch:
+        spans, reopened = scratch.keep(_daily_spans(purchases, "sale_time", "sale_time")), None
+        if live.visits.exists():
+            reopened = scratch.keep(_visits_near(spans, live, gap))
+            periods = spans.drop("day").union(reopened.select(*_VISITOR, "visit_start", "visit_end"))
+            spans = scratch.keep(_daily_spans(periods, "since", "until"))
+        rebuilt = scratch.keep(_visits_within(spans, live, gap))
+        live.visits.merge(rebuilt, [*_VISITOR, "visit_start"], removed=reopened)
+
+
+def _visits_near(spans: DataFrame, live: LiveLayer, gap: timedelta) -> DataFrame:
+    """The stored visits that are at most `gap` away from a span."""
+    micros = gap // timedelta(microseconds=1)
+    reach = _daily_spans(
+        spans, F.timestamp_micros(F.unix_micros("since") - micros), F.timestamp_micros(F.unix_micros("until") + micros)
+    )
+    visits = live.visits.read([None, *distinct_values(reach, month_of("day"))])
+    met = lookup(visits.withColumn("day", _each_day("visit_start", "visit_end")), reach, _VISITOR_DAY, "inner")
+    return met.where("visit_end >= since AND visit_start <= until").select(visits.columns).distinct()
+
+
+def _visits_within(spans: DataFrame, live: LiveLayer, gap: timedelta) -> DataFrame:
+    """The visits that the stored purchases within the spans make up."""
+    stored = live.purchases.read(distinct_values(spans, month_of("day"))).withColumn("day", utc_date("sale_time"))
+    within = lookup(stored, spans, _VISITOR_DAY, "inner").where("sale_time BETWEEN since AND until")
+    visits = sessions(within, _VISITOR, "sale_time", "transaction_id", gap)
+    return visits.toDF(*_VISITOR, "visit_start", "visit_end", "transaction_count")
+
+
+def _daily_spans(periods: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
+    """Per visitor and day, one span around all periods that touch the day, so that a join multiplies no rows."""
+    days = periods.withColumn("day", _each_day(start, end))
+    return days.groupBy(_VISITOR_DAY).agg(F.min(start).alias("since"), F.max(end).alias("until"))
+
+
+def _each_day(start: Column | str, end: Column | str) -> Column:
+    return F.explode(F.sequence(utc_date(start), utc_date(end)))
