@@ -7,7 +7,7 @@ import pytest
 from tests.support import NO_BROADCAST, bronze_of, final_plan, sale, settings
 from tillhouse.defaults import AS_OF
 from tillhouse.jobs.silver import read_silver, run_silver
-from tillhouse.plans.gold import MARTS, category_performance
+from tillhouse.plans.gold import MARTS, category_performance, dated
 from tillhouse.reports.queries import top_categories_30d
 from tillhouse.sources.lake import open_lake
 from tillhouse.sources.table import is_one_of
@@ -38,6 +38,14 @@ def test_a_mart_straight_from_bronze_shuffles_the_sales_once(spark, data_dir):
     assert "SortMergeJoin" not in plan and "source_file" not in plan and "Python" not in plan
 
 
+def test_a_filter_on_the_sale_date_does_not_parse_the_time_again(spark, data_dir):
+    def pattern_matches(sales):
+        return sales.select("transaction_date")._jdf.queryExecution().optimizedPlan().toJSON().count("RLike")
+
+    sales = read_silver(spark, data_dir).transactions
+    assert pattern_matches(dated(sales)) == pattern_matches(sales) > 0
+
+
 @pytest.mark.parametrize("mart", MARTS)
 def test_no_mart_forces_a_broadcast(spark, stored, mart):
     with settings(spark, NO_BROADCAST):

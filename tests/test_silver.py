@@ -4,9 +4,10 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 
+from tests.awkward import awkward_tables
 from tests.support import bronze_of, data_files, frame, keyed, product, sale, silver_of, store, utc, values
 from tillhouse.jobs.silver import add_to_quarantine, run_silver
-from tillhouse.plans.silver import INVALID, UNKNOWN_STORE, failed_rules, quarantined
+from tillhouse.plans.silver import INVALID, UNKNOWN_STORE, failed_rules, quarantined, with_id
 
 RUN_DATE = date(2025, 3, 9)
 
@@ -83,6 +84,18 @@ def test_the_stage_accounts_for_every_row_and_can_be_repeated(spark, lake):
     assert lake.silver.transactions.has_partition(date(2025, 3, 1))
 
 
+def test_each_sale_ends_in_exactly_one_table_whatever_the_order_of_the_rows(spark, lake):
+    tables, results = awkward_tables(), []
+    sales = tables["pos_transactions"]
+    outputs = [lake.silver.transactions, lake.silver.quarantine, lake.silver.orphans]
+    for ordered in (sales, sales[::-1]):
+        run_silver(bronze_of(spark, ordered, tables["products"], tables["stores"]), lake.silver, RUN_DATE)
+        placed = sum((values(with_id(table.read()), "transaction_id") for table in outputs), Counter())
+        assert placed == Counter({row["transaction_id"] for row in sales} - {None})
+        results.append(values(lake.silver.transactions.read()))
+    assert results[0] == results[1]
+
+
 def test_the_quarantine_gains_a_column_without_rewriting_earlier_runs(spark, lake):
     rejected, earlier = quarantined(frame(spark, [sale("T1", quantity=0)])), date(2025, 3, 2)
     add_to_quarantine(lake.silver, rejected, earlier, name_rules=False)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import finite, net_amount
+from tillhouse.functions.once import computed_once
 from tillhouse.functions.times import parse_sale_time, utc_date
 from tillhouse.operators.joins import fill_from, lookup
 from tillhouse.operators.ranking import earliest_per_key, latest_per_key
@@ -116,13 +117,14 @@ def with_prices(sales: DataFrame, products: DataFrame) -> DataFrame:
 def completed(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Accepted sales, priced and with their amounts, their time and date, and a name for the guests."""
     quantity, price = F.col("quantity"), F.col("unit_price")
+    sale_time = computed_once(parse_sale_time(F.col("transaction_ts")))
     derived = {
-        "transaction_ts": parse_sale_time(F.col("transaction_ts")),
         "customer_id": F.coalesce("customer_id", F.lit(GUEST)),
         "gross_amount": quantity * price,
         "net_amount": net_amount(quantity, price, F.col("discount_pct")),
+        "transaction_date": utc_date("transaction_ts"),
     }
-    return with_prices(sales, products).withColumns(derived).withColumn("transaction_date", utc_date("transaction_ts"))
+    return with_prices(sales, products).withColumn("transaction_ts", sale_time).withColumns(derived)
 
 
 def clean_sales(versions: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
+from tillhouse.functions.once import computed_once
 from tillhouse.functions.times import parse_date, utc_date
 from tillhouse.plans.gold import dated
 from tillhouse.plans.silver import clean_sales, current_products, latest_versions, with_id
@@ -77,14 +78,16 @@ def revenue_anomalies(store_days: DataFrame, weeks: int = 13, min_days: int = 8,
     """
     weekday = Window.partitionBy("store_id", F.weekday("transaction_date")).orderBy(F.unix_date("transaction_date"))
     usual, spread = F.col("usual"), F.col("spread")
-    offset = F.col("cents") - usual
+    offset, distances = F.col("cents") - usual, F.transform("baseline", lambda cents: F.abs(cents - usual))
     return (
         store_days.dropna(subset=["transaction_date", "net_revenue"])
         .withColumn("cents", (F.col("net_revenue") * 100).cast("double"))
         .withColumn("baseline", F.collect_list("cents").over(weekday.rangeBetween(-7 * weeks, -7)))
         .where(F.size("baseline") >= min_days)
-        .withColumn("usual", _median(F.col("baseline")))
-        .withColumn("spread", _median(F.transform("baseline", lambda cents: F.abs(cents - usual))))
+        .withColumn("baseline", computed_once(F.sort_array("baseline")))
+        .withColumn("usual", _middle("baseline"))
+        .withColumn("distances", computed_once(F.sort_array(distances)))
+        .withColumn("spread", _middle("distances"))
         .where((spread > 0) & (F.abs(offset) > limit * spread))
         .select(
             "transaction_date",
@@ -98,15 +101,7 @@ def revenue_anomalies(store_days: DataFrame, weeks: int = 13, min_days: int = 8,
     )
 
 
-def _median(values: Column) -> Column:
-    """The median of an array, for `withColumn`.
-
-    It comes as a generator of one row, since the optimizer would copy a plain expression into every later
-    filter and lambda that mentions it, and sort the array again each time.
-    """
-
-    def middle(ordered: Column) -> Column:
-        lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - step, 1)) for step in (1, 0))
-        return (lower + upper) / 2
-
-    return F.explode_outer(F.transform(F.array(F.sort_array(values)), middle))
+def _middle(ordered: str) -> Column:
+    """The median of a sorted array."""
+    lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - step, 1)) for step in (1, 0))
+    return (lower + upper) / 2

@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 TUNING = {
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skew is measured in compressed bytes, and the rows of one key compress far better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A mart is small but may have a folder per day; one task should not create all those files in turn.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Sales compress tenfold, so even a file of a few megabytes is worth sharing between tasks.

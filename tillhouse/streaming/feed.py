@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.once import computed_once
 from tillhouse.functions.times import parse_sale_time, utc_date
 from tillhouse.plans.silver import is_invalid, with_id, without_id
 from tillhouse.schemas import SALE
@@ -50,11 +51,9 @@ def count_traffic(
         with scratch_space(traffic.folder.spark) as scratch:
             traffic.merge(scratch.keep(batch), ["store_id", "window_start"])
 
-    sales = transactions.select(
-        "store_id", "transaction_id", parse_sale_time(F.col("transaction_ts")).alias("sale_time")
-    )
     totals = (
-        sales.dropna()
+        transactions.withColumn("sale_time", computed_once(parse_sale_time(F.col("transaction_ts"))))
+        .dropna(subset=["store_id", "transaction_id", "sale_time"])
         .select("store_id", "transaction_id", F.window("sale_time", length, slide))
         .select("store_id", "transaction_id", "window.*")
         .dropDuplicates()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.functions.once import computed_once
 from tillhouse.functions.times import month_of, parse_sale_time, utc_date
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sessions import sessions
@@ -29,7 +30,7 @@ def maintain_visits(
     transactions: DataFrame, live: LiveLayer, gap: timedelta = timedelta(minutes=30)
 ) -> DataStreamWriter:
     """Keep the visits current from a stream of bronze rows, valid or not. A pause over `gap` ends a visit."""
-    sale_time = parse_sale_time(F.col("transaction_ts")).alias("sale_time")
+    sale_time = computed_once(parse_sale_time(F.col("transaction_ts"))).alias("sale_time")
     purchases = without_guests(transactions).select(*_VISITOR, "transaction_id", sale_time).dropna()
     writer = purchases.writeStream.foreachBatch(lambda batch, _: add_purchases(batch, live, gap))
     return writer.option("checkpointLocation", live.visits.checkpoint)
