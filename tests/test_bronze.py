@@ -35,6 +35,14 @@ def test_a_delivery_can_not_leave_the_raw_folder(lake, tmp_path):
     assert not list(tmp_path.rglob("escaped.csv"))
 
 
+def test_a_landing_that_fails_leaves_no_unfinished_file(lake, tmp_path):
+    (lake.raw / "transactions/taken.csv").make_folder()
+    export = write_export(tmp_path / "export", pos_files=[delivery("transactions/taken.csv", "text")])
+    with pytest.raises(Exception, match="taken.csv"):
+        land_export(export, lake.raw)
+    assert not [path for path in Path(lake.raw.path).rglob("*") if path.is_file()]
+
+
 def test_a_bad_cell_spoils_no_other_and_each_row_has_its_lineage(lake):
     path = "transactions/date=2026-01-01/till.csv"
     write_raw(lake, {path: 'any header\r\nT1,S1,P1,two,2.5,,noon," a, b"\r\n\r\nT2\r\n'})

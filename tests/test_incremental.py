@@ -32,6 +32,7 @@ from tillhouse.plans.silver import clean_tables
 from tillhouse.schemas import BRONZE_PRODUCT, BRONZE_STORE
 
 RUN_DATE, LATER = date(2025, 3, 20), "2025-03-21"
+NEW_STORE = {"stores/new.csv": "store_id,store_name,region,opened_date\nS9,New,West,2025-03-01"}
 
 
 def on(day):
@@ -84,16 +85,21 @@ def test_a_merge_that_is_cut_off_and_repeated_ends_like_a_full_run(spark, lake):
         assert {path.split("/")[0] for path in files & data_files(table)} == {"transaction_date=2025-03-01"}
 
 
-def test_the_next_increment_makes_up_for_one_that_failed(lake):
-    def increment(day, sales, files=None):
+@pytest.fixture
+def increment(lake):
+    def run(day, sales, files=None):
         write_raw(lake, {f"transactions/{day}.csv": sales_file(sales), **(files or {})})
         return refresh.run_increment(lake.raw, lake, utc(f"2025-03-{day}T02:00"))
 
+    return run
+
+
+def test_the_next_increment_makes_up_for_one_that_failed(lake, increment):
     increment(10, [sale("T1", **on(1)), sale("T2", **on(2)), sale("T3", store_id="S9")], DIMENSION_FILES)
     with crashing(refresh, "refresh_marts"):
         increment(11, [sale("T2", quantity=0), sale(None)])
-    opened = {"stores/new.csv": "store_id,store_name,region,opened_date\nS9,New,West,2025-03-01"}
-    assert increment(12, [sale("T4", **on(4))], opened) == {"changed_sales": 3, "refreshed_days": 3}
+    assert increment(12, [sale("T4", **on(4))], NEW_STORE) == {"changed_sales": 3, "refreshed_days": 3}
+    assert increment(12, [sale("T4", **on(4))]) == {"changed_sales": 0, "refreshed_days": 0}
 
     assert values(lake.silver.transactions.read(), "transaction_id") == Counter(["T1", "T3", "T4"])
     assert values(lake.silver.quarantine.read(), "transaction_id") == Counter(["T2", None])
@@ -102,6 +108,15 @@ def test_the_next_increment_makes_up_for_one_that_failed(lake):
         increment(11, [])
 
 
+def test_an_increment_that_fails_while_it_releases_an_orphan_does_not_lose_it(lake, increment):
+    increment(10, [sale("T1"), sale("T2", store_id="S9")], DIMENSION_FILES)
+    with crashing(lake.silver.transactions, "replace_keys"):
+        increment(11, [], NEW_STORE)
+    increment(12, [])
+    assert values(lake.silver.transactions.read(), "transaction_id") == Counter(["T1", "T2"])
+    assert lake.silver.orphans.read().isEmpty()
+
+
 def test_merging_a_catalogue_twice_changes_nothing_more(spark, lake):
     refresh_products(frame(spark, map(product, ["same", "cleared", "dropped"]), BRONZE_PRODUCT), lake.silver)
     entries = [product("same", loaded=LATER), product("cleared", None, None, LATER), product("new", loaded=LATER)]

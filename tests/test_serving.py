@@ -7,12 +7,13 @@ from uuid import uuid4
 
 import pytest
 
-from tests.support import frame, keyed, sale, silver_of, store, values
+from tests.support import crashing, frame, keyed, sale, silver_of, store, values
 from tillhouse.jobs.gold import run_gold
 from tillhouse.jobs.serving import load_serving, upsert_serving
 from tillhouse.plans.serving import reconcile
 from tillhouse.schemas import SERVING_TABLES
 from tillhouse.sources.lake import open_lake
+from tillhouse.sources.table import Table
 from tillhouse.sources.targets import open_target
 
 DAY = date(2025, 3, 1)
@@ -78,6 +79,15 @@ def test_an_upsert_sends_only_what_differs_and_ends_like_a_full_load(published,
     assert upserted == values(target.read(SERVING_TABLES[STORE_MART]))
 
 
+def test_an_upsert_into_a_folder_that_was_cut_off_is_finished_by_the_next(spark, published, restated, tmp_path):
+    target = open_target(spark, str(tmp_path))
+    load_serving(published, target, [STORE_MART])
+    with crashing(Table, "_clear"):
+        upsert_serving(restated, target, STORE_MART)
+    upsert_serving(restated, target, STORE_MART)
+    assert keyed(target.read(SERVING_TABLES[STORE_MART]), "store_id", "units_sold") == {"S1": 1, "S3": 2, "S4": 1}
+
+
 def test_a_database_takes_a_resent_row_once_and_keeps_its_rows_when_a_load_fails(spark):
     database, table = derby(spark), SERVING_TABLES["region_performance"]
     row, same_key = (DAY, "North", Decimal("1.00"), 1), (DAY, "North", Decimal("2.00"), 2)

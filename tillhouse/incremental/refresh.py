@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import in_utc
@@ -13,12 +14,14 @@ from tillhouse.jobs.bronze import load_products, load_stores
 from tillhouse.jobs.silver import refresh_products, refresh_stores
 from tillhouse.operators.joins import lookup
 from tillhouse.session import run_together
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Lake, SilverLayer
 from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import scratch_space
 from tillhouse.streaming.bronze import ingest_files
 from tillhouse.streaming.running import catch_up
 
+_NEVER = "1970-01-01T00:00:00+00:00"
+
 
 def run_increment(raw: Location, lake: Lake, run_time: datetime) -> dict[str, int]:
     """Load the new sales files, merge them and refresh what they touch. `lake` must be an incremental one.
@@ -27,33 +30,51 @@ def run_increment(raw: Location, lake: Lake, run_time: datetime) -> dict[str, in
     sales. Days that no sale touches keep the categories and regions they were published with.
 
     The lake remembers the newest load that has reached the marts, and only as the last step. After a
-    failure, the next run therefore merges the failed run's loads again together with its own.
+    failure, the next run therefore merges the failed run's loads again together with its own. Repeating a
+    run that succeeded does nothing; files that have landed since wait for the next run.
     """
-    spark, silver = raw.spark, lake.silver
-    progress = silver.folder / "merged_through"
-    merged_through = int(progress.read_text() or 0)
-    run_micros = round(in_utc(run_time).timestamp() * 1e6)
-    if run_micros < merged_through:
+    run_time, progress = in_utc(run_time), lake.silver.folder / "merged_through"
+    merged_through = datetime.fromisoformat(progress.read_text() or _NEVER)
+    if run_time < merged_through:
         raise ValueError(f"a run later than {run_time} has been merged already")
+    if run_time == merged_through:
+        return {"changed_sales": 0, "refreshed_days": 0}
 
-    loads = {
-        "sales": lambda: catch_up(ingest_files(raw, lake.bronze, run_time)),
-        "products": lambda: load_products(raw, lake.bronze, run_time),
-        "stores": lambda: load_stores(raw, lake.bronze, run_time),
-    }
-    run_together(spark, loads)
-    history, products, stores = lake.bronze.read()
-    refresh_products(products, silver)
-    refresh_stores(stores, silver)
-
-    batch = history.where(F.col("ingestion_ts") >= F.timestamp_micros(F.lit(min(merged_through + 1, run_micros))))
-    silver.orphans.recover()
-    if silver.orphans.exists():
-        released = lookup(silver.orphans.read(), silver.stores.read(), "store_id", "left_semi")
-        batch = batch.union(released.select(batch.columns))
-    with scratch_space(spark) as scratch:
-        changes = merge_batch(silver, history, scratch.keep(batch), in_utc(run_time).date(), f"after-{merged_through}")
-
-    days = refresh_marts(silver.read(), lake.gold, changes)
-    progress.write_text(str(run_micros))
+    _load(raw, lake, run_time)
+    unmerged, run_id = _loads_after(lake, merged_through), f"after-{merged_through:%Y%m%d-%H%M%S-%f}"
+    with scratch_space(raw.spark) as scratch:
+        batch = scratch.keep(_with_released_orphans(unmerged, lake.silver))
+        changes = merge_batch(lake.silver, unmerged, batch, run_time.date(), run_id)
+
+    days = refresh_marts(lake.silver.read(), lake.gold, changes)
+    progress.write_text(run_time.isoformat())
     return {"changed_sales": changes.select("transaction_id").distinct().count(), "refreshed_days": len(days)}
+
+
+def _load(raw: Location, lake: Lake, run_time: datetime) -> None:
+    """Add the new sales files to bronze, and take both dimensions through bronze to silver."""
+
+    def products() -> None:
+        load_products(raw, lake.bronze, run_time)
+        refresh_products(lake.bronze.products.read(), lake.silver)
+
+    def stores() -> None:
+        load_stores(raw, lake.bronze, run_time)
+        refresh_stores(lake.bronze.stores.read(), lake.silver)
+
+    sales = ingest_files(raw, lake.bronze, run_time)
+    run_together(raw.spark, {"sales": lambda: catch_up(sales), "products": products, "stores": stores})
+
+
+def _loads_after(lake: Lake, moment: datetime) -> DataFrame:
+    """The bronze sales loaded after a moment. Naming its day as well spares reading earlier partitions."""
+    from_that_day = F.col("ingestion_date") >= moment.date().isoformat()
+    return lake.bronze.transactions.read().where(from_that_day & (F.col("ingestion_ts") > F.lit(moment)))
+
+
+def _with_released_orphans(sales: DataFrame, silver: SilverLayer) -> DataFrame:
+    silver.orphans.recover()
+    if not silver.orphans.exists():
+        return sales
+    released = lookup(silver.orphans.read(), silver.stores.read(), "store_id", "left_semi")
+    return sales.union(released.select(sales.columns))

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.schemas import FEEDS
 from tillhouse.sources.location import Location
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch, materialize
 
 _ESCAPING_PATH = r"^/|(^|/)\.\.(/|$)"
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def land(deliveries: DataFrame, raw: Location) -> DataFrame:
     """Write each delivery's text, unchanged, to its path below `raw`, and list the files with their sizes.
 
-    The executors write the files. Each gets its name only once it is complete, so a lost executor or a
-    repeated landing never shows a reader half a file. A path that leads out of `raw` fails the job.
+    The executors write each file to a staging folder and move it into place once it is complete. So a reader
+    never sees half a file, and whatever a lost executor leaves behind goes with the staging folder.
+    A path that leads out of `raw` fails the job.
     """
     for feed in FEEDS:
         (raw / feed).make_folder()
@@ -34,28 +37,31 @@ def land(deliveries: DataFrame, raw: Location) -> DataFrame:
         F.when(path.rlike(_ESCAPING_PATH), refusal).otherwise(path).alias("file_path"),
         F.col("content").cast("binary"),
     )
-    return materialize(files.mapInArrow(_writer(raw.uri), "feed string, file_path string, byte_count bigint"))
+    with Scratch(raw / ".landing") as staging:
+        writer = _writer(_arrow_uri(raw), posixpath.basename(staging.folder.path))
+        return materialize(files.mapInArrow(writer, "feed string, file_path string, byte_count bigint"))
+
+
+def _arrow_uri(folder: Location) -> str:
+    return quote(folder.uri, safe="%/:@").replace("s3a://", "s3://", 1)
 
 
-def _writer(raw_uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _writer(raw_uri: str, staging_name: str) -> Callable[[Batches], Batches]:
     """The task that writes files. It is a closure, so executors need not have this package installed."""
-    arrow_uri = quote(raw_uri, safe="%/:@").replace("s3a://", "s3://", 1)
 
-    def write_file(file_system: FileSystem, target: str, content: pa.Buffer) -> int:
-        folder = posixpath.dirname(target)
-        file_system.create_dir(folder)
-        # Spark's readers pass over names that start with a dot.
-        unfinished = f"{folder}/.{uuid4().hex}.landing"
+    def write_file(file_system: FileSystem, root: str, path: str, content: pa.Buffer) -> int:
+        unfinished, target = f"{root}/{staging_name}/{uuid4().hex}", f"{root}/{path}"
         with file_system.open_output_stream(unfinished, compression=None) as stream:
             stream.write(content)
+        file_system.create_dir(posixpath.dirname(target))
         file_system.move(unfinished, target)
         return file_system.get_file_info(target).size
 
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(arrow_uri)
+    def write_files(batches: Batches) -> Batches:
+        file_system, root = FileSystem.from_uri(raw_uri)
         for batch in batches:
             sizes = [
-                write_file(file_system, f"{root}/{path.as_py()}", content.as_buffer())
+                write_file(file_system, root, path.as_py(), content.as_buffer())
                 for path, content in zip(batch["file_path"], batch["content"])
             ]
             yield batch.drop_columns("content").append_column("byte_count", pa.array(sizes, pa.int64()))

@@ -1,7 +1,7 @@
 """A table is a folder of plain Parquet files that Spark's own writers replace, in whole or by partition.
 
 Two small files make those writes safe to repeat after a crash. `_schema.json` is written after the
-data, so a folder without it is never read as a table. `<table>.pending` names the staged rows of an
+data, so a folder without it is never read as a table. `<table>.state` names the staged rows of an
 update while they are being copied in, so the next update can finish a copy that was cut off. At other
 times it is empty, and tells a table that a failed rewrite has damaged from one that is yet to be written.
 One job at a time may write a table.
@@ -74,7 +74,7 @@ class Table:
         self.partitioning = partitioning
         self._spark = folder.spark
         self._schema_file = folder / "_schema.json"
-        self._pending_file = folder.beside(".pending")
+        self._state_file = folder.beside(".state")
 
     @property
     def checkpoint(self) -> str:
@@ -83,7 +83,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has ever been complete, even if it is not now."""
-        return bool(self._schema_file.read_text()) or (self._pending_file.exists() and self.folder.exists())
+        return bool(self._schema_file.read_text()) or (self._state_file.exists() and self.folder.exists())
 
     def has_partition(self, value: object) -> bool:
         return (self.folder / self._partition_name(value)).exists()
@@ -105,9 +105,9 @@ class Table:
     def overwrite(self, rows: DataFrame, **measures: Column) -> dict:
         """Replace rows and schema. Returns `row_count` and the given aggregates, taken while writing."""
         rows = self._with_partition(rows)
-        if self._pending_file.read_text():
+        if self._state_file.read_text():
             self._schema_file.write_text("")
-            self._pending_file.write_text("")
+            self._state_file.write_text("")
         figures = self._write(self._gathered(rows), "static", **measures)
         self._record(rows.schema)
         return figures
@@ -187,7 +187,7 @@ class Table:
 
     def recover(self) -> None:
         """Finish an update that was cut off. A job calls this before it reads a table that it maintains."""
-        pending = self._pending_file.read_text()
+        pending = self._state_file.read_text()
         if pending:
             self._publish(**json.loads(pending))
 
@@ -204,7 +204,7 @@ class Table:
             filled = distinct_values(self._spark.read.schema(rows.schema).parquet(staged), self.partitioning.column)
             unfilled = {*map(self._partition_name, partitions)} - {*map(self._partition_name, filled)}
             pending["emptied"] = [name for name in unfilled if (self.folder / name).exists()]
-        self._pending_file.write_text(json.dumps(pending))
+        self._state_file.write_text(json.dumps(pending))
         self.recover()
         staging.remove()
 
@@ -234,11 +234,11 @@ class Table:
         """Mark the table as complete."""
         layout = {"schema": schema.toNullable().jsonValue(), "partitioned_by": self._partition_columns}
         self._schema_file.write_text(json.dumps(layout))
-        self._pending_file.write_text("")
+        self._state_file.write_text("")
 
     def _layout(self) -> dict:
         layout = self._schema_file.read_text()
-        if not layout or self._pending_file.read_text():
+        if not layout or self._state_file.read_text():
             raise IncompleteTableError(f"{self.folder.path} is missing or half-written; run its job again")
         return json.loads(layout)
 

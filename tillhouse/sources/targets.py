@@ -36,7 +36,9 @@ class FolderTarget:
         self.folder = folder
 
     def read(self, table: ServingTable) -> DataFrame:
-        return Table(self.folder / table.name).read()
+        stored = Table(self.folder / table.name)
+        stored.recover()
+        return stored.read()
 
     def replace(self, table: ServingTable, rows: DataFrame) -> None:
         Table(self.folder / table.name).overwrite(rows.select(*table.columns))
