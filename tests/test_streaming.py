@@ -8,24 +8,30 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.awkward import awkward_tables
 from tests.support import (
+    assert_same_rows,
     bronze_of,
     crashing,
     data_files,
     frame,
     keyed,
+    run_sql,
     sale,
     sales_file,
     silver_of,
     utc,
     values,
+    write_export,
     write_raw,
 )
 from tillhouse.operators.sessions import sessions
 from tillhouse.plans.gold import daily_store_sales
 from tillhouse.plans.silver import quarantined
+from tillhouse.statements import statement
 from tillhouse.streaming.bronze import ingest_files
 from tillhouse.streaming.feed import count_traffic, filter_redeliveries, watch_reject_rates
+from tillhouse.streaming.queries import stream_bronze_ingest
 from tillhouse.streaming.running import catch_up, in_periods, replay
 from tillhouse.streaming.silver import maintain_marts
 from tillhouse.streaming.visits import add_purchases, maintain_visits
@@ -70,6 +76,16 @@ def test_each_file_is_loaded_once_and_earlier_loads_stay_as_they_are(lake):
     assert before < data_files(lake.bronze.transactions)
 
 
+@pytest.mark.parametrize("awkward", [False, True])
+def test_streamed_files_give_the_rows_of_a_batch_load_with_one_time_per_file(spark, data_dir, tmp_path, awkward):
+    export = write_export(tmp_path, **awkward_tables()) if awkward else data_dir
+    loaded = stream_bronze_ingest(spark, export, batches=3)
+    expected = run_sql(export, statement("bronze_transactions")).drop_columns(["ingestion_ts", "ingestion_date"])
+    assert_same_rows(loaded.drop("ingestion_ts"), expected)
+    times = keyed(loaded.select("source_file", "ingestion_ts").distinct(), "source_file", "ingestion_ts")
+    assert None not in times.values() and len(set(times.values())) > 1
+
+
 @pytest.mark.parametrize("batches", [(ORIGINALS, CORRECTIONS), (CORRECTIONS, ORIGINALS)], ids=["in order", "reversed"])
 def test_silver_and_mart_equal_a_full_run_after_each_batch(spark, lake, feed, batches):
     dimensions, mart = bronze_of(spark, []), lake.gold.marts["daily_store_sales"]
