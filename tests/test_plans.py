@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import NO_BROADCAST, bronze_of, final_plan, sale, settings
+from tests.support import NO_BROADCAST, bronze_of, final_plan, frame, sale, settings
 from tillhouse.defaults import AS_OF
+from tillhouse.incremental.marts import summary_of
 from tillhouse.jobs.silver import read_silver, run_silver
 from tillhouse.plans.gold import MARTS, category_performance, dated
 from tillhouse.reports.queries import top_categories_30d
@@ -46,6 +47,15 @@ def test_a_filter_on_the_sale_date_does_not_parse_the_time_again(spark, data_dir
     assert pattern_matches(dated(sales)) == pattern_matches(sales) > 0
 
 
+def test_few_customers_are_picked_before_the_sums_and_many_after(spark, stored):
+    silver, customers = read_silver(spark, stored), frame(spark, [("C1",)], "customer_id string")
+    few = final_plan(summary_of(silver, customers))
+    with settings(spark, NO_BROADCAST):
+        many = final_plan(summary_of(silver, customers))
+    assert few.index("partial_sum") < few.index("LeftSemi")
+    assert many.index("LeftSemi") < many.index("partial_sum")
+
+
 @pytest.mark.parametrize("mart", MARTS)
 def test_no_mart_forces_a_broadcast(spark, stored, mart):
     with settings(spark, NO_BROADCAST):
