@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Iterator
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -38,14 +37,10 @@ def land(deliveries: DataFrame, raw: Location) -> DataFrame:
         F.col("content").cast("binary"),
     )
     with Scratch(raw / ".landing") as staging:
-        writer = _writer(_arrow_uri(raw), posixpath.basename(staging.folder.path))
+        writer = _writer(raw.arrow_uri, posixpath.basename(staging.folder.path))
         return materialize(files.mapInArrow(writer, "feed string, file_path string, byte_count bigint"))
 
 
-def _arrow_uri(folder: Location) -> str:
-    return quote(folder.uri, safe="%/:@").replace("s3a://", "s3://", 1)
-
-
 def _writer(raw_uri: str, staging_name: str) -> Callable[[Batches], Batches]:
     """The task that writes files. It is a closure, so executors need not have this package installed."""
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -34,25 +35,34 @@ class Location:
         """The absolute, percent-encoded address, which means the same on every machine."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address under which Arrow's file systems reach this location from inside a task."""
+        return quote(self.uri, safe="%/:@").replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
-    def read_text(self) -> str:
-        """The text of a small metadata file; empty if there is no such file."""
-        if not self.exists():
-            return ""
+    def read_bytes(self) -> bytes:
         stream = self.file_system.open(self.hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         stream = self.file_system.create(self.hadoop_path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def read_text(self) -> str:
+        """The text of a small metadata file; empty if there is no such file."""
+        return self.read_bytes().decode() if self.exists() else ""
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
