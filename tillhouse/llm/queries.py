@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.packing import cut_pieces, place_pieces
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.simhash import near_duplicate_classes
+from tillhouse.llm.subwords import decode, encode
 from tillhouse.session import tuned
 
 PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
@@ -49,3 +51,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     verdicts = judge_quality(read_table(spark, data_dir, "documents"))
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+
+
+@tuned
+def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    return decode(encode(read_table(spark, data_dir, "documents"), model), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+@tuned
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat an earlier one, and the numbers of those lines."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), "dropped_lines")
