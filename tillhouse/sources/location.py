@@ -8,6 +8,11 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 
+def arrow_address(uri: str) -> str:
+    """The address under which Arrow's file systems reach one of Spark's from inside a task."""
+    return quote(uri, safe="%/:@").replace("s3a://", "s3://", 1)
+
+
 class Location:
     """A file or folder, with the few metadata operations that DataFrame readers and writers lack."""
 
@@ -37,8 +42,7 @@ class Location:
 
     @property
     def arrow_uri(self) -> str:
-        """The address under which Arrow's file systems reach this location from inside a task."""
-        return quote(self.uri, safe="%/:@").replace("s3a://", "s3://", 1)
+        return arrow_address(self.uri)
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
