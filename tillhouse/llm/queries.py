@@ -7,12 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.chat_layouts import canonical_turns, gather_messages
+from tillhouse.llm.chat_template import format_turns, parsed_turns, text_under_mask
+from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.line_dedup import dedup_lines
 from tillhouse.llm.packing import cut_pieces, place_pieces
 from tillhouse.llm.quality import judge_quality
+from tillhouse.llm.search import quantized, top_inner_products
 from tillhouse.llm.simhash import near_duplicate_classes
 from tillhouse.llm.subwords import decode, encode
+from tillhouse.llm.warc import page_index, read_archives, write_archives
 from tillhouse.session import tuned
+from tillhouse.sources.scratch import scratch_space
 
 PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
@@ -69,3 +75,42 @@ def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one, and the numbers of those lines."""
     return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), "dropped_lines")
+
+
+@tuned
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, and index what is read back from them."""
+    folder = (scratch_space(spark).folder / "archives").path
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return page_index(read_archives(spark, folder))
+
+
+@tuned
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+@tuned
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors with the greatest inner product, for every vector whose id is a multiple of 100."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding")).alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def conversation_digests(turn_rows: DataFrame) -> DataFrame:
+    """Format conversations that are given as a row per turn, and digest the turns and loss text read back."""
+    formatted = format_turns(canonical_turns(gather_messages(turn_rows)))
+    text = F.col("formatted")
+    read_back = formatted.select(
+        "conv_id", text, parsed_turns(text).alias("turns"), text_under_mask(text, F.col("loss_mask")).alias("loss")
+    )
+    transcript = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(transcript, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length(text).cast("long").alias("formatted_chars"),
+    )
