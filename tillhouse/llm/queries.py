@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.chat_layouts import canonical_turns, gather_messages
@@ -16,6 +16,8 @@ from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.search import quantized, top_inner_products
 from tillhouse.llm.simhash import near_duplicate_classes
 from tillhouse.llm.subwords import decode, encode
+from tillhouse.llm.toxicity import score_toxicity, train_toxicity
+from tillhouse.llm.toxicity_model import ToxicityModel
 from tillhouse.llm.warc import page_index, read_archives, write_archives
 from tillhouse.session import tuned
 from tillhouse.sources.scratch import scratch_space
@@ -37,6 +39,17 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
     return cut_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id=1).withColumn("ids_crc32", F.crc32("ids"))
 
 
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels are kept for measuring a model."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def labelled_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 @tuned
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id among its near duplicates."""
@@ -91,6 +104,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+@tuned
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was held out of training."""
+    scores = score_toxicity(read_table(spark, data_dir, "documents"), labelled_toxicity_model(spark, data_dir))
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 @tuned
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vectors with the greatest inner product, for every vector whose id is a multiple of 100."""
