@@ -65,7 +65,7 @@ def text_under_mask(formatted: Column, loss_mask: Column) -> Column:
     """All that the loss is taken on, unescaped and with nothing in between.
 
     Text and mask are walked in blocks, since finding a code point takes as long as the text before it. An end
-    marker stands in for what is masked out until after unescaping, so that two texts can't form one escape.
+    marker stands in for what is masked out, so that each text is unescaped on its own.
     """
 
     def in_block(text: Column, mask: Column) -> Column:
@@ -79,4 +79,5 @@ def text_under_mask(formatted: Column, loss_mask: Column) -> Column:
         return F.aggregate(F.regexp_extract_all(mask, F.lit("0+|1+"), 0), state(F.lit(1), F.lit("")), walk).kept
 
     blocks = (F.regexp_extract_all(column, F.lit(_BLOCK), 0) for column in (formatted, loss_mask))
-    return F.replace(unescaped(F.array_join(F.zip_with(*blocks, in_block), "")), F.lit(TURN_END))
+    texts = F.split(F.array_join(F.zip_with(*blocks, in_block), ""), rf"\Q{TURN_END}\E")
+    return F.array_join(F.transform(texts, unescaped), "")
