@@ -2,9 +2,11 @@
 
 import random
 
+import duckdb
 from pyspark.sql import functions as F
 
 from tests.support import frame
+from tillhouse.statements import statement
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
 _SYLLABLES = ["ka", "lo", "mi", "ren", "tu", "sha", "é", "vor", "an", "pe", "zu", "ß", "qui", "no"]
@@ -45,3 +47,10 @@ def with_clashing_columns(rows):
 
 def records(rows):
     return rows.toArrow().to_pylist()
+
+
+def stated(data_dir, table, name):
+    """What DuckDB makes of a query's SQL."""
+    with duckdb.connect() as database:
+        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return database.sql(statement(name)).to_arrow_table()
