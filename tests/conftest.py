@@ -3,11 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from tests.support import product, store, write_export
+from tillhouse.catalog import QUERIES
 from tillhouse.session import open_session
 from tillhouse.sources.lake import open_lake
 
-pytest.register_assert_rewrite("tests.support")
-
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder below TEST_DATA_DIR that whole queries run on")
@@ -38,6 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,3 +55,14 @@ def lake(spark, tmp_path):
     spark.conf.set("spark.sql.shuffle.partitions", "2")
     yield open_lake(spark, str(tmp_path / "lake"), incremental=True)
     spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+@pytest.fixture
+def ask(spark, tmp_path):
+    """Run a query by name on a few made-up bronze rows."""
+
+    def run(name, sales=(), products=(product("P1"),), stores=(store("S1"), store("S2", None)), files=(), **options):
+        export = write_export(tmp_path, pos_transactions=sales, products=products, stores=stores, pos_files=files)
+        return QUERIES[name](spark, export, **options)
+
+    return run

@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from math import isclose
 from pathlib import Path
 from unittest.mock import patch
@@ -16,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.plans.silver import clean_tables
-from tillhouse.schemas import BRONZE_PRODUCT, BRONZE_SALE, BRONZE_STORE, DELIVERY, SALE, RetailTables
+from tillhouse.schemas import BRONZE_PRODUCT, BRONZE_SALE, BRONZE_STORE, DELIVERY, MEND, SALE, RetailTables
 
 EXPORT_SCHEMAS = {
     "pos_transactions": BRONZE_SALE,
@@ -25,12 +26,14 @@ EXPORT_SCHEMAS = {
     "pos_files": DELIVERY,
     "product_files": DELIVERY,
     "store_files": DELIVERY,
+    "quarantine_mends": MEND,
 }
 SALES_HEADER = ",".join(SALE.names)
 DIMENSION_FILES = {
     "products/products.json": '[{"product_id": "P1", "category": "Toys", "unit_price": 10}]',
     "stores/stores.csv": "store_id,store_name,region,opened_date\nS1,One,North,2020-01-01\nS2,Two,South,2020-01-01",
 }
+_SALE_NUMBERS = count(1000)
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -61,6 +64,11 @@ def sale(transaction_id, loaded="2025-03-02", **changes):
     }
 
 
+def sold(*days, times=1, **changes):
+    """Sales at noon of these days, each under an id of its own."""
+    return [sale(f"T{next(_SALE_NUMBERS)}", transaction_ts=f"{day}T12:00:00", **changes) for day in days * times]
+
+
 def product(product_id, category="Toys", unit_price=10.0, loaded="2025-01-01"):
     return {"product_id": product_id, "category": category, "unit_price": unit_price, "ingestion_ts": utc(loaded)}
 
@@ -166,22 +174,6 @@ def _close(one, other):
     return isclose(one, other, rel_tol=1e-9, abs_tol=1e-9) or repr(one) == repr(other)
 
 
-@contextmanager
-def settings(spark, changes):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def crashing(owner, step, surfaces_as=MadeUpCrash):
     """Make a function or method fail for the length of a block, which must then end with that failure."""

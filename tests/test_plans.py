@@ -1,16 +1,19 @@
 """What the physical plans must keep doing for the jobs to scale."""
 
 import re
+from datetime import date
 
 import pytest
 
-from tests.support import NO_BROADCAST, bronze_of, final_plan, frame, sale, settings
+from tests.support import NO_BROADCAST, bronze_of, final_plan, frame, sale
 from tillhouse.defaults import AS_OF
 from tillhouse.incremental.marts import summary_of
 from tillhouse.jobs.silver import read_silver, run_silver
-from tillhouse.plans.gold import MARTS, category_performance, dated
+from tillhouse.plans.gold import MARTS, category_performance, check_previous_day, customer_figures, dated, sales_month
 from tillhouse.reports.queries import top_categories_30d
+from tillhouse.session import scoped_settings
 from tillhouse.sources.lake import open_lake
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import is_one_of
 
 
@@ -48,15 +51,27 @@ def test_a_filter_on_the_sale_date_does_not_parse_the_time_again(spark, data_dir
 
 
 def test_few_customers_are_picked_before_the_sums_and_many_after(spark, stored):
-    silver, customers = read_silver(spark, stored), frame(spark, [("C1",)], "customer_id string")
-    few = final_plan(summary_of(silver, customers))
-    with settings(spark, NO_BROADCAST):
-        many = final_plan(summary_of(silver, customers))
+    subtotals = materialize(customer_figures(read_silver(spark, stored).transactions, sales_month()))
+    customers = frame(spark, [("C1",)], "customer_id string")
+    few = final_plan(summary_of(subtotals, customers))
+    with scoped_settings(spark, NO_BROADCAST):
+        many = final_plan(summary_of(subtotals, customers))
     assert few.index("partial_sum") < few.index("LeftSemi")
     assert many.index("LeftSemi") < many.index("partial_sum")
 
 
 @pytest.mark.parametrize("mart", MARTS)
 def test_no_mart_forces_a_broadcast(spark, stored, mart):
-    with settings(spark, NO_BROADCAST):
+    with scoped_settings(spark, NO_BROADCAST):
         assert "Broadcast" not in final_plan(MARTS[mart](read_silver(spark, stored)))
+
+
+def test_the_gate_reads_only_the_day_that_it_checks(spark, stored):
+    plan = final_plan(check_previous_day(read_silver(spark, stored).transactions, [date(2025, 12, 25)]))
+    assert re.search(r"PartitionFilters: \[[^]]*transaction_date#\d+ = 2025-12-24", plan)
+
+
+def test_the_subtotals_of_a_month_read_only_its_folders(spark, stored):
+    subtotals = customer_figures(read_silver(spark, stored).transactions, sales_month())
+    plan = final_plan(subtotals.where(is_one_of("sales_month", ["2025-12-01"])))
+    assert re.search(r"PartitionFilters: \[[^]]*trunc\(transaction_date", plan)

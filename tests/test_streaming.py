@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import date, timedelta
 from functools import partial
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -33,7 +34,7 @@ from tillhouse.streaming.bronze import ingest_files
 from tillhouse.streaming.feed import count_traffic, filter_redeliveries, watch_reject_rates
 from tillhouse.streaming.queries import stream_bronze_ingest
 from tillhouse.streaming.running import catch_up, in_periods, replay
-from tillhouse.streaming.silver import maintain_marts
+from tillhouse.streaming.silver import maintain_marts, maintain_silver
 from tillhouse.streaming.visits import add_purchases, maintain_visits
 
 ORIGINALS = [sale("kept"), sale("moved", store_id="S2"), sale("voided"), sale("mended", quantity=0), sale(None)]
@@ -105,6 +106,20 @@ def test_silver_and_mart_equal_a_full_run_after_each_batch(spark, lake, feed, ba
     assert values(mart.read()) == values(daily_store_sales(expected))
 
 
+def test_an_id_with_versions_on_many_days_has_only_its_old_and_its_new_day_read(spark, lake, feed):
+    days = [str(date(2025, 1, 1) + timedelta(offset)) for offset in range(201)]
+    *earlier, latest = [sale("placeholder", day, transaction_ts=f"{day}T12:00:00") for day in days]
+
+    def job(sales):
+        return maintain_silver(bronze_of(spark, [])._replace(transactions=sales), lake.silver)
+
+    feed(job, earlier)
+    with patch.object(lake.silver.transactions, "read", wraps=lake.silver.transactions.read) as read:
+        feed(job, earlier, [latest])
+    assert {day for call in read.call_args_list for day in call.args[0]} == set(days[-2:])
+    assert values(lake.silver.transactions.read(), "ingestion_date") == Counter(days[-1:])
+
+
 def test_a_resent_record_passes_once_but_corrections_and_rows_without_id_all_pass(lake, feed):
     first = [sale("T1", customer_id=None), sale("T1", customer_id=None), sale(None)]
     second = [sale("T1", "2026-01-01", customer_id=None), sale("T1", quantity=2), sale(None)]

@@ -3,11 +3,14 @@
 from collections import Counter
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import crashing, data_files, failing_once, frame, keyed, settings, values
+from tests.support import crashing, data_files, failing_once, frame, keyed, values
+from tillhouse.session import scoped_settings
 from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import scratch_space
 from tillhouse.sources.table import IncompleteTableError, Partitioning, Table
@@ -29,7 +32,7 @@ def untouched_days(table, before):
 
 
 def test_an_overwrite_replaces_rows_and_schema_and_reports_its_measures(spark, table):
-    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+    with scoped_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         figures = table.overwrite(frame(spark, [(MONDAY, 0.5)], "day date, share double"), most=F.max("share"))
     assert figures == {"row_count": 1, "most": 0.5}
     assert values(table.read()) == Counter([(MONDAY, 0.5)])
@@ -41,9 +44,30 @@ def test_a_job_that_fails_before_it_writes_leaves_the_old_rows(spark, table):
     assert values(table.read()) == Counter(ROWS)
 
 
-def test_a_half_written_table_is_neither_read_nor_taken_for_a_new_one(spark, table):
-    with crashing(table, "_record"):
-        table.overwrite(frame(spark, ROWS, SCHEMA))
+@pytest.mark.parametrize("partitioning", [None, Partitioning("day")])
+def test_a_failure_in_a_writing_task_leaves_the_old_rows(spark, tmp_path, partitioning):
+    table = Table(Location(spark, tmp_path / "table"), partitioning)
+    table.overwrite(frame(spark, ROWS, SCHEMA))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.overwrite(table.read(), doom=F.max(F.raise_error(F.concat(F.lit("made-up failure "), "id")).cast("int")))
+    with pytest.raises(Exception, match="made-up failure"):
+        table.replace_where("day", [MONDAY], table.read().withColumn("n", F.raise_error("made-up failure").cast("int")))
+    assert values(table.read()) == Counter(ROWS)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["table", "table.state"]
+
+
+@pytest.mark.parametrize("owner, step", [(Table, "_clear"), (Location, "move_to"), (Table, "_record")])
+def test_an_overwrite_that_was_cut_off_blocks_readers_until_it_is_finished(spark, table, owner, step):
+    with crashing(owner, step):
+        table.overwrite(frame(spark, ROWS[1:], SCHEMA))
+    with pytest.raises(IncompleteTableError):
+        table.read()
+    table.merge(frame(spark, [("x", 9, MONDAY)], SCHEMA), ["id"])
+    assert values(table.read(), "id") == Counter("xbcd")
+
+
+def test_a_damaged_table_is_neither_read_nor_taken_for_a_new_one(spark, table):
+    Path(table.folder.path, "_schema.json").unlink()
     assert data_files(table)
     with pytest.raises(IncompleteTableError):
         table.read()
@@ -51,6 +75,44 @@ def test_a_half_written_table_is_neither_read_nor_taken_for_a_new_one(spark, tab
         table.merge(frame(spark, ROWS[:1], SCHEMA), ["id"])
 
 
+def test_partitions_that_a_dying_application_left_staged_are_swapped_in(spark, table):
+    def die_before_swapping(rows, *_):
+        rows.write.parquet(f"{table.folder.path}/.spark-staging-made-up", partitionBy="day")
+        raise SystemExit
+
+    with patch.object(table, "_write", die_before_swapping), pytest.raises(SystemExit):
+        table.merge(frame(spark, [("x", 9, MONDAY)], SCHEMA), ["id"])
+    with pytest.raises(IncompleteTableError):
+        table.read()
+    table.recover()
+    assert values(table.read(), "id") == Counter("abcdx")
+
+
+def test_an_update_writes_its_rows_once(spark, table):
+    with patch.object(DataFrameWriter, "save", autospec=True, side_effect=DataFrameWriter.save) as save:
+        with patch.object(DataFrameWriter, "parquet") as other_write:
+            table.merge(frame(spark, [("x", 9, MONDAY)], SCHEMA), ["id"])
+    assert (save.call_count, other_write.call_count) == (1, 0)
+
+
+def test_a_table_keeps_the_format_that_it_was_given(spark, tmp_path):
+    folder = Location(spark, tmp_path / "table")
+    Table(folder, Partitioning("day"), "orc").overwrite(frame(spark, ROWS, SCHEMA))
+    Table(folder, Partitioning("day")).merge(frame(spark, [("x", 9, MONDAY)], SCHEMA), ["id"])
+    assert values(spark.read.orc(folder.path), "id") == Counter("abcdx")
+
+
+def test_a_marker_keeps_its_old_text_if_its_write_is_cut_off(spark, tmp_path):
+    marker = Location(spark, tmp_path / "marker")
+    marker.write_text("old")
+    with crashing(Location, "_replace_by"):
+        marker.write_text("new")
+    assert marker.read_text() == "old"
+    with patch.object(marker, "_is_local", False):
+        marker.write_text("by way of a remote rename")
+    assert marker.read_text() == "by way of a remote rename"
+
+
 def test_a_retried_task_neither_doubles_rows_nor_counts_them_twice(spark, tmp_path):
     table = Table(Location(spark, tmp_path / "table"))
     assert table.overwrite(failing_once(spark.range(0, 100, numPartitions=2))) == {"row_count": 100}
@@ -60,7 +122,7 @@ def test_a_retried_task_neither_doubles_rows_nor_counts_them_twice(spark, tmp_pa
 def test_a_hot_day_is_written_by_several_tasks_and_another_by_one(spark, table):
     day = F.when(F.col("id") < 50_000, MONDAY).otherwise(TUESDAY)
     rows = spark.range(0, 50_100, numPartitions=8).select(F.xxhash64("id").alias("n"), day.alias("day"))
-    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "150k"}):
+    with scoped_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "150k"}):
         table.overwrite(rows)
     files = Counter(path.split("/")[0] for path in data_files(table))
     assert files["day=2025-03-03"] > 2 and files["day=2025-03-04"] == 1

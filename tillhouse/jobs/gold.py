@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
-from tillhouse.plans.gold import MARTS, check_previous_day
+from tillhouse.plans.gold import MARTS, check_previous_day, customer_figures, sales_month
 from tillhouse.schemas import RetailTables
 from tillhouse.session import run_together
 from tillhouse.sources.lake import GoldLayer
@@ -21,6 +21,8 @@ def run_gold(silver: RetailTables, gold: GoldLayer, marts: Iterable[str] = MARTS
     """Replace the marts from one state of the clean tables; returns each one's `row_count` and `total_revenue`."""
 
     def build(name: str) -> dict:
+        if name == "customer_summary" and gold.customer_months.exists():
+            gold.customer_months.overwrite(customer_figures(silver.transactions, sales_month()))
         rows = MARTS[name](silver)
         revenue = "net_revenue" if "net_revenue" in rows.columns else "lifetime_value"
         return gold.marts[name].overwrite(rows, total_revenue=total(revenue))
@@ -33,8 +35,7 @@ def run_gate(gold: GoldLayer, run_dates: Collection[date]) -> DataFrame:
 
     A date that fails gets one row in the alerts table, and loses it again once it passes.
     """
-    dates = gold.folder.spark.range(1).select(F.explode(F.lit(sorted(set(run_dates)))).alias("run_date"))
-    checks = materialize(check_previous_day(gold.marts["daily_store_sales"].read(), dates))
+    checks = materialize(check_previous_day(gold.marts["daily_store_sales"].read(), run_dates))
     message = F.concat(F.lit("no store sales for "), F.col("checked_date").cast("string"))
     alerts = checks.where(~F.col("passed")).select("run_date", "checked_date", message.alias("message"))
     gold.alerts.replace_where("run_date", run_dates, alerts)

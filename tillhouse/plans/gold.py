@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from datetime import date
+from collections.abc import Callable, Collection, Mapping
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -67,7 +67,12 @@ def category_performance(silver: RetailTables) -> DataFrame:
 
 def customer_summary(silver: RetailTables) -> DataFrame:
     """Lifetime figures per customer, guests left out."""
-    return without_guests(silver.transactions).groupBy("customer_id").agg(
+    return customer_figures(silver.transactions)
+
+
+def customer_figures(sales: DataFrame, *periods: Column) -> DataFrame:
+    """The measures of `customer_summary` per customer and period."""
+    return without_guests(sales).groupBy("customer_id", *periods).agg(
         F.count("*").alias("lifetime_orders"),
         F.sum("net_amount").alias("lifetime_value"),
         F.max("transaction_date").alias("last_purchase_date"),
@@ -116,12 +121,16 @@ def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def check_previous_day(store_days: DataFrame, run_dates: DataFrame) -> DataFrame:
-    """Per `run_date`, whether the daily store mart has rows for the day before it."""
-    per_day = store_days.groupBy(F.col("transaction_date").alias("checked_date")).count()
+def check_previous_day(store_days: DataFrame, run_dates: Collection[date]) -> DataFrame:
+    """Per `run_date`, whether the daily store mart has rows for the day before it. No other day is read."""
+    checked = sorted({run_date - timedelta(1) for run_date in run_dates})
+    day = F.col("transaction_date")
+    per_day = store_days.where(day.isin(checked)).groupBy(day.alias("checked_date")).count()
     row_count = F.coalesce("count", F.lit(0))
     return (
-        run_dates.withColumn("checked_date", F.date_sub("run_date", 1))
+        store_days.sparkSession.range(1)
+        .select(F.explode(F.lit(checked)).alias("checked_date"))
         .join(per_day, "checked_date", "left")
+        .withColumn("run_date", F.date_add("checked_date", 1))
         .select("run_date", "checked_date", row_count.alias("row_count"), (row_count > 0).alias("passed"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -44,6 +45,11 @@ BRONZE_SALE = _schema(
 BRONZE_PRODUCT = _schema(*PRODUCT, ingestion_ts=TimestampType())
 BRONZE_STORE = _schema(*STORE, ingestion_ts=TimestampType())
 
+# A quarantined sale as a clerk saved it after mending it by hand.
+MEND = _schema(
+    *SALE, ingestion_ts=TimestampType(), mend_id=LongType(), mended_by=StringType(), mended_ts=TimestampType()
+)
+
 # One delivered file: its path below the raw folder, when it arrived and its whole text.
 DELIVERY = _schema(file_path=StringType(), landed_ts=TimestampType(), content=StringType())
 

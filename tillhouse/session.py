@@ -13,18 +13,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_MAX_THREADS = 16
+
 # No result depends on these settings. They decide how fast the jobs run and how far they scale.
 TUNING = {
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skew is measured in compressed bytes, and the rows of one key compress far better than others.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    # A mart is small but may have a folder per day; one task should not create all those files in turn.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Sales compress tenfold, so even a file of a few megabytes is worth sharing between tasks.
-    "spark.sql.files.openCostInBytes": "1m",
-    # By default, listing a table starts one task per partition folder.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Without a watermark a stream's state grows with the data, so it has to live on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,6 +29,16 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For one machine with little data. On a cluster they would cause small files and slow listings.
+ONE_MACHINE = {
+    # A mart is small but may have a folder per day; one task should not create all those files in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Sales compress tenfold, so even a file of a few megabytes is worth sharing between tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # By default, listing a table starts one task per partition folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
 # Settings for a session that runs nothing but these jobs.
 _OWN_SESSION = {
     "spark.sql.session.timeZone": "UTC",
@@ -48,7 +54,8 @@ _OWN_SESSION = {
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a tuned session; without `master` it runs wherever `spark-submit` says."""
-    builder = SparkSession.builder.appName("tillhouse").config(map={**_OWN_SESSION, **(settings or {})})
+    local = ONE_MACHINE if (master or "").startswith("local") else {}
+    builder = SparkSession.builder.appName("tillhouse").config(map={**_OWN_SESSION, **local, **(settings or {})})
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
@@ -91,6 +98,6 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]
 
     All of them have ended by the time this returns or raises the first one's error.
     """
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in running.items()}

@@ -14,14 +14,25 @@ from tillhouse.sources.scratch import scratch_space
 from tillhouse.sources.table import Partitioning, Table
 
 
-class _FeedLayer:
-    """A layer with one table per feed."""
+class _Layer:
+    """A folder of tables. With a `file_format`, tables that are written anew get that format."""
 
-    def __init__(self, folder: Location, sales_partitioning: Partitioning | None):
+    def __init__(self, folder: Location, file_format: str | None):
         self.folder = folder
-        self.transactions = Table(folder / "transactions", sales_partitioning)
-        self.products = Table(folder / "products")
-        self.stores = Table(folder / "stores")
+        self._file_format = file_format
+
+    def _table(self, name: str, partitioning: Partitioning | None = None) -> Table:
+        return Table(self.folder / name, partitioning, self._file_format)
+
+
+class _FeedLayer(_Layer):
+    """A layer with one table per feed."""
+
+    def __init__(self, folder: Location, sales_partitioning: Partitioning | None, file_format: str | None):
+        super().__init__(folder, file_format)
+        self.transactions = self._table("transactions", sales_partitioning)
+        self.products = self._table("products")
+        self.stores = self._table("stores")
 
     def read(self) -> RetailTables:
         return RetailTables(self.transactions.read(), self.products.read(), self.stores.read())
@@ -30,95 +41,101 @@ class _FeedLayer:
 class BronzeLayer(_FeedLayer):
     """The feeds as delivered, with lineage. An `incremental` layer has one folder per day of loading."""
 
-    def __init__(self, folder: Location, incremental: bool = False):
-        super().__init__(folder, Partitioning("ingestion_date") if incremental else None)
-        self.unreadable_files = Table(folder / "unreadable_files")
-        self.malformed_lines = Table(folder / "malformed_lines")
-        self.replayed = Table(folder / "replayed", Partitioning("batch"))
+    def __init__(self, folder: Location, incremental: bool = False, file_format: str | None = None):
+        super().__init__(folder, Partitioning("ingestion_date") if incremental else None, file_format)
+        self.unreadable_files = self._table("unreadable_files")
+        self.malformed_lines = self._table("malformed_lines")
+        self.replayed = self._table("replayed", Partitioning("batch"))
+        self.unhidden_files = folder / "unhidden_files"
 
 
 class SilverLayer(_FeedLayer):
     """Clean sales and dimensions, and the rows that cleaning held back."""
 
-    def __init__(self, folder: Location):
-        super().__init__(folder, Partitioning("transaction_date"))
-        self.quarantine = Table(folder / "quarantine", Partitioning("run_id"))
+    def __init__(self, folder: Location, file_format: str | None = None):
+        super().__init__(folder, Partitioning("transaction_date"), file_format)
+        self.quarantine = self._table("quarantine", Partitioning("run_id"))
         by_load_month = Partitioning.monthly(utc_date("ingestion_ts"))
-        self.current_quarantine = Table(folder / "current_quarantine", by_load_month)
-        self.orphans = Table(folder / "orphans", by_load_month)
-        self.product_history = Table(folder / "product_history")
-        self.store_history = Table(folder / "store_history")
-
-    def changes(self, run_id: str) -> Table:
-        """The sales that one merge touched, with the date and the customer of each before and after it."""
-        return Table(self.folder / "changes" / run_id)
-
-
-class GoldLayer:
+        self.current_quarantine = self._table("current_quarantine", by_load_month)
+        self.orphans = self._table("orphans", by_load_month)
+        self.releases = self._table("releases", by_load_month)
+        self.product_history = self._table("product_history")
+        self.store_history = self._table("store_history")
+        # The sales that the last merge touched, with the date and the customer of each before and after it.
+        self.changes = self._table("last_changes")
+        # The stored version of each streamed sale whose versions belong to many partitions.
+        self.wanderers = self._table("wanderers")
+
+
+class GoldLayer(_Layer):
     """The four marts. An `incremental` layer partitions them, so that single days can be replaced."""
 
-    def __init__(self, folder: Location, incremental: bool = False):
-        self.folder = folder
+    def __init__(self, folder: Location, incremental: bool = False, file_format: str | None = None):
+        super().__init__(folder, file_format)
         by_day = Partitioning("transaction_date") if incremental else None
         by_last_purchase = Partitioning.monthly("last_purchase_date") if incremental else None
         self.marts = {
-            "daily_store_sales": Table(folder / "daily_store_sales", by_day),
-            "category_performance": Table(folder / "category_performance", by_day),
-            "customer_summary": Table(folder / "customer_summary", by_last_purchase),
-            "region_performance": Table(folder / "region_performance", by_day),
+            "daily_store_sales": self._table("daily_store_sales", by_day),
+            "category_performance": self._table("category_performance", by_day),
+            "customer_summary": self._table("customer_summary", by_last_purchase),
+            "region_performance": self._table("region_performance", by_day),
         }
-        self.customer_sketches = Table(folder / "customer_sketches")
-        self.alerts = Table(folder / "alerts", Partitioning("run_date"))
+        self.customer_months = self._table("customer_months", Partitioning("sales_month"))
+        self.customer_sketches = self._table("customer_sketches")
+        self.alerts = self._table("alerts", Partitioning("run_date"))
 
     def read(self) -> dict[str, DataFrame]:
         return {name: table.read() for name, table in self.marts.items()}
 
     def held_back(self, mart: str) -> Table:
         """The rows of a mart that its serving table would refuse, with the reasons."""
-        return Table(self.folder / "held_back" / mart)
+        return self._table(f"held_back/{mart}")
 
 
-class LiveLayer:
+class LiveLayer(_Layer):
     """The tables that streams keep from the sales feed as it is delivered."""
 
-    def __init__(self, folder: Location):
-        self.distinct_records = Table(folder / "distinct_records")
-        self.reject_rate_alerts = Table(folder / "reject_rate_alerts")
-        self.store_traffic = Table(folder / "store_traffic", Partitioning.monthly(utc_date("window_start")))
-        self.purchases = Table(folder / "purchases", Partitioning.monthly(utc_date("sale_time")))
+    def __init__(self, folder: Location, file_format: str | None = None):
+        super().__init__(folder, file_format)
+        self.distinct_records = self._table("distinct_records")
+        self.reject_rate_alerts = self._table("reject_rate_alerts")
+        self.store_traffic = self._table("store_traffic", Partitioning.monthly(utc_date("window_start")))
+        self.purchases = self._table("purchases", Partitioning.monthly(utc_date("sale_time")))
         # The few visits that cross the end of a month share the null partition, where any month finds them.
         first_month, last_month = month_of(utc_date("visit_start")), month_of(utc_date("visit_end"))
-        self.visits = Table(folder / "visits", Partitioning("month", F.when(first_month == last_month, last_month)))
+        self.visits = self._table("visits", Partitioning("month", F.when(first_month == last_month, last_month)))
 
 
-class Lake:
+class Lake(_Layer):
     """All layers below one folder."""
 
-    def __init__(self, folder: Location, incremental: bool = False):
-        self.folder = folder
+    def __init__(self, folder: Location, incremental: bool = False, file_format: str | None = None):
+        super().__init__(folder, file_format)
         self.raw = folder / "raw"
         self.serving = folder / "serving"
         self.models = folder / "models"
-        self.run_log = Table(folder / "run_log", Partitioning("run_date"))
+        self.run_log = self._table("run_log", Partitioning("run_date"))
         self._incremental = incremental
 
     @cached_property
     def bronze(self) -> BronzeLayer:
-        return BronzeLayer(self.folder / "bronze", self._incremental)
+        return BronzeLayer(self.folder / "bronze", self._incremental, self._file_format)
 
     @cached_property
     def silver(self) -> SilverLayer:
-        return SilverLayer(self.folder / "silver")
+        return SilverLayer(self.folder / "silver", self._file_format)
 
     @cached_property
     def gold(self) -> GoldLayer:
-        return GoldLayer(self.folder / "gold", self._incremental)
+        return GoldLayer(self.folder / "gold", self._incremental, self._file_format)
 
     @cached_property
     def live(self) -> LiveLayer:
-        return LiveLayer(self.folder / "live")
+        return LiveLayer(self.folder / "live", self._file_format)
 
 
-def open_lake(spark: SparkSession, path: str | None = None, incremental: bool = False) -> Lake:
+def open_lake(
+    spark: SparkSession, path: str | None = None, incremental: bool = False, file_format: str | None = None
+) -> Lake:
     """The lake at `path`; without one, an empty lake in scratch space."""
-    return Lake(Location(spark, path) if path else scratch_space(spark).folder, incremental)
+    return Lake(Location(spark, path) if path else scratch_space(spark).folder, incremental, file_format)

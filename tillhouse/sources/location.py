@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from contextlib import closing
 from functools import cached_property
 from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -29,7 +33,7 @@ class Location:
 
     @cached_property
     def hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self):
@@ -50,19 +54,27 @@ class Location:
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob, hidden ones included."""
+        return [status.getPath().toString().removeprefix(f"{self._qualified}/") for status in self._glob(pattern)]
+
+    def has_match(self, pattern: str) -> bool:
+        return len(self._glob(pattern)) > 0
+
+    def move_to(self, target: Location) -> None:
+        if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+
     def read_bytes(self) -> bytes:
-        stream = self.file_system.open(self.hadoop_path)
-        try:
+        with closing(self._without_checksums.open(self.hadoop_path)) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def write_bytes(self, content: bytes) -> None:
-        stream = self.file_system.create(self.hadoop_path, True)
-        try:
+        """Write beside the file and rename, so that a crash leaves either the old content or the new."""
+        draft = self.beside(f".{uuid4().hex}._COPYING_")
+        with closing(self._without_checksums.create(draft.hadoop_path, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+        self._replace_by(draft)
 
     def read_text(self) -> str:
         """The text of a small metadata file; empty if there is no such file."""
@@ -70,3 +82,30 @@ class Location:
 
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
+
+    @cached_property
+    def _qualified(self) -> str:
+        return self.file_system.makeQualified(self.hadoop_path).toString()
+
+    def _glob(self, pattern: str) -> Sequence:
+        literal = Location(self.spark, re.sub(r"[]\[*?{}\\]", r"\\\g<0>", self._qualified))
+        return self.file_system.globStatus((literal / pattern).hadoop_path) or []
+
+    @cached_property
+    def _without_checksums(self):
+        """Hadoop keeps a local file's checksum in a second file, and the two can't be replaced in one step."""
+        return self.file_system.getRawFileSystem() if self._is_local else self.file_system
+
+    @cached_property
+    def _is_local(self) -> bool:
+        return self.file_system.getScheme() == "file"
+
+    def _replace_by(self, draft: Location) -> None:
+        if not self._is_local:
+            hadoop = self.spark._jvm.org.apache.hadoop.fs
+            overwrite = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            overwrite[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self.file_system.getUri(), self.file_system.getConf())
+            context.rename(draft.hadoop_path, self.hadoop_path, overwrite)
+        elif not self._without_checksums.rename(draft.hadoop_path, self.hadoop_path):
+            raise OSError(f"{self.path} could not be replaced")

@@ -1,18 +1,18 @@
-"""A table is a folder of plain Parquet files that Spark's own writers replace, in whole or by partition.
+"""A table is a folder of plain data files that Spark's own writers replace, in whole or by partition.
 
-Two small files make those writes safe to repeat after a crash. `_schema.json` is written after the
-data, so a folder without it is never read as a table. `<table>.state` names the staged rows of an
-update while they are being copied in, so the next update can finish a copy that was cut off. At other
-times it is empty, and tells a table that a failed rewrite has damaged from one that is yet to be written.
-One job at a time may write a table.
+New files are complete before old ones go, so a write that fails leaves the table as it was. Two small files
+cover a crash in between. `_schema.json` is written after the data, so a folder without it is never read as a
+table. `<table>.state` describes a change that is under way: it keeps readers off and lets the next writer
+finish the change. One job at a time may write a table.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,11 +21,16 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import month_of
 from tillhouse.operators.joins import lookup_null_safe
+from tillhouse.session import run_together
 from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+# The metadata of a column that is stored with a table, but read only on request.
+HIDDEN = {"hidden": True}
+
+_SPARK_STAGING = ".spark-staging-*"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -67,20 +72,36 @@ def is_one_of(column: str, values: Collection) -> Column:
 
 
 class Table:
-    """Reads and repeatable writes of one table."""
+    """Reads and repeatable writes of one table.
+
+    `file_format` is one of Spark's file formats. Without one, a table keeps its format, and a new one is Parquet.
+    """
 
-    def __init__(self, folder: Location, partitioning: Partitioning | None = None):
+    def __init__(self, folder: Location, partitioning: Partitioning | None = None, file_format: str | None = None):
         self.folder = folder
         self.partitioning = partitioning
+        self._file_format = file_format
         self._spark = folder.spark
         self._schema_file = folder / "_schema.json"
         self._state_file = folder.beside(".state")
 
+    @classmethod
+    def as_stored(cls, folder: Location) -> Table:
+        """The table in a folder, partitioned as it is there, with any change that was cut off finished."""
+        table = cls(folder)
+        table.recover()
+        return cls(folder, *map(Partitioning, table._layout()["partitioned_by"]))
+
     @property
     def checkpoint(self) -> str:
         """Where a stream that maintains this table by updates keeps its progress."""
         return self.folder.beside(".checkpoint").path
 
+    @property
+    def stored_format(self) -> str:
+        stored = json.loads(self._schema_file.read_text() or "null")
+        return stored.get("format", "parquet") if stored else self._file_format or "parquet"
+
     def exists(self) -> bool:
         """Whether the table has ever been complete, even if it is not now."""
         return bool(self._schema_file.read_text()) or (self._state_file.exists() and self.folder.exists())
@@ -88,30 +109,50 @@ class Table:
     def has_partition(self, value: object) -> bool:
         return (self.folder / self._partition_name(value)).exists()
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
+    def read(self, partitions: Collection | None = None, with_hidden: bool = False) -> DataFrame:
         """The table's rows, or those of some partitions. Columns added after a row was written are null."""
-        schema = self._stored_schema()
-        rows = self._spark.read.schema(schema).parquet(self.folder.path)
-        if partitions is not None:
+        layout = self._layout()
+        rows = self._load(self.folder, layout)
+        if partitions is not None and layout["partitioned_by"]:
             rows = rows.where(is_one_of(self.partitioning.column, partitions))
-        return rows.to(_visible(schema))
+        elif partitions is not None:
+            rows = self._with_partition(rows).where(is_one_of(self.partitioning.column, partitions))
+        return rows if with_hidden else rows.to(_visible(StructType.fromJson(layout["schema"])))
 
     def read_stream(self, bytes_per_batch: int = 2**38) -> DataFrame:
         """The rows of a table that only grows, as a stream that works through a backlog in bounded steps."""
         schema = self._stored_schema()
         reader = self._spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
-        return reader.parquet(self.folder.path).to(_visible(schema))
+        return reader.load(self.folder.path, self.stored_format).to(_visible(schema))
 
     def overwrite(self, rows: DataFrame, **measures: Column) -> dict:
-        """Replace rows and schema. Returns `row_count` and the given aggregates, taken while writing."""
-        rows = self._with_partition(rows)
-        if self._state_file.read_text():
-            self._schema_file.write_text("")
-            self._state_file.write_text("")
-        figures = self._write(self._gathered(rows), "static", **measures)
-        self._record(rows.schema)
+        """Replace rows and schema. Returns `row_count` and the given aggregates, taken while writing.
+
+        The rows may derive from the table itself.
+        """
+        rows = self._gathered(self._with_partition(rows))
+        layout = self._described(rows.schema, self._file_format)
+        if self.folder.exists():
+            return self._replace_files(layout, [""], partial(self._write, rows, layout, "static", measures))
+        figures = self._write(rows, layout, "static", measures, self.folder)
+        self._record(layout)
         return figures
 
+    def rewrite(
+        self, partitions: Collection, rows: DataFrame, rows_per_file: int, check: Callable[[DataFrame], None]
+    ) -> None:
+        """Replace the files of some partitions by those that the tasks of `rows` write, unless `check` refuses them."""
+        self.recover()
+        rows = self._with_partition(rows)
+        layout = self._widened(rows.schema)
+
+        def write(staged: Location) -> None:
+            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+            writer.save(staged.path, layout["format"], partitionBy=self._partition_columns)
+            check(self._load(staged, layout).to(_visible(StructType.fromJson(layout["schema"]))))
+
+        self._replace_files(layout, [self._partition_name(value) for value in partitions], write)
+
     def replace_partition(self, value: object, rows: DataFrame) -> int:
         """Store the rows of one run or batch as the partition `value`, and return how many they are.
 
@@ -119,17 +160,19 @@ class Table:
         """
         self.recover()
         rows = rows.withColumn(self.partitioning.column, F.lit(value))
-        row_count = self._write(rows, "dynamic")["row_count"]
+        layout = self._widened(rows.schema)
+        row_count = self._write(rows, layout, "dynamic", {}, self.folder)["row_count"]
         if not row_count:
-            self._clear([self._partition_name(value)], rows)
-        self._record(self._widened(rows.schema))
+            self._clear([self._partition_name(value)])
+        self._record(layout)
         return row_count
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A repeat adds them again, so this is for tables whose readers don't mind copies."""
         rows = self._with_partition(rows)
-        self._gathered(rows).write.parquet(self.folder.path, "append", self._partition_columns)
-        self._record(self._widened(rows.schema))
+        layout = self._widened(rows.schema)
+        self._gathered(rows).write.save(self.folder.path, layout["format"], "append", self._partition_columns)
+        self._record(layout)
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that adds each streamed row exactly once; its progress is kept inside the table."""
@@ -139,8 +182,8 @@ class Table:
         rows = self._with_partition(rows)
         if not self.exists():
             checkpoint.make_folder()
-            self._record(rows.schema)
-        writer = rows.writeStream.format("parquet").partitionBy(*self._partition_columns)
+            self._record(self._widened(rows.schema))
+        writer = rows.writeStream.format(self.stored_format).partitionBy(*self._partition_columns)
         return writer.options(path=self.folder.path, checkpointLocation=checkpoint.path)
 
     def replace_where(self, column: str, values: Collection, rows: DataFrame) -> None:
@@ -186,56 +229,99 @@ class Table:
         self._update(untouched.unionByName(rows, allowMissingColumns=True), partitions)
 
     def recover(self) -> None:
-        """Finish an update that was cut off. A job calls this before it reads a table that it maintains."""
-        pending = self._state_file.read_text()
-        if pending:
-            self._publish(**json.loads(pending))
+        """Finish a change that was cut off. A job calls this before it reads a table that it maintains."""
+        pending = json.loads(self._state_file.read_text() or "{}")
+        if "earlier_stagings" in pending:
+            self._finish_commit(**pending)
+        elif pending:
+            self._publish(**pending)
 
     def _update(self, rows: DataFrame, partitions: Collection | None) -> None:
-        """Make `rows`, which may derive from the table, the contents of some partitions or of all of it."""
-        if partitions is not None and not partitions:
-            return
-        rows = self._with_partition(rows)
+        """Make `rows`, which may derive from the table, the contents of some partitions or of all of it.
+
+        Spark's dynamic overwrite writes them once, to a staging folder, and then swaps that folder's partitions in.
+        """
+        if partitions is None:
+            self.overwrite(rows)
+        elif partitions:
+            rows = self._gathered(self._with_partition(rows))
+            layout, value = self._widened(rows.schema), F.col(self.partitioning.column)
+            self._announce(layout=layout, earlier_stagings=self.folder.matching(_SPARK_STAGING))
+            filled = {"values": F.collect_set(value).cast("array<string>"), "nulls": F.count_if(value.isNull())}
+            before = self.folder.matching("*=*")
+            try:
+                written = self._write(rows, layout, "dynamic", filled, self.folder)
+            except Exception:
+                if not {*before} <= {*self.folder.matching("*=*")}:
+                    self._schema_file.write_text("")
+                self._state_file.write_text("")
+                raise
+            unfilled = {*map(self._partition_name, partitions)}.intersection(before)
+            unfilled -= {*map(self._partition_name, written["values"] + [None] * bool(written["nulls"]))}
+            self._announce(layout=layout, doomed=sorted(unfilled))
+            self.recover()
+
+    def _finish_commit(self, layout: dict, earlier_stagings: list[str]) -> None:
+        """If Spark was cut off while it swapped partitions in, the rest of them still lie in its staging folder."""
+        for name in {*self.folder.matching(_SPARK_STAGING)} - {*earlier_stagings}:
+            if not (self.folder / name / "_temporary").exists():
+                self._write(self._load(self.folder / name, layout), layout, "dynamic", {}, self.folder)
+        self._record(layout)
+
+    def _replace_files(self, layout: dict, folders: list[str], write: Callable[[Location], dict | None]) -> dict | None:
+        """Have the new contents of some folders of the table written beside it, and then publish them."""
         staging = Scratch(self.folder.beside(".staged"))
-        staged = (staging.folder / "rows").path
-        rows.write.parquet(staged)
-        pending = {"staged": staged, "schema": self._widened(rows.schema).jsonValue(), "emptied": None}
-        if partitions is not None:
-            filled = distinct_values(self._spark.read.schema(rows.schema).parquet(staged), self.partitioning.column)
-            unfilled = {*map(self._partition_name, partitions)} - {*map(self._partition_name, filled)}
-            pending["emptied"] = [name for name in unfilled if (self.folder / name).exists()]
-        self._state_file.write_text(json.dumps(pending))
+        try:
+            figures = write(staging.folder / "rows")
+        except Exception:
+            staging.remove()
+            raise
+        doomed = [name for name in folders if (self.folder / name).exists()]
+        self._announce(layout=layout, doomed=doomed, staged=(staging.folder / "rows").path)
         self.recover()
         staging.remove()
+        return figures
+
+    def _publish(self, layout: dict, doomed: list[str], staged: str | None = None) -> None:
+        """Empty the `doomed` folders, and move in whatever is still `staged`."""
+        self._clear(doomed)
+        if staged:
+            self._announce(layout=layout, doomed=[], staged=staged)
+            self.folder.make_folder()
+            _move_contents(Location(self._spark, staged), self.folder)
+        self._record(layout)
 
-    def _publish(self, staged: str, schema: dict, emptied: list[str] | None) -> None:
-        """Copy staged rows over their partitions and clear the `emptied` ones; without that list, over all."""
-        rows = self._spark.read.schema(StructType.fromJson(schema)).parquet(staged)
-        self._write(self._gathered(rows), "static" if emptied is None else "dynamic")
-        self._clear(emptied or [], rows)
-        self._record(rows.schema)
+    def _announce(self, **change: object) -> None:
+        self._state_file.write_text(json.dumps(change))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, **measures: Column) -> dict:
+    def _write(self, rows: DataFrame, layout: dict, overwrite_mode: str, measures: dict, folder: Location) -> dict:
         """The measures are taken in the tasks that write, where Spark counts a retried task only once."""
         observation = Observation()
         measures = {"row_count": F.count(F.lit(1)), **measures}
         observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
         writer = observed.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.folder.path, "overwrite", self._partition_columns)
+        writer.save(folder.path, layout["format"], "overwrite", layout["partitioned_by"])
         log.info("wrote %s rows to %s", observation.get["row_count"], self.folder.path)
         return observation.get
 
-    def _clear(self, partition_names: Sequence[str], like: DataFrame) -> None:
-        """Spark leaves a partition that gets no rows as it is, so it has to be overwritten with none."""
-        for name in partition_names:
-            like.drop(*self._partition_columns).limit(0).write.parquet((self.folder / name).path, "overwrite")
+    def _clear(self, folders: Sequence[str]) -> None:
+        """Have Spark overwrite folders of the table with no rows. A partitioned write of none makes no file."""
+        nothing = self._spark.range(0, numPartitions=1).withColumn("value", F.lit(0))
 
-    def _record(self, schema: StructType) -> None:
+        def clear(name: str) -> None:
+            writer = nothing.write.option("partitionOverwriteMode", "static")
+            writer.parquet((self.folder / name).path, "overwrite", "id")
+
+        run_together(self._spark, {name: partial(clear, name) for name in folders})
+
+    def _record(self, layout: dict) -> None:
         """Mark the table as complete."""
-        layout = {"schema": schema.toNullable().jsonValue(), "partitioned_by": self._partition_columns}
         self._schema_file.write_text(json.dumps(layout))
         self._state_file.write_text("")
 
+    def _load(self, folder: Location, layout: dict) -> DataFrame:
+        return self._spark.read.load(folder.path, layout.get("format", "parquet"), StructType.fromJson(layout["schema"]))
+
     def _layout(self) -> dict:
         layout = self._schema_file.read_text()
         if not layout or self._state_file.read_text():
@@ -245,9 +331,17 @@ class Table:
     def _stored_schema(self) -> StructType:
         return StructType.fromJson(self._layout()["schema"])
 
-    def _widened(self, schema: StructType) -> StructType:
+    def _described(self, schema: StructType, file_format: str | None = None) -> dict:
+        return {
+            "schema": schema.toNullable().jsonValue(),
+            "partitioned_by": self._partition_columns,
+            "format": file_format or self.stored_format,
+        }
+
+    def _widened(self, schema: StructType) -> dict:
+        """The layout after rows of that schema are added."""
         known = self._stored_schema() if self._schema_file.read_text() else StructType()
-        return StructType([*known, *(field for field in schema if field.name not in known.names)])
+        return self._described(StructType([*known, *(field for field in schema if field.name not in known.names)]))
 
     def _stored_partition_columns(self) -> list[str]:
         """A table that was stored without partitions gets them with its next update, which rewrites it whole."""
@@ -266,8 +360,7 @@ class Table:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if self.partitioning is None or self.partitioning.expression is None:
             return rows
-        derived = self.partitioning.value.alias(self.partitioning.column, metadata={"hidden": True})
-        return rows.select("*", derived)
+        return rows.select("*", self.partitioning.value.alias(self.partitioning.column, metadata=HIDDEN))
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together for large files. Rebalancing still gives a hot one many tasks."""
@@ -276,3 +369,11 @@ class Table:
 
 def _visible(schema: StructType) -> StructType:
     return StructType([field for field in schema if not field.metadata.get("hidden")])
+
+
+def _move_contents(source: Location, target: Location) -> None:
+    for name in source.matching("[!_.]*"):
+        if (target / name).exists():
+            _move_contents(source / name, target / name)
+        else:
+            (source / name).move_to(target / name)

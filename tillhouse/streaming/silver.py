@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.times import parse_sale_time, utc_date
+from tillhouse.functions.times import month_of, parse_sale_time, utc_date
 from tillhouse.incremental.marts import refresh_marts
 from tillhouse.incremental.sales import apply_versions
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import precedence
 from tillhouse.plans import silver as rules
 from tillhouse.plans.gold import MARTS
@@ -18,7 +19,6 @@ from tillhouse.schemas import RetailTables
 from tillhouse.session import run_together
 from tillhouse.sources.lake import Lake, SilverLayer
 from tillhouse.sources.scratch import scratch_space
-from tillhouse.sources.table import distinct_values
 
 
 def maintain_silver(
@@ -36,20 +36,23 @@ def maintain_silver(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_space(spark) as scratch:
-            emitted = scratch.keep(batch)
-            days = [None, *distinct_values(emitted, F.explode("known_days"))]
-            rows = emitted.drop("known_days")
+            emitted = scratch.keep(_with_stored_places(batch, silver))
+            places = emitted.select(F.inline("places")).distinct().selectExpr("string(day)", "string(month)").collect()
+            days, months = {place[0] for place in places}, {place[1] for place in places}
+            rows = emitted.drop("places", "wanders")
             latest = RetailTables(rules.with_id(rows), products, bronze.stores)
             steps = {
-                "changes": lambda: apply_versions(silver, latest, f"stream-{batch_id}", days),
-                "quarantine": lambda: _update_quarantine(silver, rows, batch_id),
+                "changes": lambda: apply_versions(silver, latest, f"stream-{batch_id}", days, months),
+                "quarantine": lambda: _update_quarantine(silver, rows, batch_id, months),
             }
             changes = run_together(spark, steps)["changes"]
+            wanderers = emitted.where("wanders").select("transaction_id", _place().alias("stored_place"))
+            silver.wanderers.merge(wanderers, ["transaction_id"])
         if on_changes:
             on_changes(changes)
 
     winners = _winning_versions(bronze.transactions)
-    updates = winners.unionByName(rules.without_id(bronze.transactions), allowMissingColumns=True)
+    updates = winners.unionByName(rules.without_id(bronze.transactions).withColumn("places", F.array(_place(dated=False))))
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
     return writer.option("checkpointLocation", silver.transactions.checkpoint)
 
@@ -64,24 +67,36 @@ def maintain_marts(bronze: RetailTables, lake: Lake, marts: Collection[str] = MA
     return maintain_silver(bronze, lake.silver, refresh)
 
 
-def _winning_versions(transactions: DataFrame) -> DataFrame:
-    """`latest_versions` as an aggregate, which a stream can maintain, with each sale's `known_days`.
+def _place(dated: bool = True) -> Column:
+    """Where a version would be stored: under its sale day if it is clean, else under its month of loading."""
+    day = utc_date(parse_sale_time(F.col("transaction_ts"))) if dated else F.lit(None).cast("date")
+    return F.struct(day.alias("day"), month_of(utc_date("ingestion_ts")).alias("month"))
 
-    These are the sale dates of all its versions, and so the only days on which a stored row of it can lie.
-    """
+
+def _winning_versions(transactions: DataFrame) -> DataFrame:
+    """`latest_versions` as an aggregate, which a stream can maintain, with the `places` of all of a sale's versions."""
     version = F.struct(*precedence(transactions, ["transaction_id"], "ingestion_ts"))
-    sale_date = utc_date(parse_sale_time(F.col("transaction_ts")))
     return (
         rules.with_id(transactions)
         .groupBy("transaction_id")
-        .agg(F.max(version).alias("version"), F.collect_set(sale_date).alias("known_days"))
-        .select("transaction_id", "version.*", "known_days")
-        .select(*transactions.columns, "known_days")
+        .agg(F.max(version).alias("version"), F.collect_set(_place()).alias("places"))
+        .select("transaction_id", "version.*", "places")
+        .select(*transactions.columns, "places")
     )
 
 
-def _update_quarantine(silver: SilverLayer, rows: DataFrame, batch_id: int) -> None:
+def _with_stored_places(winners: DataFrame, silver: SilverLayer) -> DataFrame:
+    """Narrow `places` to the old and the new one for a sale that `wanders`, as a placeholder id does over all days."""
+    winners = winners.withColumn("wanders", F.size("places") > 2)
+    silver.wanderers.recover()
+    if not silver.wanderers.exists():
+        return winners
+    places = F.when(F.isnull("stored_place"), F.col("places")).otherwise(F.array("stored_place", _place()))
+    return lookup(winners, silver.wanderers.read(), "transaction_id").withColumn("places", places).drop("stored_place")
+
+
+def _update_quarantine(silver: SilverLayer, rows: DataFrame, batch_id: int, load_months: Collection) -> None:
     """Rows without an id are keyed by their micro-batch, so that a repeated one replaces its own."""
     keyed = rows.withColumn("stream_batch", F.when(F.isnull("transaction_id"), F.lit(batch_id).cast("long")))
     keys = keyed.select("transaction_id", "stream_batch").distinct()
-    silver.current_quarantine.replace_keys(keys, rules.rejected(keyed))
+    silver.current_quarantine.replace_keys(keys, rules.rejected(keyed), load_months)
