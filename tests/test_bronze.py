@@ -6,12 +6,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import SALES_HEADER, delivery, keyed, settings, utc, values, write_export, write_raw
+from tests.support import SALES_HEADER, delivery, keyed, utc, values, write_export, write_raw
 from tillhouse.jobs.bronze import load_products, load_transactions, load_transactions_by_header, run_bronze
 from tillhouse.quality.files import malformed_lines
+from tillhouse.session import scoped_settings
 from tillhouse.sources.export import land_export
 from tillhouse.sources.lake import open_lake
 from tillhouse.sources.raw import read_headers, read_lines
+from tillhouse.streaming.bronze import ingest_files
+from tillhouse.streaming.running import catch_up
 
 RUN_TIME = utc("2026-02-01T02:00")
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "1500"}
@@ -67,7 +70,7 @@ def test_loading_by_header_follows_moved_columns_and_widens_the_table(lake):
 def test_a_large_file_is_shared_between_tasks_and_its_lines_keep_their_numbers(spark, lake):
     lines = ["", SALES_HEADER, *(f"T{n},S1,P1,{'x' if n in (0, 77, 299) else 1},1.0,0,,," for n in range(300))]
     write_raw(lake, {"transactions/large.csv": "\n".join(lines)})
-    with settings(spark, SMALL_BLOCKS):
+    with scoped_settings(spark, SMALL_BLOCKS):
         assert read_lines(lake.raw, "transactions").select("block").distinct().count() > 3
         assert load_transactions(lake.raw, lake.bronze, RUN_TIME) == 300
         assert read_headers(lake.raw, "transactions").first()[1:] == (SALES_HEADER.split(","), 300)
@@ -88,3 +91,55 @@ def test_the_stage_fails_without_the_folder_of_a_feed(lake):
     write_raw(lake, {"transactions/till.csv": SALES_HEADER, "products/products.json": "[]"})
     with pytest.raises(AnalysisException, match="stores"):
         run_bronze(lake.raw, lake.bronze, RUN_TIME)
+
+
+AWKWARD_FILES = {
+    "transactions/_under.csv": f"{SALES_HEADER}\nT1,S1,P1,1,2.5,0,,,C1",
+    "transactions/.hidden/_both/.dot.csv": f"{SALES_HEADER}\nT2,S1,P1,2,2.5,0,,,C2",
+    "transactions/_seen=1/return.csv": f"{SALES_HEADER}\r\nT3,S1,P1,3,2.5,0,,CA\rRD,C3\r\nT4\r\n",
+    "transactions/wide.csv": f"\r\n{SALES_HEADER}\nT5,S1,P1,5,2.5,0,,,C5{',' * 21_000}",
+    "transactions/quote.csv": f'{SALES_HEADER}\nT6,S1,"P1,6,2.5,0,,\0,C6',
+}
+
+
+@pytest.mark.parametrize("way", ["by position", "by header", "as a stream"])
+def test_hidden_names_lone_returns_wide_lines_and_open_quotes_lose_nothing(lake, way):
+    write_raw(lake, AWKWARD_FILES)
+    for _ in range(2):
+        if way == "as a stream":
+            catch_up(ingest_files(lake.raw, lake.bronze, RUN_TIME))
+        else:
+            (load_transactions if way == "by position" else load_transactions_by_header)(lake.raw, lake.bronze, RUN_TIME)
+    columns = "product_id", "quantity", "payment_method", "customer_id", "source_file"
+    assert keyed(lake.bronze.transactions.read(), "transaction_id", *columns) == {
+        "T1": ("P1", 1, None, "C1", "transactions/_under.csv"),
+        "T2": ("P1", 2, None, "C2", "transactions/.hidden/_both/.dot.csv"),
+        "T3": ("P1", 3, "CA\rRD", "C3", "transactions/_seen=1/return.csv"),
+        "T4": (None, None, None, None, "transactions/_seen=1/return.csv"),
+        "T5": ("P1", 5, None, "C5", "transactions/wide.csv"),
+        "T6": ('"P1', 6, "\0", "C6", "transactions/quote.csv"),
+    }
+
+
+def test_the_audits_see_the_lines_and_cells_that_the_load_does(lake):
+    write_raw(lake, AWKWARD_FILES)
+    line_counts = keyed(read_headers(lake.raw, "transactions"), "file_path", "data_lines")
+    assert line_counts == dict(zip(AWKWARD_FILES, [1, 1, 2, 1, 1]))
+    faults = keyed(malformed_lines(read_lines(lake.raw, "transactions")), "file_path", "line_no", "cell_count")
+    assert faults == {"transactions/_seen=1/return.csv": (3, 1), "transactions/wide.csv": (3, 21_009)}
+
+
+def test_names_beyond_the_commonest_are_kept_in_a_map(lake):
+    write_raw(lake, {"transactions/a.csv": "till_id,x,y\nK1,1,", "transactions/b.csv": "till_id\nK2"})
+    load_transactions_by_header(lake.raw, lake.bronze, RUN_TIME, max_added=1)
+    found = {row.till_id: row.other_cells for row in lake.bronze.transactions.read().collect()}
+    assert found == {"K1": {"x": "1", "y": None}, "K2": {}}
+
+
+def test_only_the_objects_of_whole_arrays_are_catalogue_entries(lake):
+    unreadable = {"products/tail.json": '[{"product_id":"A"}],"x":[]', "products/end.json": "[{}]}", "products/0.json": ""}
+    mixed = r'["{\"product_id\":\"B\"}", 7, null, [{}], {"product_id": "C", "category": ""}]'
+    write_raw(lake, {**unreadable, "products/_mixed.json": mixed})
+    load_products(lake.raw, lake.bronze, RUN_TIME)
+    assert values(lake.bronze.products.read()) == Counter([("C", "", None, RUN_TIME)])
+    assert values(lake.bronze.unreadable_files.read()) == Counter(unreadable.keys())

@@ -2,11 +2,13 @@
 
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
 from tests.support import (
     DIMENSION_FILES,
+    MadeUpCrash,
     bronze_of,
     crashing,
     data_files,
@@ -22,14 +24,16 @@ from tests.support import (
     write_raw,
 )
 from tillhouse.incremental import refresh
-from tillhouse.incremental.dimensions import replay_orphans, upsert_catalogue
+from tillhouse.incremental.dimensions import replay_orphans, run_catalogue_update, upsert_catalogue
 from tillhouse.incremental.marts import refresh_marts
 from tillhouse.incremental.sales import merge_batch
+from tillhouse.jobs.bronze import load_products
 from tillhouse.jobs.gold import run_gold
 from tillhouse.jobs.silver import refresh_products, run_silver
 from tillhouse.plans.gold import MARTS
 from tillhouse.plans.silver import clean_tables
 from tillhouse.schemas import BRONZE_PRODUCT, BRONZE_STORE
+from tillhouse.sources.location import Location
 
 RUN_DATE, LATER = date(2025, 3, 20), "2025-03-21"
 NEW_STORE = {"stores/new.csv": "store_id,store_name,region,opened_date\nS9,New,West,2025-03-01"}
@@ -142,3 +146,36 @@ def test_an_orphan_is_released_exactly_once_even_if_the_replay_is_cut_off(spark,
     assert keyed(replay_orphans(lake.silver, store_list), "transaction_id", "status") == {"held": "held"}
     assert values(lake.silver.transactions.read(), "transaction_id") == Counter(["clean", "released"])
     assert values(lake.silver.stores.read(), "store_id") == Counter(["S1", "S2", "S8"])
+
+
+CHEAPER_AND_MOVED = {
+    "products/second.json": '[{"product_id": "P1", "category": "Toys", "unit_price": 8}]',
+    "stores/second.csv": "store_id,store_name,region,opened_date\nS2,Two,North,2020-01-01",
+}
+
+
+def test_the_newest_delivery_of_a_dimension_wins_and_a_lost_progress_note_doubles_nothing(lake, increment):
+    increment(10, [sale("T1", **on(1)), sale(None)], DIMENSION_FILES)
+    replace = Location._replace_by
+
+    def crash_on_progress(location, draft):
+        if location.path.endswith("merged_through"):
+            raise MadeUpCrash
+        replace(location, draft)
+
+    with patch.object(Location, "_replace_by", crash_on_progress), pytest.raises(MadeUpCrash):
+        increment(11, [sale("T2", store_id="S2", unit_price=None, **on(2))], CHEAPER_AND_MOVED)
+    increment(12, [])
+    regions = keyed(lake.gold.marts["region_performance"].read(), "transaction_date", "region", "net_revenue")
+    assert regions == {date(2025, 3, 1): ("North", 10), date(2025, 3, 2): ("North", 8)}
+    assert lake.silver.quarantine.read().count() == 1
+
+
+def test_a_price_cut_takes_effect_beside_the_old_catalogue_file(lake):
+    write_raw(lake, DIMENSION_FILES)
+    load_products(lake.raw, lake.bronze, utc("2025-03-10"))
+    refresh_products(lake.bronze.products.read(), lake.silver)
+    write_raw(lake, CHEAPER_AND_MOVED)
+    for night, action in [(11, "updated"), (12, "unchanged")]:
+        outcome = run_catalogue_update(lake.raw, lake, utc(f"2025-03-{night}"))
+        assert values(outcome, "unit_price", "action") == Counter([(8.0, action)])

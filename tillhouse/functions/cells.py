@@ -15,14 +15,14 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def typed(cell: Column, kind: DataType) -> Column:
-    """A cell's text as a value of its declared type, or null where it is none."""
+    """A cell's text as a value of its declared type, or null where it is empty or no such value."""
     if kind not in _NUMBER_FORMS:
-        return cell
+        return F.when(cell != "", cell)
     return F.when(cell.rlike(_NUMBER_FORMS[kind]), cell.try_cast(kind))
 
 
 def is_blank(line: Column) -> Column:
-    """Whether a line holds nothing but white space, which makes the CSV reader skip it."""
+    """Whether a line holds nothing but white space and control characters."""
     return ~line.rlike(r"[^\x00-\x20]")
 
 

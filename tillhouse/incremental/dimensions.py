@@ -17,13 +17,13 @@ from tillhouse.sources.scratch import materialize
 
 def run_catalogue_update(raw: Location, lake: Lake, run_time: datetime) -> DataFrame:
     """Load the catalogue files and merge them into the product dimension; see `upsert_catalogue`."""
-    load_products(raw, lake.bronze, run_time)
+    load_products(raw, lake.bronze, run_time, keep_times=True)
     return upsert_catalogue(lake.silver, lake.bronze.products.read())
 
 
 def run_store_update(raw: Location, lake: Lake, run_time: datetime) -> DataFrame:
     """Load the store list and release the sales of its new stores; see `replay_orphans`."""
-    load_stores(raw, lake.bronze, run_time)
+    load_stores(raw, lake.bronze, run_time, keep_times=True)
     return replay_orphans(lake.silver, lake.bronze.stores.read())
 
 

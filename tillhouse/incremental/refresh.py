@@ -26,8 +26,8 @@ _NEVER = "1970-01-01T00:00:00+00:00"
 def run_increment(raw: Location, lake: Lake, run_time: datetime) -> dict[str, int]:
     """Load the new sales files, merge them and refresh what they touch. `lake` must be an incremental one.
 
-    The dimensions are reloaded whole, and orphans whose store has appeared are merged along with the new
-    sales. Days that no sale touches keep the categories and regions they were published with.
+    The newest delivery of a product or store wins, and orphans whose store has appeared are merged along
+    with the new sales. Days that no sale touches keep the categories and regions they were published with.
 
     The lake remembers the newest load that has reached the marts, and only as the last step. After a
     failure, the next run therefore merges the failed run's loads again together with its own. Repeating a
@@ -55,11 +55,11 @@ def _load(raw: Location, lake: Lake, run_time: datetime) -> None:
     """Add the new sales files to bronze, and take both dimensions through bronze to silver."""
 
     def products() -> None:
-        load_products(raw, lake.bronze, run_time)
+        load_products(raw, lake.bronze, run_time, keep_times=True)
         refresh_products(lake.bronze.products.read(), lake.silver)
 
     def stores() -> None:
-        load_stores(raw, lake.bronze, run_time)
+        load_stores(raw, lake.bronze, run_time, keep_times=True)
         refresh_stores(lake.bronze.stores.read(), lake.silver)
 
     sales = ingest_files(raw, lake.bronze, run_time)

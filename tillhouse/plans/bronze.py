@@ -7,13 +7,15 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tillhouse.functions.cells import typed
 from tillhouse.functions.times import in_utc, utc_date
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import PRODUCT, SALE
 
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def stamp(rows: DataFrame, run_time: datetime | None) -> DataFrame:
     """Add `ingestion_ts`: the run time or, without one, the start of the query or micro-batch."""
@@ -25,53 +27,101 @@ def stamp_sales(sales: DataFrame, run_time: datetime | None) -> DataFrame:
     return stamp(sales, run_time).withColumn("ingestion_date", utc_date("ingestion_ts").cast("string"))
 
 
+def stamp_deliveries(rows: DataFrame, run_time: datetime, earlier: DataFrame | None = None) -> DataFrame:
+    """Stamp a dimension's rows, and turn their `source_file` into the hash `delivery` of file and values.
+
+    A row that the `earlier` load got from the same file keeps its time. So only what has been delivered since
+    counts as new, although the old files still lie in the raw folder.
+    """
+    delivery = F.xxhash64(F.to_json(F.struct(*rows.columns)))
+    stamped = stamp(rows, run_time).withColumn("delivery", delivery).drop("source_file")
+    if earlier is None:
+        return stamped
+    first_loads = earlier.groupBy("delivery").agg(F.min("ingestion_ts").alias("first_load"))
+    stamped = lookup(stamped, first_loads, "delivery").select(*stamped.columns, "first_load")
+    return stamped.withColumn("ingestion_ts", F.least("first_load", "ingestion_ts")).drop("first_load")
+
+
 def catalogue_entries(files: DataFrame) -> DataFrame:
-    """One row per object in the catalogue files. A price may be a number or a string that holds one."""
+    """One row per object in the catalogue files, with its `source_file`. A price may be a string that holds one."""
     as_text = StructType([StructField(name, StringType()) for name in PRODUCT.names])
-    entries = files.select(F.explode_outer(_array_elements()).alias("json")).where(F.col("json").startswith("{"))
-    return entries.select(F.from_json("json", as_text).alias("entry")).select(
-        *(typed(F.col("entry")[field.name], field.dataType).alias(field.name) for field in PRODUCT)
+    elements = files.select("file_path", F.inline_outer(_array_elements()))
+    return elements.where("is_object").select("file_path", F.from_json("json", as_text).alias("entry")).select(
+        *(_entry_value(F.col("entry")[field.name], field).alias(field.name) for field in PRODUCT),
+        F.col("file_path").alias("source_file"),
     )
 
 
 def unreadable_catalogues(files: DataFrame) -> DataFrame:
     """The `file_path` of each catalogue file that is not one complete JSON array."""
-    return files.where(_array_elements().isNull()).select("file_path")
+    return files.where(_element_texts(F.col("content")).isNull()).select("file_path")
+
+
+def _entry_value(text: Column, field: StructField) -> Column:
+    """Unlike an empty cell, an empty JSON string is a value."""
+    return text if field.dataType == StringType() else typed(text, field.dataType)
 
 
 def _array_elements() -> Column:
-    """The elements of the JSON array in `content`, each as JSON text; null if `content` is anything else.
+    """The elements of the JSON array in `content`, each as its `json` text and whether it `is_object`.
 
-    The parser stops after the first value it has read. Nesting the text in an object makes it go on to
-    a closing field, which it reaches only if nothing is missing from the array and nothing follows it.
+    The parser gives a string element without its quotes, so it could pass for an object. In a copy of the file
+    whose strings are all emptied, it can't.
     """
-    text = F.ltrim(F.col("content"), F.lit("\ufeff"))
-    nested = F.concat(F.lit('{"elements":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(nested, "elements array<string>, complete boolean", {"allowSingleQuotes": "false"})
-    return F.when(parsed["complete"], parsed["elements"])
+    content = F.col("content")
+    without_strings = F.regexp_replace(content, _JSON_STRING, '""')
+
+    def element(text: Column, shape: Column) -> Column:
+        return F.struct(text.alias("json"), shape.startswith("{").alias("is_object"))
+
+    return F.zip_with(_element_texts(content), _element_texts(without_strings), element)
+
+
+def _element_texts(content: Column) -> Column:
+    """The elements of a JSON array; null if `content` is anything else.
+
+    The parser stops after the first value it has read. So the text is nested in an object whose second and last
+    field it reaches only if nothing is missing from the array and nothing follows it. That field is named after
+    the text's own hash, which the text can't forge.
+    """
+    end = F.md5(content)
+    nested = F.concat(F.lit('{"":'), F.ltrim(content, F.lit("\ufeff")), F.lit(',"'), end, F.lit('":null}'))
+    parsed = F.map_entries(F.from_json(nested, "map<string, array<string>>", {"allowSingleQuotes": "false"}))
+
+    def if_complete(fields: Column) -> Column:
+        return F.when((F.size(fields) == 2) & (F.get(fields, 1).key == end), fields[0].value)
+
+    return F.transform(F.array(parsed), if_complete)[0]
 
 
-def bind_by_header(lines: DataFrame, headers: DataFrame, added_names: Sequence[str]) -> DataFrame:
+def bind_by_header(lines: DataFrame, headers: DataFrame, added_names: Sequence[str], keep_others: bool) -> DataFrame:
     """Bind each line's array of `cells` by the header of its `source_file`.
 
-    The result has the declared sales columns and `added_names` as text. Only the headers that differ
-    from the declared one take part in the join, which keeps its smaller side small.
+    The result has the declared sales columns, `added_names` as text and, with `keep_others`, the cells of all
+    further names in the map `other_cells`. Only the headers that differ from the declared one take part in
+    the join, which keeps its smaller side small.
     """
     fields = [*SALE, *(StructField(name, StringType()) for name in added_names)]
     found = F.array(*(F.array_position("names", field.name).cast("int") for field in fields))
+    other_names = F.array_except("names", F.lit(["", *(field.name for field in fields)]))
+    others = F.map_from_arrays(other_names, F.transform(other_names, lambda name: F.array_position("names", name)))
     drifted = headers.where(F.col("names") != F.lit(SALE.names)).select(
-        F.col("file_path").alias("source_file"), found.alias("positions")
+        F.col("file_path").alias("source_file"), found.alias("positions"), others.alias("other_positions")
     )
     declared = [*range(1, len(SALE) + 1), *(0 for _ in added_names)]
 
-    def value(index: int, field: StructField) -> Column:
-        position = F.coalesce(F.col("positions")[index], F.lit(declared[index]))
-        return typed(F.get("cells", position - 1), field.dataType).alias(_stored_name(field.name))
+    def cell(position: Column, kind: DataType) -> Column:
+        return typed(F.get("cells", position.cast("int") - 1), kind)
 
-    bound = lookup(lines, drifted, "source_file")
-    return bound.select(*(value(index, field) for index, field in enumerate(fields)), "source_file")
+    columns = [
+        cell(F.coalesce(F.col("positions")[index], F.lit(usual)), field.dataType).alias(_stored_name(field.name))
+        for index, (field, usual) in enumerate(zip(fields, declared))
+    ]
+    if keep_others:
+        columns.append(F.transform_values("other_positions", lambda _, at: cell(at, StringType())).alias("other_cells"))
+    return lookup(lines, drifted, "source_file").select(*columns, "source_file")
 
 
 def _stored_name(name: str) -> str:
     """A delivered column must not take the name of a lineage column."""
-    return f"delivered_{name}" if name.endswith(("source_file", "ingestion_ts", "ingestion_date")) else name
+    return f"delivered_{name}" if name.endswith(("source_file", "ingestion_ts", "ingestion_date", "other_cells")) else name

@@ -1,19 +1,29 @@
 """Readers of the raw folder, which has one subfolder per feed.
 
-CSV files are read in blocks, so a very large file is shared between tasks like many small ones.
+Every file is read, whatever its name starts with. Only a line feed ends a line, and `split_cells` alone splits
+it, so loads and audits see the same cells. A very large CSV file is shared between tasks like many small ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.cells import header_names, is_blank, typed
+from tillhouse.functions.cells import header_names, is_blank, split_cells, typed
+from tillhouse.functions.once import computed_once
+from tillhouse.sources.hidden import hidden_paths, original_path, unhide
 from tillhouse.sources.location import Location
+from tillhouse.sources.scratch import scratch_space
+
+# Spark's CSV reader is used only to drop each file's first line, which a stream could not tell from the others.
+# Its separator and quote are code points that Unicode reserves for such internal use, so a line stays whole.
+_DATA_LINES = {"header": True, "lineSep": "\n", "sep": "\ufdd0\ufdd1\ufdd2", "quote": "\ufdd3", "escape": "\ufdd3"}
 
 
 def read_csv(raw: Location, feed: str, schema: StructType) -> DataFrame:
@@ -22,34 +32,49 @@ def read_csv(raw: Location, feed: str, schema: StructType) -> DataFrame:
     The first line of a file is skipped. Empty, missing and mistyped cells are null, and surplus cells
     are ignored.
     """
-    return _typed_rows(read_cells(raw, feed, schema.names), schema)
+    return _typed_rows(read_cells(raw, feed), schema)
+
 
+def stream_csv(raw: Location, feed: str, schema: StructType, files_per_batch: int, copies: Location) -> DataFrame:
+    """`read_csv` as a stream of the files that land, however old their modification time is.
 
-def stream_csv(raw: Location, feed: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """`read_csv` as a stream of the files that land, however old their modification time is."""
+    Files with hidden names are read from `copies`, a lasting folder that `unhide` fills.
+    """
     reader = raw.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _typed_rows(_cells(reader, raw, feed, schema.names), schema)
+    return _typed_rows(_cells(reader, raw, feed, copies), schema)
 
 
-def read_cells(raw: Location, feed: str, names: Sequence[str]) -> DataFrame:
-    """The leading cells of each data line as text under the given names, and the line's `source_file`."""
-    return _cells(raw.spark.read, raw, feed, names)
+def read_cells(raw: Location, feed: str) -> DataFrame:
+    """The `cells` of each data line, however many they are, and the line's `source_file`."""
+    return _cells(raw.spark.read, raw, feed)
 
 
 def read_whole_files(raw: Location, feed: str) -> DataFrame:
     """`file_path` and `content` of each non-empty file, for formats that can't be read in blocks."""
-    files = raw.spark.read.text((raw / feed).path, wholetext=True, recursiveFileLookup=True)
-    return files.select(_path_below(raw).alias("file_path"), F.col("value").alias("content"))
+
+    def load(path: str) -> DataFrame:
+        return raw.spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+
+    return _all_files(load, raw, feed).withColumnRenamed("value", "content")
+
+
+def empty_files(raw: Location, feed: str) -> DataFrame:
+    """The `file_path` of each file of zero bytes, which gives no row in any of Spark's readers."""
+    file_system, root = FileSystem.from_uri((raw / feed).arrow_uri)
+    entries = file_system.get_file_info(FileSelector(root, recursive=True))
+    paths = [feed + entry.path.removeprefix(root) for entry in entries if entry.size == 0]
+    return raw.spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
 
 
 def read_lines(raw: Location, feed: str) -> DataFrame:
     """Every `line` with its `file_path`, the offset of its `block` and a counter `seq` within that block."""
-    return raw.spark.read.text((raw / feed).path, recursiveFileLookup=True).select(
-        _path_below(raw).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("seq"),
-        F.col("value").alias("line"),
-    )
+
+    def load(path: str) -> DataFrame:
+        lines = raw.spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        return lines.withColumn("block", F.col("_metadata.file_block_start"))
+
+    lines = _all_files(load, raw, feed)
+    return lines.select("file_path", "block", F.monotonically_increasing_id().alias("seq"), _line().alias("line"))
 
 
 def read_headers(raw: Location, feed: str) -> DataFrame:
@@ -65,20 +90,39 @@ def read_headers(raw: Location, feed: str) -> DataFrame:
 
 
 def _cells(
-    reader: DataFrameReader | DataStreamReader, raw: Location, feed: str, names: Sequence[str]
+    reader: DataFrameReader | DataStreamReader, raw: Location, feed: str, copies: Location | None = None
 ) -> DataFrame:
-    text = StructType([StructField(name, StringType()) for name in names])
-    reader = reader.schema(text).options(header=True, escape='"', recursiveFileLookup=True)
-    return reader.csv((raw / feed).path).withColumn("source_file", _path_below(raw))
+    reader = reader.schema("value string").options(recursiveFileLookup=True, **_DATA_LINES)
+    lines = _all_files(reader.csv, raw, feed, copies).where(~is_blank(F.col("value")))
+    return lines.select(computed_once(split_cells(_line())).alias("cells"), F.col("file_path").alias("source_file"))
+
+
+def _line() -> Column:
+    """The `value` that a reader found before a line feed, without the carriage return of a CRLF."""
+    value = F.col("value")
+    return F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+
+
+def _typed_rows(lines: DataFrame, schema: StructType) -> DataFrame:
+    values = (typed(F.get("cells", index), field.dataType).alias(field.name) for index, field in enumerate(schema))
+    return lines.select(*values, "source_file")
 
 
-def _typed_rows(cells: DataFrame, schema: StructType) -> DataFrame:
-    return cells.withColumns({field.name: typed(F.col(field.name), field.dataType) for field in schema})
+def _all_files(load: Callable[[str], DataFrame], raw: Location, feed: str, copies: Location | None = None) -> DataFrame:
+    """What `load` reads from a feed's files, hidden ones included, with each row's `file_path` below `raw`."""
+    folder, stem = raw / feed, F.lit(f"{feed}/")
+    rows = load(folder.path).withColumn("file_path", F.concat(stem, _path_below(folder)))
+    if copies is None and (skipped := hidden_paths(folder)):
+        copies = scratch_space(raw.spark).folder
+        unhide(folder, skipped, copies)
+    if copies is None:
+        return rows
+    return rows.union(load(copies.path).withColumn("file_path", F.concat(stem, original_path(_path_below(copies)))))
 
 
-def _path_below(raw: Location) -> Column:
-    """The path of a row's file below the raw folder. Spark gives it as a percent-encoded address."""
+def _path_below(folder: Location) -> Column:
+    """The path of a row's file below a folder. Spark gives it as a percent-encoded address."""
     address = F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
-    encoded = F.substr(address, F.lit(len(raw.uri.replace(":///", ":/")) + 2))
+    encoded = F.substr(address, F.lit(len(folder.uri.replace(":///", ":/")) + 2))
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.when(encoded.contains("%"), decoded).otherwise(encoded)

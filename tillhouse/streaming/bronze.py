@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.plans.bronze import stamp_sales
 from tillhouse.schemas import SALE
+from tillhouse.sources.hidden import hidden_paths, unhide
 from tillhouse.sources.lake import BronzeLayer
 from tillhouse.sources.location import Location
 from tillhouse.sources.raw import stream_csv
@@ -21,5 +22,12 @@ def ingest_files(
     The stream's checkpoint is the lasting record of loaded files. Rows are stamped with `run_time` or,
     without one, with the time of the micro-batch that loads their file.
     """
-    sales = stream_csv(raw, "transactions", SALE, files_per_batch)
+    unhide_sales_files(raw, bronze)
+    sales = stream_csv(raw, "transactions", SALE, files_per_batch, bronze.unhidden_files)
     return bronze.transactions.append_stream(stamp_sales(sales, run_time))
+
+
+def unhide_sales_files(raw: Location, bronze: BronzeLayer) -> None:
+    """Show the stream the files with hidden names that have landed by now. A running one needs this now and then."""
+    folder = raw / "transactions"
+    unhide(folder, hidden_paths(folder), bronze.unhidden_files)

@@ -17,9 +17,15 @@ def catch_up(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def keep_running(job: DataStreamWriter, every: str) -> None:
-    """Resume a job from its checkpoint and look for new input at an interval such as '5 minutes'."""
-    job.trigger(processingTime=every).start().awaitTermination()
+def keep_running(job: DataStreamWriter, every: str, meanwhile: Callable[[], None] | None = None) -> None:
+    """Resume a job from its checkpoint and look for new input at an interval such as '5 minutes'.
+
+    `meanwhile` is called once a minute for as long as the job runs.
+    """
+    query = job.trigger(processingTime=every).start()
+    while not query.awaitTermination(60):
+        if meanwhile:
+            meanwhile()
 
 
 def in_periods(rows: DataFrame, instant: str, count: int) -> list[DataFrame]:
