@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from tests.support import frame, keyed, settings, utc
+from tests.support import frame, keyed, utc
 from tillhouse.functions.cells import header_names, split_cells, typed
 from tillhouse.functions.money import MONEY, finite, mean_amount, net_amount
 from tillhouse.functions.times import days_between, in_utc, parse_date, parse_sale_time, utc_date
+from tillhouse.session import scoped_settings
 
 
 def evaluated(spark, function, texts):
@@ -38,6 +39,17 @@ def test_net_amount_is_exact_in_decimal(spark):
     assert found == {n: exact_net(*case) for n, case in enumerate(cases)}
 
 
+def test_a_huge_amount_is_kept_or_fails_the_job_but_never_turns_null(spark):
+    def net(*sale):
+        rows = frame(spark, [sale], "q int, p double, d int")
+        return rows.select(net_amount(rows.q, rows.p, rows.d)).first()[0]
+
+    assert net(3, 1e18, 10) == Decimal("2.7e18") and net(1, -9.5e25, 0) == Decimal("-9.5e25")
+    assert net(1, 1e300, 100) == 0 and net(1, 1e300, None) is None
+    with pytest.raises(Exception, match="no amount can hold"):
+        net(2, 5e25, 0)
+
+
 def test_only_finite_numbers_are_kept(spark):
     found = evaluated(spark, lambda text: finite(text.cast("double")), ["NaN", "Infinity", "-Infinity", "-1.5"])
     assert found == {"NaN": None, "Infinity": None, "-Infinity": None, "-1.5": -1.5}
@@ -58,7 +70,7 @@ def test_sale_times_are_read_in_utc_whatever_the_session_zone(spark, zone):
         "1969-12-31T23:59:59.5": utc("1969-12-31T23:59:59.5"),
     }
     unreadable = [None, "", "now", "2025-03-09", "09/03/2025 02:30:00", "2025-02-30T10:00:00", "2025-03-09T02:30:00\n"]
-    with settings(spark, {"spark.sql.session.timeZone": zone}):
+    with scoped_settings(spark, {"spark.sql.session.timeZone": zone}):
         assert evaluated(spark, parse_sale_time, [*readable, *unreadable]) == readable | dict.fromkeys(unreadable)
         days = evaluated(spark, lambda text: utc_date(parse_sale_time(text)), readable)
     assert days == {text: instant.date() for text, instant in readable.items()}

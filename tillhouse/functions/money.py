@@ -27,6 +27,7 @@ def net_amount(quantity: Column, unit_price: Column, discount_pct: Column) -> Co
 
     Turning a double into a decimal goes through its text and costs more than the rest of cleaning a
     row, so ordinary prices are counted in whole ten-thousandths, which a double holds exactly.
+    An amount of 10^26 or more fails the job, since a null would drop out of every sum unnoticed.
     """
     cents_per_price = quantity.cast("long") * (100 - discount_pct.cast("long"))
     ticks = F.rint(unit_price * 10_000)
@@ -39,10 +40,12 @@ def net_amount(quantity: Column, unit_price: Column, discount_pct: Column) -> Co
 def _wide_amount(unit_price: Column, cents_per_price: Column) -> Column:
     """The amount for any price. Its two parts are multiplied apart, as one product would pass 38 digits."""
     price, factor = as_written(unit_price), cents_per_price.cast(DecimalType(19, 0))
-    fraction = (price % 1).cast(DecimalType(18, 18))
-    whole = (price - fraction).cast(DecimalType(18, 0))
-    cents = (whole * factor + F.round(fraction * factor)).try_cast(DecimalType(MONEY.precision, 0))
-    return (cents * F.lit(Decimal("0.01"))).cast(MONEY)
+    fraction = F.coalesce((price % 1).cast(DecimalType(18, 18)), F.lit(0).cast(DecimalType(18, 18)))
+    whole = F.coalesce((price - fraction).cast(DecimalType(38, 0)), unit_price.try_cast(DecimalType(38, 0)))
+    cents = F.try_add(F.try_multiply(whole, factor), F.round(fraction * factor)).try_cast(DecimalType(MONEY.precision, 0))
+    too_large = F.raise_error(F.concat(F.lit("no amount can hold a sale at the price "), unit_price.cast("string")))
+    amount = F.coalesce((cents * F.lit(Decimal("0.01"))).cast(MONEY), F.when(factor == 0, 0), too_large)
+    return F.when(finite(unit_price).isNotNull() & factor.isNotNull(), amount)
 
 
 def total(amount: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """Forecasts of each store's daily revenue: its recent level times the chain's pattern of weekdays.
 
-One store has too few sales for a weekday pattern of its own, but enough for a level.
+One store has too few sales for a weekday pattern of its own, but enough for a level. Both are fitted on
+all days before the cutoff, with weights that fade with age.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from tillhouse.functions.money import ratio
 from tillhouse.plans.gold import dated_before
 from tillhouse.sources.scratch import materialize
 
-_FITTED_DAYS = 56
 _HALF_LIFE_DAYS = 14
 
 # A day counts up to this many times the store's median day with sales; more is a typing error.
@@ -23,10 +23,11 @@ _OUTLIER_FACTOR = 8
 
 def fit_store_weeks(store_days: DataFrame, cutoff: date) -> DataFrame:
     """The model: the `forecast_revenue` per `store_id` and `weekday`, from the store mart before the cutoff."""
-    history = materialize(_recent_history(dated_before(store_days, cutoff), cutoff))
-    weekday_means = dict(history.where("opened").groupBy("weekday").avg("revenue").collect())
+    history = materialize(_history(dated_before(store_days, cutoff), cutoff))
+    weight = 0.5 ** (F.datediff(F.lit(cutoff), "transaction_date") / _HALF_LIFE_DAYS)
+    usual = F.zeroifnull(ratio(F.sum(weight * F.col("revenue")), F.sum(weight)))
+    weekday_means = dict(history.groupBy("weekday").agg(usual).collect())
     pattern = F.lit([weekday_means.get(weekday, 0.0) for weekday in range(7)])
-    weight = F.when(F.col("opened"), 0.5 ** (F.datediff(F.lit(cutoff), "transaction_date") / _HALF_LIFE_DAYS))
     level = ratio(F.sum(weight * F.col("revenue")), F.sum(weight * pattern[F.col("weekday")]))
     return (
         history.groupBy("store_id")
@@ -61,9 +62,9 @@ def forecast_quality(forecast: DataFrame) -> dict:
     return figures.first().asDict()
 
 
-def _recent_history(store_days: DataFrame, cutoff: date) -> DataFrame:
-    """Each store's `revenue` on every fitted day, 0 without sales, and whether it had `opened` by then."""
-    fitted_days = F.sequence(F.lit(cutoff - timedelta(_FITTED_DAYS)), F.lit(cutoff - timedelta(1)))
+def _history(store_days: DataFrame, cutoff: date) -> DataFrame:
+    """Each store's `revenue` on every day from its first sale to the cutoff, 0 without sales."""
+    fitted_days = F.sequence("first_day", F.lit(cutoff - timedelta(1)))
     earned = F.when(F.col("net_revenue") > 0, F.col("net_revenue").cast("double"))
     limit = _OUTLIER_FACTOR * F.median(earned).over(Window.partitionBy("store_id"))
     return (
@@ -75,7 +76,6 @@ def _recent_history(store_days: DataFrame, cutoff: date) -> DataFrame:
             "store_id",
             "transaction_date",
             F.weekday("transaction_date").alias("weekday"),
-            (F.col("transaction_date") >= F.col("first_day")).alias("opened"),
             F.least(F.zeroifnull(earned), limit).alias("revenue"),
         )
     )
