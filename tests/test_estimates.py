@@ -41,6 +41,7 @@ def test_customer_counts_are_close_at_every_grain(spark, tables, sales):
         lambda row: ("month", row["sales_month"], None),
         lambda row: ("all", None, None),
     )
+    groups.setdefault(("all", None, None), [])
     found = approx_unique_customers(spark, tables).collect()
     assert Counter(row[:3] for row in found) == Counter(groups.keys())
     for row in found:

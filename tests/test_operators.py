@@ -5,18 +5,22 @@ from datetime import timedelta
 from itertools import accumulate, combinations, pairwise
 from random import Random
 from statistics import median
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCAST, final_plan, frame, keyed, settings, utc, values
+from tests.support import NO_BROADCAST, final_plan, frame, keyed, utc, values
+from tillhouse.operators import itemsets, joins
 from tillhouse.operators.changes import change_kind, compare
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import Baskets
-from tillhouse.operators.joins import fill_from, join_as_of, lookup, lookup_null_safe
+from tillhouse.operators.joins import fill_from, join_as_of, lookup, lookup_null_safe, with_key_among
 from tillhouse.operators.ordered import exact_median, running_totals, with_previous
-from tillhouse.operators.ranking import earliest_per_key, latest_per_key
+from tillhouse.operators.ranking import earliest_per_key, latest_per_key, top_per_group
 from tillhouse.operators.sessions import sessions
+from tillhouse.session import scoped_settings
+from tillhouse.sources.scratch import materialize
 
 MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 START = utc("2025-01-01")
@@ -57,7 +61,7 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
-    with settings(spark, NO_BROADCAST | small_limits):
+    with scoped_settings(spark, NO_BROADCAST | small_limits):
         assert "skew=true" in final_plan(lookup(rows, other, "key").agg(F.max("load"), F.sum("count")))
 
 
@@ -65,7 +69,7 @@ def test_a_lookup_too_large_to_broadcast_splits_the_hot_key(spark):
 def test_nulls_are_filled_and_values_kept(spark, session):
     rows = frame(spark, [("a", None), ("a", 1), ("b", None), (None, None)], "key string, price int")
     other = frame(spark, [("a", 7), (None, 9)], "key string, price int")
-    with settings(spark, session):
+    with scoped_settings(spark, session):
         found = values(fill_from(rows, other, "key", "price"))
     assert found == Counter([("a", 7), ("a", 1), ("b", None), (None, None)])
 
@@ -90,7 +94,7 @@ def test_each_row_meets_the_one_version_valid_at_its_time(spark):
 
 
 def test_running_totals_carry_over_between_ranges(spark):
-    with settings(spark, MANY_RANGES):
+    with scoped_settings(spark, MANY_RANGES):
         totals = running_totals(skewed_rows(spark), ["key"], ["place"], through=F.col("amount"))
         numbered = running_totals(skewed_rows(spark), [], [F.desc("place")], position=F.lit(1))
     expected = {}
@@ -102,7 +106,7 @@ def test_running_totals_carry_over_between_ranges(spark):
 
 
 def test_predecessors_are_found_across_ranges(spark):
-    with settings(spark, MANY_RANGES):
+    with scoped_settings(spark, MANY_RANGES):
         found = with_previous(skewed_rows(spark), ["key"], ["place"]).withColumn("before", F.col("previous.place"))
     places = [[place for place, _ in members] for members in skewed_groups().values()]
     expected = {place: before for group in places for before, place in pairwise([None, *group])}
@@ -110,7 +114,7 @@ def test_predecessors_are_found_across_ranges(spark):
 
 
 def test_medians_are_exact(spark):
-    with settings(spark, MANY_RANGES):
+    with scoped_settings(spark, MANY_RANGES):
         found = exact_median(skewed_rows(spark).groupBy("key", "amount").count(), ["key"], "amount")
     expected = {key: median(amount for _, amount in members) for key, members in skewed_groups().items()}
     assert keyed(found, "key", "median") == expected
@@ -159,3 +163,31 @@ def test_two_states_are_compared_with_null_equal_to_null(spark):
     kind = change_kind(only_new="fresh", only_old="gone", different="changed", equal="same")
     found = keyed(compare(old, new, ["key"]).withColumn("kind", kind), "key", "kind")
     assert found == {name: name for name in ("fresh", "gone", "changed", "same")}
+
+
+def test_one_large_basket_does_not_get_the_pairs_of_all_small_ones_stored(spark):
+    random, stored = Random(5), []
+    lines = [(number, f"I{item}") for number in range(300) for item in random.sample(range(400), 8)]
+    lines += [(-1, f"I{item}") for item in range(30)]
+
+    def spy(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    with patch.object(itemsets, "materialize", spy):
+        baskets = Baskets(frame(spark, lines, "number int, name string"), ["number"], "name", min_count=5, block=10)
+        assert baskets.frequent_pairs().isEmpty()
+    assert sum(rows.count() for rows in stored if "a" in rows.columns) < 10
+
+
+def test_rows_whose_key_is_absent_are_dropped_before_the_shuffle(spark):
+    rows, keys = spark.range(100_000), spark.range(0, 100_000, 100)
+    with scoped_settings(spark, NO_BROADCAST), patch.object(joins, "lookup_null_safe", wraps=lookup_null_safe) as join:
+        assert values(with_key_among(rows, keys)) == values(keys)
+    assert join.call_args.args[0].count() < 1500
+
+
+def test_a_large_count_is_cut_in_shards_before_a_group_meets(spark):
+    top = top_per_group(spark.range(9000).withColumn("group", F.col("id") % 2), ["group"], ["id"], 2000)
+    assert values(top, "id", "position") == Counter((number, number // 2 + 1) for number in range(4000))
+    assert final_plan(top).count("Exchange hashpartitioning") == 2

@@ -26,19 +26,18 @@ class Baskets:
 
     def __init__(self, lines: DataFrame, basket: Sequence[str], item: str, min_count: int, block: int = 128):
         self._min_count, self._block = min_count, block
-        large_key = F.when(F.count("*") > block, F.struct(*basket))
         heads = materialize(
             top_per_group(lines, basket, [item], block + 1)
             .groupBy(*basket)
-            .agg(F.sort_array(F.collect_set(item)).alias("contents"), large_key.alias("large_key"))
-            .select("contents", "large_key")
+            .agg(F.sort_array(F.collect_set(item)).alias("contents"), (F.count("*") > block).alias("is_large"))
+            .select(F.struct(*basket).alias("basket"), "contents", "is_large")
         )
-        self.count, large_count = heads.select(F.count("*"), F.count("large_key")).first()
-        self._small = heads.where(F.isnull("large_key")).select("contents")
+        self.count, large_count = heads.select(F.count("*"), F.count_if("is_large")).first()
+        self._small = heads.where("NOT is_large").select("basket", "contents")
         self._large = None
         if large_count:
             keyed = lines.select(F.struct(*basket).alias("basket"), F.col(item).alias("item"))
-            large_keys = heads.select(F.col("large_key").alias("basket")).dropna()
+            large_keys = heads.where("is_large").select("basket")
             self._large = materialize(lookup(keyed, materialize(large_keys), "basket", "left_semi").distinct())
 
     @cached_property
@@ -51,7 +50,10 @@ class Baskets:
 
     def frequent_pairs(self) -> DataFrame:
         """The frequent pairs of items `a` < `b` with their `count`, and `count_a` and `count_b` for each alone."""
-        counted = _count_pairs(self._small) if self._large is None else self._count_with_large()
+        is_rare, small, large = F.col("count") < self._min_count, self._small, self._large
+        if not self.item_counts.where(is_rare).isEmpty():
+            small, large = self._cut_down_to(self.item_counts.where(~is_rare), 2)
+        counted = _count_pairs(small) if large is None else self._count_with_large(small, large)
         pairs = counted.where(F.col("count") >= self._min_count)
         for side in "ab":
             pairs = lookup(pairs, self.item_counts.toDF(side, f"count_{side}"), side, "inner")
@@ -64,10 +66,11 @@ class Baskets:
         """
         pairs = materialize(self.frequent_pairs())
         frequent = pairs.select(F.array("a", "b").alias("items"))
-        in_small = self._small.select(F.array().cast("array<string>").alias("items"), F.col("contents").alias("rest"))
+        small, large = self._cut_down_to(frequent.select(F.explode("items").alias("item")).distinct(), 3)
+        in_small = small.select(F.array().cast("array<string>").alias("items"), F.col("contents").alias("rest"))
         in_small = _extend_from_rest(_extend_from_rest(in_small))
         if self._large is not None:
-            in_large = self._extend_by_probing(self._large.withColumn("items", F.array("item")), pairs)
+            in_large = self._extend_by_probing(large.withColumn("items", F.array("item")), pairs)
         levels = []
         while not levels or not frequent.isEmpty():
             in_small = _extend_from_rest(_occurrences_of(frequent, in_small.where(F.size("rest") > 0)))
@@ -79,14 +82,23 @@ class Baskets:
             levels.append(frequent)
         return reduce(DataFrame.union, levels)
 
-    def _count_with_large(self) -> DataFrame:
+    def _cut_down_to(self, items: DataFrame, min_size: int) -> tuple[DataFrame, DataFrame | None]:
+        """The small and the large baskets with only these items; small ones that fall below `min_size` go."""
+        items, is_enough = items.select("item"), F.size("contents") >= min_size
+        lines = self._small.where(is_enough).select("basket", F.explode("contents").alias("item"))
+        contents = F.sort_array(F.collect_list("item")).alias("contents")
+        small = lookup(lines, items, "item", "left_semi").groupBy("basket").agg(contents).where(is_enough)
+        large = self._large and lookup(self._large, items, "item", "left_semi").select("basket", "item")
+        return small, large
+
+    def _count_with_large(self, small: DataFrame, large: DataFrame) -> DataFrame:
         """Count every pair that can be frequent, without pairing up the largest baskets.
 
         Each item is set aside in its `min_count - 1` largest baskets. A frequent pair still meets in the
-        smallest basket that it shares (the prefix filter of set similarity joins), and the baskets set
-        aside are then probed for the pairs that met.
+        smallest basket that it shares (the prefix filter of set similarity joins). The baskets set aside are
+        then probed for the pairs that met and that they could lift to `min_count`; no other pair is stored.
         """
-        sized = lookup(self._large, self._large.groupBy("basket").agg(F.count("*").alias("size")), "basket")
+        sized = lookup(large, large.groupBy("basket").agg(F.count("*").alias("size")), "basket")
         largest = top_per_group(sized, ["item"], [F.desc("size"), "basket"], self._min_count - 1)
         aside = materialize(largest.select("basket", "item"))
         blocks = materialize(
@@ -94,7 +106,11 @@ class Baskets:
             .groupBy("basket", F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / self._block)).alias("block"))
             .agg(F.sort_array(F.collect_list("item")).alias("contents"))
         )
-        met = materialize(_add(_count_pairs(self._small.union(blocks.select("contents"))), _count_across(blocks)))
+        met = _add(_count_pairs(small.select("contents").union(blocks.select("contents"))), _count_across(blocks))
+        for side in "ab":
+            met = lookup(met, aside.groupBy("item").count().toDF(side, f"aside_{side}"), side)
+        reach = F.col("count") + F.zeroifnull("aside_a") + F.zeroifnull("aside_b")
+        met = materialize(met.where(reach >= self._min_count).select("a", "b", "count"))
         either_way = F.expr("inline(array(struct(a AS item, b AS other), struct(b AS item, a AS other)))")
         probes = lookup(met.select("a", "b", either_way), aside, "item", "inner")
         hits = lookup(probes, self._large.toDF("basket", "other"), ["basket", "other"], "left_semi")

@@ -2,6 +2,7 @@
 
 Spark plans a filter on `row_number` as a group limit on both sides of the shuffle, so each input task
 sends only its own first rows per group. However many rows a group has, they never meet in one task.
+For a count above that limit's threshold, each of a group's shards is cut to the count first.
 """
 
 from __future__ import annotations
@@ -11,11 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SHARDS = 256
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in a column `position`."""
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_shard = F.row_number().over(Window.partitionBy(*group, F.hash(*rows.columns) % _SHARDS).orderBy(*order))
+        rows = rows.withColumn("position", in_shard).where(F.col("position") <= count)
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
 

@@ -14,6 +14,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans.silver import with_id
 from tillhouse.schemas import SALE, RetailTables
 
+_MERGE_LANES = 1024
+
 
 def repeated_deliveries(transactions: DataFrame) -> DataFrame:
     """The sales that were delivered more than once, and the `kind` of repeat.
@@ -100,12 +102,22 @@ def heavy_values(rows: DataFrame, min_share: float = 0.004, max_error: float = 0
     """The values, null included, that hold about `min_share` of the rows or more in each text column.
 
     One scan fills a frequent-items sketch per column, and no row is shuffled. A sketch that tracks m
-    values misjudges a count by at most 3.5 / m of all rows, which is kept below `max_error`.
+    values misjudges a count by at most 3.5 / m of all rows, which is kept below `max_error`. The tasks' sketches
+    are merged in lanes first, so that no task receives them all. Spark can't merge none, hence the last grouping.
     """
     reported, tracked = ceil(1 / (min_share - max_error)), ceil(3.5 / max_error)
-    sketches = rows.agg(
-        F.count("*").alias("total_rows"),
-        *(F.expr(f"approx_top_k(`{name}`, {reported}, {tracked})").alias(name) for name in rows.columns),
+
+    def each(function: str, size: int) -> list[Column]:
+        return [F.expr(f"approx_top_k_{function}(`{name}`, {size})").alias(name) for name in rows.columns]
+
+    lane = F.spark_partition_id() % _MERGE_LANES
+    sketches = (
+        rows.withColumn("_lane", lane)
+        .groupBy("_lane")
+        .agg(F.count("*").alias("total_rows"), *each("accumulate", tracked))
+        .groupBy(F.col("total_rows") > 0)
+        .agg(F.sum("total_rows").alias("total_rows"), *each("combine", tracked))
+        .select("total_rows", *each("estimate", reported))
     )
     return (
         sketches.unpivot("total_rows", rows.columns, "column_name", "top")

@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import total
 from tillhouse.functions.once import computed_once
 from tillhouse.functions.times import parse_date, utc_date
+from tillhouse.operators.ranking import precedence
 from tillhouse.plans.gold import dated
-from tillhouse.plans.silver import clean_sales, current_products, latest_versions, with_id
+from tillhouse.plans.silver import clean_sales, current_products, with_id
 from tillhouse.schemas import RetailTables
 
 
 def arrival_delays(bronze: RetailTables) -> DataFrame:
     """Per store, how many days pass between a sale and the first load that holds any version of it."""
-    first_loads = with_id(bronze.transactions).groupBy("transaction_id").agg(F.min("ingestion_ts").alias("first_load"))
-    versions = latest_versions(bronze.transactions).join(first_loads.hint("merge"), "transaction_id")
+    version = F.struct(*precedence(bronze.transactions, ["transaction_id"], "ingestion_ts"))
+    versions = (
+        with_id(bronze.transactions)
+        .groupBy("transaction_id")
+        .agg(F.max(version).alias("latest"), F.min("ingestion_ts").alias("first_load"))
+        .select("transaction_id", "latest.*", "first_load")
+    )
     sales = dated(clean_sales(versions, current_products(bronze.products), bronze.stores))
     delays = sales.groupBy(
         "store_id", F.datediff(utc_date("first_load"), "transaction_date").alias("delay")

@@ -29,16 +29,12 @@ def unique_customers(sketches: DataFrame, stores: DataFrame) -> DataFrame:
     """Different customers per month and region, per month and in all, from `customer_sketches`."""
     customers, sales = F.hll_union_agg("customers"), F.sum("transaction_count").alias("transaction_count")
     finest = with_region(sketches, stores).groupBy(sales_month(), "region").agg(customers.alias("customers"), sales)
-    grain = F.when(F.grouping("sales_month") == 1, "all").when(F.grouping("region") == 1, "month")
-    return (
-        finest.rollup("sales_month", "region")
-        .agg(
-            grain.otherwise("month_region").alias("grain"),
-            F.hll_sketch_estimate(customers).alias("unique_customers"),
-            sales,
-        )
-        .select("grain", "sales_month", "region", "unique_customers", "transaction_count")
-    )
+    measures = F.hll_sketch_estimate(customers).alias("unique_customers"), sales
+    grain = F.when(F.grouping("region") == 1, "month").otherwise("month_region").alias("grain")
+    months = finest.groupingSets([["sales_month", "region"], ["sales_month"]], "sales_month", "region")
+    everything = finest.agg(F.lit("all").alias("grain"), *measures).fillna(0)
+    rows = months.agg(grain, *measures).unionByName(everything, allowMissingColumns=True)
+    return rows.select("grain", "sales_month", "region", "unique_customers", "transaction_count")
 
 
 def value_quantiles(silver: RetailTables) -> DataFrame:
