@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import date
+from uuid import uuid4
 
 import pytest
 
@@ -60,6 +61,26 @@ def test_a_night_whose_stage_fails_leaves_an_alert_until_a_rerun_succeeds(landed
     assert keyed(landed.run_log.read(), "metric", "value")["duplicate_count"] == 1
 
 
+def test_a_night_whose_rows_are_all_held_back_fails_and_still_logs_its_finished_stages(lake):
+    stores = "store_id,store_name,region,opened_date\nELEVEN-LONG,One,North,2020-01-01"
+    sales = sales_file([sale("T1", store_id="ELEVEN-LONG")])
+    write_raw(lake, {**DIMENSION_FILES, "stores/stores.csv": stores, "transactions/till.csv": sales})
+    with pytest.raises(StageFailedError, match="serving"):
+        run_nightly(lake.raw, lake, RUN_TIME, FolderTarget(lake.serving))
+    logged = values(lake.run_log.read(), "stage", "metric", "value")
+    assert ("silver", "clean_count", 1) in logged and ("serving", "failed", 1) in logged
+
+
+def test_a_night_takes_its_format_and_its_database_options_from_the_command_line(spark, landed, command):
+    # The credentials are made up for the test, and the database lives in this process only.
+    url, options = f"jdbc:derby:memory:{uuid4().hex}", {"create": "true", "user": "till", "password": "made-up"}
+    (landed.folder / "jdbc.json").write_text(json.dumps(options))
+    database = "--jdbc-options", landed.folder / "jdbc.json", "--schema", "sales"
+    command("nightly", landed.raw, landed.folder, url, "--run-time", "2025-03-02T02:00", "--format", "orc", *database)
+    assert spark.read.jdbc(url, "sales.daily_store_sales").count() == 2
+    assert spark.read.orc(landed.silver.transactions.folder.path).count() == 2
+
+
 def test_a_night_that_fails_the_gate_publishes_nothing(landed, command):
     with pytest.raises(SystemExit, match="nothing was published"):
         command("nightly", landed.raw, landed.folder, landed.serving, "--run-time", "2025-03-09T02:00")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.catalog import QUERIES
+from tillhouse.functions.money import total
 from tillhouse.incremental.dimensions import run_catalogue_update, run_store_update
 from tillhouse.incremental.marts import backfill
 from tillhouse.incremental.refresh import run_increment
@@ -22,18 +23,22 @@ from tillhouse.jobs.nightly import run_nightly
 from tillhouse.jobs.refresh import run_refresh
 from tillhouse.jobs.serving import load_serving, upsert_serving
 from tillhouse.jobs.silver import run_silver
-from tillhouse.schemas import SERVING_TABLES
+from tillhouse.schemas import MEND, SERVING_TABLES
 from tillhouse.session import open_session
 from tillhouse.sources.export import land_export, read_bronze
 from tillhouse.sources.lake import BronzeLayer, GoldLayer, SilverLayer, open_lake
 from tillhouse.sources.location import Location
 from tillhouse.sources.targets import open_target
-from tillhouse.streaming.bronze import ingest_files
+from tillhouse.streaming.bronze import ingest_files, unhide_sales_files
 from tillhouse.streaming.jobs import FOLLOWERS, follow_bronze
 from tillhouse.streaming.running import catch_up, keep_running
+from tillhouse.upkeep.compaction import compact
+from tillhouse.upkeep.erasure import erase_customers
+from tillhouse.upkeep.migration import migrate
+from tillhouse.upkeep.release import release_mended
 
 # How the command line reads a query's parameter, by the type of its default.
-_READERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {int: int, str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -53,19 +58,20 @@ def _land(spark: SparkSession, options: Namespace) -> dict:
 
 def _bronze(spark: SparkSession, options: Namespace) -> dict:
     """Load the raw files into the bronze tables."""
-    bronze = BronzeLayer(Location(spark, options.bronze))
+    bronze = BronzeLayer(Location(spark, options.bronze), file_format=options.format)
     return run_bronze(Location(spark, options.raw), bronze, options.run_time, options.by_header)
 
 
 def _silver(spark: SparkSession, options: Namespace) -> dict:
     """Clean the bronze tables into the silver tables."""
-    silver = SilverLayer(Location(spark, options.silver))
+    silver = SilverLayer(Location(spark, options.silver), options.format)
     return run_silver(read_bronze(spark, options.bronze), silver, options.run_date)
 
 
 def _gold(spark: SparkSession, options: Namespace) -> dict:
     """Build the four marts from the silver tables."""
-    return run_gold(SilverLayer(Location(spark, options.silver)).read(), GoldLayer(Location(spark, options.gold)))
+    gold = GoldLayer(Location(spark, options.gold), file_format=options.format)
+    return run_gold(SilverLayer(Location(spark, options.silver)).read(), gold)
 
 
 def _gate(spark: SparkSession, options: Namespace) -> dict:
@@ -78,7 +84,7 @@ def _gate(spark: SparkSession, options: Namespace) -> dict:
 
 def _serve(spark: SparkSession, options: Namespace) -> dict:
     """Load the marts into the serving tables of a target, which is a JDBC address or a folder."""
-    gold, target = GoldLayer(Location(spark, options.gold)), open_target(spark, options.target)
+    gold, target = GoldLayer(Location(spark, options.gold)), _target(spark, options)
     if options.changes_only:
         return {name: _tally(upsert_serving(gold, target, name), "action") for name in SERVING_TABLES}
     return {"held_back": load_serving(gold, target)}
@@ -86,12 +92,13 @@ def _serve(spark: SparkSession, options: Namespace) -> dict:
 
 def _refresh(spark: SparkSession, options: Namespace) -> dict:
     """Run the bronze, silver and gold stages in turn."""
-    return run_refresh(Location(spark, options.raw), open_lake(spark, options.lake), options.run_time)
+    lake = open_lake(spark, options.lake, file_format=options.format)
+    return run_refresh(Location(spark, options.raw), lake, options.run_time)
 
 
 def _nightly(spark: SparkSession, options: Namespace) -> dict:
     """Refresh the lake, check it and, if it passes, load the serving tables."""
-    lake, target = open_lake(spark, options.lake), open_target(spark, options.target)
+    lake, target = open_lake(spark, options.lake, file_format=options.format), _target(spark, options)
     figures = run_nightly(Location(spark, options.raw), lake, options.run_time, target)
     if "serving" not in figures:
         raise SystemExit("no store sales for the day before the run; nothing was published")
@@ -100,7 +107,7 @@ def _nightly(spark: SparkSession, options: Namespace) -> dict:
 
 def _increment(spark: SparkSession, options: Namespace) -> dict:
     """Take only the newly landed sales files through all layers."""
-    lake = open_lake(spark, options.lake, incremental=True)
+    lake = open_lake(spark, options.lake, incremental=True, file_format=options.format)
     return run_increment(Location(spark, options.raw), lake, options.run_time)
 
 
@@ -124,15 +131,39 @@ def _backfill(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Load the dimensions, then stream the sales files into bronze."""
-    raw, bronze = Location(spark, options.raw), open_lake(spark, options.lake, incremental=True).bronze
+    raw = Location(spark, options.raw)
+    bronze = open_lake(spark, options.lake, incremental=True, file_format=options.format).bronze
     for load in (load_products, load_stores):
-        load(raw, bronze, datetime.now(timezone.utc))
-    _start(ingest_files(raw, bronze), options.every)
+        load(raw, bronze, datetime.now(timezone.utc), keep_times=True)
+    _start(ingest_files(raw, bronze), options.every, lambda: unhide_sales_files(raw, bronze))
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep tables current from the bronze sales that `ingest` adds."""
-    _start(follow_bronze(open_lake(spark, options.lake, incremental=True), options.job), options.every)
+    lake = open_lake(spark, options.lake, incremental=True, file_format=options.format)
+    _start(follow_bronze(lake, options.job), options.every)
+
+
+def _release(spark: SparkSession, options: Namespace) -> dict:
+    """Move the quarantined sales that a Parquet table of mends puts right into silver."""
+    silver = SilverLayer(Location(spark, options.silver))
+    return _tally(release_mended(silver, spark.read.schema(MEND).parquet(options.mends)), "status")
+
+
+def _erase(spark: SparkSession, options: Namespace) -> dict:
+    """Erase the customers whose sales were all loaded before the cutoff."""
+    return erase_customers(open_lake(spark, options.lake), options.cutoff)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> dict:
+    """Merge the small files of a partitioned table."""
+    report = compact(Location(spark, options.table), options.rows_per_file)
+    return report.select(*(total(name).alias(name) for name in ("files_before", "files_after"))).first().asDict()
+
+
+def _migrate(spark: SparkSession, options: Namespace) -> dict:
+    """Copy a lake into another file format, and build the marts of the copy."""
+    return migrate(open_lake(spark, options.lake), open_lake(spark, options.new_lake, file_format=options.format))
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -146,9 +177,15 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         rows.show()
 
 
-def _start(job: DataStreamWriter, every: str | None) -> None:
+def _target(spark: SparkSession, options: Namespace) -> ServingTarget:
+    """Credentials come from a file, since arguments show in process lists and logs."""
+    jdbc_options = json.loads(Location(spark, options.jdbc_options).read_bytes()) if options.jdbc_options else {}
+    return open_target(spark, options.target, schema=options.schema, options=jdbc_options, connections=options.connections)
+
+
+def _start(job: DataStreamWriter, every: str | None, meanwhile: Callable[[], None] | None = None) -> None:
     if every:
-        keep_running(job, every)
+        keep_running(job, every, meanwhile)
     else:
         catch_up(job)
 
@@ -164,13 +201,20 @@ def _parser() -> ArgumentParser:
     details = {
         "first": {"type": date.fromisoformat},
         "last": {"type": date.fromisoformat},
+        "cutoff": {"type": datetime.fromisoformat},
         "job": {"choices": FOLLOWERS},
         "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "UTC unless it names a zone"},
         "--run-date": {"type": date.fromisoformat, "default": now.date(), "help": "default: today in UTC"},
         "--by-header": {"action": "store_true", "help": "bind the sales cells by name instead of position"},
         "--changes-only": {"action": "store_true", "help": "send only the keys that differ from the loaded tables"},
         "--every": {"help": "keep running at an interval such as '5 minutes'; default: catch up and stop"},
+        "--format": {"help": "a file format such as orc; default: a table keeps its own, and a new one is parquet"},
+        "--rows-per-file": {"type": int, "default": 1_000_000},
+        "--jdbc-options": {"help": "a JSON file with Spark's JDBC options, such as user and password"},
+        "--schema": {"default": "gold", "help": "the database schema of the serving tables"},
+        "--connections": {"type": int, "default": 8, "help": "the most connections to the database at a time"},
     }
+    database = "--jdbc-options", "--schema", "--connections"
 
     def add(command: Callable, *arguments: str) -> ArgumentParser:
         added = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
@@ -180,19 +224,23 @@ def _parser() -> ArgumentParser:
         return added
 
     add(_land, "export", "raw")
-    add(_bronze, "raw", "bronze", "--run-time", "--by-header")
-    add(_silver, "bronze", "silver", "--run-date")
-    add(_gold, "silver", "gold")
+    add(_bronze, "raw", "bronze", "--run-time", "--by-header", "--format")
+    add(_silver, "bronze", "silver", "--run-date", "--format")
+    add(_gold, "silver", "gold", "--format")
     add(_gate, "gold", "--run-date")
-    add(_serve, "gold", "target", "--changes-only")
-    add(_refresh, "raw", "lake", "--run-time")
-    add(_nightly, "raw", "lake", "target", "--run-time")
-    add(_increment, "raw", "lake", "--run-time")
+    add(_serve, "gold", "target", "--changes-only", *database)
+    add(_refresh, "raw", "lake", "--run-time", "--format")
+    add(_nightly, "raw", "lake", "target", "--run-time", "--format", *database)
+    add(_increment, "raw", "lake", "--run-time", "--format")
     add(_catalogue, "raw", "lake", "--run-time")
     add(_stores, "raw", "lake", "--run-time")
     add(_backfill, "silver", "gold", "first", "last")
-    add(_ingest, "raw", "lake", "--every")
-    add(_stream, "job", "lake", "--every")
+    add(_ingest, "raw", "lake", "--every", "--format")
+    add(_stream, "job", "lake", "--every", "--format")
+    add(_release, "mends", "silver")
+    add(_erase, "lake", "cutoff")
+    add(_compact, "table", "--rows-per-file")
+    add(_migrate, "lake", "new_lake", "format")
     _add_queries(add(_query))
     return parser
 

@@ -8,41 +8,56 @@ import pyarrow as pa
 
 from tillhouse.functions.times import in_utc
 from tillhouse.jobs.gold import raise_alert, run_gate
-from tillhouse.jobs.refresh import StageFailedError, run_refresh, run_stage
+from tillhouse.jobs.refresh import StageFailedError, refresh_stages, run_stage
 from tillhouse.jobs.serving import load_serving
+from tillhouse.plans.gold import check_previous_day
+from tillhouse.schemas import SERVING_TABLES
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.location import Location
 from tillhouse.sources.targets import ServingTarget
 
 Figures = dict[str, dict[str, int]]
 
+# How the run log names what each stage of the refresh returns.
+_METRICS = {
+    "bronze": lambda counts: {f"{feed}_rows": row_count for feed, row_count in counts.items()},
+    "silver": dict,
+    "gold": lambda counts: {f"{mart}_rows": totals["row_count"] for mart, totals in counts.items()},
+}
+
 
 def run_nightly(raw: Location, lake: Lake, run_time: datetime, target: ServingTarget) -> Figures:
     """Refresh the lake, publish the marts if they pass the gate, and log and return each stage's figures.
 
     A failed stage or gate leaves an alert, and the figures of a failed gate have no `serving` stage:
-    analysts keep the tables of the last good night.
+    analysts keep the tables of the last good night. The serving stage fails if the published store table
+    lacks the day before the run. The figures of the finished stages are logged in every case.
     """
-    run_date = in_utc(run_time).date()
+    run_date, figures = in_utc(run_time).date(), {}
     try:
-        counts = run_refresh(raw, lake, run_time)
+        for stage, counts in refresh_stages(raw, lake, run_time):
+            figures[stage] = _METRICS[stage](counts)
         check = run_stage("gate", lambda: run_gate(lake.gold, [run_date]).first().asDict())
-        figures = {
-            "bronze": {f"{feed}_rows": row_count for feed, row_count in counts["bronze"].items()},
-            "silver": counts["silver"],
-            "gold": {f"{mart}_rows": totals["row_count"] for mart, totals in counts["gold"].items()},
-            "gate": {"previous_day_rows": check["row_count"]},
-        }
+        figures["gate"] = {"previous_day_rows": check["row_count"]}
         if check["passed"]:
-            held_back = run_stage("serving", lambda: load_serving(lake.gold, target))
+            held_back = run_stage("serving", lambda: _publish(lake, target, run_date))
             figures["serving"] = {f"{mart}_held_back": row_count for mart, row_count in held_back.items()}
     except StageFailedError as failure:
         raise_alert(lake.gold, run_date, str(failure))
+        _log_run(lake, run_date, {**figures, failure.stage: {"failed": 1}})
         raise
     _log_run(lake, run_date, figures)
     return figures
 
 
+def _publish(lake: Lake, target: ServingTarget, run_date: date) -> dict[str, int]:
+    held_back = load_serving(lake.gold, target)
+    check = check_previous_day(target.read(SERVING_TABLES["daily_store_sales"]), [run_date]).first()
+    if not check.passed:
+        raise RuntimeError(f"all store sales of {check.checked_date} were held back")
+    return held_back
+
+
 def _log_run(lake: Lake, run_date: date, figures: Figures) -> None:
     records = [
         {"stage": stage, "metric": metric, "value": value}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.schemas import BRONZE_PRODUCT, BRONZE_SALE, BRONZE_STORE, DELIVERY, FEEDS, RetailTables
+from tillhouse.schemas import BRONZE_PRODUCT, BRONZE_SALE, BRONZE_STORE, DELIVERY, FEEDS, MEND, RetailTables
 from tillhouse.sources.lake import BronzeLayer
 from tillhouse.sources.landing import land
 from tillhouse.sources.location import Location
@@ -43,6 +43,11 @@ def read_deliveries(spark: SparkSession, data_dir: str, feeds: Sequence[str] = F
     return reduce(DataFrame.unionByName, parts)
 
 
+def read_mends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of quarantined sales that clerks have saved."""
+    return _read(Location(spark, data_dir), "quarantine_mends", MEND)
+
+
 def land_export(data_dir: str, raw: Location, feeds: Sequence[str] = FEEDS) -> DataFrame:
     """Land an export's delivered files in the raw folder and list them."""
     return land(read_deliveries(raw.spark, data_dir, feeds), raw)

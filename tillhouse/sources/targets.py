@@ -147,9 +147,11 @@ class DatabaseTarget:
         return closing(java.sql.DriverManager.getConnection(self._options["url"], properties))
 
 
-def open_target(spark: SparkSession, address: str) -> ServingTarget:
-    """The target at a JDBC address or, for any other text, in that folder."""
-    return DatabaseTarget(spark, address) if address.startswith("jdbc:") else FolderTarget(Location(spark, address))
+def open_target(spark: SparkSession, address: str, **database: object) -> ServingTarget:
+    """The target at a JDBC address, with the further arguments of `DatabaseTarget`, or else in that folder."""
+    if address.startswith("jdbc:"):
+        return DatabaseTarget(spark, address, **database)
+    return FolderTarget(Location(spark, address))
 
 
 def _column_list(table: ServingTable) -> str:

@@ -19,7 +19,7 @@ def has_statement(name: str) -> bool:
 
 
 def statement(name: str) -> str:
-    """The complete SQL, which needs only the six tables of an export as views."""
+    """The complete SQL, which needs only the tables of an export as views."""
     return complete(_text(name))
 
 
