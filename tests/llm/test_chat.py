@@ -18,17 +18,29 @@ EXCHANGE = [("user", "Q"), ("assistant", "A")]
 
 def converted(spark, contents, *layouts):
     texts = [json.dumps(content) if isinstance(content, dict | list) else content for content in contents]
-    rows = canonical_turns(with_clashing_columns(frame(spark, enumerate(texts), "conv_id long, record string")), *layouts)
-    return [(row.layout, row.turns and [tuple(turn) for turn in row.turns]) for row in rows.orderBy("conv_id").collect()]
+    rows = canonical_turns(
+        with_clashing_columns(frame(spark, enumerate(texts), "conv_id long, record string")), *layouts
+    )
+    return [
+        (row.layout, row.turns and [tuple(turn) for turn in row.turns]) for row in rows.orderBy("conv_id").collect()
+    ]
 
 
 def test_each_record_gets_the_mapping_of_its_own_layout(spark):
     parts = [{"type": "text", "text": "Q"}, {"type": "image", "url": "x"}, {"text": "?"}]
     cases = [
-        ({"id": 7, "messages": [{"content": "Q", "role": "user"}, {"role": "assistant", "content": "A", "x": {"y": 1}}]}, "messages", EXCHANGE),
+        (
+            {"id": 7, "messages": [{"content": "Q", "role": "user"}, {"role": "assistant", "content": "A", "x": {"y": 1}}]},
+            "messages",
+            EXCHANGE,
+        ),
         ({"messages": [{"role": "user", "content": parts}]}, "message_parts", [("user", "Q?")]),
         ({"messages": [{"role": None, "content": None}]}, "messages", [("", "")]),
-        ({"system": "S", "conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, "speakers", [("system", "S"), *EXCHANGE]),
+        (
+            {"system": "S", "conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]},
+            "speakers",
+            [("system", "S"), *EXCHANGE],
+        ),
         ({"instruction": "Q", "input": "I", "output": "A"}, "instruction", [("user", "Q\n\nI"), EXCHANGE[1]]),
         ({"output": "A", "instruction": "Q", "input": "", "system": None}, "instruction", EXCHANGE),
         ({"instruction": "Q", "response": "A"}, "instruction_context", EXCHANGE),
@@ -46,16 +58,23 @@ def test_a_new_layout_only_has_to_be_declared(spark):
 
 
 def test_no_text_can_forge_a_marker_and_every_text_comes_back(spark):
-    chance, bits = random.Random(1), ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "😀", "$1", "assistant", "x" * 1300]
+    chance, bits = random.Random(1), [
+        "<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "😀", "$1", "assistant", "x" * 1300
+    ]
     roles = ["user", "assistant", "assistant", "", "to\nol<|im_end|> +%"]
     chats = [
-        [{"role": chance.choice(roles), "text": "".join(chance.choices(bits, k=chance.randint(0, 6)))} for _ in range(number % 9)]
+        [
+            {"role": chance.choice(roles), "text": "".join(chance.choices(bits, k=chance.randint(0, 6)))}
+            for _ in range(number % 9)
+        ]
         for number in range(300)
     ]
     chats.append([{"role": "assistant", "text": "<|😀" * 9000 + "<\\|" * 9000}])
     rows = format_turns(frame(spark, zip(chats), "turns array<struct<role: string, text: string>>"))
     text = F.col("formatted")
-    for row in records(rows.withColumns({"back": parsed_turns(text), "loss": text_under_mask(text, F.col("loss_mask"))})):
+    for row in records(
+        rows.withColumns({"back": parsed_turns(text), "loss": text_under_mask(text, F.col("loss_mask"))})
+    ):
         assert row["back"] == row["turns"] and len(row["loss_mask"]) == len(row["formatted"])
         assert row["formatted"].count("<|") == 2 * len(row["turns"])
         assert row["loss"] == "".join(turn["text"] for turn in row["turns"] if turn["role"] == "assistant")
@@ -63,10 +82,15 @@ def test_no_text_can_forge_a_marker_and_every_text_comes_back(spark):
 
 def test_rows_with_nulls_ties_and_repeats_have_a_defined_order(spark):
     long_text = prose(50_000, 1)
-    rows = [(1, None, "user", "last"), (1, 2, "assistant", "b"), (1, 2, "assistant", "a"), (1, 2, "assistant", "a")]
+    rows = [(1, None, "user", "last"), (1, 2000, "assistant", "b"), (1, 2, "assistant", "a"), (1, 2, "assistant", "a")]
+    rows += [(2, 1, "user", "y"), (2, 1, "user", "x")]
     rows += [(1, 0, None, None), (None, 0, "assistant", long_text)]
     digests = conversation_digests(with_clashing_columns(frame(spark, rows, TURN_ROW)))
-    expected = {1: (5, "\n\nassistant\na\nassistant\na\nassistant\nb\nuser\nlast\n", "aab"), None: (1, f"assistant\n{long_text}\n", long_text)}
+    expected = {
+        1: (5, "\n\nassistant\na\nassistant\na\nassistant\nb\nuser\nlast\n", "aab"),
+        2: (2, "user\nx\nuser\ny\n", ""),
+        None: (1, f"assistant\n{long_text}\n", long_text),
+    }
     assert keyed(digests, "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256") == {
         conv_id: (turns, sha256(transcript.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
         for conv_id, (turns, transcript, loss) in expected.items()

@@ -71,6 +71,12 @@ class Layout:
     def path_sets(self) -> list[set[str]]:
         return [set().union(*choice) for choice in product(*(part.path_sets() for part in self.parts))]
 
+    def fingerprints(self) -> list[Column]:
+        return [_fingerprint(F.lit(list(paths))) for paths in self.path_sets()]
+
+    def turns(self, record: Column) -> Column:
+        return F.concat(*(part.turns(record) for part in self.parts))
+
 
 _SYSTEM = Turn("system", "system", optional=True)
 
@@ -87,41 +93,39 @@ LAYOUTS = (
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """For each row of `conv_id` and a JSON `record`: `conv_id`, its `fingerprint`, its `layout` and its `turns`.
+    """Replace each row's JSON `record` by its `fingerprint`, the name of its `layout` and its `turns`.
 
     A null role or text is an empty one. A record that is null, is no JSON or fits no layout keeps its row with
-    a null layout and null turns; if two layouts fit, the first wins. Repeated rows and null ids are carried,
-    and other columns are ignored. A typed table's record is `to_json(struct("*"))`.
+    a null layout and null turns; if two layouts fit, the first wins. Repeated rows and all other columns stay,
+    except those of the three new names. A typed table's record is `to_json(struct("*"))`.
     """
     known = sorted({path for layout in layouts for paths in layout.path_sets() for path in paths})
     depth = max(1 + path.count(".") + path.count("[]") for path in known)
-    paths = F.array_intersect(_field_paths(F.col("record"), F.lit(None).cast("string"), depth), F.lit(known))
-    names = [
-        F.when(F.col("fingerprint").isin(*(_fingerprint(F.lit(list(paths))) for paths in layout.path_sets())), layout.name)
-        for layout in layouts
-    ]
-    turns = [
-        F.when(F.col("layout") == layout.name, F.concat(*(part.turns(F.col("record")) for part in layout.parts)))
-        for layout in layouts
-    ]
+    record = F.col("record")
+    paths = F.array_intersect(_field_paths(record, F.lit(None).cast("string"), depth), F.lit(known))
+    names = [F.when(F.col("fingerprint").isin(layout.fingerprints()), layout.name) for layout in layouts]
+    turns = [F.when(F.col("layout") == layout.name, layout.turns(record)) for layout in layouts]
     return (
-        records.select("conv_id", computed_once(F.try_parse_json("record")).alias("record"))
+        records.withColumn("record", computed_once(F.try_parse_json(record)))
         .withColumn("fingerprint", computed_once(_fingerprint(paths)))
         .withColumn("layout", F.coalesce(*names))
-        .select("conv_id", "fingerprint", "layout", computed_once(F.coalesce(*turns)).alias("turns"))
+        .withColumn("turns", computed_once(F.coalesce(*turns)))
+        .drop("record")
     )
 
 
-def gather_messages(rows: DataFrame) -> DataFrame:
-    """From rows of `conv_id`, `turn`, `role` and `text`: each conversation's `messages`, and their JSON `record`.
+def gather_messages(rows: DataFrame, turns_per_part: int = 256) -> DataFrame:
+    """From rows of `conv_id`, `turn`, `role` and `text`: a JSON `record` of messages per conversation and `part`.
 
-    Turns without a number come last, ties are ordered by role and text, and a repeated row is a repeated turn.
-    A null role or text is an empty one, and the rows with a null id are one conversation.
+    A part spans `turns_per_part` turn numbers, so a conversation of any length is shared between tasks. Its
+    formatted parts, joined in order with a null part last, are the formatted conversation. Turns without a number
+    come last, ties are ordered by role and text, and a repeated row is a repeated turn. A null role or text is
+    an empty one, and the rows with a null id are one conversation.
     """
     message = F.struct(text_or_empty("role").alias("role"), text_or_empty().alias("content")).alias("message")
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn").alias("last"), "turn", message)))
-    conversations = rows.groupBy("conv_id").agg(ordered.message.alias("messages"))
-    return conversations.withColumn("record", F.to_json(F.struct("messages")))
+    messages = F.sort_array(F.collect_list(F.struct("turn", message))).message.alias("messages")
+    parts = rows.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part"))
+    return parts.agg(F.to_json(F.struct(messages)).alias("record"))
 
 
 def _fingerprint(paths: Column) -> Column:

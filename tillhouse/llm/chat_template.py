@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.once import computed_once
+from tillhouse.llm.frames import text_or_empty
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -24,18 +25,21 @@ def format_turns(conversations: DataFrame, trained_roles: Sequence[str] = ("assi
     """Set `formatted` and `loss_mask` from the column `turns`; all other columns stay.
 
     The mask has a character for each code point of the text: 1 within the texts of `trained_roles`, else 0.
-    Null turns give nulls, and no turns give empty strings.
+    Null turns give nulls, no turns give empty strings, and a null role or text is an empty one.
     """
 
     def head(turn: Column) -> Column:
-        return F.concat(F.lit(TURN_START), F.url_encode(turn.role), F.lit("\n"))
+        return F.concat(F.lit(TURN_START), F.url_encode(text_or_empty(turn.role)), F.lit("\n"))
+
+    def body(turn: Column) -> Column:
+        return escaped(text_or_empty(turn.text))
 
     def rendered(turn: Column) -> Column:
-        return F.concat(head(turn), escaped(turn.text), F.lit(TURN_END))
+        return F.concat(head(turn), body(turn), F.lit(TURN_END))
 
     def mask(turn: Column) -> Column:
         flag = F.when(turn.role.isin(*trained_roles), "1").otherwise("0")
-        before, within = F.repeat(F.lit("0"), F.length(head(turn))), F.repeat(flag, F.length(escaped(turn.text)))
+        before, within = F.repeat(F.lit("0"), F.length(head(turn))), F.repeat(flag, F.length(body(turn)))
         return F.concat(before, within, F.lit("0" * len(TURN_END)))
 
     text, loss_mask = (computed_once(F.array_join(F.transform("turns", part), "")) for part in (rendered, mask))

@@ -13,7 +13,7 @@ from tillhouse.sources.scratch import Scratch, scratch_space
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def text_or_empty(column: str = "text") -> Column:
+def text_or_empty(column: Column | str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 

@@ -120,17 +120,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turn_rows: DataFrame) -> DataFrame:
     """Format conversations that are given as a row per turn, and digest the turns and loss text read back."""
-    formatted = format_turns(canonical_turns(gather_messages(turn_rows)))
-    text = F.col("formatted")
-    read_back = formatted.select(
-        "conv_id", text, parsed_turns(text).alias("turns"), text_under_mask(text, F.col("loss_mask")).alias("loss")
+    text, loss = F.col("formatted"), text_under_mask(F.col("formatted"), F.col("loss_mask"))
+    parts = format_turns(canonical_turns(gather_messages(turn_rows))).withColumn("turns", parsed_turns(text))
+    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    read_back = F.struct(F.isnull("part"), "part", F.array_join(lines, "").alias("transcript"), loss.alias("loss"))
+    conversations = parts.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sum(F.length(text)).alias("formatted_chars"),
+        F.sort_array(F.collect_list(read_back)).alias("parts"),
     )
-    transcript = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
+    transcript, loss = (F.array_join(f"parts.{name}", "") for name in ("transcript", "loss"))
+    return conversations.select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(transcript, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(text).cast("long").alias("formatted_chars"),
+        "n_turns",
+        F.sha2(transcript, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
     )
