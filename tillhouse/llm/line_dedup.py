@@ -51,14 +51,15 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_near_length: int = 2
     size from which a bucket is split; it has no effect on the result.
     """
     probes = _probes(max_edits)
-    keys = F.array(*(probe.within(F.col("line")).key for probe in probes))
     with scratch_space(docs.sparkSession) as scratch:
-        hashed = _lines(docs).withColumn("keys", F.when(F.length("line") >= min_near_length, keys))
-        hashed = stored(hashed.select("place", "digest", F.hash("line").alias("check"), "keys"), scratch)
-        suspects = stored(_sharing_a_bucket(hashed, probes), scratch)
+        with scratch_space(docs.sparkSession) as briefly:
+            hashed = stored(_hashed_lines(docs, probes, min_near_length), briefly)
+            copies = stored(_later_copies(hashed), scratch)
+            distinct = stored(hashed.where(F.isnotnull("keys")).select("digest", "keys.*").distinct(), scratch)
+        suspects = stored(_sharing_a_bucket(distinct, probes, scratch), scratch)
         members = stored(_bucket_members(docs, suspects, probes, min_near_length), scratch)
         members = stored(_repartitioned_where_crowded(members, probes, crowd), scratch)
-        places = _later_copies(hashed).union(_near_an_earlier_line(members, max_edits, crowd))
+        places = copies.union(_near_an_earlier_line(members, max_edits, crowd))
         return stored(places.groupBy("place.document").agg(F.sort_array(F.collect_set("place.number")).alias("dropped")))
 
 
@@ -99,21 +100,28 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(WORD)).select(place, "line", F.xxhash64("line").alias("digest"))
 
 
+def _hashed_lines(docs: DataFrame, probes: list[_Probe], min_length: int) -> DataFrame:
+    keys = F.struct(*(probe.within(F.col("line")).key.alias(f"key_{slot}") for slot, probe in enumerate(probes)))
+    keys = F.when(F.length("line") >= min_length, keys)
+    return _lines(docs).select("place", "digest", F.hash("line").alias("check"), keys.alias("keys"))
+
+
 def _later_copies(hashed: DataFrame) -> DataFrame:
     firsts = hashed.groupBy("digest", "check").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
     copies = lookup(hashed, firsts.where("copies > 1"), ["digest", "check"], "inner")
     return copies.where(F.col("place") > F.col("first")).select("place")
 
 
-def _sharing_a_bucket(hashed: DataFrame, probes: list[_Probe]) -> DataFrame:
-    """The `digest` of each distinct line that meets another in the index, with the `shared` keys."""
-    slots = [f"key_{slot}" for slot in range(len(probes))]
-    keys = (F.col("keys")[slot].alias(name) for slot, name in enumerate(slots))
-    distinct = hashed.where(F.isnotnull("keys")).select("digest", *keys).distinct()
-    own_slots = [name for name, probe in zip(slots, probes) if probe.is_own_segment]
-    filed, probing = (distinct.select("digest", F.explode(F.array(*names)).alias("key")) for names in (own_slots, slots))
-    index = filed.groupBy("key").agg(F.min("digest").alias("indexed"))
-    met = lookup(probing, index, "key", "inner").where("digest != indexed")
+def _sharing_a_bucket(distinct: DataFrame, probes: list[_Probe], scratch: Scratch) -> DataFrame:
+    """The `digest` of each distinct line that meets another in the index, with the `shared` keys.
+
+    The index needs only one line per key: the others that are filed under it find that one by their own probes.
+    """
+    _, *slots = distinct.columns
+    own_slots = [slot for slot, probe in zip(slots, probes) if probe.is_own_segment]
+    filed, probing = (distinct.select("digest", F.explode(F.array(*some)).alias("key")) for some in (own_slots, slots))
+    index = stored(filed.groupBy("key").agg(F.min("digest").alias("indexed")), scratch)
+    met = probing.join(index, "key").where("digest != indexed")
     both = met.select(F.explode(F.array("digest", "indexed")).alias("digest"), "key")
     return both.groupBy("digest").agg(F.collect_set("key").alias("shared"))
 
@@ -123,7 +131,9 @@ def _bucket_members(docs: DataFrame, suspects: DataFrame, probes: list[_Probe],
     fetched = lookup(_lines(docs).where(F.length("line") >= min_length), suspects, "digest", "inner")
     firsts = fetched.groupBy("digest", "line").agg(F.min("place").alias("place"), F.first("shared").alias("shared"))
     tried = F.array(*(probe.within(F.col("line")) for probe in probes))
-    return firsts.select("line", "place", F.inline(F.filter(tried, lambda probe: F.array_contains("shared", probe.key))))
+    met = F.filter(tried, lambda probe: F.array_contains("shared", probe.key))
+    signed = firsts.withColumn("parities", bigram_parities(F.col("line")))
+    return signed.select("line", "place", "parities", F.inline(met))
 
 
 def _repartitioned_where_crowded(members: DataFrame, probes: list[_Probe], crowd: int) -> DataFrame:
@@ -148,7 +158,6 @@ def _repartitioned_where_crowded(members: DataFrame, probes: list[_Probe], crowd
     return (
         lookup(members, ends, "key")
         .withColumn("core", F.substr("rest", F.least("prefix", shortest) + 1, core_length))
-        .withColumn("parities", F.when(is_crowded, bigram_parities(F.col("line"))).otherwise(0))
         .select("line", "place", "parities", F.explode(keys).alias("key"))
     )
 
