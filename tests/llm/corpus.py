@@ -23,7 +23,7 @@ ODD_ROWS = [
     (3, " \t\r\n\x0b\x0c "),
     (4, "One"),
     (5, "Two  WORDS\n"),
-    (6, "  ÄÖ İx á ́b 😀😀   x y ▁ z▁ \x00 \x1c ΟΔΟΣ it's 12.5 <|endoftext|>a "),
+    (6, "  ÄÖ İx a\u0301 \u0301b 😀😀 \u00a0 x\u2028y ▁ z▁ \x00 \x1c ΟΔΟΣ it's 12.5 <|endoftext|>a "),
     (7, prose(30_000, 7)),
     (8, "x" * 20_000),
     (9, prose(80, 9)),

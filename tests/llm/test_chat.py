@@ -30,7 +30,7 @@ def test_each_record_gets_the_mapping_of_its_own_layout(spark):
     parts = [{"type": "text", "text": "Q"}, {"type": "image", "url": "x"}, {"text": "?"}]
     cases = [
         (
-            {"id": 7, "messages": [{"content": "Q", "role": "user"}, {"role": "assistant", "content": "A", "x": {"y": 1}}]},
+            {"id": 7, "messages": [{"content": "Q", "role": "user"}, {"role": "bot", "content": "A", "x": {"y": 1}}]},
             "messages",
             EXCHANGE,
         ),

@@ -17,11 +17,15 @@ def dice(one, other):
 
 def test_notices_headers_and_full_texts_are_found_inside_other_text(spark):
     filler = prose(300, 1)
-    commented = "\n".join(f" * {line}" for line in TEMPLATES["BSD-3-Clause"][0].replace("the copyright holder", "Acme").split("\n"))
+    commented = "\n".join(
+        f" * {line}" for line in TEMPLATES["BSD-3-Clause"][0].replace("the copyright holder", "Acme").split("\n")
+    )
     expected = {
         f"{filler}\nReleased under the MIT License.": ["MIT"],
         f"{filler}. RELEASED under the ISC licence! {filler}": ["ISC"],
-        f"Licensed under CC BY-NC 4.0.\n{filler}\nAll rights reserved.": ["CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"],
+        f"Licensed under CC BY-NC 4.0.\n{filler}\nAll rights reserved.": [
+            "CC-BY-NC-4.0", "LicenseRef-All-Rights-Reserved"
+        ],
         "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
         f"/* Copyright 2020 Acme\n *\n{commented}\n */\n{filler}": ["BSD-3-Clause"],
         f"{prose(30_000, 2)}\n\n{TEMPLATES['Apache-2.0'][0]}": ["Apache-2.0"],

@@ -45,8 +45,12 @@ def test_the_bit_parallel_distance_agrees_with_the_full_matrix(spark, max_edits)
     pairs = [(text, edited(text, chance.randint(0, 3 * max_edits + 2), chance)) for text in texts]
     one, other, distance = F.col("one"), F.col("other"), F.levenshtein("one", "other")
     flipped = F.bit_count(bigram_parities(one).bitwiseXOR(bigram_parities(other)))
-    checks = within_edits(one, other, max_edits).alias("within"), distance <= max_edits, (flipped <= 4 * distance).alias("b")
-    assert values(frame(spark, pairs, "one string, other string"), *checks).keys() == {(True,) * 3, (False, False, True)}
+    checks = within_edits(one, other, max_edits).alias("within"), distance <= max_edits, (
+        flipped <= 4 * distance
+    ).alias("b")
+    assert values(frame(spark, pairs, "one string, other string"), *checks).keys() == {
+        (True,) * 3, (False, False, True)
+    }
 
 
 @pytest.mark.parametrize("max_edits, crowd", [(2, 256), (2, 2), (3, 3)])
@@ -65,7 +69,9 @@ def test_limits_and_odd_rows(spark):
     twenty, long_text = "abcdefghijklmnopqrst", dict(ODD_ROWS)[7]
     changed = {
         (20, f"{twenty}\n\n{twenty}\n\nOne"): (f"{twenty}\n\n", (2, 4)),
-        (21, "abcdefgXijklmnopqrsY\nZZZdefghijklmnopqrst\n" + twenty[1:]): ("ZZZdefghijklmnopqrst\n" + twenty[1:], (0,)),
+        (21, "abcdefgXijklmnopqrsY\nZZZdefghijklmnopqrst\n" + twenty[1:]): (
+            "ZZZdefghijklmnopqrst\n" + twenty[1:], (0,)
+        ),
         (22, f"!{long_text}!"): ("", (0,)),
     }
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *changed]))

@@ -13,7 +13,9 @@ from tillhouse.llm.frames import stored
 FOOTER, LONG = "Read more stories on our front page", prose(3000, 1)
 CLEAN = [(number, prose(80, number)) for number in range(100, 160)]
 TOXIC = [(number, f"{prose(40, number)} nitwit {prose(40, 1000 + number)} dunce") for number in range(200, 220)]
-PLANTED = [(20, f"{prose(80, 20)}\n{FOOTER}"), (21, f"{prose(80, 21)}\n{FOOTER}!"), (22, LONG), (23, f"{LONG} and more")]
+PLANTED = [
+    (20, f"{prose(80, 20)}\n{FOOTER}"), (21, f"{prose(80, 21)}\n{FOOTER}!"), (22, LONG), (23, f"{LONG} and more")
+]
 
 
 def write_corpus(spark, folder, rows, labels):

@@ -41,9 +41,13 @@ def test_a_text_is_judged_by_the_habits_of_its_own_source(spark):
 
     rows = [(number, prose(100, number), "en", None) for number in range(60)]
     rows += [(100 + number, table(number), "en", "tables") for number in range(12)]
-    rows += [(200, table(0), "en", None), (201, table(0), "en", "tiny"), (202, table(0), None, "tiny"), (0, None, "en", None)]
+    rows += [
+        (200, table(0), "en", None), (201, table(0), "en", "tiny"), (202, table(0), None, "tiny"), (0, None, "en", None)
+    ]
     docs = with_clashing_columns(documents(spark, [*rows, rows[1]]))
-    rejected = judge_quality(docs, min_group=10).where("NOT kept").selectExpr("doc_id", "array_join(failed_rules, ',') AS why")
+    rejected = judge_quality(docs, min_group=10).where("NOT kept").selectExpr(
+        "doc_id", "array_join(failed_rules, ',') AS why"
+    )
     assert keyed(rejected, "doc_id", "why") == {200: "symbols", 201: "symbols", 0: ""}
     kept = drop_low_quality(docs, min_group=10)
     assert kept.columns == docs.columns
@@ -61,7 +65,9 @@ def test_merged_sketches_equal_one_of_everything_and_keep_their_error(spark):
 
 
 def test_labelled_junk_goes_and_labelled_prose_stays(spark, data_dir):
-    verdicts = quality_verdicts(spark, data_dir).where("NOT base_failed").join(read_table(spark, data_dir, "labels"), "doc_id")
+    verdicts = quality_verdicts(spark, data_dir).where("NOT base_failed").join(
+        read_table(spark, data_dir, "labels"), "doc_id"
+    )
     outcomes = values(verdicts, "quality", "kept")
     assert outcomes[1, True] > 100 * outcomes[1, False] and outcomes[0, False] > 10 * outcomes[0, True]
 

@@ -13,7 +13,9 @@ VECTOR = "vec_id long, vector array<long>"
 
 def plain_search(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(-sum(x * y for x, y in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        scores = [
+            (-sum(x * y for x, y in zip(query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id
+        ]
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1))
 
 
@@ -22,14 +24,18 @@ def test_pruning_changes_neither_scores_nor_ties(spark, dimensions, reach, block
     matrix = np.random.default_rng(dimensions).integers(-reach, reach, (900, dimensions))
     matrix[::3], matrix[5] = matrix[0], 0
     rows = list(enumerate(matrix.tolist()))
-    found = top_inner_products(frame(spark, rows[::5], VECTOR), frame(spark, rows, VECTOR), 7, block_values=block_values)
+    found = top_inner_products(
+        frame(spark, rows[::5], VECTOR), frame(spark, rows, VECTOR), 7, block_values=block_values
+    )
     assert values(found) == Counter(plain_search(rows[::5], rows, 7))
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark, tmp_path):
     rows = [(0, [1.0, -0.0001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [-1.0, 1.0]), (None, [1.0, 1.0])]
     rows += [(100, None), (200, [1.0, None]), (300, [float("nan"), 1.0]), (4, [float("-inf"), 1.0])]
-    with_clashing_columns(frame(spark, rows, "vec_id long, embedding array<float>")).write.parquet(f"{tmp_path}/embeddings.parquet")
+    with_clashing_columns(frame(spark, rows, "vec_id long, embedding array<float>")).write.parquet(
+        f"{tmp_path}/embeddings.parquet"
+    )
     expected = [(0, 1, 1, 1024 * 512), (0, 2, 2, 0), (0, 3, 3, -1024 * 1025)]
     assert values(nearest_embeddings(spark, str(tmp_path))) == Counter(expected)
 

@@ -30,7 +30,9 @@ def groups_of(nodes, links):
 
 
 def plain_groups(prints, distance):
-    return groups_of(prints, (pair for pair in combinations(prints, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance))
+    return groups_of(
+        prints, (pair for pair in combinations(prints, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance)
+    )
 
 
 def test_fingerprints_and_classes_are_those_of_a_plain_reading(spark, tmp_path):

@@ -20,9 +20,13 @@ INSULTS = ["nitwit", "blockhead", "dunce", "buffoon"]
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(1)
-    rows = [(n, f"{prose(6, n)} {'' if n % 4 else chance.choice(INSULTS)} {prose(4, 1000 + n)}.") for n in range(100, 700)]
+    rows = [
+        (n, f"{prose(6, n)} {'' if n % 4 else chance.choice(INSULTS)} {prose(4, 1000 + n)}.") for n in range(100, 700)
+    ]
     labels = [(n, int(n % 4 == 0)) for n, _ in rows] + [(1, 1), (2, 0), (4, None), (None, 1), (101, 0)]
-    return train_toxicity(with_clashing_columns(documents(spark, rows + ODD_ROWS)), frame(spark, labels, LABEL), landmarks=64)
+    return train_toxicity(
+        with_clashing_columns(documents(spark, rows + ODD_ROWS)), frame(spark, labels, LABEL), landmarks=64
+    )
 
 
 def test_the_kernel_weighs_shared_subsequences_by_their_gaps():
@@ -34,7 +38,9 @@ def test_the_kernel_weighs_shared_subsequences_by_their_gaps():
         return Counter({key: weight / np.linalg.norm(list(weights.values())) for key, weight in weights.items()})
 
     strings = ["", "a", "dunce", "duxnce", "banana", "ananas", "é😀é😀é"]
-    expected = [[sum(weight * plain(other)[key] for key, weight in plain(one).items()) for other in strings] for one in strings]
+    expected = [
+        [sum(weight * plain(other)[key] for key, weight in plain(one).items()) for other in strings] for one in strings
+    ]
     vectors = Subsequences.of(strings)
     assert vectors.kernel(vectors) == pytest.approx(np.array(expected), abs=1e-6)
 

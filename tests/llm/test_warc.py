@@ -22,7 +22,9 @@ PAYLOADS = [prose(words, words).encode() for words in (0, 30, 4000, 12, 200)]
 
 def record(payload):
     digest = b32encode(hashlib.sha1(payload).digest())
-    return b"WARC/1.0\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (digest, len(payload), payload)
+    return b"WARC/1.0\r\nWARC-Block-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (
+        digest, len(payload), payload
+    )
 
 
 def salvaged(content, limit=2**20):
@@ -82,9 +84,17 @@ def test_pages_come_back_with_large_copies_as_revisits(spark, tmp_path, compress
     write_archives(with_clashing_columns(failing_once(frame(spark, rows, PAGE))), folder, gzip=compressed)
     entries = read_archives(spark, folder)
     payloads = {row: (row[2] or "").encode() for row in rows}
-    assert values(entries, "problem", "payload") == Counter((None, b"" if pages[row] else payloads[row]) for row in rows)
+    assert values(entries, "problem", "payload") == Counter(
+        (None, b"" if pages[row] else payloads[row]) for row in rows
+    )
     assert values(page_index(entries)) == Counter(
-        (row[0], len(payloads[row]), hashlib.sha1(payloads[row]).hexdigest(), "revisit" if pages[row] else "response", pages[row])
+        (
+            row[0],
+            len(payloads[row]),
+            hashlib.sha1(payloads[row]).hexdigest(),
+            "revisit" if pages[row] else "response",
+            pages[row],
+        )
         for row in rows
     )
     with pytest.raises(FileExistsError):

@@ -25,7 +25,8 @@ def common_prefix_length(one: Column, other: Column) -> Column:
     def search(shortest: Column) -> Column:
         def extend(known: Column, step: Column) -> Column:
             longer = known + step
-            return F.when((longer <= shortest) & (F.left(one, longer) == F.left(other, longer)), longer).otherwise(known)
+            is_common = (longer <= shortest) & (F.left(one, longer) == F.left(other, longer))
+            return F.when(is_common, longer).otherwise(known)
 
         bits = F.sequence(F.log2(shortest + 1).cast("int"), F.lit(0))
         return F.aggregate(F.transform(bits, lambda bit: F.call_function("shiftleft", F.lit(1), bit)), F.lit(0), extend)

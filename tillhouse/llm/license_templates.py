@@ -92,7 +92,10 @@ TEMPLATES = {
         identifier: [_GNU_HEADER.format(name=name, version=version), *_notices(f"the {name}, version {version}")]
         for identifier, (name, version) in _GNU_LICENSES.items()
     },
-    **{f"CC-{terms}-4.0": _creative_commons(terms) for terms in ["BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"]},
+    **{
+        f"CC-{terms}-4.0": _creative_commons(terms)
+        for terms in ["BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"]
+    },
     "CC0-1.0": _notices("CC0 1.0 Universal"),
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],

@@ -24,7 +24,9 @@ _MAX_PARAGRAPHS = 6
 _ROUNDING = 1e-9
 
 
-def scan_licenses(docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_dice: float = 0.8
+) -> DataFrame:
     """For each row of `docs`: `doc_id`, its best `license` with that `dice`, and all its `licenses`, best first.
 
     Case, punctuation, comment marks and the spelling "licence" are normalised away. The passages of a text are
@@ -81,19 +83,21 @@ def _bigrams(text: Column) -> Column:
 
 def _passages(text: Column) -> Column:
     def runs(paragraphs: Column) -> Column:
-        lengths = range(1, _MAX_PARAGRAPHS + 1)
-        starts = F.sequence(F.lit(1), F.size(paragraphs))
-        return F.transform(starts, lambda at: F.array(*(F.concat_ws("\n", F.slice(paragraphs, at, n)) for n in lengths)))
+        def starting(at: Column) -> Column:
+            return F.array(*(F.concat_ws("\n", F.slice(paragraphs, at, 1 + more)) for more in range(_MAX_PARAGRAPHS)))
+
+        return F.transform(F.sequence(F.lit(1), F.size(paragraphs)), starting)
 
     paragraph_runs = F.flatten(let(F.split(text, _PARAGRAPH_BREAK), runs))
-    return F.array_distinct(F.concat(F.array(text), paragraph_runs, F.split(text, "\n"), F.split(text, _SENTENCE_BREAK)))
+    lines, sentences = F.split(text, "\n"), F.split(text, _SENTENCE_BREAK)
+    return F.array_distinct(F.concat(F.array(text), paragraph_runs, lines, sentences))
 
 
 def _catalogue(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> list[dict]:
     """The templates' bigrams, from the very expression that normalises documents."""
     wordings = [{"license": name, "text": text} for name, texts in templates.items() for text in texts]
-    rows = spark.range(1, numPartitions=1).select(F.inline(_constant(wordings, "array<struct<license: string, text: string>>")))
-    rows = rows.select("license", _bigrams(F.col("text")).alias("bigrams"))
+    listed = F.inline(_constant(wordings, "array<struct<license: string, text: string>>"))
+    rows = spark.range(1, numPartitions=1).select(listed).select("license", _bigrams(F.col("text")).alias("bigrams"))
     return [row.asDict() for row in rows.collect() if row.bigrams]
 
 

@@ -60,7 +60,8 @@ def repeated_lines(docs: DataFrame, max_edits: int = 2, min_near_length: int = 2
         members = stored(_bucket_members(docs, suspects, probes, min_near_length), scratch)
         members = stored(_repartitioned_where_crowded(members, probes, crowd), scratch)
         places = copies.union(_near_an_earlier_line(members, max_edits, crowd))
-        return stored(places.groupBy("place.document").agg(F.sort_array(F.collect_set("place.number")).alias("dropped")))
+        numbers = F.sort_array(F.collect_set("place.number"))
+        return stored(places.groupBy("place.document").agg(numbers.alias("dropped")))
 
 
 def dedup_lines(docs: DataFrame, dropped_column: str | None = None, **options) -> DataFrame:
@@ -95,7 +96,8 @@ def _probes(max_edits: int) -> list[_Probe]:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    lines = docs.select(document_key(), "text").select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
+    lines = docs.select(document_key(), "text").select("document", numbered)
     place = F.struct("document", "number").alias("place")
     return lines.where(F.col("line").rlike(WORD)).select(place, "line", F.xxhash64("line").alias("digest"))
 
@@ -153,7 +155,8 @@ def _repartitioned_where_crowded(members: DataFrame, probes: list[_Probe], crowd
     is_crowded, surplus = F.isnotnull("prefix"), F.length("line") - F.col("length")
     shortest = F.col("length") - F.col("width")
     core_length = F.greatest(shortest - F.col("prefix") - F.col("suffix"), F.lit(0)) + surplus
-    finer = [F.when(surplus == probe.shorter_by, F.xxhash64("key", probe.within(F.col("core")).key)) for probe in probes]
+    core = F.col("core")
+    finer = [F.when(surplus == probe.shorter_by, F.xxhash64("key", probe.within(core).key)) for probe in probes]
     keys = F.when(is_crowded, F.array_distinct(F.array_compact(F.array(*finer)))).otherwise(F.array("key"))
     return (
         lookup(members, ends, "key")

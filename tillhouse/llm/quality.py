@@ -116,7 +116,8 @@ def group_fences(counts: DataFrame, rules: Sequence[Rule], reach: float, min_gro
         return F.when(F.col("rule") == rule.name, F.struct(low.alias("low"), (q3 + margin).alias("high")))
 
     entries = F.collect_list(F.struct("rule", F.coalesce(*map(fence, rules))))
-    return lookup_null_safe(own, pooled, language_keys).groupBy(*_GROUP).agg(F.map_from_entries(entries).alias("fences"))
+    groups = lookup_null_safe(own, pooled, language_keys).groupBy(*_GROUP)
+    return groups.agg(F.map_from_entries(entries).alias("fences"))
 
 
 def _repeated_words(words: Column) -> Column:

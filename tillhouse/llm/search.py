@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import stored
@@ -46,9 +46,10 @@ def top_inner_products(
     zeros. With `exclude_own`, a query does not find its own id. A block has about `block_values` components.
     Vectors so long that a score might not fit 64 bits fail the job.
     """
-    (queries, query_blocks), (candidates, candidate_blocks) = (_blocked(side, block_values) for side in (queries, candidates))
+    queries, query_blocks = _blocked(queries, block_values)
+    candidates, candidate_blocks = _blocked(candidates, block_values)
 
-    def tiled(vectors: DataFrame, own: str, blocks: int, other: str, other_blocks: int):
+    def tiled(vectors: DataFrame, own: str, blocks: int, other: str, other_blocks: int) -> GroupedData:
         vectors = vectors.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(blocks)))
         vectors = vectors.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
         return vectors.groupBy("query_block", "candidate_block")

@@ -132,7 +132,8 @@ def _with_roots(distinct: DataFrame, max_distance: int) -> DataFrame:
 
 def _embedded(fingerprint: str) -> Column:
     """Each segment's bit count, in unary and in the segment's place: the XOR of two has their Manhattan distance."""
-    counts = {start: f"bit_count(shiftright({fingerprint}, {start}) & {2**_SEGMENT_BITS - 1})" for start in _SEGMENT_STARTS}
+    segment = 2**_SEGMENT_BITS - 1
+    counts = {start: f"bit_count(shiftright({fingerprint}, {start}) & {segment})" for start in _SEGMENT_STARTS}
     return F.expr(" | ".join(f"shiftleft(shiftleft(1L, {bits}) - 1, {start})" for start, bits in counts.items()))
 
 

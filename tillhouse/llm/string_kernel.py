@@ -37,7 +37,8 @@ class Subsequences(NamedTuple):
         """A space marks both ends of each string."""
         if len(strings) > 2**_STRING_BITS:
             raise ValueError(f"at most {2**_STRING_BITS} strings can be compared at once")
-        letters = np.frombuffer("".join(f" {string} " for string in strings).encode("utf-32-le"), "<u4").astype(np.uint64)
+        marked = "".join(f" {string} " for string in strings)
+        letters = np.frombuffer(marked.encode("utf-32-le"), "<u4").astype(np.uint64)
         owners = np.repeat(np.arange(len(strings), dtype=np.uint64), [len(string) + 2 for string in strings])
         keys = []
         for length in _LENGTHS:
@@ -85,7 +86,9 @@ class KernelMachine:
         return np.concatenate([[], *(part.dot(self.hashes, self.weights) for part in parts)]) + self.bias
 
 
-def fit_machine(strings: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]) -> KernelMachine:
+def fit_machine(
+    strings: Sequence[str], signs: np.ndarray, costs: np.ndarray, landmarks: Sequence[str]
+) -> KernelMachine:
     """Project the strings on the span of the landmarks, and fit a linear machine there. `signs` are 1 or -1."""
     basis = Subsequences.of(landmarks)
     eigenvalues, eigenvectors = np.linalg.eigh(basis.kernel(basis))
@@ -98,7 +101,7 @@ def fit_machine(strings: Sequence[str], signs: np.ndarray, costs: np.ndarray, la
 
 
 def _squared_hinge(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Newton's method in the primal (Chapelle 2007): regress on the examples inside the margin until they stay the same."""
+    """Newton's method in the primal (Chapelle 2007): regress on the examples inside the margin, repeatedly."""
 
     def loss(weights: np.ndarray) -> float:
         return weights @ weights + costs @ np.maximum(1 - signs * (features @ weights), 0) ** 2

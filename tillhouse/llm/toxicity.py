@@ -29,8 +29,10 @@ def train_toxicity(
     are drawn by hash and collected. Null labels, ids and texts are left out. An id or text that is labelled
     both ways is toxic. Ids only join and draw; the model sees nothing but texts.
     """
-    classes = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    clean, toxic = (classes.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(sample_rows) for label in (0, 1))
+    usable = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
+    classes = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    shuffled = classes.orderBy(F.xxhash64("doc_id"))
+    clean, toxic = (shuffled.where(F.col("toxic") == label).limit(sample_rows) for label in (0, 1))
     drawn = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(clean.union(toxic)), "doc_id")
     texts = drawn.groupBy("text").agg((F.max("toxic") == 1).alias("toxic"))
     lane = Window.partitionBy("toxic", F.pmod(F.hash("text"), F.lit(_LANES))).orderBy(F.xxhash64("text"))

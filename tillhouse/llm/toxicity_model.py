@@ -54,7 +54,8 @@ class Spans(NamedTuple):
 
         coded = pa.concat_arrays([plain, spelled]).dictionary_encode()
         spans = coded.indices.to_numpy()
-        return cls(strings(coded.dictionary), np.append(owners, owners[runs[:, 0]]), np.append(spans[codes], spans[len(plain) :]))
+        occurrences = np.append(owners, owners[runs[:, 0]]), np.append(spans[codes], spans[len(plain) :])
+        return cls(strings(coded.dictionary), *occurrences)
 
     def greatest(self, values: np.ndarray, text_count: int) -> np.ndarray:
         """For each text, the greatest of its spans' values."""

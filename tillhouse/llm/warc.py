@@ -93,7 +93,8 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 2**28)
 
     ship_library(spark)
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return listing.load(path).select(F.col("_metadata.file_path").alias("file")).mapInArrow(read, from_arrow_schema(_ENTRY))
+    files = listing.load(path).select(F.col("_metadata.file_path").alias("file"))
+    return files.mapInArrow(read, from_arrow_schema(_ENTRY))
 
 
 def page_index(entries: DataFrame) -> DataFrame:

@@ -45,8 +45,10 @@ def salvage(archive: pa.NativeFile, max_member_bytes: int) -> Iterator[Entry]:
     source, offset, gap = _ReadAhead(archive), 0, None
     while offset < source.size:
         try:
-            is_member = source.read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC
-            entries = _member_at(source, offset, max_member_bytes) if is_member else [_record_at(source, offset, max_member_bytes)]
+            if source.read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+                entries = _member_at(source, offset, max_member_bytes)
+            else:
+                entries = [_record_at(source, offset, max_member_bytes)]
         except _Damage as damage:
             gap = gap or Entry(offset, 0, str(damage))
             offset = _next_start(source, offset + 1)
@@ -127,7 +129,9 @@ def _headers_at(source: _ReadAhead, offset: int) -> tuple[dict[str, str], int]:
     start = source.read(offset, _STEP)
     if not _VERSION_LINE.match(start):
         raise _Damage("no_version_line")
-    head, blank_line, _ = (start if _BLANK_LINE in start else source.read(offset, _MAX_HEAD_BYTES)).partition(_BLANK_LINE)
+    if _BLANK_LINE not in start:
+        start = source.read(offset, _MAX_HEAD_BYTES)
+    head, blank_line, _ = start.partition(_BLANK_LINE)
     if not blank_line or _VERSION_LINE.search(head, 1) or _GZIP_MAGIC in head:
         raise _Damage("truncated")
     headers = {}
