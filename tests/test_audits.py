@@ -10,7 +10,9 @@ from tests.support import SALES_HEADER, delivery, keyed, product, sale, sold, st
 
 def test_a_version_starts_with_each_change_and_with_a_return_to_old_values(ask):
     prices = {"2025-01-01": 10.0, "2025-02-01": 10.0, "2025-03-01": None, "2025-04-01": 10.0}
-    history = ask("product_history", products=[product("P1", unit_price=price, loaded=day) for day, price in prices.items()])
+    history = ask(
+        "product_history", products=[product("P1", unit_price=price, loaded=day) for day, price in prices.items()]
+    )
     assert keyed(history, "version_no", "unit_price", "valid_from", "valid_to", "is_current") == {
         1: (10.0, utc("2025-01-01"), utc("2025-03-01"), False),
         2: (None, utc("2025-03-01"), utc("2025-04-01"), False),
@@ -19,7 +21,9 @@ def test_a_version_starts_with_each_change_and_with_a_return_to_old_values(ask):
 
 
 def test_a_new_opening_date_is_no_new_version_of_a_store_but_a_lost_region_is(ask):
-    stores = [store("S1"), store("S1", opened_date="2021-01-01", loaded="2025-02-01"), store("S1", None, loaded="2025-03-01")]
+    stores = [
+        store("S1"), store("S1", opened_date="2021-01-01", loaded="2025-02-01"), store("S1", None, loaded="2025-03-01")
+    ]
     history = keyed(ask("store_history", stores=stores), "version_no", "region", "valid_to")
     assert history == {1: ("North", utc("2025-03-01")), 2: (None, None)}
 
@@ -27,19 +31,27 @@ def test_a_new_opening_date_is_no_new_version_of_a_store_but_a_lost_region_is(as
 def test_a_header_gets_the_first_status_that_applies(ask):
     expected = {
         "\n \n": ("empty", "", "", 0),
-        f"﻿{SALES_HEADER.upper()}\nT1\n\nT2": ("ok", "", "", 2),
+        f"\ufeff{SALES_HEADER.upper()}\nT1\n\nT2": ("ok", "", "", 2),
         SALES_HEADER.replace("customer_id", "till,x"): ("missing_columns", "customer_id", "till,x", 0),
         f"{SALES_HEADER},quantity": ("extra_columns", "", "", 0),
         SALES_HEADER.replace("store_id,product_id", "product_id,store_id"): ("reordered", "", "", 0),
     }
-    found = ask("file_header_check", files=[delivery(f"transactions/_{n}.csv", text) for n, text in enumerate(expected)])
+    found = ask(
+        "file_header_check", files=[delivery(f"transactions/_{n}.csv", text) for n, text in enumerate(expected)]
+    )
     assert values(found.drop("file_path")) == Counter(expected.values())
 
 
 def test_copies_are_resent_corrected_or_in_conflict(ask):
     later = "2025-03-09"
     sales = [sale("once"), sale(None), sale(None), *[sale("same", customer_id=None)] * 2]
-    sales += [sale("fixed"), sale("fixed", quantity=2), sale("fixed", later), sale("torn", later), sale("torn", later, quantity=2)]
+    sales += [
+        sale("fixed"),
+        sale("fixed", quantity=2),
+        sale("fixed", later),
+        sale("torn", later),
+        sale("torn", later, quantity=2),
+    ]
     found = keyed(ask("duplicate_delivery_audit", sales), "transaction_id", "deliveries", "distinct_payloads", "kind")
     assert found == {"same": (2, 1, "resent"), "fixed": (3, 2, "corrected"), "torn": (2, 2, "conflict")}
 
@@ -54,20 +66,28 @@ def test_the_scorecard_counts_each_fault_up_to_its_limit(ask):
 
 
 def test_the_profile_breaks_ties_by_code_point_and_skips_infinite_extremes(ask):
-    sales = [sale(name, unit_price=price) for name, price in [("é😀", 2.0), ("Z", float("inf")), (None, -1.0), (None, 2.0)]]
+    priced = [("é😀", 2.0), ("Z", float("inf")), (None, -1.0), (None, 2.0)]
+    sales = [sale(name, unit_price=price) for name, price in priced]
     profile = {row[0]: row[1:] for row in values(ask("bronze_column_profile", sales))}
     assert profile["transaction_id"] == (4, 2, 2, 1, "Z", 2, None, None)
     assert profile["unit_price"] == (4, 0, 3, 2, None, None, -1.0, 2.0)
 
 
 def test_every_row_of_a_file_has_one_outcome(ask):
-    sales = [sale("T1"), sale("T2"), sale(None), sale("T3", store_id="S9"), sale("T2", "2025-03-09", source_file="late.csv")]
+    sales = [
+        sale("T1"), sale("T2"), sale(None), sale("T3", store_id="S9"), sale("T2", "2025-03-09", source_file="late.csv")
+    ]
     found = values(ask("source_file_outcomes", sales))
     assert found == Counter([("till.csv", 4, 1, 1, 1, 1), ("late.csv", 1, 1, 0, 0, 0)])
 
 
 def test_a_restatement_follows_voids_and_moves(ask):
-    sales = [sale("T1"), sale("T1", "2025-03-09", quantity=0), sale("T2"), sale("T2", "2025-03-09", store_id="S2", quantity=3)]
+    sales = [
+        sale("T1"),
+        sale("T1", "2025-03-09", quantity=0),
+        sale("T2"),
+        sale("T2", "2025-03-09", store_id="S2", quantity=3),
+    ]
     found = values(ask("revenue_restatement", sales).drop("sales_month"))
     assert found == Counter([("S1", 2, 0, 20.0, 0.0, -20.0), ("S2", 0, 1, 0.0, 30.0, 30.0)])
 
@@ -75,18 +95,24 @@ def test_a_restatement_follows_voids_and_moves(ask):
 def test_an_unknown_store_is_matched_only_to_a_single_like_spelling(ask):
     sales = [sale(f"T{n}", store_id=store_id) for n, store_id in enumerate(["s1 ", "s1 ", "S2 ", "S9"])]
     found = ask("unknown_store_audit", sales, stores=[store("S1"), store("S2"), store("s2")])
-    assert keyed(found, "store_id", "orphan_count", "likely_store_id") == {"s1 ": (2, "S1"), "S2 ": (1, None), "S9": (1, None)}
+    assert keyed(found, "store_id", "orphan_count", "likely_store_id") == {
+        "s1 ": (2, "S1"), "S2 ": (1, None), "S9": (1, None)
+    }
 
 
 def test_only_different_rows_of_one_load_are_a_conflict(ask):
-    products = [product("P1"), product("P1", None), product("P2"), product("P2"), product("P2", "Books", loaded="2025-02-01")]
+    products = [
+        product("P1"), product("P1", None), product("P2"), product("P2"), product("P2", "Books", loaded="2025-02-01")
+    ]
     found = ask("dimension_conflict_audit", products=products)
     assert keyed(found, "key_value", "variants", "disputed_columns") == {"P1": (2, "category")}
 
 
 def test_a_double_ring_is_at_most_sixty_seconds_after_its_like(ask):
     clocks = {"A": "12:00:00", "B": "12:00:00", "C": "12:01:00", "D": "12:02:00.000001"}
-    sales = [*(sale(name, transaction_ts=f"2025-03-01T{clock}") for name, clock in clocks.items()), sale("E", quantity=2)]
+    sales = [
+        *(sale(name, transaction_ts=f"2025-03-01T{clock}") for name, clock in clocks.items()), sale("E", quantity=2)
+    ]
     found = keyed(ask("suspected_double_rings", sales), "transaction_id", "previous_transaction_id", "gap_seconds")
     assert found == {"B": ("A", 0.0), "C": ("B", 60.0)}
 
@@ -114,7 +140,9 @@ def test_a_sale_is_late_from_the_second_day_and_the_percentile_covers_exactly_99
 
 
 def test_gaps_run_from_the_opening_to_the_end_of_the_period(ask):
-    stores = [store("S1", opened_date="2025-03-02"), store("S2", opened_date="soon"), store("S3", opened_date="2025-03-08")]
+    stores = [
+        store("S1", opened_date="2025-03-02"), store("S2", opened_date="soon"), store("S3", opened_date="2025-03-08")
+    ]
     first, last = date(2025, 3, 1), date(2025, 3, 7)
     gaps = ask("store_sales_gaps", sold("2025-03-03", "2025-03-07"), stores=stores, first=first, last=last)
     found = {(store_id, start.day, end.day, days, ongoing) for store_id, start, end, days, ongoing in values(gaps)}
@@ -124,6 +152,11 @@ def test_gaps_run_from_the_opening_to_the_end_of_the_period(ask):
 def test_an_anomaly_needs_eight_weeks_and_more_than_eight_deviations(ask):
     weekly = {"S1": [9, 11] * 4 + [18], "S2": [9, 11] * 4 + [18.01], "S3": [9, 11] * 3 + [10, 99]}
     days = [date(2025, 3, 1) + timedelta(weeks=week) for week in range(9)]
-    sales = [row for name in weekly for day, price in zip(days, weekly[name]) for row in sold(day, store_id=name, unit_price=price)]
+    sales = [
+        row
+        for name in weekly
+        for day, price in zip(days, weekly[name])
+        for row in sold(day, store_id=name, unit_price=price)
+    ]
     found = ask("store_revenue_anomalies", sales, stores=list(map(store, weekly)))
     assert list(values(found)) == [(days[8], "S2", 18.01, 8, 10.0, 1.0, approx(8.01))]

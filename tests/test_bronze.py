@@ -109,7 +109,9 @@ def test_hidden_names_lone_returns_wide_lines_and_open_quotes_lose_nothing(lake,
         if way == "as a stream":
             catch_up(ingest_files(lake.raw, lake.bronze, RUN_TIME))
         else:
-            (load_transactions if way == "by position" else load_transactions_by_header)(lake.raw, lake.bronze, RUN_TIME)
+            (load_transactions if way == "by position" else load_transactions_by_header)(
+                lake.raw, lake.bronze, RUN_TIME
+            )
     columns = "product_id", "quantity", "payment_method", "customer_id", "source_file"
     assert keyed(lake.bronze.transactions.read(), "transaction_id", *columns) == {
         "T1": ("P1", 1, None, "C1", "transactions/_under.csv"),
@@ -137,7 +139,9 @@ def test_names_beyond_the_commonest_are_kept_in_a_map(lake):
 
 
 def test_only_the_objects_of_whole_arrays_are_catalogue_entries(lake):
-    unreadable = {"products/tail.json": '[{"product_id":"A"}],"x":[]', "products/end.json": "[{}]}", "products/0.json": ""}
+    unreadable = {
+        "products/tail.json": '[{"product_id":"A"}],"x":[]', "products/end.json": "[{}]}", "products/0.json": ""
+    }
     mixed = r'["{\"product_id\":\"B\"}", 7, null, [{}], {"product_id": "C", "category": ""}]'
     write_raw(lake, {**unreadable, "products/_mixed.json": mixed})
     load_products(lake.raw, lake.bronze, RUN_TIME)

@@ -42,26 +42,37 @@ def test_a_region_has_ten_best_sellers_with_ties_by_id(ask):
 def test_a_class_ends_once_exactly_80_or_95_percent_lie_before(ask):
     revenues = {"a": 50, "b": 29.99, "c": 15.01, "d": 3, "e": 2, "f": -1}
     sales = [row for name, price in revenues.items() for row in sold(MARCH, product_id=name, unit_price=price)]
-    assert keyed(ask("product_abc_classes", sales), "product_id", "abc_class") == dict(zip([*revenues, "P1"], "AAACCDD"))
-    sales = [row for name, price in zip("abc", [80, 14.99, 5.01]) for row in sold(MARCH, product_id=name, unit_price=price)]
+    assert keyed(ask("product_abc_classes", sales), "product_id", "abc_class") == dict(
+        zip([*revenues, "P1"], "AAACCDD")
+    )
+    sales = [
+        row for name, price in zip("abc", [80, 14.99, 5.01]) for row in sold(MARCH, product_id=name, unit_price=price)
+    ]
     assert keyed(ask("product_abc_classes", sales, []), "product_id", "abc_class") == dict(zip("abc", "ABB"))
 
 
 def test_units_are_regressed_on_discounts_from_0_to_100(ask):
-    sales = [sale("T1"), sale("T2", discount_pct=100, quantity=6), sale("T3", discount_pct=101), sale("T4", discount_pct=-1)]
+    sales = [
+        sale("T1"), sale("T2", discount_pct=100, quantity=6), sale("T3", discount_pct=101), sale("T4", discount_pct=-1)
+    ]
     found = {row[0]: row[1:] for row in values(ask("discount_effect", [*sales, sale("T5", product_id="P9")]))}
     assert found == {"Toys": (2, 1, 70.0, 60.0, approx(0.05), approx(1.0)), None: (1, 0, 10.0, 0.0, None, None)}
 
 
 def test_the_cube_tells_a_null_value_from_a_total(ask):
-    cube = {row[:6]: row[6:] for row in values(ask("sales_cube", [sale("T1"), sale("T2", store_id="S2", discount_pct=None)]))}
+    cube = {
+        row[:6]: row[6:]
+        for row in values(ask("sales_cube", [sale("T1"), sale("T2", store_id="S2", discount_pct=None)]))
+    }
     assert len(cube) == 12
     assert cube[True, False, True, None, None, None] == (1, 1, None, 1)
     assert cube[True, True, True, None, None, None] == (2, 2, 10.0, 1)
 
 
 def test_payment_methods_ignore_case_and_outer_spaces(ask):
-    sales = [row for method in (" chèque ", "CHÈQUE", "Chèque", None, " ") for row in sold(MARCH, payment_method=method)]
+    sales = [
+        row for method in (" chèque ", "CHÈQUE", "Chèque", None, " ") for row in sold(MARCH, payment_method=method)
+    ]
     assert keyed(ask("payment_mix", sales), "method", "transaction_share") == {"CHÈQUE": 0.6, "UNKNOWN": 0.4}
 
 
@@ -71,7 +82,9 @@ def test_rolling_sums_span_exactly_7_and_28_days_and_ties_share_a_rank(ask):
     sales += sold("2025-03-10", store_id="S2", unit_price=123) + sold("2025-03-10", store_id="S3")
     found = ask("store_rolling_revenue", sales, stores=[store(name, None) for name in ("S1", "S2", "S3")])
     last_day = values(found.where("transaction_date = '2025-03-10'").drop("transaction_date", "region"))
-    assert last_day == Counter([("S1", 3.0, 123.0, 23.0, 1), ("S2", 123.0, 123.0, 123.0, 1), ("S3", 10.0, 10.0, 10.0, 3)])
+    assert last_day == Counter(
+        [("S1", 3.0, 123.0, 23.0, 1), ("S2", 123.0, 123.0, 123.0, 1), ("S3", 10.0, 10.0, 10.0, 3)]
+    )
 
 
 def test_a_sale_takes_the_region_of_its_instant(ask):
@@ -93,7 +106,9 @@ def test_a_pair_needs_five_baskets(ask):
 
 def test_a_link_needs_exactly_five_percent_of_both_products_baskets(ask):
     found = ask("product_affinity_groups", baskets(ab=5, bc=5, a=95, xy=5, x=96))
-    assert values(found) == Counter([("a", "a", 3, 1), ("b", "a", 3, 2), ("c", "a", 3, 1), ("x", "x", 1, 0), ("y", "y", 1, 0)])
+    assert values(found) == Counter(
+        [("a", "a", 3, 1), ("b", "a", 3, 2), ("c", "a", 3, 1), ("x", "x", 1, 0), ("y", "y", 1, 0)]
+    )
 
 
 def test_equal_customers_score_alike(ask):
@@ -111,13 +126,17 @@ def test_a_cohort_keeps_its_value_over_a_skipped_month(ask):
 def test_a_customer_lapses_in_a_skipped_month_and_then_returns(ask):
     found = {row[0]: row[1:] for row in values(ask("customer_monthly_flow", sold(JANUARY, FEBRUARY, APRIL)))}
     lapsed = (0, 0, 0, 0, 1)
-    assert found == {JANUARY: (1, 1, 0, 0, 0), FEBRUARY: (1, 0, 1, 0, 0), MARCH: lapsed, APRIL: (1, 0, 0, 1, 0), MAY: lapsed}
+    assert found == {
+        JANUARY: (1, 1, 0, 0, 0), FEBRUARY: (1, 0, 1, 0, 0), MARCH: lapsed, APRIL: (1, 0, 0, 1, 0), MAY: lapsed
+    }
 
 
 def test_a_customer_is_overdue_only_beyond_three_median_gaps(ask):
     sales = sold("2025-12-22", "2025-12-23", "2025-12-23", "2025-12-26", "2026-01-01")
     sales += sold("2025-12-23", "2025-12-25", customer_id="C2") + sold(MARCH, MARCH, customer_id="C3")
-    assert values(ask("repurchase_intervals", sales)) == Counter([("C1", 3, 2.0, 3, 6, False), ("C2", 2, 2.0, 2, 7, True)])
+    assert values(ask("repurchase_intervals", sales)) == Counter(
+        [("C1", 3, 2.0, 3, 6, False), ("C2", 2, 2.0, 2, 7, True)]
+    )
 
 
 def test_active_customers_span_exactly_7_and_30_days(ask):

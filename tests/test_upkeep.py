@@ -55,7 +55,9 @@ def test_the_latest_mend_is_released_exactly_once_even_if_the_release_is_cut_off
     sales = keyed(lake.silver.transactions.read(), "transaction_id", "net_amount", "customer_id")
     assert sales == {"clean": (10, "C1"), "fixed": (30, "GUEST")}
     assert values(lake.silver.quarantine.read(), "transaction_id") == Counter(["worse", "strayed", "other load", None])
-    assert values(lake.silver.releases.read(), "transaction_id", "quantity", "mended_by") == Counter([("fixed", 0, "clerk")])
+    assert values(
+        lake.silver.releases.read(), "transaction_id", "quantity", "mended_by"
+    ) == Counter([("fixed", 0, "clerk")])
 
 
 def test_an_erasure_fails_on_a_stray_copy_and_then_leaves_no_expired_id(spark, tmp_path):
@@ -76,7 +78,9 @@ def test_an_erasure_fails_on_a_stray_copy_and_then_leaves_no_expired_id(spark, t
     assert values(lake.silver.transactions.read(), "customer_id") == {"GUEST": 2, "C2": 1}
     assert values(lake.silver.quarantine.read(), "customer_id") == {None: 1, "C2": 1}
     assert values(lake.gold.marts["customer_summary"].read(), "customer_id") == {"C2": 1}
-    assert values(lake.gold.marts["daily_store_sales"].read(), "net_revenue", "unique_customers") == {(Decimal(30), 2): 1}
+    assert values(
+        lake.gold.marts["daily_store_sales"].read(), "net_revenue", "unique_customers"
+    ) == {(Decimal(30), 2): 1}
 
 
 def test_compaction_leaves_exactly_the_files_that_are_needed(spark, tmp_path, capsys):

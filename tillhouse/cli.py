@@ -180,7 +180,9 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 def _target(spark: SparkSession, options: Namespace) -> ServingTarget:
     """Credentials come from a file, since arguments show in process lists and logs."""
     jdbc_options = json.loads(Location(spark, options.jdbc_options).read_bytes()) if options.jdbc_options else {}
-    return open_target(spark, options.target, schema=options.schema, options=jdbc_options, connections=options.connections)
+    return open_target(
+        spark, options.target, schema=options.schema, options=jdbc_options, connections=options.connections
+    )
 
 
 def _start(job: DataStreamWriter, every: str | None, meanwhile: Callable[[], None] | None = None) -> None:

@@ -42,7 +42,8 @@ def _wide_amount(unit_price: Column, cents_per_price: Column) -> Column:
     price, factor = as_written(unit_price), cents_per_price.cast(DecimalType(19, 0))
     fraction = F.coalesce((price % 1).cast(DecimalType(18, 18)), F.lit(0).cast(DecimalType(18, 18)))
     whole = F.coalesce((price - fraction).cast(DecimalType(38, 0)), unit_price.try_cast(DecimalType(38, 0)))
-    cents = F.try_add(F.try_multiply(whole, factor), F.round(fraction * factor)).try_cast(DecimalType(MONEY.precision, 0))
+    cents = F.try_add(F.try_multiply(whole, factor), F.round(fraction * factor))
+    cents = cents.try_cast(DecimalType(MONEY.precision, 0))
     too_large = F.raise_error(F.concat(F.lit("no amount can hold a sale at the price "), unit_price.cast("string")))
     amount = F.coalesce((cents * F.lit(Decimal("0.01"))).cast(MONEY), F.when(factor == 0, 0), too_large)
     return F.when(finite(unit_price).isNotNull() & factor.isNotNull(), amount)

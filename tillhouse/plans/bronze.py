@@ -124,4 +124,5 @@ def bind_by_header(lines: DataFrame, headers: DataFrame, added_names: Sequence[s
 
 def _stored_name(name: str) -> str:
     """A delivered column must not take the name of a lineage column."""
-    return f"delivered_{name}" if name.endswith(("source_file", "ingestion_ts", "ingestion_date", "other_cells")) else name
+    is_taken = name.endswith(("source_file", "ingestion_ts", "ingestion_date", "other_cells"))
+    return f"delivered_{name}" if is_taken else name

@@ -320,7 +320,8 @@ class Table:
         self._state_file.write_text("")
 
     def _load(self, folder: Location, layout: dict) -> DataFrame:
-        return self._spark.read.load(folder.path, layout.get("format", "parquet"), StructType.fromJson(layout["schema"]))
+        reader = self._spark.read.schema(StructType.fromJson(layout["schema"]))
+        return reader.load(folder.path, layout.get("format", "parquet"))
 
     def _layout(self) -> dict:
         layout = self._schema_file.read_text()

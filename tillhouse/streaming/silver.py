@@ -51,8 +51,8 @@ def maintain_silver(
         if on_changes:
             on_changes(changes)
 
-    winners = _winning_versions(bronze.transactions)
-    updates = winners.unionByName(rules.without_id(bronze.transactions).withColumn("places", F.array(_place(dated=False))))
+    nameless = rules.without_id(bronze.transactions).withColumn("places", F.array(_place(dated=False)))
+    updates = _winning_versions(bronze.transactions).unionByName(nameless)
     writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
     return writer.option("checkpointLocation", silver.transactions.checkpoint)
 

@@ -42,7 +42,11 @@ def erase_customers(lake: Lake, cutoff: datetime) -> dict[str, int]:
     last_loads = without_guests(bronze.read()).groupBy("customer_id").agg(F.max("ingestion_ts").alias("last_load"))
     with scratch_space(spark) as scratch:
         expired = scratch.keep(last_loads.where(F.col("last_load") < F.lit(in_utc(cutoff))).select("customer_id"))
-        steps = {name: partial(_erase, table, expired, stand_in) for name, (table, stand_in) in tables.items() if table.exists()}
+        steps = {
+            name: partial(_erase, table, expired, stand_in)
+            for name, (table, stand_in) in tables.items()
+            if table.exists()
+        }
         changed = run_together(spark, steps)
         run_gold(silver.read(), lake.gold, [name for name in MARTS_WITH_CUSTOMERS if lake.gold.marts[name].exists()])
         _refuse_leftovers(lake, expired, [name for name in lake.folder.matching("*") if name != "bronze"])

@@ -52,12 +52,12 @@ def customer_erasure(
 
     def report(name: str, table: Table, changed_rows: int) -> DataFrame:
         rows = table.read()
-        named = total("unique_customers") if table is store_days else F.count_distinct(F.nullif("customer_id", F.lit(GUEST)))
+        named = F.count_distinct(F.nullif("customer_id", F.lit(GUEST)))
         return rows.select(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.lit(changed_rows).cast("long").alias("changed_rows"),
-            named.alias("customer_count"),
+            (total("unique_customers") if table is store_days else named).alias("customer_count"),
         )
 
     reports = [
@@ -81,7 +81,8 @@ def lake_format_migration(
 ) -> DataFrame:
     """Move a lake to another file format, build the marts there, and return each table's control totals."""
     folder = open_lake(spark, output_dir).folder
-    source, target = Lake(folder / "source", file_format=source_format), Lake(folder / "target", file_format=target_format)
+    source = Lake(folder / "source", file_format=source_format)
+    target = Lake(folder / "target", file_format=target_format)
     _store_bronze_and_silver(data_dir, source)
     migrate(source, target)
     tables = source_tables(target) | {f"gold/{name}": mart for name, mart in target.gold.marts.items()}
