@@ -7,6 +7,8 @@ treated as each stage's operator says, and no documents give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.queries import PIECE_COLUMNS, checksummed_pieces, labelled_toxicity_model, read_table
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.toxicity import drop_toxic
-from tillhouse.session import tuned
+from tillhouse.session import open_session, tuned
 
 
 @tuned
@@ -69,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in filters:
         docs = stored(stage(spark, docs, sf_dir))
     return pack(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    options = parser.parse_args()
+    run(open_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
