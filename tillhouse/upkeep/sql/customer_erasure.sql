@@ -17,7 +17,7 @@ WITH customers AS (
 )
 SELECT
     names.table_name,
-    count(named.table_name) AS row_count,
+    count(named.table_name) - count(*) FILTER (expired AND names.table_name = 'gold_customer_summary') AS row_count,
     count(*) FILTER (expired) AS changed_rows,
     count(DISTINCT customer_id) FILTER (NOT expired) AS customer_count
 FROM unnest([
