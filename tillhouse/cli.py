@@ -28,7 +28,8 @@ from tillhouse.session import open_session
 from tillhouse.sources.export import land_export, read_bronze
 from tillhouse.sources.lake import BronzeLayer, GoldLayer, SilverLayer, open_lake
 from tillhouse.sources.location import Location
-from tillhouse.sources.targets import open_target
+from tillhouse.sources.table import FILE_FORMATS
+from tillhouse.sources.targets import ServingTarget, open_target
 from tillhouse.streaming.bronze import ingest_files, unhide_sales_files
 from tillhouse.streaming.jobs import FOLLOWERS, follow_bronze
 from tillhouse.streaming.running import catch_up, keep_running
@@ -204,13 +205,14 @@ def _parser() -> ArgumentParser:
         "first": {"type": date.fromisoformat},
         "last": {"type": date.fromisoformat},
         "cutoff": {"type": datetime.fromisoformat},
+        "format": {"choices": FILE_FORMATS},
         "job": {"choices": FOLLOWERS},
         "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "UTC unless it names a zone"},
         "--run-date": {"type": date.fromisoformat, "default": now.date(), "help": "default: today in UTC"},
         "--by-header": {"action": "store_true", "help": "bind the sales cells by name instead of position"},
         "--changes-only": {"action": "store_true", "help": "send only the keys that differ from the loaded tables"},
         "--every": {"help": "keep running at an interval such as '5 minutes'; default: catch up and stop"},
-        "--format": {"help": "a file format such as orc; default: a table keeps its own, and a new one is parquet"},
+        "--format": {"choices": FILE_FORMATS, "help": "default: a table keeps its own, and a new one is parquet"},
         "--rows-per-file": {"type": int, "default": 1_000_000},
         "--jdbc-options": {"help": "a JSON file with Spark's JDBC options, such as user and password"},
         "--schema": {"default": "gold", "help": "the database schema of the serving tables"},

@@ -27,6 +27,9 @@ from tillhouse.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
+# The formats of Spark that keep every type and need nothing beside their data files.
+FILE_FORMATS = ("parquet", "orc", "avro")
+
 # The metadata of a column that is stored with a table, but read only on request.
 HIDDEN = {"hidden": True}
 
@@ -74,10 +77,12 @@ def is_one_of(column: str, values: Collection) -> Column:
 class Table:
     """Reads and repeatable writes of one table.
 
-    `file_format` is one of Spark's file formats. Without one, a table keeps its format, and a new one is Parquet.
+    `file_format` is one of `FILE_FORMATS`. Without one, a table keeps its format, and a new one is Parquet.
     """
 
     def __init__(self, folder: Location, partitioning: Partitioning | None = None, file_format: str | None = None):
+        if file_format not in (None, *FILE_FORMATS):
+            raise ValueError(f"a table's format is one of {', '.join(FILE_FORMATS)}")
         self.folder = folder
         self.partitioning = partitioning
         self._file_format = file_format
@@ -163,7 +168,9 @@ class Table:
         layout = self._widened(rows.schema)
         row_count = self._write(rows, layout, "dynamic", {}, self.folder)["row_count"]
         if not row_count:
-            self._clear([self._partition_name(value)])
+            # Spark leaves such a partition as it is. An empty file also tells a stream that the batch has come.
+            nothing = rows.drop(*self._partition_columns).limit(0)
+            nothing.write.save((self.folder / self._partition_name(value)).path, layout["format"], "overwrite")
         self._record(layout)
         return row_count
 
