@@ -65,12 +65,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the data folder's documents. Each hands over through Parquet in the shared scratch folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, pack) = STAGES
-    for _, stage in filters:
-        docs = stored(stage(spark, docs, sf_dir))
-    return pack(spark, docs, sf_dir)
+    """Apply the stages to the data folder's documents.
+
+    Each hands over through Parquet in the shared scratch folder, where no more than two such tables lie at a time.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for _, stage in STAGES:
+        scratch = scratch_space(spark)
+        docs = stored(stage(spark, docs, sf_dir), scratch)
+        if previous:
+            previous.remove()
+        previous = scratch
+    return docs
 
 
 def main() -> None:
