@@ -5,7 +5,7 @@ from datetime import date
 
 from pytest import approx
 
-from tests.support import keyed, product, sale, sold, store, values
+from tests.support import keyed, sale, sold, store, values
 
 JANUARY, FEBRUARY, MARCH, APRIL, MAY = (date(2025, month, 1) for month in range(1, 6))
 

@@ -17,7 +17,7 @@ from tillhouse.jobs.gold import run_gold
 from tillhouse.jobs.silver import run_silver
 from tillhouse.schemas import GUEST
 from tillhouse.session import run_together, tuned
-from tillhouse.sources.export import read_bronze, read_bronze_feed, read_mends
+from tillhouse.sources.export import read_bronze, read_mends
 from tillhouse.sources.lake import Lake, open_lake
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table
