@@ -7,6 +7,7 @@ the pieces of a sequence. Token ids travel as little-endian unsigned 32-bit numb
 from __future__ import annotations
 
 import os
+import re
 import struct
 from collections.abc import Iterator
 from functools import cached_property
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tillhouse.llm.frames import stored, text_or_empty
 from tillhouse.llm.layouts import Layout, plan_layouts
@@ -32,6 +33,9 @@ from tillhouse.llm.workers import (
 )
 
 _ID = "<u4"
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ["", ".", ","]
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{''.join(_MARKS)}]?)")
 _SLOT_COLUMNS = ["length", "first_number", "end_number", "per_sequence", "first_sequence", "first_offset"]
 
 
@@ -46,7 +50,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int =
     encoder = spark.sparkContext.broadcast(_Encoder(read_vocabulary(spark, tokenizer_path)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, 2**22):
             ids, offsets = encoder.value.encode(rows["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // window)
@@ -147,10 +151,33 @@ class _Encoder:
 
     @cached_property
     def _words(self) -> WordTable | None:
-        spaced = any(len(token.content.split()) != 1 for token in self._tokenizer.get_added_tokens_decoder().values())
-        probe = " One,  two\n\n3\tit's \r\n(five)\x0b\x0c. "
-        by_word = not spaced and self._packed([probe]) == [b"".join(self._packed(probe.split()))]
-        return WordTable(self._packed) if by_word else None
+        """Probes decide which shortcuts give this tokenizer's own ids."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([" One,  two\n\n3\tit's \r\n(five)\x0b\x0c.", f"{_LETTERS}.", *added, ""])
+        for pack in (self._packed_words, self._packed):
+            if self._packed([probe]) == [b"".join(pack(probe.split()))]:
+                return WordTable(pack)
+        return None
+
+    @cached_property
+    def _letter_images(self) -> dict[int, str]:
+        """What normalising and pre-tokenising make of each plain letter."""
+        normalizer = self._tokenizer.normalizer or normalizers.Sequence([])
+        splitter = self._tokenizer.pre_tokenizer or pre_tokenizers.Sequence([])
+        return {ord(letter): splitter.pre_tokenize_str(normalizer.normalize_str(letter))[0][0] for letter in _LETTERS}
+
+    def _packed_words(self, words: list[str]) -> list[bytes]:
+        """A plain word goes straight to the model; the stages before it would take twice as long as the merges."""
+        tokenize, images = self._tokenizer.model.tokenize, self._letter_images
+        marks = dict(zip(_MARKS, self._packed(_MARKS)))
+
+        def packed(word: str) -> bytes:
+            if not (plain := _PLAIN_WORD.fullmatch(word)):
+                return self._packed([word])[0]
+            ids = [token.id for token in tokenize(plain[1].translate(images))]
+            return struct.pack(f"<{len(ids)}I", *ids) + marks[plain[2]]
+
+        return [packed(word) for word in words]
 
     def _packed(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

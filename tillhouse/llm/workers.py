@@ -74,7 +74,10 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class WordTable:
-    """Remembers what a costly function gives for each word. When full it starts afresh, which only repeats work."""
+    """Remembers what a costly function gives for each word.
+
+    When full it forgets the words that came last, which tend to be rare. That only repeats work.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], capacity: int = 1_000_000):
         self._compute = compute
@@ -82,14 +85,17 @@ class WordTable:
         self._known: dict = {}
 
     def values_of(self, distinct_words: list[str]) -> list:
+        values = list(map(self._known.get, distinct_words))
+        missing = [at for at, value in enumerate(values) if value is None]
+        for first in range(0, len(missing), 4096):
+            places = missing[first : first + 4096]
+            words = [distinct_words[at] for at in places]
+            for at, word, value in zip(places, words, self._compute(words), strict=True):
+                values[at] = self._known[word] = value
         if len(self._known) > self._capacity:
-            self._known.clear()
-        known = self._known
-        new = [word for word in distinct_words if word not in known]
-        for first in range(0, len(new), 4096):
-            some = new[first : first + 4096]
-            known.update(zip(some, self._compute(some), strict=True))
-        return [known[word] for word in distinct_words]
+            for _ in range(len(self._known) - self._capacity * 3 // 4):
+                self._known.popitem()
+        return values
 
 
 def joined_ids(table: pa.Array, positions: pa.Array | np.ndarray, dtype: str) -> tuple[np.ndarray, np.ndarray]:
