@@ -14,12 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillhouse.llm.workers import ranges
+from tillhouse.llm.workers import bounded_runs, ranges
 
 _LENGTHS = (3, 4)
 _MAX_SKIPPED = 2
 _DECAY = 0.6
 
+_CHARACTERS_AT_ONCE = 2**16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _STRING_BITS, _SKIP_BITS = 20, 2
 
@@ -82,7 +83,8 @@ class KernelMachine:
     bias: float
 
     def margins(self, strings: Sequence[str]) -> np.ndarray:
-        parts = (Subsequences.of(strings[first : first + 4096]) for first in range(0, len(strings), 4096))
+        runs = bounded_runs([len(string) + 2 for string in strings], _CHARACTERS_AT_ONCE)
+        parts = (Subsequences.of(strings[first:end]) for first, end in runs)
         return np.concatenate([[], *(part.dot(self.hashes, self.weights) for part in parts)]) + self.bias
 
 

@@ -98,14 +98,7 @@ def fit_model(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float, landmar
     margins = _blame(in_texts, is_toxic)
     clean_counts = np.zeros(len(margins), np.int64)
     for _ in range(_PASSES):
-        worst = in_sentences.greatest(margins, len(text_of))
-        is_worst_of_text = worst == in_texts.greatest(margins, len(texts))[text_of]
-        is_culprit = worst > np.where(is_worst_of_text, _DOUBTFUL_MARGIN, 0)
-        stands_for_sentence = margins[in_sentences.spans] == worst[in_sentences.texts]
-        toxic_counts, counts = (
-            np.bincount(in_sentences.spans[stands_for_sentence & label[in_sentences.texts]], minlength=len(margins))
-            for label in (is_toxic[text_of] & is_culprit, ~is_toxic[text_of])
-        )
+        toxic_counts, counts = _sentence_examples(in_sentences, text_of, is_toxic, margins)
         if not toxic_counts.any():
             break
         unseen = np.flatnonzero((counts > 0) & (clean_counts == 0))
@@ -117,6 +110,25 @@ def fit_model(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float, landmar
     return ToxicityModel(machine, _fit_curve(_evidence(in_texts, margins, len(texts)), is_toxic, weights))
 
 
+def _sentence_examples(
+    sentences: Spans, text_of: np.ndarray, is_toxic: np.ndarray, margins: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Label the sentences, and count for each span the toxic and the clean ones whose worst span it is.
+
+    All sentences of a clean text are clean. Those of a toxic text are toxic if they hold an insult or are its
+    worst; the others stay unlabelled.
+    """
+    worst, worst_of_text = sentences.greatest(margins, len(text_of)), np.full(len(is_toxic), -np.inf, margins.dtype)
+    np.maximum.at(worst_of_text, text_of, worst)
+    is_culprit = worst > np.where(worst == worst_of_text[text_of], _DOUBTFUL_MARGIN, 0)
+    is_worst_span = margins[sentences.spans] == worst[sentences.texts]
+
+    def counts(has_label: np.ndarray) -> np.ndarray:
+        return np.bincount(sentences.spans[is_worst_span & has_label[sentences.texts]], minlength=len(margins))
+
+    return counts(is_toxic[text_of] & is_culprit), counts(~is_toxic[text_of])
+
+
 def _blame(spans: Spans, is_toxic: np.ndarray) -> np.ndarray:
     """A first guess at the margins. Each toxic text shares one unit of blame among its spans that clean texts lack.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 from zipfile import ZipFile
@@ -44,12 +44,16 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in runs of about `size` bytes of `text`, which bounds a task's memory. No text is cut."""
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
-        cuts = np.flatnonzero(np.diff(starts // size, prepend=-1))
-        for first, end in pairwise([*cuts, batch.num_rows]):
+        for first, end in bounded_runs(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch.slice(first, end - first)
 
 
+def bounded_runs(sizes: Sequence[int], bound: int) -> Iterator[tuple[int, int]]:
+    """Cut items into runs that pass `bound` by less than their last item, and give each run's start and end."""
+    cuts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // bound, prepend=-1))
+    return pairwise([*cuts, len(sizes)])
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in one array, and the offsets of each text's words in it."""
     parts = pc.ascii_split_whitespace(texts)
