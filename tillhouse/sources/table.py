@@ -314,10 +314,10 @@ class Table:
     def _clear(self, folders: Sequence[str]) -> None:
         """Have Spark overwrite folders of the table with no rows. A partitioned write of none makes no file."""
         nothing = self._spark.range(0, numPartitions=1).withColumn("value", F.lit(0))
+        options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
         def clear(name: str) -> None:
-            writer = nothing.write.option("partitionOverwriteMode", "static")
-            writer.parquet((self.folder / name).path, "overwrite", "id")
+            nothing.write.options(**options).parquet((self.folder / name).path, "overwrite", "id")
 
         run_together(self._spark, {name: partial(clear, name) for name in folders})
 
