@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 _PERIOD_SECONDS = 32 * 86_400
 _MAX_FILTER_WORDS = 2**22
+_MAX_FILTER_KEYS = 32 * _MAX_FILTER_WORDS
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -57,23 +58,27 @@ def lookup_null_safe(rows: DataFrame, other: DataFrame, key: Sequence[str], how:
     return lookup(rows, other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def with_key_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """A semi join on the one column of `keys`, for keys that are few beside the rows. Null matches null.
+def might_be_among(keys: DataFrame, key: str) -> Column:
+    """A filter to put before a join with `keys`, so that most rows without a match are not shuffled.
 
-    If they are too many to broadcast, a Bloom filter of bounded size first drops the rows that can't match,
-    so that those are not shuffled. The more keys it holds, the more rows it lets through to the exact join.
+    It is a Bloom filter of bounded size, or plainly true if the keys can be broadcast or are too many for it.
     """
+    if fits_broadcast(keys) or (count := keys.count()) > _MAX_FILTER_KEYS:
+        return F.lit(True)
+    size = min(count // 2 + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64(key), F.lit(size)).cast("int")
+    bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash({key}), {shift}))" for shift in (0, 6, 12)))
+    filled = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
+    words = np.zeros(size, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    bloom_filter = keys.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
+    return F.get(bloom_filter, word).bitwiseAND(bits) == bits
+
+
+def with_key_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A semi join on the one column of `keys`, for keys that are few beside the rows. Null matches null."""
     (key,) = keys.columns
-    if not fits_broadcast(keys):
-        size = min(keys.count() // 2 + 1, _MAX_FILTER_WORDS)
-        word = F.pmod(F.xxhash64(key), F.lit(size)).cast("int")
-        bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash({key}), {shift}))" for shift in (0, 6, 12)))
-        filled = keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")).toArrow()
-        words = np.zeros(size, np.int64)
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        bloom_filter = rows.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
-        rows = rows.where(F.get(bloom_filter, word).bitwiseAND(bits) == bits)
-    return lookup_null_safe(rows, keys, [key], "left_semi")
+    return lookup_null_safe(rows.where(might_be_among(keys, key)), keys, [key], "left_semi")
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, instant: str) -> DataFrame:
