@@ -1,13 +1,15 @@
 import random
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
 from tests.support import failing_once, frame, keyed
-from tillhouse.llm.queries import tokenizer_path
+from tillhouse.llm.queries import subword_round_trip, tokenizer_path
 from tillhouse.llm.subwords import decode, encode
 
 
@@ -55,3 +57,12 @@ def test_a_model_with_a_piece_across_words_is_refused(spark, model, tmp_path):
     altered.write_bytes(Path(model).read_bytes().replace("▁because".encode(), "be▁cause".encode()))
     with pytest.raises(ValueError, match="span words"):
         encode(documents(spark, []), str(altered))
+
+
+def test_the_digests_of_the_given_documents_are_those_of_the_library(spark, model, data_dir):
+    library, expected = SentencePieceProcessor(model_file=model), {}
+    for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist():
+        ids = library.encode(row["text"] or "", add_eos=True)
+        digests = (sha256(text.encode()).hexdigest() for text in (" ".join(map(str, ids)), library.decode(ids)))
+        expected[row["doc_id"]] = len(ids), *digests
+    assert keyed(subword_round_trip(spark, data_dir), "doc_id", "n_tokens", "ids_sha256", "decoded_sha256") == expected

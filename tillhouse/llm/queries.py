@@ -15,7 +15,7 @@ from tillhouse.llm.packing import cut_pieces, place_pieces
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.search import quantized, top_inner_products
 from tillhouse.llm.simhash import near_duplicate_classes
-from tillhouse.llm.subwords import decode, encode
+from tillhouse.llm.subwords import encode
 from tillhouse.llm.toxicity import score_toxicity, train_toxicity
 from tillhouse.llm.toxicity_model import ToxicityModel
 from tillhouse.llm.warc import page_index, read_archives, write_archives
@@ -76,7 +76,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def subword_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, with digests of the ids and of the text decoded from them."""
     model = tokenizer_path("piece_bpe_32k.model")
-    return decode(encode(read_table(spark, data_dir, "documents"), model), model).select(
+    return encode(read_table(spark, data_dir, "documents"), model, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

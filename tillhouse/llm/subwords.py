@@ -11,6 +11,7 @@ The answers are then joined back to the positions. Texts themselves are never sh
 
 from __future__ import annotations
 
+import bz2
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise
@@ -19,7 +20,6 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ _ID = "<i4"
 
 # What a block is made of. A "chunks" part goes to a shard and comes back as "ids", the "owners" part says which
 # shard has each chunk, and a "positions" part holds the chunk numbers of some texts, before which `known` distinct
-# chunks have appeared. `sizes` cuts `content` into items.
+# chunks have appeared. Its `sizes` say how many chunks each text has.
 _PART = pa.schema(
     {
         "block": pa.string(),
@@ -49,54 +49,56 @@ _PART = pa.schema(
 )
 
 
-def encode(docs: DataFrame, model_path: str, add_end: bool = True, block_bytes: int = 2**25) -> DataFrame:
+def encode(
+    docs: DataFrame, model_path: str, add_end: bool = True, round_trip: bool = False, block_bytes: int = 2**25
+) -> DataFrame:
     """For each row of `docs`: `doc_id` and the `ids` that the model gives its text, without sampling.
 
     A null text is an empty one, which has only the end id. Null and repeated ids are carried like any other,
     and other columns are ignored. `block_bytes` bounds a task's memory and has no effect on the result.
     A model that does not mark the start of every word, or whose pieces span words, is refused.
+    `round_trip` adds the `text` of `decode` in the same task, which spares each core a second Python process.
     """
     spark = docs.sparkSession
     model = _broadcast_model(spark, model_path, by_chunks=True)
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = []
+        slices, size = [], 0
         for rows in text_slices(batches, min(block_bytes, 2**20)):
             slices.append((rows["doc_id"].to_pylist(), *model.value.chunks(rows["text"])))
-            if sum(chunks.buffers()[2].size + 8 * len(counts) for _, chunks, counts in slices) >= block_bytes:
+            if (size := size + rows.nbytes) >= block_bytes:
                 yield from _block_parts(slices, shards)
-                slices = []
+                slices, size = [], 0
         if slices:
             yield from _block_parts(slices, shards)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(model.value.segment)
         for part in _parts_in(batches):
-            chunks = _cut(pa.large_string(), zstandard.decompress(part["content"]), offsets_of(_unpack(part["sizes"])))
-            ids = table.values_of(strings(chunks))
-            answers = {"sizes": _pack([len(item) for item in ids]), "content": _pack(np.frombuffer(b"".join(ids), _ID))}
-            yield pa.RecordBatch.from_pylist([{**part, **answers, "kind": "ids"}], _PART)
+            ids = table.values_of(bz2.decompress(part["content"]).decode().split(_MARKER))
+            yield pa.RecordBatch.from_pylist([{**part, "kind": "ids", "content": bz2.compress(b"".join(ids))}], _PART)
 
     def join_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encoded_texts(list(_parts_in(batches)), model.value.processor.eos_id() if add_end else None)
+        for rows in _encoded_texts(list(_parts_in(batches)), model.value.processor.eos_id() if add_end else None):
+            yield rows.append_column("text", model.value.decode(rows["ids"])) if round_trip else rows
+        pa.default_memory_pool().release_unused()
 
     schema = from_arrow_schema(_PART)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     parts = stored(texts.mapInArrow(split, schema), None, "kind")
     answers = parts.where("kind = 'chunks'").repartitionById(shards, "shard").mapInArrow(answer, schema)
     blocks = parts.where("kind != 'chunks'").unionByName(answers).groupBy("block")
-    return blocks.applyInArrow(join_back, "doc_id long, ids array<int>")
+    return blocks.applyInArrow(join_back, "doc_id long, ids array<int>" + ", text string" * round_trip)
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
-    """Set `text` to what the model makes of `ids`. Null ids give a null text, and no ids an empty one."""
+    """Set `text` to what the model makes of `ids`. A null list gives a null text; null ids in one are skipped."""
     model = _broadcast_model(encoded.sparkSession, model_path, by_chunks=False)
 
     @F.arrow_udf("string")
     def text_of(ids: pa.Array) -> pa.Array:
-        decoded = model.value.processor.decode
-        return pa.array([decoded(row.values.to_numpy().tolist()) or "" if row.is_valid else None for row in ids], pa.string())
+        return model.value.decode(ids)
 
     return encoded.withColumn("text", text_of("ids"))
 
@@ -128,10 +130,16 @@ class _Model:
         return _cut(pa.large_string(), content, starts).cast(pa.string()), np.diff(np.searchsorted(starts, text_starts))
 
     def segment(self, chunks: list[str]) -> list[bytes]:
-        """The model adds the first marker itself, except to an empty text."""
+        """Each chunk's ids and a closing -1. The model adds the first marker itself, except to an empty text."""
         lone_marker = [self.processor.piece_to_id(_MARKER)]
         segmented = self.processor.encode([chunk[1:] for chunk in chunks], num_threads=1)
-        return [np.array(ids or lone_marker, _ID).tobytes() for ids in segmented]
+        return [np.array([*(ids or lone_marker), -1], _ID).tobytes() for ids in segmented]
+
+    def decode(self, ids: pa.Array) -> pa.Array:
+        def text(row: pa.ListScalar) -> str:
+            return self.processor.decode(row.values.drop_null().to_numpy().tolist()) or ""
+
+        return pa.array((text(row) if row.is_valid else None for row in ids), pa.string())
 
 
 def _broadcast_model(spark: SparkSession, path: str, by_chunks: bool) -> Broadcast:
@@ -153,25 +161,25 @@ def _block_parts(slices: list[tuple[list, pa.Array, np.ndarray]], shards: int) -
     by_owner = np.argsort(owners, kind="stable")
     for shard, (start, end) in enumerate(pairwise(offsets_of(np.bincount(owners)))):
         if end > start:
-            chunks = distinct.take(by_owner[start:end])
-            sizes, content = _pack(pc.binary_length(chunks)), zstandard.compress(chunks.buffers()[2])
-            parts.append({"kind": "chunks", "shard": shard, "sizes": sizes, "content": content})
+            chunks = _MARKER.join(strings(distinct.take(by_owner[start:end])))
+            parts.append({"kind": "chunks", "shard": shard, "content": bz2.compress(chunks.encode())})
     ends, known = np.cumsum([len(chunks) for _, chunks, _ in slices]), 0
     for (doc_ids, _, counts), own in zip(slices, np.split(numbers, ends)):
         sizes, content = _pack(counts), _pack(own)
         parts.append({"kind": "positions", "doc_ids": doc_ids, "known": known, "sizes": sizes, "content": content})
         known += np.count_nonzero(own == 0)
     block = uuid4().hex
+    pa.default_memory_pool().release_unused()
     yield pa.RecordBatch.from_pylist([{"block": block, **part} for part in parts], _PART)
 
 
 def _encoded_texts(parts: list[dict], end_id: int | None) -> Iterator[pa.RecordBatch]:
-    (owners,), answers, positions = ([part for part in parts if part["kind"] == kind] for kind in ("owners", "ids", "positions"))
-    tables = [
-        _cut(pa.large_binary(), _unpack(part["content"]), offsets_of(_unpack(part["sizes"])))
-        for part in sorted(answers, key=lambda part: part["shard"])
-    ]
-    table = pa.chunked_array(tables, pa.large_binary()).combine_chunks()
+    kinds = "owners", "ids", "positions"
+    (owners,), answers, positions = ([part for part in parts if part["kind"] == kind] for kind in kinds)
+    answers.sort(key=lambda part: part["shard"])
+    closed = np.frombuffer(b"".join(bz2.decompress(part["content"]) for part in answers), _ID)
+    sizes = np.diff(np.flatnonzero(closed < 0), prepend=-1) - 1
+    table = _cut(pa.large_binary(), closed[closed >= 0], offsets_of(sizes) * closed.itemsize)
     table = table.take(np.argsort(np.argsort(_unpack(owners["content"]), kind="stable")))
     for part in positions:
         numbers = _unpack(part["content"])
