@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support import frame, values
+from tests.support import NO_BROADCAST, frame, values
 from tillhouse.llm.frames import stored
+from tillhouse.session import scoped_settings
 
 FOOTER, LONG = "Read more stories on our front page", prose(3000, 1)
 CLEAN = [(number, prose(80, number)) for number in range(100, 160)]
@@ -31,7 +32,8 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     *filters, (_, pack) = corpus_pipeline.STAGES
     dropped = {}
     for name, stage in filters:
-        kept = stored(stage(spark, docs, str(tmp_path)))
+        with scoped_settings(spark, NO_BROADCAST):
+            kept = stored(stage(spark, docs, str(tmp_path)))
         assert kept.dtypes == original.dtypes
         dropped[name], docs = values(docs, "doc_id") - values(kept, "doc_id"), kept
     assert dropped == {

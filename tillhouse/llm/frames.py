@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import might_be_among
 from tillhouse.session import scoped_settings
 from tillhouse.sources.scratch import Scratch, scratch_space
 
@@ -37,6 +38,22 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def with_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """`keyed_rows` with the columns of `decisions`, which are null for a document that has none.
+
+    Most such documents go past the join, so that their texts are not shuffled.
+    """
+    rows, is_concerned = keyed_rows(docs), might_be_among(decisions, "document")
+    decided = rows.where(is_concerned).join(decisions, "document", "left")
+    return decided.unionByName(rows.where(~is_concerned), allowMissingColumns=True)
+
+
+def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The unchanged rows whose `document` key is not listed."""
+    decisions = stored(listed.select("document", F.lit(True).alias("listed")).distinct())
+    return with_decisions(docs, decisions).where(F.isnull("listed")).select("row.*")
+
+
 def stored(rows: DataFrame, scratch: Scratch | None = None, *partition_by: str) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.edit_distance import bigram_parities, common_prefix_length, within_edits
-from tillhouse.llm.frames import WORD, document_key, keyed_rows, let, stored
-from tillhouse.operators.joins import lookup
+from tillhouse.llm.frames import WORD, document_key, let, stored, with_decisions
+from tillhouse.operators.joins import lookup, might_be_among
 from tillhouse.sources.scratch import Scratch, scratch_space
 
 
@@ -80,7 +80,7 @@ def dedup_lines(docs: DataFrame, dropped_column: str | None = None, **options) -
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": text}
     if dropped_column:
         columns[dropped_column] = F.coalesce(dropped, F.array())
-    rows = keyed_rows(docs).join(repeated_lines(docs, **options), "document", "left")
+    rows = with_decisions(docs, repeated_lines(docs, **options))
     return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
@@ -130,7 +130,8 @@ def _sharing_a_bucket(distinct: DataFrame, probes: list[_Probe], scratch: Scratc
 
 def _bucket_members(docs: DataFrame, suspects: DataFrame, probes: list[_Probe], min_length: int) -> DataFrame:
     """Each suspect `line` at its first `place`, once for each of its probes that met another line."""
-    fetched = lookup(_lines(docs).where(F.length("line") >= min_length), suspects, "digest", "inner")
+    lines = _lines(docs).where(might_be_among(suspects, "digest") & (F.length("line") >= min_length))
+    fetched = lines.join(suspects, "digest")
     firsts = fetched.groupBy("digest", "line").agg(F.min("place").alias("place"), F.first("shared").alias("shared"))
     tried = F.array(*(probe.within(F.col("line")) for probe in probes))
     met = F.filter(tried, lambda probe: F.array_contains("shared", probe.key))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import WORD, document_key, keyed_rows, let, stored, text_or_empty, words_of
+from tillhouse.llm.frames import WORD, document_key, let, stored, text_or_empty, without_documents, words_of
 from tillhouse.llm.sketches import merged, quantiles, sketch
 from tillhouse.operators.joins import lookup_null_safe
 
@@ -73,8 +73,7 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
     """The unchanged rows that `judge_quality` keeps under the same options."""
-    rejected = stored(judge_quality(docs, **options).where("NOT kept").select("document").distinct())
-    return keyed_rows(docs).join(rejected, "document", "left_anti").select("row.*")
+    return without_documents(docs, judge_quality(docs, **options).where("NOT kept"))
 
 
 def measure(docs: DataFrame) -> DataFrame:

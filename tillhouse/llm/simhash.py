@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.frames import document_key, keyed_rows, stored, text_or_empty
+from tillhouse.llm.frames import document_key, keyed_rows, stored, text_or_empty, without_documents
 from tillhouse.llm.workers import offsets_of, ranges, ship_library, split_words, text_slices
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, might_be_among
 
 _SEED = 42
 _SEGMENT_BITS = 2
@@ -60,11 +60,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     distinct = stored(copies.groupBy("fingerprint").agg(F.min(rank).alias("least")))
     keepers = _with_roots(distinct, max_distance).groupBy("root").agg(F.min("least").alias("least"))
     keepers = stored(keepers.select("least.document", "least.count"))
-    rows, repeated = keyed_rows(docs), keepers.where("count > 1")
-    kept = rows.join(keepers.where("count = 1"), "document", "left_semi")
-    if not repeated.isEmpty():
-        kept = kept.union(rows.dropDuplicates(["document"]).join(repeated, "document", "left_semi"))
-    return kept.select("row.*")
+    kept = without_documents(docs, copies.join(keepers.where("count = 1"), "document", "left_anti"))
+    if (repeated := keepers.where("count > 1")).isEmpty():
+        return kept
+    rows = keyed_rows(docs).where(might_be_among(repeated, "document")).dropDuplicates(["document"])
+    return kept.union(rows.join(repeated, "document", "left_semi").select("row.*"))
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, cell_points: int = 128) -> DataFrame:
