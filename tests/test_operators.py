@@ -191,3 +191,11 @@ def test_a_large_count_is_cut_in_shards_before_a_group_meets(spark):
     top = top_per_group(spark.range(9000).withColumn("group", F.col("id") % 2), ["group"], ["id"], 2000)
     assert values(top, "id", "position") == Counter((number, number // 2 + 1) for number in range(4000))
     assert final_plan(top).count("Exchange hashpartitioning") == 2
+
+
+def test_rare_items_leave_the_baskets_before_they_are_paired(spark):
+    lines = [(number, item) for number in range(5) for item in ("a", "b", f"rare {number}")]
+    baskets = Baskets(frame(spark, lines, "number int, name string"), ["number"], "name", min_count=5)
+    with patch.object(itemsets, "_count_pairs", wraps=itemsets._count_pairs) as count_pairs:
+        assert values(baskets.frequent_pairs(), "a", "b", "count") == Counter([("a", "b", 5)])
+    assert [row.contents for row in count_pairs.call_args.args[0].collect()] == [["a", "b"]] * 5

@@ -17,6 +17,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.scratch import materialize
 
+# Taking rare items out of the baskets costs a shuffle, which pays once they are this share of all lines.
+_WORTH_REGROUPING = 0.1
+
 
 class Baskets:
     """The baskets that `lines` make up. A set is frequent if at least `min_count` of them hold it.
@@ -51,7 +54,8 @@ class Baskets:
     def frequent_pairs(self) -> DataFrame:
         """The frequent pairs of items `a` < `b` with their `count`, and `count_a` and `count_b` for each alone."""
         is_rare, small, large = F.col("count") < self._min_count, self._small, self._large
-        if not self.item_counts.where(is_rare).isEmpty():
+        rare_share = self.item_counts.agg(F.sum(F.when(is_rare, F.col("count"))) / F.sum("count")).first()[0]
+        if (rare_share or 0) > _WORTH_REGROUPING:
             small, large = self._cut_down_to(self.item_counts.where(~is_rare), 2)
         counted = _count_pairs(small) if large is None else self._count_with_large(small, large)
         pairs = counted.where(F.col("count") >= self._min_count)
