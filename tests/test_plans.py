@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import NO_BROADCAST, bronze_of, final_plan, frame, sale
+from tests.support import NO_BROADCAST, assert_same_rows, bronze_of, final_plan, frame, sale
 from tillhouse.defaults import AS_OF
 from tillhouse.incremental.marts import summary_of
 from tillhouse.jobs.silver import read_silver, run_silver
@@ -42,6 +42,14 @@ def test_a_mart_straight_from_bronze_shuffles_the_sales_once(spark, data_dir):
     assert "SortMergeJoin" not in plan and "source_file" not in plan and "Python" not in plan
 
 
+def test_a_catalogue_too_large_to_broadcast_gives_the_same_sales_from_one_sort(spark, data_dir):
+    usual = read_silver(spark, data_dir).transactions.toArrow()
+    with scoped_settings(spark, NO_BROADCAST):
+        silver = read_silver(spark, data_dir)
+        assert final_plan(category_performance(silver)).count("windowspecdefinition(transaction_id") == 1
+        assert_same_rows(silver.transactions, usual)
+
+
 def test_a_filter_on_the_sale_date_does_not_parse_the_time_again(spark, data_dir):
     def pattern_matches(sales):
         return sales.select("transaction_date")._jdf.queryExecution().optimizedPlan().toJSON().count("RLike")

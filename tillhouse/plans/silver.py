@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import finite, net_amount
 from tillhouse.functions.once import computed_once
 from tillhouse.functions.times import parse_sale_time, utc_date
-from tillhouse.operators.joins import fill_from, lookup
+from tillhouse.operators.joins import fill_from, fits_broadcast, lookup
 from tillhouse.operators.ranking import earliest_per_key, latest_per_key
 from tillhouse.schemas import GUEST, RetailTables
 
@@ -109,22 +109,31 @@ def judged(rows: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def with_prices(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Replace a missing or non-finite price by the catalogue's. `products` has one row per product."""
-    price = {"unit_price": finite(F.col("unit_price"))}
-    return fill_from(sales.withColumns(price), products.withColumns(price), key="product_id", column="unit_price")
+    """Add the `charged_price`: a sale's own, or the catalogue's if that is missing or not finite.
 
+    `products` has one row per product.
+    """
+    price = {"charged_price": finite(F.col("unit_price"))}
+    return fill_from(sales.withColumns(price), products.withColumns(price), key="product_id", column="charged_price")
 
-def completed(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Accepted sales, priced and with their amounts, their time and date, and a name for the guests."""
-    quantity, price = F.col("quantity"), F.col("unit_price")
+
+def with_amounts(priced: DataFrame) -> DataFrame:
+    """Sales at their `charged_price`, with their amounts, their time and date, and a name for the guests."""
+    quantity, price = F.col("quantity"), F.col("charged_price")
     sale_time = computed_once(parse_sale_time(F.col("transaction_ts")))
     derived = {
+        "unit_price": price,
         "customer_id": F.coalesce("customer_id", F.lit(GUEST)),
         "gross_amount": quantity * price,
         "net_amount": net_amount(quantity, price, F.col("discount_pct")),
         "transaction_date": utc_date("transaction_ts"),
     }
-    return with_prices(sales, products).withColumn("transaction_ts", sale_time).withColumns(derived)
+    return priced.withColumn("transaction_ts", sale_time).withColumns(derived).drop("charged_price")
+
+
+def completed(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Accepted sales as the clean table holds them."""
+    return with_amounts(with_prices(sales, products))
 
 
 def clean_sales(versions: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
@@ -141,7 +150,14 @@ def without_lineage(bronze: RetailTables) -> RetailTables:
 
 
 def clean_tables(bronze: RetailTables) -> RetailTables:
-    """The three silver tables that follow from the three bronze ones."""
+    """The three silver tables that follow from the three bronze ones.
+
+    Pricing from a catalogue too large to broadcast reads the sales twice. It then comes first, where that
+    repeats a scan and not the sort of all versions. Versions that tie get the same price, so the same one wins.
+    """
     products, stores = current_products(bronze.products), current_stores(bronze.stores)
-    sales = clean_sales(latest_versions(bronze.transactions), products, bronze.stores)
+    if fits_broadcast(products.select("product_id", "unit_price")):
+        sales = clean_sales(latest_versions(bronze.transactions), products, bronze.stores)
+    else:
+        sales = with_amounts(accepted(latest_versions(with_prices(bronze.transactions, products)), bronze.stores))
     return RetailTables(sales, products, stores)
