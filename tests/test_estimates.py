@@ -1,5 +1,6 @@
 """Estimates and samples stay within their stated error of the exact figures."""
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from statistics import mean
@@ -7,7 +8,7 @@ from statistics import mean
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import run_sql, sale, silver_of, values, write_export
+from tests.support import final_plan, run_sql, sale, silver_of, values, write_export
 from tillhouse.quality.queries import approx_heavy_keys, store_audit_sample
 from tillhouse.quality.sales import audit_sample
 from tillhouse.reports.queries import approx_order_value_quantiles, approx_unique_customers
@@ -73,6 +74,11 @@ def test_all_dominant_values_are_found_and_no_rare_ones(spark, tables):
         assert row.estimated_rows == pytest.approx(exact[key], abs=max(0.001 * keys.num_rows, 1))
 
 
+@pytest.mark.parametrize("query", [approx_order_value_quantiles, approx_heavy_keys])
+def test_sketches_are_merged_in_lanes_before_they_meet(spark, data_dir, query):
+    assert re.search(r"Exchange hashpartitioning\([^)]*lane#", final_plan(query(spark, data_dir)))
+
+
 def test_the_audit_sample_is_complete_weighted_and_even(spark, tables, sales):
     stores = grouped(sorted(sales, key=lambda row: row["transaction_id"]), lambda row: row["store_id"])
     places = {row["transaction_id"]: (n + 0.5) / len(rows) for rows in stores.values() for n, row in enumerate(rows)}

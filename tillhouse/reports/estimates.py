@@ -11,8 +11,9 @@ from tillhouse.schemas import RetailTables
 # A HyperLogLog sketch of 2^14 registers takes 16 kB at most and has a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
-# A quantile's rank is off by at most one in this many values.
-_RANK_ACCURACY = 5_000
+# A KLL sketch of this size takes about 100 kB, and 99 times in 100 misjudges a rank by under 0.07 percent.
+_QUANTILE_SKETCH_SIZE = 4096
+_MERGE_LANES = 1024
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -38,15 +39,22 @@ def unique_customers(sketches: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def value_quantiles(silver: RetailTables) -> DataFrame:
-    """The median and the upper quantiles of the sales' amounts per category; each is an amount that occurs."""
-    amount = F.col("net_amount").cast("double")
-    quantiles = F.percentile_approx(amount, list(_QUANTILES.values()), _RANK_ACCURACY)
+    """The median and the upper quantiles of the sales' amounts per category; each is an amount that occurs.
+
+    The tasks' sketches are merged in lanes first, so that no task receives all those of a category. They draw
+    random numbers, so two runs may differ within the error.
+    """
+    sketch = F.kll_sketch_agg_double(F.col("net_amount").cast("double"), _QUANTILE_SKETCH_SIZE)
+    quantiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in _QUANTILES.items()}
     return (
         with_category(silver.transactions, silver.products)
+        .withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .groupBy("category", "lane")
+        .agg(sketch.alias("sketch"))
         .groupBy("category")
-        .agg(
-            F.count("net_amount").alias("transaction_count"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_QUANTILES)),
-        )
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("transaction_count", F.kll_sketch_get_n_double("sketch"))
         .where(F.col("transaction_count") > 0)
+        .withColumns(quantiles)
+        .drop("sketch")
     )
