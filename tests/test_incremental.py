@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import (
     DIMENSION_FILES,
+    NO_BROADCAST,
     MadeUpCrash,
     bronze_of,
     crashing,
@@ -33,6 +34,7 @@ from tillhouse.jobs.silver import refresh_products, run_silver
 from tillhouse.plans.gold import MARTS
 from tillhouse.plans.silver import clean_tables
 from tillhouse.schemas import BRONZE_PRODUCT, BRONZE_STORE
+from tillhouse.session import scoped_settings
 from tillhouse.sources.location import Location
 
 RUN_DATE, LATER = date(2025, 3, 20), "2025-03-21"
@@ -89,6 +91,17 @@ def test_a_merge_that_is_cut_off_and_repeated_ends_like_a_full_run(spark, lake):
         assert {path.split("/")[0] for path in files & data_files(table)} == {"transaction_date=2025-03-01"}
 
 
+def test_merges_into_a_table_too_large_to_scan_find_their_sales_through_the_index(spark, lake):
+    batches, history = [BATCH, [sale("moved", "2025-03-22", **on(7)), sale("new", "2025-03-22", quantity=0)]], HISTORY
+    run_silver(bronze_of(spark, history), lake.silver, RUN_DATE)
+    with scoped_settings(spark, NO_BROADCAST):
+        for number, batch in enumerate(batches):
+            merge_batch(lake.silver, frame(spark, history), frame(spark, batch), RUN_DATE, f"merge-{number}")
+            history = history + batch
+    assert lake.silver.id_blocks.exists()
+    assert values(lake.silver.transactions.read()) == values(silver_of(spark, history).transactions)
+
+
 @pytest.fixture
 def increment(lake):
     def run(day, sales, files=None):

@@ -63,6 +63,8 @@ class SilverLayer(_FeedLayer):
         self.store_history = self._table("store_history")
         # The sales that the last merge touched, with the date and the customer of each before and after it.
         self.changes = self._table("last_changes")
+        # Which blocks of ids each day of the clean sales holds, so that a merge skips the other days.
+        self.id_blocks = self._table("id_blocks")
         # The stored version of each streamed sale whose versions belong to many partitions.
         self.wanderers = self._table("wanderers")
 
