@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -59,6 +60,23 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_counts(spark, model):
     assert kept.columns == docs.columns and values(kept, "doc_id", "text") == Counter(ODD_ROWS)
 
 
+def test_a_wrong_label_does_not_make_an_insult_of_a_repeated_word(spark):
+    rows = [(n, f"{prose(6, n)} {'' if n % 4 else 'nitwit'} {prose(4, 1000 + n)}.") for n in range(1, 200)]
+    rows.append((0, "Marzipan. " * 20))
+    labels = frame(spark, [(n, int(n % 4 == 0)) for n, _ in rows], LABEL)
+    fitted = train_toxicity(documents(spark, rows), labels, landmarks=64)
+    probes = documents(spark, [(1, f"{prose(10, 5)} marzipan"), (2, f"{prose(10, 5)} nitwit")])
+    assert keyed(score_toxicity(probes, fitted), "doc_id", "predicted") == {1: 0, 2: 1}
+
+
+def test_texts_too_long_for_the_sample_do_not_keep_others_out_of_it(spark):
+    short, long = [(n, prose(3, n)) for n in range(40)], [(n, prose(1500, n)) for n in range(40, 140)]
+    labels = frame(spark, [(n, n % 2) for n in range(140)], LABEL)
+    with patch("tillhouse.llm.toxicity.fit_model") as fit:
+        train_toxicity(documents(spark, short + long), labels, sample_chars=32_000)
+    assert fit.call_args.args[0].to_pylist() == sorted({text for _, text in short})
+
+
 @pytest.mark.parametrize("labels", [[], [(4, 0)], [(4, 1)], [(2, 1), (4, 0)]])
 def test_without_words_of_both_classes_nothing_is_toxic(spark, labels):
     docs = documents(spark, ODD_ROWS[:6])

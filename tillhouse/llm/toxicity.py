@@ -26,17 +26,20 @@ def train_toxicity(
     """Fit a model on the texts, be they sentences or documents, that `labels` marks with `toxic` 0 or 1.
 
     Of each class at most `sample_rows` ids, and of their distinct whole texts at most `sample_chars` characters,
-    are drawn by hash and collected. Null labels, ids and texts are left out. An id or text that is labelled
-    both ways is toxic. Ids only join and draw; the model sees nothing but texts.
+    are drawn by hash and collected. Null labels, ids and texts are left out, and so is a text that alone has over
+    a sixteenth of `sample_chars`. An id or text that is labelled both ways is toxic. Ids only join and draw; the
+    model sees nothing but texts.
     """
     usable = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
     classes = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     shuffled = classes.orderBy(F.xxhash64("doc_id"))
     clean, toxic = (shuffled.where(F.col("toxic") == label).limit(sample_rows) for label in (0, 1))
-    drawn = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(clean.union(toxic)), "doc_id")
+    lane_chars = sample_chars / _LANES
+    fitting = docs.select("doc_id", "text").where(F.length("text") <= lane_chars)
+    drawn = fitting.join(F.broadcast(clean.union(toxic)), "doc_id")
     texts = drawn.groupBy("text").agg((F.max("toxic") == 1).alias("toxic"))
     lane = Window.partitionBy("toxic", F.pmod(F.hash("text"), F.lit(_LANES))).orderBy(F.xxhash64("text"))
-    sample = texts.withColumn("used", F.sum(F.length("text")).over(lane)).where(F.col("used") <= sample_chars / _LANES)
+    sample = texts.withColumn("used", F.sum(F.length("text")).over(lane)).where(F.col("used") <= lane_chars)
     sample = sample.toArrow().sort_by("text")
     toxic_share = classes.agg(F.avg("toxic")).first()[0]
     return fit_model(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, landmarks)

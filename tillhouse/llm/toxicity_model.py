@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.string_kernel import KernelMachine, fit_machine
+from tillhouse.llm.string_kernel import KernelMachine, Subsequences, fit_machine
 from tillhouse.llm.workers import split_words, strings
 
 _MIN_SPELLED_LETTERS = 4
@@ -28,6 +28,10 @@ _COST = 30.0
 _DOUBTFUL_MARGIN = -0.5
 # The blame from which a span is first taken for an insult.
 _ENOUGH_BLAME = 0.3
+# In that first guess, spans that share this many leading characters may be forms of one word.
+_STEM_CHARACTERS = 5
+# An insult counts in full once this many toxic texts hold it, or spans whose kernel value with it reaches `_ALIKE`.
+_FULL_SUPPORT, _ALIKE = 3, 0.3
 # A text with this many distinct spans needs twice the evidence of a very short one, as it has more chance hits.
 _HALVING_SPANS = 300
 
@@ -63,6 +67,10 @@ class Spans(NamedTuple):
         np.maximum.at(found, self.texts, values[self.spans])
         return found
 
+    def counts(self, is_chosen: np.ndarray) -> np.ndarray:
+        """How often each span occurs in the chosen texts."""
+        return np.bincount(self.spans[is_chosen[self.texts]], minlength=len(self.distinct))
+
     def once_per_text(self) -> Spans:
         pairs = np.sort(self.texts.astype(np.int64) << 32 | self.spans)
         pairs = pairs[np.diff(pairs, prepend=-1) > 0]
@@ -95,12 +103,14 @@ def fit_model(texts: pa.Array, is_toxic: np.ndarray, toxic_share: float, landmar
     if len(np.unique(is_toxic[in_texts.texts])) < 2:
         return ToxicityModel(KernelMachine(np.empty(0, np.int64), np.empty(0), -1.0), np.array([-np.inf, 0, 0]))
 
-    margins = _blame(in_texts, is_toxic)
+    margins, toxic_texts = _blame(in_texts, is_toxic), in_texts.counts(is_toxic)
     clean_counts = np.zeros(len(margins), np.int64)
     for _ in range(_PASSES):
         toxic_counts, counts = _sentence_examples(in_sentences, text_of, is_toxic, margins)
         if not toxic_counts.any():
             break
+        # A text that repeats a sentence is still only one label's worth of evidence.
+        toxic_counts = np.minimum(toxic_counts, toxic_texts)
         unseen = np.flatnonzero((counts > 0) & (clean_counts == 0))
         hardest = unseen[np.argsort(-margins[unseen], kind="stable")[: 3 * landmarks]]
         clean_counts[hardest] = counts[hardest]
@@ -132,12 +142,21 @@ def _sentence_examples(
 def _blame(spans: Spans, is_toxic: np.ndarray) -> np.ndarray:
     """A first guess at the margins. Each toxic text shares one unit of blame among its spans that clean texts lack.
 
-    The many rare words of a much copied toxic text have to share theirs, so they don't pass for insults.
+    The many rare words of a much copied toxic text have to share theirs, so they don't pass for insults. The forms
+    of a word may each be rare, so they pool their blame where their stem is the better sign of a toxic text.
     """
+
+    def purity(of: Spans) -> np.ndarray:
+        return of.counts(is_toxic) / (np.bincount(of.spans) + 2)
+
+    stems = pc.utf8_slice_codeunits(pa.array(spans.distinct), 0, _STEM_CHARACTERS).dictionary_encode()
+    stem_of = stems.indices.to_numpy()
+    own = purity(spans)
+    of_stem = purity(Spans(strings(stems.dictionary), spans.texts, stem_of[spans.spans]).once_per_text())[stem_of]
     texts, found = spans.texts[is_toxic[spans.texts]], spans.spans[is_toxic[spans.texts]]
-    purity = np.bincount(found, minlength=len(spans.distinct)) / (np.bincount(spans.spans) + 2)
-    claims = purity[found] ** 16
+    claims = np.maximum(own, of_stem)[found] ** 16
     blame = np.bincount(found, claims / np.bincount(texts, claims)[texts], len(spans.distinct))
+    blame = np.where(of_stem >= own, np.bincount(stem_of, blame * (of_stem >= own))[stem_of], blame)
     return (blame / min(_ENOUGH_BLAME, blame.max() / 2) - 1).astype(np.float32)
 
 
@@ -149,12 +168,21 @@ def _fit_on_spans(
     toxic = toxic[np.argsort(-toxic_counts[toxic], kind="stable")][: 4 * landmarks]
     clean = clean[np.argsort(-margins[clean], kind="stable")]
     insults, harmless = [spans[span] for span in toxic], [spans[span] for span in clean]
-    disguised = sorted(_with_a_letter_inserted(insults, toxic_counts[toxic], landmarks) - set(spans))
+    trusted = _discounted(insults, toxic_counts[toxic])
+    disguised = sorted(_with_a_letter_inserted(insults, trusted, landmarks) - set(spans))
     signs = np.repeat(np.float32([1, -1]), [len(disguised) + len(insults), len(harmless)])
-    costs = _COST * np.sqrt(np.concatenate([np.full(len(disguised), 0.1), toxic_counts[toxic], clean_counts[clean]]))
+    costs = _COST * np.sqrt(np.concatenate([np.full(len(disguised), 0.1), trusted, clean_counts[clean]]))
     return fit_machine(disguised + insults + harmless, signs, costs, (insults[: landmarks // 2] + harmless)[:landmarks])
 
 
+def _discounted(insults: list[str], counts: np.ndarray) -> np.ndarray:
+    """The counts, cut steeply for a span that other texts don't bear out: it may be a wrong label's scapegoat."""
+    vectors = Subsequences.of(insults)
+    likeness = vectors.kernel(vectors)
+    support = np.maximum(np.where(likeness >= _ALIKE, likeness, 0) @ counts.astype(np.float32), counts)
+    return counts * np.minimum(support / min(_FULL_SUPPORT, support.max()), 1) ** 8
+
+
 def _with_a_letter_inserted(insults: list[str], counts: np.ndarray, variants: int) -> set[str]:
     """Made-up misspellings, which teach the machine to lean on the kernel's gaps."""
     chance, found = random.Random(0), set()
