@@ -33,6 +33,8 @@ from tillhouse.llm.workers import (
 )
 
 _ID = "<u4"
+# A word and its ids take about 200 bytes, which a worker holds even while it is idle.
+_REMEMBERED_WORDS = 500_000
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _MARKS = ["", ".", ","]
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{''.join(_MARKS)}]?)")
@@ -61,6 +63,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int =
             packed = pa.Array.from_buffers(pa.large_binary(), len(owners), buffers).cast(pa.binary())
             columns = [rows["doc_id"].take(owners), starts, lengths, totals[owners], packed]
             yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
@@ -156,7 +159,7 @@ class _Encoder:
         probe = " ".join([" One,  two\n\n3\tit's \r\n(five)\x0b\x0c.", f"{_LETTERS}.", *added, ""])
         for pack in (self._packed_words, self._packed):
             if self._packed([probe]) == [b"".join(pack(probe.split()))]:
-                return WordTable(pack)
+                return WordTable(pack, _REMEMBERED_WORDS)
         return None
 
     @cached_property
