@@ -24,9 +24,9 @@ from tillhouse.llm.workers import (
     WordTable,
     joined_ids,
     offsets_of,
+    prepare_workers,
     ranges,
     read_vocabulary,
-    ship_library,
     split_words,
     strings,
     text_slices,
@@ -48,7 +48,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int =
     the end id. Every row is a document, also one with a null or repeated id. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     encoder = spark.sparkContext.broadcast(_Encoder(read_vocabulary(spark, tokenizer_path)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import stored
-from tillhouse.llm.workers import ranges, ship_library
+from tillhouse.llm.workers import prepare_workers, ranges
 from tillhouse.operators.ranking import top_per_group
 
 _BLOCKS_OF_DIMENSIONS = 8
@@ -57,7 +57,7 @@ def top_inner_products(
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return _search_tile(queries, candidates, k, exclude_own)
 
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     found = (
         tiled(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
         .cogroup(tiled(candidates, "candidate_block", candidate_blocks, "query_block", query_blocks))

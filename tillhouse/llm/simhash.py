@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillhouse.llm.frames import document_key, keyed_rows, stored, text_or_empty, without_documents
-from tillhouse.llm.workers import offsets_of, ranges, ship_library, split_words, text_slices
+from tillhouse.llm.workers import offsets_of, prepare_workers, ranges, split_words, text_slices
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup, might_be_among
 
@@ -88,7 +88,7 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, cell_points: int
         .agg(F.collect_list(F.struct("fingerprint", "point")).alias("members"))
         .where(F.size("members") > 1)
     )
-    ship_library(fingerprints.sparkSession)
+    prepare_workers(fingerprints.sparkSession)
     return tiles.select("members").mapInArrow(partial(_link_tiles, max_distance), "one long, other long")
 
 
@@ -98,7 +98,7 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
             prints = _majority(*_shingle_hashes(rows["text"], shingle_words))
             yield pa.record_batch({"document": rows["document"], "fingerprint": prints})
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(document_key(), text_or_empty().alias("text"))
     return stored(texts.mapInArrow(fingerprint, texts.select("document").schema.add("fingerprint", "long")))
 

@@ -28,7 +28,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from sentencepiece import SentencePieceProcessor
 
 from tillhouse.llm.frames import stored, text_or_empty
-from tillhouse.llm.workers import WordTable, joined_ids, offsets_of, read_vocabulary, ship_library, strings, text_slices
+from tillhouse.llm.workers import (
+    WordTable,
+    joined_ids,
+    offsets_of,
+    prepare_workers,
+    read_vocabulary,
+    strings,
+    text_slices,
+)
 
 _MARKER = "▁"
 _ID = "<i4"
@@ -146,7 +154,7 @@ def _broadcast_model(spark: SparkSession, path: str, by_chunks: bool) -> Broadca
     content = read_vocabulary(spark, path)
     if by_chunks and not _Model(content).keeps_chunks_apart():
         raise ValueError(f"the pieces of {path} can span words, so its words can't be segmented one by one")
-    ship_library(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(_Model(content))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import text_or_empty
 from tillhouse.llm.toxicity_model import ToxicityModel, fit_model
-from tillhouse.llm.workers import WordTable, ship_library, text_slices
+from tillhouse.llm.workers import WordTable, prepare_workers, text_slices
 
 THRESHOLD = 0.3
 
@@ -55,7 +55,7 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column) -> Colu
         slices = text_slices([pa.record_batch({"text": texts})])
         return pa.array(np.concatenate([[], *(fitted.scores(rows["text"], margins.values_of) for rows in slices)]))
 
-    ship_library(spark)
+    prepare_workers(spark)
     return score(text)
 
 

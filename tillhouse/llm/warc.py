@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.frames import stored, text_or_empty
 from tillhouse.llm.warc_salvage import salvage
-from tillhouse.llm.workers import SLICE_BYTES, ship_library
+from tillhouse.llm.workers import SLICE_BYTES, prepare_workers
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.location import Location, arrow_address
 from tillhouse.sources.scratch import Scratch
@@ -50,7 +50,7 @@ def write_archives(
     if target.exists():
         raise FileExistsError(f"{folder} exists already")
     records = _records(pages, fetched or datetime.now(timezone.utc), min_revisit_bytes)
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     with Scratch(target / ".writing") as staging:
         target_uri, staging_uri = target.arrow_uri, staging.folder.arrow_uri
 
@@ -91,7 +91,7 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 2**28)
                         entries, size = [], 0
         yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
-    ship_library(spark)
+    prepare_workers(spark)
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     files = listing.load(path).select(F.col("_metadata.file_path").alias("file"))
     return files.mapInArrow(read, from_arrow_schema(_ENTRY))

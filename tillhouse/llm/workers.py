@@ -17,10 +17,19 @@ from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import scratch_space
 
 SLICE_BYTES = 2**21
+BATCH_BYTES = 2**22
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this library even where it is not installed."""
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let executors import this library even where it is not installed, and bound the batches that they hand over.
+
+    A batch is copied several times outside the heap on its way to Python, and by default it holds thousands of
+    documents. It is cut at `BATCH_BYTES`, between rows, unless the session's owner has chosen a size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if not any(path.endswith("/tillhouse.zip") for path in context.listFiles):
         archive = scratch_space(spark).folder / "tillhouse.zip"
