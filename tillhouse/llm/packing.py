@@ -52,7 +52,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int =
     encoder = spark.sparkContext.broadcast(_Encoder(read_vocabulary(spark, tokenizer_path)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, 2**22):
+        for rows in text_slices(batches, 2**20):
             ids, offsets = encoder.value.encode(rows["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-totals // window)
