@@ -1,6 +1,8 @@
 import random
+import textwrap
 from collections import Counter
-from itertools import pairwise
+from functools import partial
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -36,6 +38,33 @@ def test_notices_headers_and_full_texts_are_found_inside_other_text(spark):
     assert "Exchange" not in final_plan(result)
 
 
+def test_wrapped_licences_are_found_in_a_long_text_without_blank_lines(spark):
+    wrapped = partial(textwrap.fill, break_long_words=False)
+    before, after = (wrapped(prose(400, seed), 70) for seed in (1, 2))
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0"]
+    quotes = {wrapped(TEMPLATES[name][0], width): [name] for name in names for width in (30, 72)}
+    quotes["\n".join(wrapped(TEMPLATES[name][0], 40) for name in names[5::2])] = names[5::2]
+    found = scan_licenses(documents(spark, enumerate(f"{before}\n{quote}\n{after}" for quote in quotes)))
+    assert {row.doc_id: (row.licenses, row.dice) for row in found.collect()} == {
+        number: (licenses, 1.0) for number, licenses in enumerate(quotes.values())
+    }
+
+
+def test_a_passage_may_have_any_number_of_paragraphs_and_repeats(spark):
+    spaced = "\n\n".join([prose(400, 1), *textwrap.wrap(TEMPLATES["MIT"][0], 40), prose(400, 2)])
+    found = scan_licenses(documents(spark, enumerate([spaced, "All rights reserved.\n" * 2000])))
+    assert keyed(found, "doc_id", "license", "dice") == {0: ("MIT", 1.0), 1: ("LicenseRef-All-Rights-Reserved", 1.0)}
+
+
+def test_the_best_match_is_that_of_comparing_all_runs_of_lines(spark):
+    chance = random.Random(2)
+    wording = " ".join(chance.choices("abcde", k=12))
+    texts = [[" ".join(chance.choices("abcde", k=chance.randint(1, 4))) for _ in range(15)] for _ in range(200)]
+    best = [max(dice(" ".join(lines[i:j]), wording) for i, j in combinations(range(16), 2)) for lines in texts]
+    found = scan_licenses(documents(spark, enumerate(map("\n".join, texts))), {"L": [wording]}, 0.6)
+    assert keyed(found, "doc_id", "dice") == {at: value if value >= 0.6 else None for at, value in enumerate(best)}
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, min_dice):
     chance = random.Random(1)

@@ -8,7 +8,7 @@ for a document only if the document holds enough of its bigrams, and for a passa
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +18,10 @@ from tillhouse.llm.frames import let, text_or_empty
 from tillhouse.llm.license_templates import TEMPLATES
 
 _TERM = r"[0-9]+\.[0-9]+|[\p{L}\p{N}]+"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_BREAK = r"(?<=[.!?])\s+|\n"
-_MAX_PARAGRAPHS = 6
 _ROUNDING = 1e-9
+_RUNS = "array<struct<start: int, bigrams: array<string>>>"
+_MATCHES = "array<struct<rank: double, license: string, dice: double, start: int, end: int>>"
 
 
 def scan_licenses(
@@ -30,8 +30,9 @@ def scan_licenses(
     """For each row of `docs`: `doc_id`, its best `license` with that `dice`, and all its `licenses`, best first.
 
     Case, punctuation, comment marks and the spelling "licence" are normalised away. The passages of a text are
-    the whole of it, each run of up to six paragraphs, each line and each sentence. A passage counts for the
-    template that it is most like, if their coefficient reaches `min_dice`; ties go to the first identifier.
+    all runs of consecutive lines or sentences. A passage counts for the template that it is most like, if their
+    coefficient reaches `min_dice`; ties go to the first identifier. It does not count if a better match covers a
+    third of it, since a part of one licence often resembles another.
     A null or empty text, like any without a match, has a null licence and an empty list. Repeated rows and
     null ids are carried, and other columns are ignored. `templates` gives each identifier's wordings.
     """
@@ -56,41 +57,102 @@ def scan_licenses(
             dice = 2 * shared / (F.size(bigrams) + F.size(template.bigrams))
             return F.struct((-dice).alias("rank"), template.license.alias("license"), dice.alias("dice"))
 
-        return F.array_min(F.transform(F.filter(candidates, is_of_like_size), compared))
+        scored = F.transform(F.filter(candidates, is_of_like_size), compared)
+        return F.array_min(F.filter(scored, lambda match: match.dice >= min_dice - _ROUNDING))
 
-    def matches(candidates: Column) -> Column:
-        passages = F.when(F.size(candidates) > 0, _passages(text)).otherwise(F.array())
-        best = F.transform(passages, lambda passage: let(_bigrams(passage), lambda own: best_match(own, candidates)))
-        return F.sort_array(F.filter(best, lambda match: match.dice >= min_dice - _ROUNDING))
+    def matches(known: Column, candidates: Column) -> Column:
+        def found(largest: Column) -> Column:
+            def may_still_match(run: Column) -> Column:
+                """Bigrams of no template count against a run even if it goes on to quote a whole one."""
+                least_size = F.greatest(F.size(run), largest + F.size(F.array_except(run, known)))
+                return least_size <= largest / ratio
 
-    known = F.array_intersect(_all_bigrams(text), _constant(vocabulary, "array<string>"))
-    found = docs.select("doc_id", computed_once(let(let(known, candidates), matches)).alias("matches"))
+            return F.sort_array(_matching_runs(text, may_still_match, lambda run: best_match(run, candidates)))
+
+        ranked = let(F.array_max(F.transform(candidates, lambda template: F.size(template.bigrams))), found)
+        return F.when(F.size(candidates) > 0, let(ranked, _best_of_each_license)).otherwise(F.array())
+
+    def scan(known: Column) -> Column:
+        return let(candidates(known), lambda chosen: matches(known, chosen))
+
+    known = F.array_intersect(_pairs_of(_terms(text)), _constant(vocabulary, "array<string>"))
+    found = docs.select("doc_id", computed_once(let(known, scan)).alias("matches"))
     best = F.get("matches", 0)
     licenses = F.array_distinct("matches.license").alias("licenses")
     return found.select("doc_id", best.license.alias("license"), best.dice.alias("dice"), licenses)
 
 
-def _all_bigrams(text: Column) -> Column:
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(_TERM), 0)
+
+
+def _pairs_of(terms: Column) -> Column:
     def pairs(terms: Column) -> Column:
         return F.transform(F.slice(terms, 2, F.size(terms)), lambda term, before: F.concat_ws(" ", terms[before], term))
 
-    return let(F.regexp_extract_all(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), F.lit(_TERM), 0), pairs)
+    return let(terms, pairs)
 
 
 def _bigrams(text: Column) -> Column:
-    return F.array_distinct(_all_bigrams(text))
+    return F.array_distinct(_pairs_of(_terms(text)))
+
+
+def _matching_runs(
+    text: Column, may_still_match: Callable[[Column], Column], match: Callable[[Column], Column]
+) -> Column:
+    """What `match` finds in the bigrams of each run of lines or sentences, with the run's span in terms.
+
+    One pass extends the runs that `may_still_match`. They end together, so two of one size have the same
+    bigrams, and only the shorter is kept. That bounds their number however often the text repeats itself.
+    """
+
+    def run(start: Column, bigrams: Column) -> Column:
+        return F.struct(start.alias("start"), bigrams.alias("bigrams"))
+
+    def state(end: Column, last_term: Column, runs: Column, found: Column) -> Column:
+        return F.struct(end.alias("end"), last_term.alias("last_term"), runs.alias("runs"), found.alias("found"))
+
+    def worth_keeping(runs: Column) -> Column:
+        def is_kept(one: Column, at: Column) -> Column:
+            is_copy = F.size(one.bigrams).eqNullSafe(F.size(F.get(runs, at + 1).bigrams))
+            return ~is_copy & may_still_match(one.bigrams)
+
+        return F.filter(runs, is_kept)
+
+    def advance(before: Column, terms: Column) -> Column:
+        end = before.end + F.size(terms)
+
+        def extended(added: Column) -> Column:
+            longer = F.transform(before.runs, lambda one: run(one.start, F.array_union(one.bigrams, added)))
+            return F.concat(longer, F.array(run(before.end, F.array_distinct(F.slice(added, 2, F.size(added))))))
+
+        def located(one: Column) -> Column:
+            return let(match(one.bigrams), lambda best: best.withField("start", one.start).withField("end", end))
+
+        def after(runs: Column) -> Column:
+            found = F.filter(F.transform(runs, located), lambda best: best.isNotNull())
+            return state(end, F.element_at(terms, -1), runs, F.concat(before.found, found))
+
+        added = _pairs_of(F.concat(F.array(before.last_term), terms))
+        return let(let(let(added, extended), worth_keeping), after)
+
+    sentences = F.filter(F.transform(F.split(text, _SENTENCE_BREAK), _terms), lambda terms: F.size(terms) > 0)
+    first = state(F.lit(0), F.lit(""), F.array().cast(_RUNS), F.array().cast(_MATCHES))
+    return F.aggregate(sentences, first, advance).found
+
 
+def _best_of_each_license(ranked: Column) -> Column:
+    """Of matches that come best first, each licence's first one of which no better match covers a third."""
 
-def _passages(text: Column) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting(at: Column) -> Column:
-            return F.array(*(F.concat_ws("\n", F.slice(paragraphs, at, 1 + more)) for more in range(_MAX_PARAGRAPHS)))
+    def add(kept: Column, match: Column) -> Column:
+        def outdoes(other: Column) -> Column:
+            overlap = F.least(match.end, other.end) - F.greatest(match.start, other.start)
+            return (other.dice > match.dice) & (3 * overlap >= match.end - match.start)
 
-        return F.transform(F.sequence(F.lit(1), F.size(paragraphs)), starting)
+        is_needless = F.array_contains(kept.license, match.license) | F.exists(ranked, outdoes)
+        return F.when(is_needless, kept).otherwise(F.concat(kept, F.array(match)))
 
-    paragraph_runs = F.flatten(let(F.split(text, _PARAGRAPH_BREAK), runs))
-    lines, sentences = F.split(text, "\n"), F.split(text, _SENTENCE_BREAK)
-    return F.array_distinct(F.concat(F.array(text), paragraph_runs, lines, sentences))
+    return F.aggregate(ranked, F.array().cast(_MATCHES), add)
 
 
 def _catalogue(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> list[dict]:
