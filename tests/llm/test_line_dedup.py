@@ -65,6 +65,26 @@ def test_the_join_finds_what_comparing_all_lines_does(spark, max_edits, crowd):
     assert keyed(found, "doc_id", "text") == plainly_deduplicated(rows, max_edits, 6)
 
 
+def test_lines_of_a_hundred_characters_may_differ_by_eight_edits(spark):
+    lines = [prose(40, seed)[:length] for seed, length in enumerate([100, 100, 99])]
+    copies = [line[:50] + "#" * added + line[50:] for line, added in zip(lines, [8, 9, 3])]
+    found = dedup_lines(documents(spark, [(1, "\n".join(lines)), (2, "\n".join(copies))]), "gone")
+    assert {row.doc_id: row.gone for row in found.collect()} == {1: [], 2: [0]}
+
+
+@pytest.mark.parametrize("crowd", [256, 2])
+def test_the_join_finds_what_the_full_matrix_does_across_length_classes(spark, crowd):
+    chance = random.Random(crowd)
+    bases = [prose(60, seed)[: chance.choice([97, 100, 103, 130, 162, 250])] for seed in range(60)]
+    lines = bases + [edited(chance.choice(bases), chance.randint(1, 12), chance) for _ in range(240)]
+    chance.shuffle(lines)
+    docs = documents(spark, enumerate(lines))
+    limit = "if(least(length(a.text), length(b.text)) < 100, 2, 8)"
+    repeats = F.expr(f"b.doc_id < a.doc_id AND levenshtein(a.text, b.text) <= {limit}")
+    expected = docs.alias("a").join(docs.alias("b"), repeats, "left_semi")
+    assert values(dedup_lines(docs, crowd=crowd).where("text = ''"), "doc_id") == values(expected, "doc_id")
+
+
 def test_limits_and_odd_rows(spark):
     twenty, long_text = "abcdefghijklmnopqrst", dict(ODD_ROWS)[7]
     changed = {

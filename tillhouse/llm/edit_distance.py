@@ -67,12 +67,9 @@ def _banded_distance(rows: Column, columns: Column, reach: int) -> Column:
     """
     band, above_first_row = 2 ** (2 * reach + 1) - 1, 2**reach - 1
 
-    def matches(letters: Column) -> Column:
-        def in_band(letter: Column, at: Column) -> Column:
-            cells = range(2 * reach + 1)
-            return sum(F.when(F.get(letters, at + (cell - reach)) == letter, 2**cell).otherwise(0) for cell in cells)
-
-        return F.transform(_characters(columns), in_band)
+    def in_band(letters: Column, letter: Column, at: Column) -> Column:
+        cells = range(2 * reach + 1)
+        return sum(F.when(F.get(letters, at + (cell - reach)) == letter, 2**cell).otherwise(0) for cell in cells)
 
     def column(up: Column, down: Column, distance: Column, diagonal: Column) -> Column:
         return F.struct(up.alias("up"), down.alias("down"), distance.alias("distance"), diagonal.alias("diagonal"))
@@ -87,9 +84,17 @@ def _banded_distance(rows: Column, columns: Column, reach: int) -> Column:
 
         carried = (equal.bitwiseAND(last.up) + last.up).bitwiseXOR(last.up)
         level = carried.bitwiseOR(equal).bitwiseOR(last.down).bitwiseAND(band)
-        return F.when(last.distance > reach, last).otherwise(let(level, after))
+        return let(level, after)
+
+    def sweep(letters: Column) -> Column:
+        def step(last: Column, current: Column) -> Column:
+            advanced = let(in_band(letters, current.letter, current.at), lambda equal: advance(last, equal))
+            return F.when(last.distance > reach, last).otherwise(advanced)
+
+        numbered = F.transform(_characters(columns), lambda one, at: F.struct(one.alias("letter"), at.alias("at")))
+        return F.aggregate(numbered, first, step).distance
 
     surplus = F.length(rows) - F.length(columns)
     diagonal = F.call_function("shiftleft", F.lit(1), surplus + reach)
     first = column(F.lit(band - above_first_row), F.lit(above_first_row), F.abs(surplus), diagonal)
-    return F.aggregate(let(_characters(rows), matches), first, advance).distance
+    return let(_characters(rows), sweep)

@@ -1,7 +1,7 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. Only built-in functions are used.
 
 Near lines are found by the segment-partition join of Li et al., "Pass-Join" (2011). Cut into one segment more
-than there may be edits, a line keeps one segment intact, and the difference in length says where the other
+than there may be edits, a line keeps one segment intact, and its distance from the nearer end says where the other
 line can have it. The join runs on hashes alone; only the lines that it brings together are fetched and verified.
 
 No pairs are produced: a line needs just one earlier partner. Lines of one template crowd a bucket, so there the
@@ -10,56 +10,67 @@ part that they all share is removed and the rest is partitioned again. What stay
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.edit_distance import bigram_parities, common_prefix_length, within_edits
+from tillhouse.functions.once import computed_once
+from tillhouse.llm.edit_distance import MAX_EDITS, bigram_parities, common_prefix_length, within_edits
 from tillhouse.llm.frames import WORD, document_key, let, stored, with_decisions
 from tillhouse.operators.joins import lookup, might_be_among
 from tillhouse.sources.scratch import Scratch, scratch_space
 
+_SCREENED_CHARACTERS = 40
 
-class _Probe(NamedTuple):
-    """Where a line may hold a given segment of a line that is `shorter_by` characters shorter."""
 
-    segments: int
-    shorter_by: int
-    segment: int
-    shift: int
+class _Nearness(NamedTuple):
+    """How many edits may lie between two lines, by the length of the shorter."""
 
-    @property
-    def is_own_segment(self) -> bool:
-        return self.shorter_by == self.shift == 0
+    min_length: int
+    short_edits: int
+    long_length: int
+    long_edits: int
 
-    def within(self, line: Column) -> Column:
-        """The bucket's `key`, the `length` of the lines that it indexes, and the substring's `start` and `width`."""
-        length = F.length(line) - self.shorter_by
-        start, end = (F.floor(length * cut / self.segments).cast("int") for cut in (self.segment, self.segment + 1))
-        start, width = start + self.shift + 1, end - start
-        key = F.xxhash64(length, F.lit(self.segment), F.substr(line, start, width))
-        return F.struct(key.alias("key"), length.alias("length"), start.alias("start"), width.alias("width"))
+    def by_length(self, length: Column, value: Callable[[int], Column]) -> Column:
+        """The `value` of the number of edits that this length allows."""
+        return F.when(length >= self.long_length, value(self.long_edits)).otherwise(value(self.short_edits))
 
+    def length_class(self, length: Column) -> Column:
+        """The least of some adjacent lengths that are cut alike, so that one probe serves them all."""
+        least = F.when(length >= self.long_length, self.long_length).otherwise(self.min_length)
+        return length - (length - least) % self.by_length(length, lambda edits: F.lit(max(edits**2 // 2, 1)))
 
-def repeated_lines(docs: DataFrame, max_edits: int = 2, min_near_length: int = 20, crowd: int = 256) -> DataFrame:
+
+def repeated_lines(
+    docs: DataFrame,
+    max_edits: int = 2,
+    min_near_length: int = 20,
+    crowd: int = 256,
+    long_length: int = 100,
+    max_long_edits: int | None = None,
+) -> DataFrame:
     """Per `document` key with any, the numbers from 0 of the `dropped` lines: those that repeat an earlier one.
 
     Lines end at a line feed and are ordered by id, null first, then by position. A line repeats another if it
     is equal, which a 96-bit digest decides, or if both have `min_near_length` characters and are within
-    `max_edits` edits. The earlier line may itself be dropped. A blank line repeats nothing. `crowd` is the
-    size from which a bucket is split; it has no effect on the result.
+    `max_edits` edits. Copies of a paragraph differ by whole words, so if both have `long_length` characters the
+    limit is `max_long_edits`: by default four times as many, up to `MAX_EDITS`. The earlier line may itself be
+    dropped. A blank line repeats nothing. `crowd` is the size from which a bucket is split; it has no effect on
+    the result.
     """
-    probes = _probes(max_edits)
-    with scratch_space(docs.sparkSession) as scratch:
-        with scratch_space(docs.sparkSession) as briefly:
-            hashed = stored(_hashed_lines(docs, probes, min_near_length), briefly)
+    long_edits = min(4 * max_edits, MAX_EDITS) if max_long_edits is None else max_long_edits
+    near = _Nearness(min_near_length, max_edits, long_length, long_edits)
+    spark, lines = docs.sparkSession, _lines(docs)
+    with scratch_space(spark) as scratch:
+        with scratch_space(spark) as briefly:
+            hashed = stored(lines.select("place", "digest", F.hash("line").alias("check")), briefly)
             copies = stored(_later_copies(hashed), scratch)
-            distinct = stored(hashed.where(F.isnotnull("keys")).select("digest", "keys.*").distinct(), scratch)
-        suspects = stored(_sharing_a_bucket(distinct, probes, scratch), scratch)
-        members = stored(_bucket_members(docs, suspects, probes, min_near_length), scratch)
-        members = stored(_repartitioned_where_crowded(members, probes, crowd), scratch)
-        places = copies.union(_near_an_earlier_line(members, max_edits, crowd))
+        with scratch_space(spark) as briefly:
+            suspects = _suspects(lines.where(F.col("size") >= min_near_length), near, briefly)
+            suspects = stored(_repartitioned_where_crowded(suspects, near, crowd, briefly), scratch)
+        places = copies.union(_near_an_earlier_line(suspects, near, crowd, scratch))
         numbers = F.sort_array(F.collect_set("place.number"))
         return stored(places.groupBy("place.document").agg(numbers.alias("dropped")))
 
@@ -84,28 +95,11 @@ def dedup_lines(docs: DataFrame, dropped_column: str | None = None, **options) -
     return rows.select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _probes(max_edits: int) -> list[_Probe]:
-    """Some intact segment has no more edits before it than segments, and the same after it. That bounds its shift."""
-    return [
-        _Probe(max_edits + 1, shorter_by, segment, shift)
-        for shorter_by in range(max_edits + 1)
-        for segment in range(max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(shift - shorter_by) <= max_edits - segment
-    ]
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
-    lines = docs.select(document_key(), "text").select("document", numbered)
+    lines = docs.select(document_key(), "text").select("document", numbered).where(F.col("line").rlike(WORD))
     place = F.struct("document", "number").alias("place")
-    return lines.where(F.col("line").rlike(WORD)).select(place, "line", F.xxhash64("line").alias("digest"))
-
-
-def _hashed_lines(docs: DataFrame, probes: list[_Probe], min_length: int) -> DataFrame:
-    keys = F.struct(*(probe.within(F.col("line")).key.alias(f"key_{slot}") for slot, probe in enumerate(probes)))
-    keys = F.when(F.length("line") >= min_length, keys)
-    return _lines(docs).select("place", "digest", F.hash("line").alias("check"), keys.alias("keys"))
+    return lines.select(place, "line", F.length("line").alias("size"), F.xxhash64("line").alias("digest"))
 
 
 def _later_copies(hashed: DataFrame) -> DataFrame:
@@ -114,67 +108,134 @@ def _later_copies(hashed: DataFrame) -> DataFrame:
     return copies.where(F.col("place") > F.col("first")).select("place")
 
 
-def _sharing_a_bucket(distinct: DataFrame, probes: list[_Probe], scratch: Scratch) -> DataFrame:
-    """The `digest` of each distinct line that meets another in the index, with the `shared` keys.
+def _segments(lines: DataFrame, shifted: bool = True) -> DataFrame:
+    """Each `start` at which a `line` of some `size` may hold a segment of a line of at least `length`, with its `key`.
 
-    The index needs only one line per key: the others that are filed under it find that one by their own probes.
+    Half of the segments are counted from the front, and the others, with negative numbers, from the back. Some
+    intact segment has no more edits than segments between it and its end of the line. That bounds its `shift`.
     """
-    _, *slots = distinct.columns
-    own_slots = [slot for slot, probe in zip(slots, probes) if probe.is_own_segment]
-    filed, probing = (distinct.select("digest", F.explode(F.array(*some)).alias("key")) for some in (own_slots, slots))
-    index = stored(filed.groupBy("key").agg(F.min("digest").alias("indexed")), scratch)
-    met = probing.join(index, "key").where("digest != indexed")
-    both = met.select(F.explode(F.array("digest", "indexed")).alias("digest"), "key")
-    return both.groupBy("digest").agg(F.collect_set("key").alias("shared"))
-
-
-def _bucket_members(docs: DataFrame, suspects: DataFrame, probes: list[_Probe], min_length: int) -> DataFrame:
-    """Each suspect `line` at its first `place`, once for each of its probes that met another line."""
-    lines = _lines(docs).where(might_be_among(suspects, "digest") & (F.length("line") >= min_length))
-    fetched = lines.join(suspects, "digest")
-    firsts = fetched.groupBy("digest", "line").agg(F.min("place").alias("place"), F.first("shared").alias("shared"))
-    tried = F.array(*(probe.within(F.col("line")) for probe in probes))
-    met = F.filter(tried, lambda probe: F.array_contains("shared", probe.key))
-    signed = firsts.withColumn("parities", bigram_parities(F.col("line")))
-    return signed.select("line", "place", "parities", F.inline(met))
-
-
-def _repartitioned_where_crowded(members: DataFrame, probes: list[_Probe], crowd: int) -> DataFrame:
+    edits, segment, width = F.col("edits"), F.col("segment"), F.col("width")
+    last = F.shiftright(edits, 1)
+    reach = F.when(segment < 0, -segment - 1).otherwise(segment)
+    return (
+        lines.withColumn("width", F.floor(F.col("length") / (edits + 1)).cast("int"))
+        .withColumn("segment", F.explode_outer(F.sequence(last - edits, last)))
+        .withColumn("shift", F.explode_outer(F.sequence(-reach, reach)) if shifted else F.lit(0))
+        .withColumn("start", F.when(segment < 0, F.col("size")).otherwise(0) + segment * width + F.col("shift") + 1)
+        .withColumn("key", computed_once(F.xxhash64("length", "segment", F.substr("line", "start", "width"))))
+    )
+
+
+def _classed(lines: DataFrame, near: _Nearness, length: Column) -> DataFrame:
+    return lines.withColumn("length", length).withColumn("edits", near.by_length(F.col("length"), F.lit))
+
+
+def _probes(lines: DataFrame, near: _Nearness) -> DataFrame:
+    """A line's segments for its own class, and for each lower one whose greatest length is within reach."""
+    size, other = F.col("size"), F.col("other")
+    lengths = F.sequence(F.greatest(size - max(near.short_edits, near.long_edits), F.lit(near.min_length)), size)
+    ends_a_class = (other == size) | (near.length_class(other + 1) > other)
+    reached = lines.withColumn("other", F.explode_outer(lengths)).where(ends_a_class)
+    return _segments(_classed(reached, near, near.length_class(other)).where(size - other <= F.col("edits")))
+
+
+def _sharing_a_bucket(probes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `digest` and `key` of the probes that meet another line, under a key that one of them has unshifted."""
+    probes = stored(probes.select("digest", "key", (F.col("shift") == 0).alias("is_unshifted")), scratch)
+    is_shared = (F.min("digest") != F.max("digest")) & F.bool_or("is_unshifted")
+    shared = stored(probes.groupBy("key").agg(is_shared.alias("is_shared")).where("is_shared").select("key"), scratch)
+    return lookup(probes.where(might_be_among(shared, "key")), shared, "key", "left_semi").select("digest", "key")
+
+
+def _keys_by_line(members: DataFrame) -> DataFrame:
+    return members.groupBy("digest").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+
+
+def _suspects(lines: DataFrame, near: _Nearness, scratch: Scratch) -> DataFrame:
+    """Each distinct line that meets another, at its first `place` and with the `keys` under which it does."""
+    with scratch_space(lines.sparkSession) as briefly:
+        own = _segments(_classed(lines, near, near.length_class(F.col("size"))), shifted=False)
+        is_filed = might_be_among(stored(own.select("key"), briefly), "key")
+        met = stored(_keys_by_line(_sharing_a_bucket(_probes(lines, near).where(is_filed), briefly)), briefly)
+        fetched = lines.where(might_be_among(met, "digest")).groupBy("digest", "line", "size")
+        return stored(fetched.agg(F.min("place").alias("place")).join(met, "digest"), scratch)
+
+
+def _repartitioned_where_crowded(suspects: DataFrame, near: _Nearness, crowd: int, scratch: Scratch) -> DataFrame:
     """Replace a crowded bucket by those of what is left of its lines without the segment and their common ends.
 
     Two lines that are near through this segment stay so without it, so no match is lost.
     """
+    signed = suspects.withColumn("parities", bigram_parities(F.col("line")))
+    filed = suspects.select("digest", F.explode("keys").alias("key"))
+    crowded = stored(filed.groupBy("key").count().where(F.col("count") > crowd).select("key"), scratch)
+    if crowded.isEmpty():
+        return signed
+
+    members = lookup(_probes(suspects, near).where(F.array_contains("keys", F.col("key"))), crowded, "key", "left_semi")
     members = members.withColumn("rest", F.overlay("line", F.lit(""), "start", "width"))
     ends = members.groupBy("key").agg(
-        F.count("*").alias("size"),
         F.array(F.min("rest"), F.max("rest")).alias("heads"),
         F.array(F.min(F.reverse("rest")), F.max(F.reverse("rest"))).alias("tails"),
     )
     prefix, suffix = (common_prefix_length(F.col(name)[0], F.col(name)[1]) for name in ("heads", "tails"))
-    ends = ends.where(F.col("size") > crowd).select("key", prefix.alias("prefix"), suffix.alias("suffix"))
+    ends = stored(ends.select("key", prefix.alias("prefix"), suffix.alias("suffix")), scratch)
 
-    is_crowded, surplus = F.isnotnull("prefix"), F.length("line") - F.col("length")
     shortest = F.col("length") - F.col("width")
-    core_length = F.greatest(shortest - F.col("prefix") - F.col("suffix"), F.lit(0)) + surplus
-    core = F.col("core")
-    finer = [F.when(surplus == probe.shorter_by, F.xxhash64("key", probe.within(core).key)) for probe in probes]
-    keys = F.when(is_crowded, F.array_distinct(F.array_compact(F.array(*finer)))).otherwise(F.array("key"))
-    return (
-        lookup(members, ends, "key")
-        .withColumn("core", F.substr("rest", F.least("prefix", shortest) + 1, core_length))
-        .select("line", "place", "parities", F.explode(keys).alias("key"))
+    length = F.greatest(shortest - F.col("prefix") - F.col("suffix"), F.lit(0))
+    size = length + F.col("size") - F.col("length")
+    core = F.substr("rest", F.least("prefix", shortest) + 1, size)
+    cores = lookup(members, ends, "key", "inner").select(
+        "digest", "edits", F.col("key").alias("bucket"), core.alias("line"), size.alias("size"), length.alias("length")
     )
+    finer = _sharing_a_bucket(_segments(cores).withColumn("key", F.xxhash64("bucket", "key")), scratch)
+    keys = _keys_by_line(lookup(filed, crowded, "key", "left_anti").unionByName(finer))
+    return signed.drop("keys").join(keys, "digest")
 
 
-def _near_an_earlier_line(members: DataFrame, max_edits: int, crowd: int) -> DataFrame:
-    """A semi join within buckets. A large bucket is dealt into shards, and each of its lines visits them all."""
-    shards = members.groupBy("key").agg(F.ceil(F.sqrt(F.count("*") / crowd)).alias("shards")).where("shards > 1")
-    members = lookup(members, shards, "key").fillna({"shards": 1})
-    earlier = members.withColumn("shard", F.pmod(F.xxhash64("line"), "shards")).alias("earlier")
-    later = members.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1))).alias("later")
-    is_partner = (
-        F.expr("earlier.key = later.key AND earlier.shard = later.shard AND earlier.place < later.place")
-        & (F.expr("bit_count(earlier.parities ^ later.parities)") <= 4 * max_edits)
-        & within_edits(F.col("earlier.line"), F.col("later.line"), max_edits)
+def _near_an_earlier_line(suspects: DataFrame, near: _Nearness, crowd: int, scratch: Scratch) -> DataFrame:
+    """Most near copies find a partner in their first bucket. Only the other lines go on to visit all of theirs."""
+
+    def members(lines: DataFrame, keys: Column) -> DataFrame:
+        listed = lines.select("*", F.posexplode(keys).alias("at", "key"))
+        return listed.withColumn("lesser_keys", F.slice("keys", 1, F.col("at"))).drop("digest", "keys", "at")
+
+    firsts = members(suspects.withColumn("settled", F.lit(False)), F.slice("keys", 1, 1))
+    found = stored(_partnered(firsts, near, crowd, scratch), scratch)
+    marked = lookup(suspects, found.withColumn("settled", F.lit(True)), "place").fillna({"settled": False})
+    return found.union(_partnered(members(marked, F.col("keys")), near, crowd, scratch))
+
+
+def _partnered(members: DataFrame, near: _Nearness, crowd: int, scratch: Scratch) -> DataFrame:
+    """A semi join within buckets, for the lines that are not `settled`. Two lines are compared in one bucket only.
+
+    A large bucket is dealt into shards, and each of its lines visits them all.
+    """
+    buckets = members.groupBy("key").agg(
+        F.ceil(F.sqrt(F.count("*") / crowd)).alias("shards"),
+        (F.min("place") < F.max(F.when(~F.col("settled"), F.col("place")))).alias("is_open"),
     )
-    return later.join(earlier, is_partner, "left_semi").select("place")
+    buckets = stored(buckets.where("is_open").select("key", "shards"), scratch)
+    members = lookup(members.where(might_be_among(buckets, "key")), buckets, "key", "inner")
+    earlier = members.withColumn("shard", F.pmod(F.xxhash64("line"), "shards")).alias("earlier")
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    later = members.where(~F.col("settled")).withColumn("shard", every_shard).alias("later")
+    one, other = F.col("earlier.line"), F.col("later.line")
+
+    def is_within(edits: int) -> Column:
+        def agree(end: Callable[[Column, Column], Column]) -> Column:
+            """Cutting both lines to the same length at most doubles their distance."""
+            return F.levenshtein(*(end(line, F.lit(_SCREENED_CHARACTERS)) for line in (one, other))) <= 2 * edits
+
+        return (
+            (F.expr("abs(earlier.size - later.size)") <= edits)
+            & (F.expr("bit_count(earlier.parities ^ later.parities)") <= 4 * edits)
+            & ~F.arrays_overlap("earlier.lesser_keys", "later.lesser_keys")
+            & agree(F.left)
+            & agree(F.right)
+            & within_edits(one, other, edits)
+        )
+
+    meets = F.expr("earlier.key = later.key AND earlier.shard = later.shard AND earlier.place < later.place")
+    is_partner = meets & near.by_length(F.least("earlier.size", "later.size"), is_within)
+    return later.join(earlier.hint("merge"), is_partner, "left_semi").select("place").distinct()
