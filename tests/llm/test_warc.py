@@ -4,6 +4,7 @@ import gzip
 import hashlib
 from base64 import b32encode
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -67,6 +68,32 @@ def test_a_member_may_hold_several_records_and_a_record_may_quote_one():
     assert [entry.payload for entry in salvaged(gzip.compress(b"".join(map(record, payloads))))] == payloads
 
 
+def test_the_size_limit_applies_to_a_record_and_not_to_its_member():
+    payloads = PAYLOADS * 200
+    content = b"".join(map(record, [*payloads, bytes(2**22), b"last"]))
+    found = [entry.problem or entry.payload for entry in salvaged(gzip.compress(content, 1))]
+    assert found == [*payloads, "oversized", b"last"]
+
+
+def test_a_damaged_record_costs_no_other_of_its_member():
+    content = record(b"first") + record(b"abc").replace(b": 3", b": 40") + record(b"last")
+    found = [entry.problem or entry.payload for entry in salvaged(gzip.compress(content))]
+    assert found == [b"first", "wrong_length", b"last"]
+
+
+@pytest.mark.parametrize("cut, junk, kept, problem", [(50, b"", 4, "truncated"), (8, bytes(8), 5, "bad_gzip_member")])
+def test_a_broken_member_gives_the_records_before_its_damage(cut, junk, kept, problem):
+    content = gzip.compress(b"".join(map(record, PAYLOADS)))[:-cut] + junk
+    assert [entry.problem or entry.payload for entry in salvaged(content)] == [*PAYLOADS[:kept], problem]
+
+
+def test_a_page_that_cannot_be_read_back_fails_the_job(spark, tmp_path):
+    frame(spark, [(1, None, "short"), (2, None, "long" * 999)], PAGE).write.parquet(f"{tmp_path}/pages.parquet")
+    with patch("tillhouse.llm.queries.read_archives", lambda *place: read_archives(*place, 2000)):
+        with pytest.raises(Exception, match="has a gap at byte .*oversized"):
+            archived_pages(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("compressed", [True, False])
 def test_pages_come_back_with_large_copies_as_revisits(spark, tmp_path, compressed):
     large, small = "é" * 500, "x" * 999

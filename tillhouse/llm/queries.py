@@ -18,7 +18,7 @@ from tillhouse.llm.simhash import near_duplicate_classes
 from tillhouse.llm.subwords import encode
 from tillhouse.llm.toxicity import score_toxicity, train_toxicity
 from tillhouse.llm.toxicity_model import ToxicityModel
-from tillhouse.llm.warc import page_index, read_archives, write_archives
+from tillhouse.llm.warc import page_index, read_archives, require_intact, write_archives
 from tillhouse.session import tuned
 from tillhouse.sources.scratch import scratch_space
 
@@ -92,10 +92,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @tuned
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages as WARC archives, and index what is read back from them."""
+    """Write all pages as WARC archives, and index what is read back from them. A gap in them fails the job."""
     folder = (scratch_space(spark).folder / "archives").path
     write_archives(read_table(spark, data_dir, "pages"), folder)
-    return page_index(read_archives(spark, folder))
+    return page_index(require_intact(read_archives(spark, folder)))
 
 
 @tuned

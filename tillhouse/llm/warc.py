@@ -69,13 +69,14 @@ def write_archives(
         return stored(records.mapInArrow(write, "file string, records long"))
 
 
-def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 2**28) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**28) -> DataFrame:
     """Every intact record of the `*.warc` and `*.warc.gz` files below `path`, and every gap between them.
 
     A row has the `file`, `offset` and `length` of its bytes. A record has its `headers` under lower-case names,
     its `payload` and, if it wraps an HTTP message, its `http_head`. A gap has only the `problem` that began it.
     Together they cover each file, so the gaps are the log of what was quarantined. Files are spread over tasks
-    and streamed. A record or gzip member that unpacks to more than `max_member_bytes` is logged as a gap too.
+    and streamed. A gzip member may have any size, and its records and gaps share its bytes. A single record of
+    more than `max_record_bytes` is logged as a gap too.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +84,7 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 2**28)
         for file in (file for batch in batches for file in batch["file"].to_pylist()):
             file_system, file_path = FileSystem.from_uri(arrow_address(file))
             with file_system.open_input_file(file_path) as archive:
-                for entry in salvage(archive, max_member_bytes):
+                for entry in salvage(archive, max_record_bytes):
                     entries.append({"file": file, **entry._asdict()})
                     size += 1024 + len(entry.payload or b"")
                     if size >= SLICE_BYTES:
@@ -97,6 +98,13 @@ def read_archives(spark: SparkSession, path: str, max_member_bytes: int = 2**28)
     return files.mapInArrow(read, from_arrow_schema(_ENTRY))
 
 
+def require_intact(entries: DataFrame) -> DataFrame:
+    """The same entries, but reading their `headers` fails the job at a gap."""
+    message = F.format_string("%s has a gap at byte %d: %s", "file", "offset", "problem")
+    headers = F.when(F.isnull("problem"), F.col("headers")).otherwise(F.raise_error(message))
+    return entries.withColumn("headers", headers)
+
+
 def page_index(entries: DataFrame) -> DataFrame:
     """For each response or revisit that was read: `page_id`, its whole payload's size and SHA-1, and its type.
 

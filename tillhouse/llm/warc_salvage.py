@@ -3,6 +3,9 @@
 A gzip member has to pass its checksum, and a record needs a version line, a sound length, its closing blank
 lines and the block digest that it declares. After a failed check, the reader tries each later place that looks
 like the start of a member or a version line. The bytes up to the first that passes are reported as one gap.
+
+A member's content is searched in the same way, as a stream, so only one record has to fit in memory. Where a
+member of several records fails its checksum, those that their own block digest vouches for are kept.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ import re
 import zlib
 from base64 import b32encode
 from collections.abc import Iterator
+from contextlib import suppress
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,10 +28,12 @@ _LONGEST_START = 11
 _BLANK_LINE = b"\r\n\r\n"
 _STEP = 2**13
 _MAX_HEAD_BYTES = 2**22
+_BUFFER_BYTES = 2**22
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
 class Entry(NamedTuple):
-    """A record, or with a `problem` a gap. The records of one gzip member share its offset and length."""
+    """A record, or with a `problem` a gap. The entries of one gzip member share its offset and length."""
 
     offset: int
     length: int
@@ -40,25 +47,26 @@ class _Damage(Exception):
     """A failed check; its argument is the gap's `problem`."""
 
 
-def salvage(archive: pa.NativeFile, max_member_bytes: int) -> Iterator[Entry]:
+def salvage(archive: pa.NativeFile, max_record_bytes: int) -> Iterator[Entry]:
     """The records and gaps of a plain, compressed or mixed archive, in the order of its bytes."""
     source, offset, gap = _ReadAhead(archive), 0, None
     while offset < source.size:
         try:
             if source.read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-                entries = _member_at(source, offset, max_member_bytes)
+                length, entries = _member_at(source, offset, max_record_bytes)
             else:
-                entries = [_record_at(source, offset, max_member_bytes)]
+                record = _record_at(source, offset, max_record_bytes)
+                length, entries = record.length, [record]
         except _Damage as damage:
             gap = gap or Entry(offset, 0, str(damage))
-            offset = _next_start(source, offset + 1)
+            offset = _next_start(source, offset + 1, _START)
             continue
         if gap:
-            yield gap._replace(length=offset - gap.offset)
-        yield from entries
-        offset, gap = offset + entries[0].length, None
+            yield from _with_survivors(source, gap._replace(length=offset - gap.offset), max_record_bytes)
+        yield from (entry._replace(offset=offset, length=length) for entry in entries)
+        offset, gap = offset + length, None
     if gap:
-        yield gap._replace(length=source.size - gap.offset)
+        yield from _with_survivors(source, gap._replace(length=source.size - gap.offset), max_record_bytes)
 
 
 class _ReadAhead:
@@ -73,37 +81,115 @@ class _ReadAhead:
         if offset >= end:
             return b""
         if offset < self._start or end > self._start + len(self._buffer):
-            self._start, self._buffer = offset, self._file.read_at(max(end - offset, 2**22), offset)
+            self._start, self._buffer = offset, self._file.read_at(max(end - offset, _BUFFER_BYTES), offset)
         return self._buffer[offset - self._start : end - self._start]
 
 
-def _next_start(source: _ReadAhead, offset: int) -> int:
+class _Member:
+    """The content of the gzip member at `offset`, as far as it inflates before the file's byte `limit`.
+
+    A first pass finds its `size`, its `end` in the file and any `problem`. Content too large for the buffer is
+    inflated again as it is read; reads may then go back by `reach` bytes at most.
+    """
+
+    def __init__(self, source: _ReadAhead, offset: int, limit: int, reach: int):
+        self.size, self.end, self.problem = 0, offset, None
+        self._start, self._buffer, self._reach = 0, bytearray(), reach
+        for piece in self._inflate(source, offset, limit):
+            self.size += len(piece)
+            if self.size <= _BUFFER_BYTES:
+                self._buffer += piece
+        if self.size > _BUFFER_BYTES:
+            self._buffer.clear()
+        self._pieces = self._inflate(source, offset, limit) if self.size > _BUFFER_BYTES else iter(())
+
+    def read(self, offset: int, count: int) -> bytes:
+        end = min(offset + count, self.size)
+        while self._start + len(self._buffer) < end:
+            passed = min(max(offset - self._reach - self._start, 0), len(self._buffer))
+            del self._buffer[:passed]
+            self._start += passed
+            self._buffer += next(self._pieces)
+        return bytes(memoryview(self._buffer)[offset - self._start : end - self._start])
+
+    def release(self, offset: int) -> None:
+        """Forget the content before `offset`, which has been read."""
+        del self._buffer[: offset - self._start]
+        self._start = offset
+
+    def _inflate(self, source: _ReadAhead, offset: int, limit: int) -> Iterator[bytes]:
+        inflater = zlib.decompressobj(wbits=31)
+        while not inflater.eof:
+            if not (chunk := source.read(offset, min(_STEP, limit - offset))):
+                self.problem = "truncated"
+                return
+            before = inflater.copy()
+            try:
+                yield inflater.decompress(chunk)
+            except zlib.error:
+                self.problem = "bad_gzip_member"
+                # A call that fails returns nothing, not even what precedes the damage.
+                with suppress(zlib.error):
+                    yield from (before.decompress(chunk[at : at + 1]) for at in range(len(chunk)))
+                return
+            offset += len(chunk) - len(inflater.unused_data)
+        self.end = offset
+
+
+def _next_start(source: _ReadAhead | _Member, offset: int, pattern: re.Pattern) -> int:
     for start in range(offset, source.size, _STEP):
-        if found := _START.search(source.read(start, _STEP + _LONGEST_START)):
+        if found := pattern.search(source.read(start, _STEP + _LONGEST_START)):
             return start + found.start()
     return source.size
 
 
-def _member_at(source: _ReadAhead, offset: int, max_bytes: int) -> list[Entry]:
-    inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), offset
-    while not inflater.eof:
-        if not (chunk := source.read(end, _STEP)):
-            raise _Damage("truncated")
+def _member_at(source: _ReadAhead, offset: int, max_bytes: int) -> tuple[int, Iterator[Entry]]:
+    """The length and the entries of a member that passes its checksum and holds a record."""
+    member = _Member(source, offset, source.size, max_bytes)
+    if member.problem or not member.size:
+        raise _Damage(member.problem or "no_version_line")
+    entries = _entries_of(member, max_bytes)
+    leading = list(islice(entries, 2))
+    if all(entry.problem for entry in leading):
+        raise _Damage(leading[0].problem)
+    return member.end - offset, chain(leading, entries)
+
+
+def _entries_of(member: _Member, max_bytes: int) -> Iterator[Entry]:
+    """The records of a member's content, and an entry without length where each gap begins."""
+    offset, in_gap = 0, False
+    while offset < member.size:
         try:
-            content += inflater.decompress(chunk)
-        except zlib.error:
-            raise _Damage("bad_gzip_member") from None
-        if len(content) > max_bytes:
-            raise _Damage("oversized")
-        end += len(chunk) - len(inflater.unused_data)
-    inner, records, at = _ReadAhead(pa.BufferReader(content)), [], 0
-    while at < inner.size or not records:
-        records.append(_record_at(inner, at, max_bytes))
-        at += records[-1].length
-    return [record._replace(offset=offset, length=end - offset) for record in records]
-
-
-def _record_at(source: _ReadAhead, offset: int, max_bytes: int) -> Entry:
+            record = _record_at(member, offset, max_bytes)
+        except _Damage as damage:
+            if not in_gap:
+                yield Entry(offset, 0, str(damage))
+            offset, in_gap = _next_start(member, offset + 1, _VERSION_LINE), True
+        else:
+            yield record
+            offset, in_gap = offset + record.length, False
+        member.release(offset)
+
+
+def _with_survivors(source: _ReadAhead, gap: Entry, max_bytes: int) -> Iterator[Entry]:
+    """The records that the broken members in a gap still hold, and then the gap, whose bytes they share."""
+    offset, end = gap.offset, gap.offset + gap.length
+    while offset < end:
+        member = _Member(source, offset, end, max_bytes)
+        for entry in _entries_of(member, max_bytes) if member.problem else ():
+            if not entry.problem and (member.problem == "truncated" or _outlives_checksum(entry, member)):
+                yield entry._replace(offset=gap.offset, length=gap.length)
+        offset = _next_start(source, offset + 1, _START)
+    yield gap
+
+
+def _outlives_checksum(record: Entry, member: _Member) -> bool:
+    """A failed checksum is a record's own if it fills the member. Otherwise its block digest can clear it."""
+    algorithm = record.headers.get("warc-block-digest", "").lower().partition(":")[0]
+    return record.length < member.size and algorithm in _ALGORITHMS
+
+
+def _record_at(source: _ReadAhead | _Member, offset: int, max_bytes: int) -> Entry:
     headers, block_start = _headers_at(source, offset)
     if not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
         raise _Damage("bad_header")
@@ -124,7 +210,7 @@ def _record_at(source: _ReadAhead, offset: int, max_bytes: int) -> Entry:
     return Entry(offset, end - offset, None, headers, http_head, payload)
 
 
-def _headers_at(source: _ReadAhead, offset: int) -> tuple[dict[str, str], int]:
+def _headers_at(source: _ReadAhead | _Member, offset: int) -> tuple[dict[str, str], int]:
     """The fields, with the values of a repeated one joined by commas, and where the block starts."""
     start = source.read(offset, _STEP)
     if not _VERSION_LINE.match(start):
@@ -147,7 +233,7 @@ def _headers_at(source: _ReadAhead, offset: int) -> tuple[dict[str, str], int]:
 def _has_digest(block: bytes, declared: str) -> bool:
     """Digests come in base 16 or base 32. A missing one, or one by an unknown algorithm, can't be checked."""
     algorithm, _, value = declared.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, block).digest()
     return value == digest.hex() or value.rstrip("=") == b32encode(digest).decode().lower().rstrip("=")
