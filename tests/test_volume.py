@@ -71,6 +71,15 @@ def test_the_silver_stage_keeps_no_copy_of_the_clean_sales(spark, lake):
     assert [counts[f"{kind}_count"] for kind in ("clean", "quarantined", "orphan", "duplicate")] == [999, 2, 1, 1]
 
 
+def test_a_merge_does_not_shuffle_untouched_rows_by_key(spark, lake):
+    table, seen = lake.silver.products, []
+    table.overwrite(frame(spark, [(None,), *((f"P{number}",) for number in range(999))], "product_id string"))
+    with scoped_settings(spark, NO_BROADCAST), watching(table, "_update", seen):
+        table.merge(frame(spark, [("P1",), (None,), ("new",)], "product_id string"), ["product_id"])
+    assert sum(seen) < 50
+    assert table.read().count() == table.read().distinct().count() == 1001
+
+
 def test_keys_too_many_for_a_filter_are_narrowed_to_those_that_match(spark):
     rows, keys = spark.range(1000), spark.range(995, 3000)
     with scoped_settings(spark, NO_BROADCAST), patch.object(joins, "_SELECTIVE_KEYS", 10):
