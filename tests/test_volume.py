@@ -87,3 +87,11 @@ def test_keys_too_many_for_a_filter_are_narrowed_to_those_that_match(spark):
         assert sum(shuffles(others)) < 50
         assert values(others) == Counter(range(995))
         assert values(joins.with_key_among(rows, keys)) == Counter(range(995, 1000))
+
+
+def test_a_replay_stores_its_batches_without_a_shuffle(spark, lake):
+    batches, seen = [frame(spark, SALES), frame(spark, []), frame(spark, SALES[:5])], []
+    with watching(lake.bronze.replayed, "_write", seen):
+        replay(batches, lake.bronze.replayed, lambda sales: filter_redeliveries(sales, lake.live.distinct_records))
+    assert not seen
+    assert lake.live.distinct_records.read().count() == len(SALES)

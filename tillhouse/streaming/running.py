@@ -39,11 +39,12 @@ def in_periods(rows: DataFrame, instant: str, count: int) -> list[DataFrame]:
 def replay(batches: list[DataFrame], bronze: Table, job: Callable[[DataFrame], DataStreamWriter]) -> None:
     """Feed stored rows through a streaming job, to build its tables and its state from history.
 
-    Each batch is added in even files to the table `bronze`, which the job reads as a stream. The job stops
+    Each batch is added, unshuffled, to the table `bronze`, which the job reads as a stream. The job stops
     after each batch and resumes from its checkpoint for the next. A batch that is in the table already is
     not added again, so an interrupted replay can simply be repeated.
     """
+    bronze.recover()
     for number, rows in enumerate(batches):
         if not (bronze.exists() and bronze.has_partition(number)):
-            bronze.replace_partition(number, rows.hint("rebalance"))
+            bronze.replace_batch(number, rows)
         catch_up(job(bronze.read_stream().select(rows.columns)))
