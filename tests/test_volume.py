@@ -95,3 +95,15 @@ def test_a_replay_stores_its_batches_without_a_shuffle(spark, lake):
         replay(batches, lake.bronze.replayed, lambda sales: filter_redeliveries(sales, lake.live.distinct_records))
     assert not seen
     assert lake.live.distinct_records.read().count() == len(SALES)
+
+
+def test_the_silver_stream_needs_no_state_store_to_keep_a_void(spark, lake):
+    def job(sales):
+        return maintain_silver(bronze_of(spark, [])._replace(transactions=sales), lake.silver)
+
+    batches = [sale("T1", "2025-04-01", quantity=0), *SALES[2:9]], [*SALES, sale("T2", "2025-04-01", quantity=7)]
+    with scoped_settings(spark, NO_BROADCAST):
+        replay([frame(spark, rows) for rows in batches], lake.bronze.replayed, job)
+    assert not lake.silver.folder.matching("*.checkpoint/state")
+    assert values(lake.silver.transactions.read()) == values(silver_of(spark, sum(batches, [])).transactions)
+    assert values(lake.silver.current_quarantine.read(), "transaction_id") == Counter(["T1"])

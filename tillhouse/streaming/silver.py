@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.times import month_of, parse_sale_time, utc_date
+from tillhouse.incremental.key_index import rows_with_keys
 from tillhouse.incremental.marts import refresh_marts
 from tillhouse.incremental.sales import apply_versions
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import precedence
+from tillhouse.operators.ranking import latest_per_key
 from tillhouse.plans import silver as rules
 from tillhouse.plans.gold import MARTS
 from tillhouse.schemas import RetailTables
@@ -26,35 +26,31 @@ def maintain_silver(
 ) -> DataStreamWriter:
     """Keep the clean sales, the orphans and the current quarantine equal to a full run over the rows so far.
 
-    `bronze.transactions` is a stream and the dimensions are fixed. The stream's state holds each sale's
-    winning version, voids included, and emits it whenever a row of that sale arrives. Writing those
-    winners by key can be repeated at will, which is what makes a restart safe. `on_changes` gets the
-    changes of each micro-batch once they are stored.
+    `bronze.transactions` is a stream and the dimensions are fixed. A micro-batch competes against the winning
+    versions that earlier ones have recorded, voids included, and records its own. Writing those winners by key
+    can be repeated at will, which is what makes a restart safe. `on_changes` gets the changes of each
+    micro-batch once they are stored.
     """
     spark = silver.folder.spark
     products = rules.current_products(bronze.products)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_space(spark) as scratch:
-            emitted = scratch.keep(_with_stored_places(batch, silver))
-            places = emitted.select(F.inline("places")).distinct().selectExpr("string(day)", "string(month)").collect()
-            days, months = {place[0] for place in places}, {place[1] for place in places}
-            rows = emitted.drop("places", "wanders")
-            latest = RetailTables(rules.with_id(rows), products, bronze.stores)
-            steps = {
-                "changes": lambda: apply_versions(silver, latest, f"stream-{batch_id}", days, months),
-                "quarantine": lambda: _update_quarantine(silver, rows, batch_id, months),
-            }
-            changes = run_together(spark, steps)["changes"]
-            wanderers = emitted.where("wanders").select("transaction_id", _place().alias("stored_place"))
-            silver.wanderers.merge(wanderers, ["transaction_id"])
+            earlier = scratch.keep(_earlier_winners(silver, batch, batch_id))
+            silver.winners.replace_batch(batch_id, rules.surviving_rows(earlier.unionByName(batch)))
+            rows = silver.winners.read([batch_id]).select(batch.columns)
+            days, months = _places(rows.unionByName(earlier))
+        latest = RetailTables(rules.with_id(rows), products, bronze.stores)
+        steps = {
+            "changes": lambda: apply_versions(silver, latest, f"stream-{batch_id}", days, months),
+            "quarantine": lambda: _update_quarantine(silver, rows, batch_id, months),
+        }
+        changes = run_together(spark, steps)["changes"]
         if on_changes:
             on_changes(changes)
 
-    nameless = rules.without_id(bronze.transactions).withColumn("places", F.array(_place(dated=False)))
-    updates = _winning_versions(bronze.transactions).unionByName(nameless)
-    writer = updates.writeStream.outputMode("update").foreachBatch(write_batch)
-    return writer.option("checkpointLocation", silver.transactions.checkpoint)
+    writer = bronze.transactions.writeStream.foreachBatch(write_batch)
+    return writer.option("checkpointLocation", silver.winners.checkpoint)
 
 
 def maintain_marts(bronze: RetailTables, lake: Lake, marts: Collection[str] = MARTS) -> DataStreamWriter:
@@ -67,36 +63,27 @@ def maintain_marts(bronze: RetailTables, lake: Lake, marts: Collection[str] = MA
     return maintain_silver(bronze, lake.silver, refresh)
 
 
-def _place(dated: bool = True) -> Column:
-    """Where a version would be stored: under its sale day if it is clean, else under its month of loading."""
-    day = utc_date(parse_sale_time(F.col("transaction_ts"))) if dated else F.lit(None).cast("date")
-    return F.struct(day.alias("day"), month_of(utc_date("ingestion_ts")).alias("month"))
+def _earlier_winners(silver: SilverLayer, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The version that led before this micro-batch, for each of its sales that had one."""
+    silver.winners.recover()
+    if not silver.winners.exists():
+        return batch.limit(0)
+    known = rows_with_keys(silver.winners, silver.winner_blocks, rules.with_id(batch).select("transaction_id"))
+    earlier = known.where(F.col("stream_batch") < batch_id).select(batch.columns)
+    return latest_per_key(earlier, ["transaction_id"], "ingestion_ts")
 
 
-def _winning_versions(transactions: DataFrame) -> DataFrame:
-    """`latest_versions` as an aggregate, which a stream can maintain, with the `places` of all of a sale's versions."""
-    version = F.struct(*precedence(transactions, ["transaction_id"], "ingestion_ts"))
-    return (
-        rules.with_id(transactions)
-        .groupBy("transaction_id")
-        .agg(F.max(version).alias("version"), F.collect_set(_place()).alias("places"))
-        .select("transaction_id", "version.*", "places")
-        .select(*transactions.columns, "places")
-    )
-
-
-def _with_stored_places(winners: DataFrame, silver: SilverLayer) -> DataFrame:
-    """Narrow `places` to the old and the new one for a sale that `wanders`, as a placeholder id does over all days."""
-    winners = winners.withColumn("wanders", F.size("places") > 2)
-    silver.wanderers.recover()
-    if not silver.wanderers.exists():
-        return winners
-    places = F.when(F.isnull("stored_place"), F.col("places")).otherwise(F.array("stored_place", _place()))
-    return lookup(winners, silver.wanderers.read(), "transaction_id").withColumn("places", places).drop("stored_place")
+def _places(rows: DataFrame) -> tuple[set[str | None], set[str | None]]:
+    """Where the rows would be stored: under their sale days if they are clean, else under their months of loading."""
+    day = F.when(F.isnotnull("transaction_id"), utc_date(parse_sale_time(F.col("transaction_ts"))))
+    places = rows.select(day.alias("day"), month_of(utc_date("ingestion_ts")).alias("month")).distinct()
+    found = places.selectExpr("string(day)", "string(month)").collect()
+    return {place[0] for place in found}, {place[1] for place in found}
 
 
 def _update_quarantine(silver: SilverLayer, rows: DataFrame, batch_id: int, load_months: Collection) -> None:
     """Rows without an id are keyed by their micro-batch, so that a repeated one replaces its own."""
     keyed = rows.withColumn("stream_batch", F.when(F.isnull("transaction_id"), F.lit(batch_id).cast("long")))
-    keys = keyed.select("transaction_id", "stream_batch").distinct()
+    keys = keyed.select("transaction_id", "stream_batch")
+    keys = rules.with_id(keys).union(rules.without_id(keys).distinct())
     silver.current_quarantine.replace_keys(keys, rules.rejected(keyed), load_months)
