@@ -107,3 +107,10 @@ def test_the_silver_stream_needs_no_state_store_to_keep_a_void(spark, lake):
     assert not lake.silver.folder.matching("*.checkpoint/state")
     assert values(lake.silver.transactions.read()) == values(silver_of(spark, sum(batches, [])).transactions)
     assert values(lake.silver.current_quarantine.read(), "transaction_id") == Counter(["T1"])
+
+
+def test_the_cube_takes_more_tasks_for_more_sales(spark):
+    with patch.object(joins, "_MAX_TASK_ROWS", 400):
+        cells = cube(silver_of(spark, SALES))
+    assert ", 20), REPARTITION_BY_NUM" in final_plan(cells)
+    assert values(cells, "transaction_count", "unique_customers") == {(1000, 1000): 8}

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
 from tillhouse.functions.times import month_of
-from tillhouse.operators.joins import join_as_of
+from tillhouse.operators.joins import in_bounded_tasks, join_as_of
 from tillhouse.plans.gold import dated, sales_month, with_category, with_region
 from tillhouse.schemas import RetailTables
+from tillhouse.sources.scratch import materialize
 
 _CUBE_AXES = {"all_months": "sales_month", "all_regions": "region", "all_categories": "category"}
 
@@ -19,32 +20,35 @@ _CUBE_AXES = {"all_months": "sales_month", "all_regions": "region", "all_categor
 def cube(silver: RetailTables) -> DataFrame:
     """Sales for every combination of month, region and category, with all subtotals and exact customer counts.
 
-    A plain cube with a distinct count shuffles eight copies of its input. Here each customer's cells, of
-    which there are few, are brought together once and rolled up on the spot; what is left is additive.
+    A plain cube with a distinct count shuffles eight copies of its input. Here the sums are rolled up from those
+    of the finest cells. For the counts, each customer's cells, of which there are few, are brought together and
+    rolled up on the spot, in tasks that are small enough not to spill; what is left is additive.
     """
-    axes, sums = list(_CUBE_AXES.values()), ["transaction_count", "units_sold", "net_revenue"]
-    cells = (
-        with_category(with_region(silver.transactions, silver.stores), silver.products)
-        .groupBy("customer_id", sales_month(), "region", "category")
-        .agg(
-            F.count("*").alias("transaction_count"),
-            F.sum("quantity").alias("units_sold"),
-            F.sum("net_amount").alias("net_revenue"),
-        )
-        .repartition("customer_id")
-    )
+    axes, sums = list(_CUBE_AXES.values()), ["transaction_count", "units_sold", "net_revenue", "unique_customers"]
     levels = [
         F.struct(*(F.lit(flag).alias(name) for name, flag in zip(_CUBE_AXES, flags)))
         for flags in product([False, True], repeat=len(axes))
     ]
-    added_up = [F.sum(name).alias(name) for name in sums]
+
+    def on_all_levels(cells: DataFrame) -> DataFrame:
+        copies = cells.select("*", F.inline(F.array(*levels)))
+        return copies.withColumns({axis: F.when(~F.col(flag), F.col(axis)) for flag, axis in _CUBE_AXES.items()})
+
+    sales = silver.transactions.select("*", sales_month())
+    sales = with_category(with_region(sales, silver.stores), silver.products)
+    sales = materialize(sales.select("customer_id", *axes, "quantity", "net_amount"))
+    totals = sales.groupBy(axes).agg(
+        F.count("*").alias("transaction_count"),
+        F.sum("quantity").alias("units_sold"),
+        F.sum("net_amount").alias("net_revenue"),
+    )
+    visited = sales.select("customer_id", *axes).distinct()
+    customers = on_all_levels(in_bounded_tasks(visited, ["customer_id"], len(levels) * sales.count())).distinct()
     return (
-        cells.select("*", F.inline(F.array(*levels)))
-        .withColumns({axis: F.when(~F.col(flag), F.col(axis)) for flag, axis in _CUBE_AXES.items()})
-        .groupBy("customer_id", *_CUBE_AXES, *axes)
-        .agg(*added_up)
+        on_all_levels(totals)
+        .unionByName(customers.withColumn("unique_customers", F.lit(1)), allowMissingColumns=True)
         .groupBy(*_CUBE_AXES, *axes)
-        .agg(*added_up, F.count("*").alias("unique_customers"))
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )
 
 
