@@ -109,6 +109,15 @@ def test_the_silver_stream_needs_no_state_store_to_keep_a_void(spark, lake):
     assert values(lake.silver.current_quarantine.read(), "transaction_id") == Counter(["T1"])
 
 
+def test_purchases_are_shuffled_once_into_visits_and_a_house_card_gets_the_same_ones(spark):
+    rows = [(f"C{min(number, 500)}", "S1", f"T{number}", utc("2025-03-01")) for number in range(600)]
+    purchases = frame(spark, rows, "customer_id string, store_id string, transaction_id string, sale_time timestamp")
+    usual = visits._visits_of(purchases, timedelta(minutes=30))
+    assert sum(shuffles(usual)) == len(rows)
+    with patch.object(visits, "_BUSY_LANE", 50):
+        assert values(visits._visits_of(purchases, timedelta(minutes=30))) == values(usual)
+
+
 def test_the_cube_takes_more_tasks_for_more_sales(spark):
     with patch.object(joins, "_MAX_TASK_ROWS", 400):
         cells = cube(silver_of(spark, SALES))

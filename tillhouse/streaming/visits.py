@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.once import computed_once
 from tillhouse.functions.times import month_of, parse_sale_time, utc_date
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import in_bounded_tasks, lookup, with_key_among
 from tillhouse.operators.sessions import sessions
 from tillhouse.plans.gold import without_guests
 from tillhouse.sources.lake import LiveLayer
@@ -25,6 +25,12 @@ from tillhouse.sources.table import distinct_values
 _VISITOR = ["customer_id", "store_id"]
 _VISITOR_DAY = [*_VISITOR, "day"]
 
+# Visitors are dealt into lanes. One with more purchases than this is too much to send to a single task.
+_LANES, _BUSY_LANE = 2**14, 2**18
+
+# How many groupings of the purchases a task holds while it cuts them into sessions.
+_SESSION_STEPS = 4
+
 
 def maintain_visits(
     transactions: DataFrame, live: LiveLayer, gap: timedelta = timedelta(minutes=30)
@@ -41,32 +47,39 @@ def add_purchases(purchases: DataFrame, live: LiveLayer, gap: timedelta) -> None
     live.purchases.append(purchases)
     live.visits.recover()
     with scratch_space(live.visits.folder.spark) as scratch:
-        spans, reopened = scratch.keep(_daily_spans(purchases, "sale_time", "sale_time")), None
+        reopened = None
         if live.visits.exists():
-            reopened = scratch.keep(_visits_near(spans, live, gap))
-            periods = spans.drop("day").union(reopened.select(*_VISITOR, "visit_start", "visit_end"))
-            spans = scratch.keep(_daily_spans(periods, "since", "until"))
-        rebuilt = scratch.keep(_visits_within(spans, live, gap))
+            reopened = scratch.keep(_visits_near(purchases, live, gap))
+            spans = scratch.keep(_daily_spans(reopened, "visit_start", "visit_end"))
+            purchases = scratch.keep(_purchases_within(spans, live)).unionByName(purchases)
+        rebuilt = scratch.keep(_visits_of(purchases, gap))
         live.visits.merge(rebuilt, [*_VISITOR, "visit_start"], removed=reopened)
 
 
-def _visits_near(spans: DataFrame, live: LiveLayer, gap: timedelta) -> DataFrame:
-    """The stored visits that are at most `gap` away from a span."""
-    micros = gap // timedelta(microseconds=1)
-    reach = _daily_spans(
-        spans, F.timestamp_micros(F.unix_micros("since") - micros), F.timestamp_micros(F.unix_micros("until") + micros)
-    )
-    visits = live.visits.read([None, *distinct_values(reach, month_of("day"))])
-    met = lookup(visits.withColumn("day", _each_day("visit_start", "visit_end")), reach, _VISITOR_DAY, "inner")
+def _visits_near(purchases: DataFrame, live: LiveLayer, gap: timedelta) -> DataFrame:
+    """The stored visits that are at most `gap` away from a purchase, or lie between two of one day."""
+    micros, gap_micros = F.unix_micros("sale_time"), gap // timedelta(microseconds=1)
+    earliest, latest = F.timestamp_micros(micros - gap_micros), F.timestamp_micros(micros + gap_micros)
+    months = distinct_values(purchases.select(_each_day(earliest, latest).alias("day")), month_of("day"))
+    visits, reach = live.visits.read([None, *months]), _daily_spans(purchases, earliest, latest)
+    met = visits.withColumn("day", _each_day("visit_start", "visit_end")).join(reach, _VISITOR_DAY)
     return met.where("visit_end >= since AND visit_start <= until").select(visits.columns).distinct()
 
 
-def _visits_within(spans: DataFrame, live: LiveLayer, gap: timedelta) -> DataFrame:
-    """The visits that the stored purchases within the spans make up."""
-    stored = live.purchases.read(distinct_values(spans, month_of("day"))).withColumn("day", utc_date("sale_time"))
-    within = lookup(stored, spans, _VISITOR_DAY, "inner").where("sale_time BETWEEN since AND until")
-    visits = sessions(within, _VISITOR, "sale_time", "transaction_id", gap)
-    return visits.toDF(*_VISITOR, "visit_start", "visit_end", "transaction_count")
+def _purchases_within(spans: DataFrame, live: LiveLayer) -> DataFrame:
+    stored = live.purchases.read(distinct_values(spans, month_of("day")))
+    dated = with_key_among(stored.withColumn("day", utc_date("sale_time")), spans.select(_VISITOR_DAY))
+    return lookup(dated, spans, _VISITOR_DAY, "inner").where("sale_time BETWEEN since AND until").select(stored.columns)
+
+
+def _visits_of(purchases: DataFrame, gap: timedelta) -> DataFrame:
+    """One shuffle by visitor serves all steps of `sessions`. Only the lanes with a house card take one for each."""
+    lane = F.pmod(F.xxhash64(*_VISITOR), F.lit(_LANES))
+    sizes = dict(purchases.groupBy(lane).count().collect())
+    is_busy = lane.isin([number for number, size in sizes.items() if size > _BUSY_LANE])
+    usual = in_bounded_tasks(purchases.where(~is_busy), _VISITOR, _SESSION_STEPS * sum(sizes.values()))
+    few, many = (sessions(part, _VISITOR, "sale_time", "transaction_id", gap) for part in (usual, purchases[is_busy]))
+    return few.union(many).toDF(*_VISITOR, "visit_start", "visit_end", "transaction_count")
 
 
 def _daily_spans(periods: DataFrame, start: Column | str, end: Column | str) -> DataFrame:
