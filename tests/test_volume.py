@@ -123,3 +123,13 @@ def test_the_cube_takes_more_tasks_for_more_sales(spark):
         cells = cube(silver_of(spark, SALES))
     assert ", 20), REPARTITION_BY_NUM" in final_plan(cells)
     assert values(cells, "transaction_count", "unique_customers") == {(1000, 1000): 8}
+
+
+def test_candidates_are_not_shuffled_and_deep_shelves_give_the_same_recommendations(spark):
+    products = [product(f"P{number}", f"kind {number % 4}") for number in range(61)]
+    sales = [sale(f"T{at}", customer_id=f"C{at % 70}", product_id=f"P{at * at % 61}") for at in range(250)]
+    silver, cutoff = silver_of(spark, sales, products), date(2025, 10, 1)
+    usual = recommend.Recommender(silver, cutoff).recommend()
+    assert sum(shuffles(usual)) <= 2 * len(sales)
+    with patch.object(recommend, "_HEAD_PLACES", 13):
+        assert values(recommend.Recommender(silver, cutoff).recommend()) == values(usual)
