@@ -133,3 +133,12 @@ def test_candidates_are_not_shuffled_and_deep_shelves_give_the_same_recommendati
     assert sum(shuffles(usual)) <= 2 * len(sales)
     with patch.object(recommend, "_HEAD_PLACES", 13):
         assert values(recommend.Recommender(silver, cutoff).recommend()) == values(usual)
+
+
+def test_an_erasure_does_not_shuffle_the_sales_of_other_customers(spark, lake):
+    table, seen = lake.live.distinct_records, []
+    table.overwrite(frame(spark, SALES))
+    with scoped_settings(spark, NO_BROADCAST), watching(table, "overwrite", seen):
+        assert erasure._erase(table, frame(spark, [("C7",)], "customer_id string"), None) == 1
+    assert sum(seen) < 50
+    assert values(table.read().select(F.isnull("customer_id"))) == {True: 1, False: 999}

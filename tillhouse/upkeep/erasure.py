@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import in_utc
 from tillhouse.jobs.gold import run_gold
-from tillhouse.operators.joins import lookup, with_key_among
+from tillhouse.operators.joins import lookup_sparse, with_key_among
 from tillhouse.plans.gold import without_guests
 from tillhouse.schemas import GUEST
 from tillhouse.session import run_together
@@ -60,7 +60,7 @@ def _erase(table: Table, expired: DataFrame, stand_in: str | None) -> int:
     table.recover()
     rows = table.read()
     changed = with_key_among(rows.select("customer_id"), expired).count()
-    marked = lookup(rows, expired.withColumn("_expired", F.lit(True)), "customer_id")
+    marked = lookup_sparse(rows, expired.withColumn("_expired", F.lit(True)), ["customer_id"])
     customer = F.when(F.col("_expired"), F.lit(stand_in)).otherwise(F.col("customer_id"))
     table.overwrite(marked.withColumn("customer_id", customer).select(rows.columns))
     return changed
