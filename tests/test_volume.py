@@ -142,3 +142,10 @@ def test_an_erasure_does_not_shuffle_the_sales_of_other_customers(spark, lake):
         assert erasure._erase(table, frame(spark, [("C7",)], "customer_id string"), None) == 1
     assert sum(seen) < 50
     assert values(table.read().select(F.isnull("customer_id"))) == {True: 1, False: 999}
+
+
+def test_sales_like_no_other_are_shuffled_only_as_a_hash(spark):
+    sales, seen = materialize(silver_of(spark, [*SALES, sale("again", customer_id="C7")]).transactions), []
+    with scoped_settings(spark, NO_BROADCAST), watching(audits, "materialize", seen):
+        assert values(audits.double_rings(sales), "transaction_id") == Counter(["again"])
+    assert sum(seen) < len(SALES) + 50

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import as_written, finite, total
-from tillhouse.operators.joins import join_as_of, lookup
+from tillhouse.operators.joins import join_as_of, with_key_among
 from tillhouse.operators.ordered import with_previous
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.history import product_versions
@@ -28,7 +28,7 @@ def double_rings(sales: DataFrame, within: timedelta = timedelta(seconds=60)) ->
         F.xxhash64(*_ALIKE).alias("likeness"), *_ALIKE, "transaction_ts", "transaction_id", "net_amount"
     )
     shared = materialize(timed.groupBy("likeness").count().where(F.col("count") > 1).select("likeness"))
-    candidates = materialize(lookup(timed, shared, "likeness", "left_semi"))
+    candidates = materialize(with_key_among(timed, shared))
     gap = (F.unix_micros("transaction_ts") - F.unix_micros("previous.transaction_ts")) / 1e6
     return (
         with_previous(candidates, _ALIKE, ["transaction_ts", "transaction_id"])
