@@ -11,7 +11,7 @@ from tillhouse.jobs.silver import run_silver
 from tillhouse.models import recommend
 from tillhouse.operators import joins
 from tillhouse.operators.ranking import latest_per_key
-from tillhouse.plans.silver import latest_versions
+from tillhouse.plans.silver import latest_versions, quarantined
 from tillhouse.quality import sales as audits
 from tillhouse.reports.trade import cube
 from tillhouse.session import scoped_settings
@@ -149,3 +149,12 @@ def test_sales_like_no_other_are_shuffled_only_as_a_hash(spark):
     with scoped_settings(spark, NO_BROADCAST), watching(audits, "materialize", seen):
         assert values(audits.double_rings(sales), "transaction_id") == Counter(["again"])
     assert sum(seen) < len(SALES) + 50
+
+
+def test_the_quarantine_sorts_only_repeated_sales_and_cleaning_sorts_them_once(spark):
+    sales = [*SALES, sale("T1", "2025-04-01", quantity=0), sale("once", quantity=0), sale(None)]
+    with scoped_settings(spark, NO_BROADCAST):
+        rejected, clean = quarantined(frame(spark, sales)), silver_of(spark, sales).transactions
+        assert sum(shuffles(rejected)) < 50
+        assert clean._jdf.queryExecution().optimizedPlan().toString().count("windowspecdefinition(transaction_id") == 1
+    assert values(rejected, "transaction_id") == Counter(["T1", "once", None])
