@@ -27,3 +27,16 @@ def test_an_edit_flips_at_most_two_bits_of_the_letter_counts(spark):
     flipped = F.bit_count(letter_counts(F.col("a"), "acdefghb").bitwiseXOR(letter_counts(F.col("b"), "acdefghb")))
     assert pairs.where(flipped > 2 * F.levenshtein("a", "b")).isEmpty()
     assert not pairs.where(flipped > 2).isEmpty()
+
+
+def test_lines_in_many_buckets_are_compared_in_turns_that_lose_no_partner(spark):
+    chance = random.Random(3)
+    bases = [prose(200, seed)[: chance.choice([140, 200, 330, 600])] for seed in range(15)]
+    docs = documents(spark, enumerate(edited(base, chance.randint(2, 9), chance, "a 😀") for base in bases * 6))
+    repeats = F.expr("b.doc_id < a.doc_id AND abs(len(a.text) - len(b.text)) <= 8 AND levenshtein(a.text, b.text) <= 8")
+    expected = docs.alias("a").join(docs.alias("b"), repeats, "left_semi")
+    with patch.object(line_dedup, "_MIN_TURN_BYTES", 1):
+        with patch.object(line_dedup, "_compared", wraps=line_dedup._compared) as compared:
+            found = line_dedup.repeated_lines(docs)
+    assert max(call.args[-1] for call in compared.call_args_list) > 1
+    assert values(found, "document.doc_id") == values(expected, "doc_id")
