@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose
 from tests.llm.test_line_dedup import edited
-from tests.support import frame, values
+from tests.support import NO_BROADCAST, final_plan, frame, values
 from tillhouse.llm import line_dedup
 from tillhouse.llm.edit_distance import letter_counts
+from tillhouse.llm.frames import stored
+from tillhouse.session import scoped_settings
 
 
 def test_no_filter_is_built_over_lines_that_meet_no_other(spark):
@@ -40,3 +42,36 @@ def test_lines_in_many_buckets_are_compared_in_turns_that_lose_no_partner(spark)
             found = line_dedup.repeated_lines(docs)
     assert max(call.args[-1] for call in compared.call_args_list) > 1
     assert values(found, "document.doc_id") == values(expected, "doc_id")
+
+
+def test_lines_that_only_share_a_phrase_are_ruled_out_in_one_shuffle_without_their_text(spark):
+    lines = [f"{prose(20, 1)[:40]} {letter * 80}" for letter in "etaonihsrdlugb"]
+    docs, plans = stored(documents(spark, enumerate([*lines, lines[0], f"{lines[1]} too"]))), []
+
+    def noting_plans(rows, *where):
+        if {*rows.columns} == {"digest", "key", "is_own"}:
+            plans.append(final_plan(rows))
+        return stored(rows, *where)
+
+    fetched, compare = [], line_dedup._near_an_earlier_line
+
+    def noting_lines(suspects, *others):
+        fetched.extend(values(suspects, "line"))
+        return compare(suspects, *others)
+
+    with scoped_settings(spark, NO_BROADCAST):
+        with patch.multiple(line_dedup, stored=noting_plans, _near_an_earlier_line=noting_lines):
+            found = line_dedup.repeated_lines(docs)
+    assert sorted(values(found, "document.doc_id")) == [len(lines), len(lines) + 1]
+    assert sorted(fetched) == [lines[1], f"{lines[1]} too"]
+    assert plans and all("ReusedExchange" in plan for plan in plans)
+
+
+def test_crowded_buckets_are_partitioned_in_turns_that_lose_no_partner(spark):
+    chance = random.Random(4)
+    docs = documents(spark, [(at, f"Posted by member {chance.randrange(10**5)} in the forum") for at in range(60)])
+    repeats = F.expr("b.doc_id < a.doc_id AND levenshtein(a.text, b.text) <= 2")
+    with patch.object(line_dedup, "_turn_count", lambda *_: 2):
+        found = line_dedup.repeated_lines(docs, crowd=4)
+    expected = docs.alias("a").join(docs.alias("b"), repeats, "left_semi")
+    assert values(found, "document.doc_id") == values(expected, "doc_id")
