@@ -31,3 +31,12 @@ def test_many_keys_are_not_shuffled_to_meet_few_rows(spark, table):
         others = joins.lookup_sparse(table.read(), spark.range(995, 5000), ["id"], "left_anti")
     assert sum(shuffles(others)) < 50
     assert values(others, "id") == Counter(range(995))
+
+
+def test_a_copy_keeps_its_partitions_without_a_shuffle(lake, table):
+    copy, seen = Table(lake.folder / "copy", table.partitioning, "orc"), []
+    with watching(copy, "_write", seen):
+        assert copy.copy_from(table)["row_count"] == 1000
+    assert not seen
+    assert all(map(copy.has_partition, [None, 1, 2]))
+    assert values(copy.read()) == values(table.read())

@@ -25,7 +25,7 @@ def migrate(source: Lake, target: Lake) -> dict[str, int]:
     """
 
     def copy(original: Table, new: Table) -> dict:
-        figures = new.overwrite(original.read(with_hidden=original.partitioning is None))
+        figures = new.copy_from(original)
         require_same_rows(original.read(), new.read())
         return figures
 
