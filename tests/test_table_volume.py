@@ -40,3 +40,11 @@ def test_a_copy_keeps_its_partitions_without_a_shuffle(lake, table):
     assert not seen
     assert all(map(copy.has_partition, [None, 1, 2]))
     assert values(copy.read()) == values(table.read())
+
+
+def test_an_update_does_not_gather_the_untouched_rows_again(spark, table):
+    seen = []
+    with watching(table, "_write", seen):
+        table.merge(numbered(spark, 995, 1005, "new"), ["id"])
+    assert sum(seen) < 50
+    assert values(table.read()) == values(numbered(spark, 0, 995).union(numbered(spark, 995, 1005, "new")))
