@@ -48,3 +48,10 @@ def test_an_update_does_not_gather_the_untouched_rows_again(spark, table):
         table.merge(numbered(spark, 995, 1005, "new"), ["id"])
     assert sum(seen) < 50
     assert values(table.read()) == values(numbered(spark, 0, 995).union(numbered(spark, 995, 1005, "new")))
+
+
+def test_a_task_reads_a_bounded_part_of_a_large_file(spark, tmp_path):
+    session, path = tune(spark.newSession()), tmp_path / "lines.txt"
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    path.write_bytes(b"\n" * 40 * 2**20)
+    assert session.read.text(str(path)).rdd.getNumPartitions() == 3
