@@ -55,3 +55,11 @@ def test_a_task_reads_a_bounded_part_of_a_large_file(spark, tmp_path):
     session.conf.set("spark.sql.files.minPartitionNum", "1")
     path.write_bytes(b"\n" * 40 * 2**20)
     assert session.read.text(str(path)).rdd.getNumPartitions() == 3
+
+
+def test_an_update_gathers_a_partition_of_many_files(spark, table):
+    table.rewrite([None, 1, 2], table.read(), 30, lambda _: None)
+    before = data_files(table)
+    table.merge(numbered(spark, 1, 2, "new"), ["id"])
+    assert Counter(Path(name).parent.name for name in data_files(table) - before) == {"day=1": 1}
+    assert values(table.read(), "note") == {"old": 999, "new": 1}
