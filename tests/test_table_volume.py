@@ -63,3 +63,11 @@ def test_an_update_gathers_a_partition_of_many_files(spark, table):
     table.merge(numbered(spark, 1, 2, "new"), ["id"])
     assert Counter(Path(name).parent.name for name in data_files(table) - before) == {"day=1": 1}
     assert values(table.read(), "note") == {"old": 999, "new": 1}
+
+
+def test_new_keys_are_added_once_without_rewriting_a_file(spark, table):
+    before = data_files(table)
+    table.merge(numbered(spark, 1000, 1010), ["id"])
+    assert before < data_files(table)
+    table.merge(numbered(spark, 1000, 1010), ["id"])
+    assert values(table.read()) == values(numbered(spark, 0, 1010))
