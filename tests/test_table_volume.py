@@ -71,3 +71,12 @@ def test_new_keys_are_added_once_without_rewriting_a_file(spark, table):
     assert before < data_files(table)
     table.merge(numbered(spark, 1000, 1010), ["id"])
     assert values(table.read()) == values(numbered(spark, 0, 1010))
+
+
+def test_adding_new_keys_is_finished_after_a_crash(spark, table):
+    before = data_files(table)
+    with crashing(Location, "move_to"):
+        table.merge(numbered(spark, 1000, 1010), ["id"])
+    table.recover()
+    assert before < data_files(table)
+    assert values(table.read()) == values(numbered(spark, 0, 1010))
