@@ -80,3 +80,8 @@ def test_adding_new_keys_is_finished_after_a_crash(spark, table):
     table.recover()
     assert before < data_files(table)
     assert values(table.read()) == values(numbered(spark, 0, 1010))
+
+
+def test_ascending_ids_take_little_space(spark, table):
+    table.overwrite(numbered(spark, 0, 30_000))
+    assert sum(Path(table.folder.path, name).stat().st_size for name in data_files(table)) < 30_000
