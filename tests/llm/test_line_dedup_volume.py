@@ -45,7 +45,7 @@ def test_lines_in_many_buckets_are_compared_in_turns_that_lose_no_partner(spark)
 
 
 def test_lines_that_only_share_a_phrase_are_ruled_out_in_one_shuffle_without_their_text(spark):
-    lines = [f"{prose(20, 1)[:40]} {letter * 80}" for letter in "etaonihsrdlugb"]
+    lines = [f"{prose(20, 1)[:40]} {pair * 40}" for pair in ("et", "ao", "ni", "hs", "rd", "lu", "gb")]
     docs, plans = stored(documents(spark, enumerate([*lines, lines[0], f"{lines[1]} too"]))), []
 
     def noting_plans(rows, *where):
