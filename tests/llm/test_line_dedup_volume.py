@@ -1,7 +1,7 @@
 """What line dedup may collect in one process and keep on disk at a time."""
 
 import random
-from unittest.mock import patch
+from unittest.mock import DEFAULT, patch
 
 from pyspark.sql import functions as F
 
@@ -75,3 +75,30 @@ def test_crowded_buckets_are_partitioned_in_turns_that_lose_no_partner(spark):
         found = line_dedup.repeated_lines(docs, crowd=4)
     expected = docs.alias("a").join(docs.alias("b"), repeats, "left_semi")
     assert values(found, "document.doc_id") == values(expected, "doc_id")
+
+
+def offers_by_pass(docs, **options):
+    """The repeated lines, and how many times lines are offered for comparison in each of the two passes."""
+    with patch.object(line_dedup, "_compared", wraps=line_dedup._compared) as compared:
+        offers = []
+        compared.side_effect = lambda lines, *_: offers.append(lines.select(F.explode("offered")).count()) or DEFAULT
+        return line_dedup.repeated_lines(docs, **options), offers
+
+
+def test_a_crowd_of_near_copies_is_not_filed_under_more_keys(spark):
+    chance, original = random.Random(5), prose(200, 5)[:300]
+    docs = documents(spark, [(number, edited(original, chance.randint(2, 7), chance, "a 😀")) for number in range(120)])
+    found, offers = offers_by_pass(docs, crowd=16)
+    _, uncrowded_offers = offers_by_pass(docs)
+    repeats = F.expr("b.doc_id < a.doc_id AND levenshtein(a.text, b.text) <= 8")
+    expected = docs.alias("a").join(docs.alias("b"), repeats, "left_semi")
+    assert values(found, "document.doc_id") == values(expected, "doc_id")
+    assert sum(offers) <= sum(uncrowded_offers)
+
+
+def test_near_copies_of_a_much_copied_line_are_not_compared_with_each_other(spark):
+    original = prose(200, 6)[:300]
+    lines = [original, original, *(f"{original[:150]}{number:03}{original[153:]}" for number in range(200))]
+    found, offers = offers_by_pass(documents(spark, enumerate(lines)))
+    assert sorted(values(found, "document.doc_id")) == list(range(1, len(lines)))
+    assert sum(offers) < 20
