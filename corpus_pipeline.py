@@ -8,12 +8,15 @@ treated as each stage's operator says, and no documents give no rows.
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.frames import stored
 from tillhouse.llm.line_dedup import dedup_lines
+from tillhouse.llm.memory import release_memory
 from tillhouse.llm.packing import place_pieces
 from tillhouse.llm.quality import drop_low_quality
 from tillhouse.llm.queries import PIECE_COLUMNS, checksummed_pieces, labelled_toxicity_model, read_table
@@ -23,19 +26,30 @@ from tillhouse.session import open_session, tuned
 from tillhouse.sources.scratch import scratch_space
 
 
-@tuned
+def _stage(apply: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a stage start in a tuned session, without the memory that the stages before it have used."""
+
+    @wraps(apply)
+    def start(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_memory(spark)
+        return apply(spark, docs, sf_dir)
+
+    return tuned(start)
+
+
+@_stage
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive, or far out of line for their language and source."""
     return drop_low_quality(docs)
 
 
-@tuned
+@_stage
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the data folder's labelled documents finds toxic."""
     return drop_toxic(docs, labelled_toxicity_model(spark, sf_dir))
 
 
-@tuned
+@_stage
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that repeat an earlier one, and bring `n_chars` up to date. Every document stays."""
     rewritten = dedup_lines(docs)
@@ -44,13 +58,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return rewritten.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-@tuned
+@_stage
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each SimHash group. Emptied documents are one such group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
-@tuned
+@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token `ids` of each piece, with its place in a sequence of 2,048 tokens."""
     return place_pieces(checksummed_pieces(docs)).select(*PIECE_COLUMNS, "ids")

@@ -1,7 +1,11 @@
 """The whole pipeline on a made-up corpus, with a document for each stage to act on."""
 
+import gc
+import weakref
 from collections import Counter
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +54,18 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 def test_nothing_to_pack(spark, tmp_path, rows):
     write_corpus(spark, tmp_path, rows, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_stage_starts_without_the_garbage_of_the_one_before_it(spark):
+    docs = documents(spark, [])
+    gc.disable()
+    try:
+        sample = pa.array(range(1000))
+        left_behind, cycle = weakref.ref(sample), [sample]
+        cycle.append(cycle)
+        del sample, cycle
+        with patch.object(corpus_pipeline, "dedup_lines", lambda rows: rows):
+            corpus_pipeline.remove_repeated_lines(spark, docs, "")
+        assert left_behind() is None
+    finally:
+        gc.enable()
