@@ -158,3 +158,18 @@ def test_the_quarantine_sorts_only_repeated_sales_and_cleaning_sorts_them_once(s
         assert sum(shuffles(rejected)) < 50
         assert clean._jdf.queryExecution().optimizedPlan().toString().count("windowspecdefinition(transaction_id") == 1
     assert values(rejected, "transaction_id") == Counter(["T1", "once", None])
+
+
+def test_the_silver_stage_gathers_sales_by_day_without_their_amounts(spark, lake):
+    table = lake.silver.transactions
+    write, plans = table._write, []
+
+    def noting_plan(rows, *how):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(rows, *how)
+
+    with patch.object(table, "_write", noting_plan):
+        run_silver(bronze_of(spark, SALES), lake.silver, date(2025, 4, 2))
+    after_shuffle, before_shuffle = plans[0].split("RebalancePartitions", 1)
+    assert "net_amount" in after_shuffle and "_amount" not in before_shuffle
+    assert values(table.read()) == values(silver_of(spark, SALES).transactions)
