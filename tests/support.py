@@ -194,6 +194,6 @@ def failing_once(rows):
 
 
 def final_plan(rows):
-    """Run a DataFrame and return the physical plan that adaptive execution ended with."""
+    """Run a DataFrame and return the physical plan that adaptive execution ended with, subqueries included."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
