@@ -1,12 +1,13 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import final_plan, frame, keyed, values
-from tillhouse.llm.edit_distance import bigram_parities, within_edits
+from tillhouse.llm.edit_distance import bigram_parities, starts_within_edits, within_edits, without_common_ends
 from tillhouse.llm.line_dedup import dedup_lines
 
 
@@ -85,6 +86,38 @@ def test_the_join_finds_what_the_full_matrix_does_across_length_classes(spark, c
     assert values(dedup_lines(docs, crowd=crowd).where("text = ''"), "doc_id") == values(expected, "doc_id")
 
 
+def test_near_lines_meet_whichever_segment_is_intact_and_whichever_line_is_ahead(spark):
+    chance, lines = random.Random(7), []
+    for length, intact, longer_first in product([100, 131, 260, 483], range(9), [False, True]):
+        shorter = chance.choices(chance.choice(["abcde ", "aя語😀e "]), k=length)
+        whole, longer = {100: 11, 131: 11, 260: 28, 483: 39}[length], list(shorter)
+        for segment in {*range(-4, 5)} - {intact - 4}:
+            longer[segment * whole + whole // 2] += chance.choice("#é😀")
+        lines += map("".join, (longer, shorter) if longer_first else (shorter, longer))
+    found = dedup_lines(documents(spark, enumerate(lines))).where("text = ''")
+    assert sorted(values(found, "doc_id")) == list(range(1, len(lines), 2))
+
+
+def test_common_ends_are_cut_between_characters(spark):
+    cores = {
+        ("aéz", "aèz"): ["é", "è"],
+        ("aéz", "aĩz"): ["é", "ĩ"],
+        ("😀😀", "😀😁😀"): ["", "😁"],
+        ("語", "語"): ["", ""],
+        ("", "語"): ["", "語"],
+    }
+    pairs = frame(spark, list(cores), "a string, b string").select("*", without_common_ends(F.col("a"), F.col("b")))
+    assert {(one, other): found for one, other, found in pairs.collect()} == cores
+
+
+def test_screening_the_starts_rules_out_no_near_pair(spark):
+    chance = random.Random(8)
+    texts = ["".join(chance.choices("ab😀", k=chance.randint(0, 40))) for _ in range(1500)]
+    pairs = frame(spark, [(text, edited(text, chance.randint(0, 9), chance)) for text in texts], "a string, b string")
+    checks = starts_within_edits(F.col("a"), F.col("b"), 3, 12).alias("passes"), F.levenshtein("a", "b") <= 3
+    assert values(pairs, *checks).keys() == {(True, True), (True, False), (False, False)}
+
+
 def test_limits_and_odd_rows(spark):
     twenty, long_text = "abcdefghijklmnopqrst", dict(ODD_ROWS)[7]
     changed = {

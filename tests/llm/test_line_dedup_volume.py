@@ -102,3 +102,20 @@ def test_near_copies_of_a_much_copied_line_are_not_compared_with_each_other(spar
     found, offers = offers_by_pass(documents(spark, enumerate(lines)))
     assert sorted(values(found, "document.doc_id")) == list(range(1, len(lines)))
     assert sum(offers) < 20
+
+
+def test_a_segment_is_probed_at_shifts_to_one_side_only(spark):
+    docs, probes = documents(spark, [(1, prose(40, 7)[:120])]), []
+    with patch.object(line_dedup, "_sharing_a_bucket", wraps=line_dedup._sharing_a_bucket) as sharing:
+        sharing.side_effect = lambda rows, *_: probes.append(rows.count()) or DEFAULT
+        assert line_dedup.repeated_lines(docs).isEmpty()
+    assert probes == [25]
+
+
+def test_two_lines_that_share_many_segments_are_filed_under_one_key(spark):
+    original, keys = prose(200, 8)[:300], []
+    docs = documents(spark, [(1, original), (2, f"{original[:150]}#{original[151:]}")])
+    with patch.object(line_dedup, "_near_an_earlier_line", wraps=line_dedup._near_an_earlier_line) as compare:
+        compare.side_effect = lambda lines, *_: keys.append(lines.select(F.explode("keys")).count()) or DEFAULT
+        assert list(values(line_dedup.repeated_lines(docs), "document.doc_id")) == [2]
+    assert keys == [2]
